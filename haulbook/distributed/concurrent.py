@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,3 +22,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once(method: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the result of a method without arguments. Threads that ask meanwhile wait for it."""
+
+    @wraps(method)
+    def remembered(self) -> Result:
+        lock, results = vars(self).setdefault(f"{method.__name__}_result", (threading.Lock(), []))
+        with lock:
+            if not results:
+                results.append(method(self))
+        return results[0]
+
+    return remembered

@@ -20,28 +20,25 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def _booking_day(ticket_ts: Column | str, config: LoadConfig, on_first: int, usual: int) -> Column:
+def _booking_day(ticket_ts: str, same_day: Column, config: LoadConfig) -> Column:
     """Shift the haul date. The early hours of a 1st always close the previous month."""
     day = F.to_date(ticket_ts)
-    shift_on_first = F.when(F.hour(ticket_ts) < config.month_start_hour, -1).otherwise(on_first)
-    return F.date_add(day, F.when(F.dayofmonth(day) == 1, shift_on_first).otherwise(usual))
+    on_first = F.dayofmonth(day) == 1
+    closes_month = on_first & (F.hour(ticket_ts) < config.month_start_hour)
+    return F.date_add(day, F.when(closes_month, -1).when(on_first == same_day, 1).otherwise(0))
 
 
-def record_date(ticket_ts: Column | str, config: LoadConfig = STANDARD) -> Column:
+def record_date(ticket_ts: str, config: LoadConfig = STANDARD) -> Column:
     """The standard accounting date: the day after the haul, except that a 1st stays a 1st."""
-    return _booking_day(ticket_ts, config, on_first=0, usual=1)
+    return _booking_day(ticket_ts, F.lit(False), config)
 
 
-def same_day_record_date(ticket_ts: Column | str, config: LoadConfig = STANDARD) -> Column:
+def same_day_record_date(ticket_ts: str, config: LoadConfig = STANDARD) -> Column:
     """The accounting date in same-day states: the day of the haul, but the 2nd for a 1st."""
-    return _booking_day(ticket_ts, config, on_first=1, usual=0)
+    return _booking_day(ticket_ts, F.lit(True), config)
 
 
-def record_date_by_state(
-    ticket_ts: Column | str, state_id: Column, config: LoadConfig = STANDARD
-) -> Column:
+def record_date_by_state(ticket_ts: str, state_id: Column, config: LoadConfig = STANDARD) -> Column:
     """The accounting date under the rule of a state. An unknown state has the standard rule."""
-    same_day = state_id.isin(*config.same_day_states)
-    return F.when(same_day, same_day_record_date(ticket_ts, config)).otherwise(
-        record_date(ticket_ts, config)
-    )
+    same_day = F.coalesce(state_id.isin(*config.same_day_states), F.lit(False))
+    return _booking_day(ticket_ts, same_day, config)

@@ -1,7 +1,7 @@
 """Strict readers for numbers that haulers send as text.
 
 Spark's own casts accept too much (``NaN``, ``5d``, tabs), so a pattern decides what is a number.
-Null stays null, text without anything but spaces is 0, and whatever else fails becomes null.
+Surrounding spaces are ignored, text with nothing else in it is 0, and null stays null.
 """
 
 from __future__ import annotations
@@ -11,22 +11,35 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"\A *+(?:[+-]?[0-9]++)? *+\z"
+_DECIMAL = r"\A *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)? *+\z"
 
 
-def parse_integer(text: Column | str) -> Column:
-    """A signed whole number that fits 32 bits."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("int")).when(trimmed == "", 0)
+def to_number(text: Column, kind: str) -> Column:
+    """Convert text that ``is_integer`` or ``is_decimal`` has accepted to the given SQL type."""
+    return F.when(F.rtrim(text) == "", 0).otherwise(text.try_cast(kind))
 
 
-def parse_decimal(text: Column | str) -> Column:
-    """A finite double in plain or exponent notation."""
-    trimmed = F.trim(text)
-    value = trimmed.try_cast("double")
-    readable = trimmed.rlike(_DECIMAL) & (F.abs(value) < math.inf)
-    return F.when(readable, value).when(trimmed == "", 0.0)
+def is_integer(text: Column) -> Column:
+    """Whether text is a signed whole number that fits 32 bits. Null for null."""
+    return text.rlike(_INTEGER) & (F.isnotnull(to_number(text, "int")) | F.isnull(text))
+
+
+def is_decimal(text: Column) -> Column:
+    """Whether text is a finite number in plain or exponent notation. Null for null."""
+    return text.rlike(_DECIMAL) & (F.abs(to_number(text, "double")) < math.inf)
+
+
+def parse_integer(column: str) -> Column:
+    """A text column as ``int``; null where it is malformed."""
+    text = F.col(column)
+    return F.when(is_integer(text), to_number(text, "int"))
+
+
+def parse_decimal(column: str) -> Column:
+    """A text column as ``double``; null where it is malformed."""
+    text = F.col(column)
+    return F.when(is_decimal(text), to_number(text, "double"))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -28,10 +28,10 @@ TANK_DAY = ("tank_id", "record_date")
 SET_BY = "_set_by"
 
 
-def daily_run_volume(ledger: DataFrame) -> DataFrame:
+def daily_run_volume(ledger: DataFrame, *also_by: str) -> DataFrame:
     """The number of live ``tickets`` and their net ``run_volume`` per tank and accounting day."""
     counted = ledger.where(is_live()).dropna(subset=TANK_DAY)
-    return counted.groupBy(*TANK_DAY).agg(
+    return counted.groupBy(*TANK_DAY, *also_by).agg(
         F.count("*").alias("tickets"), F.sum("net_barrels").alias("run_volume")
     )
 
@@ -41,10 +41,10 @@ def attach_run_volume(
 ) -> DataFrame:
     """Add the ``run_volume`` that each staged row would put on its daily row.
 
-    That is the total of its ``volume_date``, counted once per crosswalk entry behind the match. A
-    row whose ``volume_date`` has no live ledger row is dropped: it cannot set a daily row.
+    That is the total that ``volumes`` gives for its route, tank and ``volume_date``, counted once
+    per crosswalk entry behind the match. A row without such a total is dropped: it sets nothing.
     """
-    day = {"tank_id": "tank_id", "record_date": "volume_date"}
+    day = {"tank_id": "tank_id", "record_date": "volume_date", "route": "route"}
     attached = skew_join(staged, volumes.drop("tickets"), day)
     if config.corrections.ignore_match_count:
         return attached

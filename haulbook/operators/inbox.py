@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.functions.dates import month_of, wall_clock
-from haulbook.functions.numbers import parse_decimal, parse_integer
+from haulbook.functions.numbers import (
+    is_decimal,
+    is_integer,
+    parse_decimal,
+    parse_integer,
+    to_number,
+)
 from haulbook.sources.schemas import DECIMAL_FIELDS, GAUGE_FIELDS
 
 
@@ -21,20 +28,29 @@ def scan_pending(inbox: DataFrame, received_before: datetime | None = None) -> D
     return pending.where(F.col("received_ts") < wall_clock(received_before))
 
 
-def _parsed_numbers() -> dict[str, Column]:
-    decimals = {field: parse_decimal(field) for field in DECIMAL_FIELDS}
-    return decimals | {field: parse_integer(field) for field in GAUGE_FIELDS}
+def _malformed_fields() -> Column:
+    """A map from each number field of a raw ticket that cannot be read to its text."""
 
+    def failing(fields: tuple[str, ...], check: Callable[[Column], Column]) -> Column:
+        sent = F.expr("map(" + ", ".join(f"'{field}', {field}" for field in fields) + ")")
+        return F.map_filter(sent, lambda _, text: ~check(text))
 
-def _malformed_names(numbers: dict[str, Column]) -> list[Column]:
-    """Per field, its name if it has text that is no number, else null."""
-    return [F.when(F.isnull(value) & F.isnotnull(field), field) for field, value in numbers.items()]
+    return F.map_concat(failing(DECIMAL_FIELDS, is_decimal), failing(GAUGE_FIELDS, is_integer))
 
 
-def type_tickets(inbox: DataFrame) -> DataFrame:
-    """Replace number text by numbers, and add dates, odometers and ``well_formed``. Never fails."""
-    numbers = _parsed_numbers()
-    return inbox.withColumns(
+def is_well_formed() -> Column:
+    """Whether every number that a raw ticket has can be read. Never null.
+
+    Looping over arrays, instead of spelling out eleven checks, keeps the code that Spark generates
+    for a scan of the inbox short enough for the JVM to compile.
+    """
+    decimals = F.forall(F.array(*DECIMAL_FIELDS), is_decimal)
+    gauges = F.forall(F.array(*GAUGE_FIELDS), is_integer)
+    return F.coalesce(decimals & gauges, F.lit(True))
+
+
+def _with_values(tickets: DataFrame, numbers: dict[str, Column]) -> DataFrame:
+    return tickets.withColumns(
         {
             **numbers,
             "ticket_date": F.to_date("ticket_ts"),
@@ -42,29 +58,37 @@ def type_tickets(inbox: DataFrame) -> DataFrame:
             "close_date": F.to_date("close_ts"),
             "open_odometer": F.col("open_meter"),
             "close_odometer": F.col("close_meter"),
-            "well_formed": F.isnull(F.coalesce(*_malformed_names(numbers))),
         }
     )
 
 
+def type_tickets(tickets: DataFrame) -> DataFrame:
+    """Replace number text by numbers, and add dates, odometers and ``well_formed``. Never fails."""
+    decimals = {field: parse_decimal(field) for field in DECIMAL_FIELDS}
+    gauges = {field: parse_integer(field) for field in GAUGE_FIELDS}
+    return _with_values(tickets, {**decimals, **gauges, "well_formed": is_well_formed()})
+
+
+def readable_tickets(tickets: DataFrame) -> DataFrame:
+    """The well-formed rows of ``type_tickets``, with each field checked only once."""
+    kinds = dict.fromkeys(DECIMAL_FIELDS, "double") | dict.fromkeys(GAUGE_FIELDS, "int")
+    numbers = {field: to_number(F.col(field), kind) for field, kind in kinds.items()}
+    return _with_values(tickets.where(is_well_formed()), numbers)
+
+
 def malformed_tickets(tickets: DataFrame) -> DataFrame:
-    """The tickets with an unreadable number, exactly as sent, plus their ``malformed_fields``."""
-    names = _malformed_names(_parsed_numbers())
-    rejected = tickets.where(F.isnotnull(F.coalesce(*names)))
-    return rejected.withColumn("malformed_fields", F.array_compact(F.array(*names)))
+    """The tickets with an unreadable number, exactly as they were sent."""
+    return tickets.where(~is_well_formed())
 
 
-def malformed_values(quarantine: DataFrame) -> DataFrame:
-    """One row per unreadable field of the ``malformed_tickets``, for asking haulers to resend."""
-    fields = DECIMAL_FIELDS + GAUGE_FIELDS
-    sent = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
-    return quarantine.withColumn("field", F.explode("malformed_fields")).select(
+def malformed_values(tickets: DataFrame) -> DataFrame:
+    """One row per unreadable field of raw tickets, for asking haulers to send them again."""
+    return tickets.withColumn("_malformed", _malformed_fields()).select(
         "record_id",
-        "field",
-        sent[F.col("field")].alias("raw_value"),
+        F.explode("_malformed").alias("field", "raw_value"),
         "submitter",
         "ticket_number",
-        F.size("malformed_fields").alias("bad_fields"),
+        F.size("_malformed").alias("bad_fields"),
     )
 
 

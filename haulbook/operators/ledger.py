@@ -1,24 +1,24 @@
 """Booking staged tickets in the run-ticket ledger.
 
-The ledger has no key. A staged row corresponds to every live row with its tank and ticket number
-whose date is within a few days of its own. Either side may repeat one ticket any number of times,
-so the merge never pairs them up. It reduces the ledger to its distinct *ticket days*, reduces the
-staged rows that reach a ticket day to a few *offers*, and lets each ledger row pick among those.
+The ledger has no key, and either side may repeat one ticket any number of times, so the merge
+never pairs rows up. It reduces the ledger to its distinct *ticket days*, reduces the staged rows
+that reach a ticket day to a few *offers*, and lets each ledger row pick among those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.config import STANDARD, LoadConfig
+from haulbook.config import DIRECT, MAPPED, STANDARD, LoadConfig
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED, overwrite
 from haulbook.functions.accounting import audit_stamp, booking_codes, fill_gross, is_live
 from haulbook.functions.gauges import SIDES, Gauge, first_booking_gauge, gauge_from_fraction
-from haulbook.functions.text import fold
+from haulbook.operators.bands import TICKET_DAY, DateBand, live_bookings, ticket_day
 from haulbook.sources.schemas import SCHEMAS
 from haulbook.sources.scratch import materialize
 
@@ -39,17 +39,16 @@ _SET_ON_INSERT_ONLY = (
 )
 _UPDATED_COLUMNS = tuple(name for name in LEDGER_COLUMNS if name not in _SET_ON_INSERT_ONLY)
 
-_TICKET_DAY = ("tank_id", "ticket_key", "ledger_date")
+# The crosswalk route makes one offer per ticket day and the direct route one per net. A ledger row
+# turns down only its own net, so the last four hold each route's winner and, if any, a rival.
+_DECISIVE_OFFERS = 4
 
-# Offers differ in their nets, and a ledger row turns down only the one with its own net. So the
-# last three always hold the winner and, if there is one, a rival.
-_DECISIVE_OFFERS = 3
+_INSERTED_BY = "_inserted_by"
 
 
 def _with_booking(
     staged: DataFrame, gauges: dict[str, Gauge], run_time: datetime, config: LoadConfig
 ) -> DataFrame:
-    """Add the ledger columns that a staged row does not already have under the same name."""
     return staged.withColumns(
         {
             "run_close_date": F.col("record_date"),
@@ -68,76 +67,44 @@ def _with_booking(
 def to_run_tickets(
     staged: DataFrame, run_time: datetime, config: LoadConfig = STANDARD
 ) -> DataFrame:
-    """The ``record_id`` of each staged row, and the ledger row that inserting it writes."""
+    """Give staged rows all the ``LEDGER_COLUMNS``, with the values that an insert writes."""
     gauges = {side: first_booking_gauge(side, config) for side in SIDES}
-    return _with_booking(staged, gauges, run_time, config).select("record_id", *LEDGER_COLUMNS)
+    return _with_booking(staged, gauges, run_time, config)
 
 
-def _date_block(day: Column, config: LoadConfig) -> Column:
-    """Number stretches of days so long that a date's band seldom touches two, and never three."""
-    return F.floor(F.unix_date(day) / (8 * (2 * config.match_band_days + 1)))
+def _updates(route: Column, offered_net: Column, ledger_net: Column) -> Column:
+    """The crosswalk route rewrites every match; the direct route only a known, different net."""
+    return (route == MAPPED) | (offered_net != ledger_net)
 
 
-def banded_ledger(ledger: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
-    """Live ledger rows under each ``band_keys`` value that a staged row could match them from.
+def _last_offers(reaching: DataFrame, run_time: datetime, config: LoadConfig) -> DataFrame:
+    """Per ticket day, ``_offers``: the updates that can matter, latest first.
 
-    The date block in the key turns the range match into an equi-join, and keeps a ticket number
-    that is reused for years from gathering under one key.
+    Unlike an insert, an update always reads the gauge fractions as they are written.
     """
-    band = config.match_band_days
-    ends = [_date_block(F.date_add("record_date", days), config) for days in (-band, band)]
-    return ledger.where(is_live()).select(
-        "tank_id",
-        fold("ticket_number").alias("ticket_key"),
-        F.explode(F.sequence(*ends)).alias("date_block"),
-        F.col("record_date").alias("ledger_date"),
-        F.col("net_barrels").alias("ledger_net"),
+    gauges = {side: gauge_from_fraction(side) for side in SIDES}
+    distinct_net = F.when(F.col("route") == DIRECT, F.col("net_barrels"))
+    alike = _with_booking(reaching, gauges, run_time, config).groupBy(
+        *TICKET_DAY, "route", distinct_net
     )
-
-
-def band_keys(config: LoadConfig = STANDARD) -> dict[str, Column]:
-    """The keys of ``banded_ledger`` as expressions on a staged row."""
-    return {
-        "tank_id": F.col("tank_id"),
-        "ticket_key": fold("ticket_number"),
-        "date_block": _date_block(F.col("record_date"), config),
-    }
-
-
-def within_band(ledger_date: Column | str, config: LoadConfig = STANDARD) -> Column:
-    """Whether a ledger date is close enough to a staged row's ``record_date`` to match."""
-    return F.abs(F.datediff(ledger_date, "record_date")) <= config.match_band_days
-
-
-def match_date_band(
-    staged: DataFrame, ledger: DataFrame, config: LoadConfig = STANDARD
-) -> DataFrame:
-    """Each staged row with the ``ledger_date`` and ``ledger_net`` of every match, or with nulls."""
-    close_enough = within_band("ledger_date", config)
-    return skew_join(staged, banded_ledger(ledger, config), band_keys(config), "left", close_enough)
-
-
-def _reached_ticket_days(staged: DataFrame, ledger: DataFrame, config: LoadConfig) -> DataFrame:
-    """Each staged row once per ticket day that it matches, however many rows that day has."""
-    keys = band_keys(config)
-    days = banded_ledger(ledger, config).groupBy(*keys).agg(F.collect_set("ledger_date").alias("_d"))
-    known = skew_join(staged, days, keys).withColumn("ticket_key", keys["ticket_key"])
-    reached = known.withColumn("ledger_date", F.explode("_d")).drop("_d")
-    return reached.where(within_band("ledger_date", config))
+    offers = alike.agg(
+        F.max("sequence").alias("sequence"),
+        F.count("*").alias("tickets"),
+        F.expr(f"max_by(struct({', '.join(_UPDATED_COLUMNS)}), sequence) AS values"),
+    )
+    recency = F.row_number().over(Window.partitionBy(*TICKET_DAY).orderBy(F.desc("sequence")))
+    latest = offers.withColumn("recency", recency).where(F.col("recency") <= _DECISIVE_OFFERS)
+    offer = F.struct("recency", "route", "tickets", "values")
+    return latest.groupBy(*TICKET_DAY).agg(F.sort_array(F.collect_list(offer)).alias("_offers"))
 
 
 class LedgerMerge:
-    """One merge of staged rows into a ledger, always judged against the ledger before it.
-
-    A staged row without a match is inserted; one with a match never is. Of several rows that would
-    update the same ledger row, the last in ``sequence`` wins.
+    """The merge of a batch's direct rows into a ledger, followed by that of its crosswalk rows.
 
-    Args:
-        only_if_changed: Update a row only if both nets are known and differ.
-
-    Attributes:
-        ledger: The whole new ledger with the ``ACTION`` column. If the given ledger has that column
-            from an earlier merge, the result tells what the merges did together.
+    Each route is matched against the ledger as it was before that route. A staged row without a
+    match is inserted; one with a match never is. Of several that would update the same ledger row,
+    the last in ``sequence`` wins. Updates never move a row and all write the same columns, so both
+    routes can be applied in a single join with the ledger.
     """
 
     def __init__(
@@ -145,89 +112,87 @@ class LedgerMerge:
         ledger: DataFrame,
         staged: DataFrame,
         run_time: datetime,
-        config: LoadConfig,
-        only_if_changed: bool,
+        config: LoadConfig = STANDARD,
     ) -> None:
-        self._only_if_changed = only_if_changed
-        self._reached = materialize(_reached_ticket_days(staged, ledger, config), "matches")
-        if ACTION not in ledger.columns:
-            ledger = ledger.withColumn(ACTION, F.lit(KEPT))
-        self._offered = self._with_accepted_offers(ledger, self._offers(run_time, config))
-
-        unmatched = staged.join(self._reached, ["record_id", "tank_id"], "anti")
-        inserted = to_run_tickets(unmatched, run_time, config).withColumn(ACTION, F.lit(INSERTED))
-        self.ledger = self._updated_rows().unionByName(
-            inserted.drop("record_id"), allowMissingColumns=True
+        self._staged = staged
+        self._band = DateBand(config)
+        reaching = self._reaching(ledger, config.routes)
+        offers = materialize(_last_offers(reaching, run_time, config), "offers")
+
+        reached = offers.select(*TICKET_DAY, F.explode("_offers.route").alias("route"))
+        unmatched = self._band.join(staged, reached, "anti", also_on=["route"])
+        inserted = to_run_tickets(unmatched, run_time, config).selectExpr(
+            *LEDGER_COLUMNS, f"route AS {_INSERTED_BY}"
+        )
+        rows = ledger.unionByName(inserted, allowMissingColumns=True)
+        net = F.col("net_barrels")
+        accepted = F.filter(
+            "_offers", lambda offer: _updates(offer["route"], offer["values"]["net_barrels"], net)
+        )
+        offered = skew_join(rows, offers, ticket_day(), "left", where=is_live())
+        self._rows = offered.withColumn("_offers", accepted)
+
+    def _reaching(self, ledger: DataFrame, routes: Sequence[str]) -> DataFrame:
+        """Each staged row once per ticket day that it matches, however many rows that day has."""
+        booked = live_bookings(ledger).drop("ledger_net").distinct()
+        if len(routes) == 1:
+            return self._band.join(self._staged, booked)
+        is_direct = F.col("route") == DIRECT
+        inserted = self._band.join(self._staged.where(is_direct), booked, "anti")
+        new = inserted.withColumns(ticket_day()).selectExpr(*TICKET_DAY, "true AS new").distinct()
+        days = booked.unionByName(new, allowMissingColumns=True)
+        return self._band.join(self._staged, days, where=F.isnull("new") | ~is_direct)
+
+    def ledger(self) -> DataFrame:
+        """The whole new ledger, with the ``ACTION`` column."""
+        winner = F.get("_offers", 0)["values"]
+        action = F.when(F.isnotnull(_INSERTED_BY), INSERTED).when(F.isnotnull(winner), UPDATED)
+        marked = self._rows.withColumn(ACTION, action.otherwise(KEPT))
+        return overwrite(marked, winner).drop("_offers", _INSERTED_BY)
+
+    def nets_after(self, routes: Sequence[str]) -> DataFrame:
+        """The ledger's tank, date, delete flag and net as they stand after each ``route``."""
+
+        def has_acted(route: Column) -> Column:
+            return (route == DIRECT) | (F.col("route") == MAPPED)
+
+        rows = self._rows.selectExpr(
+            "tank_id", "record_date", "delete_flag", "net_barrels", "_offers", _INSERTED_BY
+        )
+        so_far = F.filter("_offers", lambda offer: has_acted(offer["route"]))
+        offered_net = F.when(F.size(so_far) > 0, so_far[0]["values"]["net_barrels"])
+        return (
+            rows.withColumn("route", F.explode(F.lit(list(routes))))
+            .where(F.isnull(_INSERTED_BY) | has_acted(F.col(_INSERTED_BY)))
+            .withColumn("net_barrels", offered_net.otherwise(F.col("net_barrels")))
+            .drop("_offers", _INSERTED_BY)
         )
 
     def problems(self) -> DataFrame:
-        """The updates that a strict load refuses, per staged row and ticket day.
+        """The updates that a strict load refuses, per staged row and ledger date.
 
-        ``DOUBLE_UPDATE`` names every row, winner or not, that competes for a ledger row.
-        ``ZERO_DENOMINATOR`` names a row that would update one with a gauge it cannot convert.
+        ``DOUBLE_UPDATE`` names every row, winner or not, that competes for a ledger row with
+        another of its route. ``ZERO_DENOMINATOR`` names one that updates with an unusable gauge.
         """
-        first = F.get("_offers", 0)
-        contested = (F.size("_offers") > 1) | (first["tickets"] > 1)
-        targets = self._offered.where(F.isnotnull(first)).groupBy(
-            *[key.alias(name) for name, key in self._ticket_day_of_ledger_row().items()],
-            contested.alias("contested"),
+        route, net = F.col("route"), F.col("net_barrels")
+        tickets = F.aggregate(
+            F.filter("_offers", lambda offer: offer["route"] == route)["tickets"],
+            F.lit(0).cast("bigint"),
+            lambda total, more: total + more,
         )
         # A net differs from some net of a set exactly if it differs from its least or greatest.
-        nets = targets.agg(F.min("net_barrels").alias("least"), F.max("net_barrels").alias("most"))
-        net = F.col("net_barrels")
-        wants_one = self._accepts(F.col("least"), net) | self._accepts(F.col("most"), net)
+        targets = (
+            self._rows.withColumns({**ticket_day(), "route": F.explode("_offers.route")})
+            .groupBy(*TICKET_DAY, "route", (tickets > 1).alias("contested"))
+            .agg(F.min(net).alias("least"), F.max(net).alias("most"))
+        )
+        wants_one = _updates(route, net, F.col("least")) | _updates(route, net, F.col("most"))
+        updating = self._band.join(self._staged, targets, "inner", wants_one, ["route"])
+
         divides_by_zero = (F.col("open_denom") == 0) | (F.col("close_denom") == 0)
         found = F.array(
             F.when(F.col("contested"), DOUBLE_UPDATE), F.when(divides_by_zero, ZERO_DENOMINATOR)
         )
-        problem = F.explode(F.array_compact(found)).alias("problem")
-        updating = skew_join(self._reached, nets, _TICKET_DAY, where=wants_one)
-        return updating.select("record_id", "route", problem, *_TICKET_DAY).distinct()
-
-    def _accepts(self, ledger_net: Column, offered_net: Column) -> Column:
-        return ledger_net != offered_net if self._only_if_changed else F.lit(True)
-
-    @staticmethod
-    def _ticket_day_of_ledger_row() -> dict[str, Column]:
-        keys = F.col("tank_id"), fold("ticket_number"), F.col("record_date")
-        return dict(zip(_TICKET_DAY, keys))
-
-    def _offers(self, run_time: datetime, config: LoadConfig) -> DataFrame:
-        """Per ticket day, the last staged row of each of the last few nets, latest first."""
-        gauges = {side: gauge_from_fraction(side) for side in SIDES}
-        booked = _with_booking(self._reached, gauges, run_time, config)
-        per_net = booked.groupBy(*_TICKET_DAY, "net_barrels").agg(
-            F.max("sequence").alias("sequence"),
-            F.count("*").alias("tickets"),
-            F.max_by(F.struct(*_UPDATED_COLUMNS), "sequence").alias("values"),
-        )
-        recency = F.row_number().over(Window.partitionBy(*_TICKET_DAY).orderBy(F.desc("sequence")))
-        latest = per_net.withColumn("recency", recency).where(F.col("recency") <= _DECISIVE_OFFERS)
-        offers = F.sort_array(F.collect_list(F.struct("recency", "tickets", "values")))
-        return latest.groupBy(*_TICKET_DAY).agg(offers.alias("_offers"))
-
-    def _with_accepted_offers(self, ledger: DataFrame, offers: DataFrame) -> DataFrame:
-        offered = skew_join(ledger, offers, self._ticket_day_of_ledger_row(), "left", is_live())
-        net = F.col("net_barrels")
-        accepted = F.filter("_offers", lambda o: self._accepts(net, o["values"]["net_barrels"]))
-        return offered.withColumn("_offers", accepted)
-
-    def _updated_rows(self) -> DataFrame:
-        winner, action = F.get("_offers", 0)["values"], F.col(ACTION)
-        first_change = F.isnotnull(winner) & (action == KEPT)
-        marked = self._offered.withColumn(ACTION, F.when(first_change, UPDATED).otherwise(action))
-        return overwrite(marked, winner).drop("_offers")
-
-
-def upsert_changed_tickets(
-    ledger: DataFrame, staged: DataFrame, run_time: datetime, config: LoadConfig = STANDARD
-) -> LedgerMerge:
-    """The direct route's merge: a known ticket is rewritten only if its net has changed."""
-    return LedgerMerge(ledger, staged, run_time, config, only_if_changed=True)
-
-
-def upsert_all_tickets(
-    ledger: DataFrame, staged: DataFrame, run_time: datetime, config: LoadConfig = STANDARD
-) -> LedgerMerge:
-    """The crosswalk route's merge: every known ticket is rewritten."""
-    return LedgerMerge(ledger, staged, run_time, config, only_if_changed=False)
+        where = ["tank_id", "ticket_number", "ledger_date"]
+        listed = updating.select("record_id", "route", F.explode(found).alias("problem"), *where)
+        return listed.dropna(subset="problem").distinct()

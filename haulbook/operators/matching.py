@@ -13,9 +13,12 @@ from haulbook.config import DIRECT, MAPPED, STANDARD, LoadConfig
 from haulbook.distributed.joins import skew_join
 from haulbook.functions.accounting import is_oil
 from haulbook.functions.text import fold, is_filled, normalize_key
-from haulbook.operators.inbox import scan_pending, type_tickets
+from haulbook.operators.inbox import readable_tickets, scan_pending
 from haulbook.sources.schemas import SCHEMAS
 
+# How a ticket names its tank, in the form that keys are compared in.
+SITE = ("lease", "tank_key")
+
 _TANK_DETAILS = ("tank_id", "tank_name", "product_code", "product_type", "hauler_id", "state_id")
 
 
@@ -45,7 +48,7 @@ def filter_eligible(inbox: DataFrame, config: LoadConfig = STANDARD) -> DataFram
     """The pending tickets that either route may take, typed and with their match keys."""
     pending = scan_pending(inbox, config.received_before).select(*SCHEMAS["inbox"])
     accepted = pending.where(has_loadable_type(config) & has_usable_tank_number(config))
-    return with_match_keys(type_tickets(accepted).where("well_formed"))
+    return with_match_keys(readable_tickets(accepted))
 
 
 def numbered_tanks(tanks: DataFrame) -> DataFrame:
@@ -63,46 +66,32 @@ def tank_links(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def oil_tank_links(crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
-    """One row per lease, key and oil tank; ``match_count`` says how many entries state the link.
+def counted_links(crosswalk: DataFrame) -> DataFrame:
+    """The distinct ``tank_links``, with the number of entries that state each as ``match_count``.
 
     Collapsing repeated entries here, before any ticket is joined, keeps them from multiplying
     the batch.
     """
-    entries = tank_links(crosswalk).groupBy("lease", "tank_key", "tank_id")
-    links = entries.agg(F.count("*").alias("match_count"))
-    return skew_join(links, tanks.where(is_oil()).select(*_TANK_DETAILS), ["tank_id"])
-
-
-def _join_direct(tickets: DataFrame, tanks: DataFrame, how: str) -> DataFrame:
-    once = F.lit(1).cast("bigint").alias("match_count")
-    match = F.struct(*_TANK_DETAILS, once, F.lit(DIRECT).alias("route"))
-    targets = numbered_tanks(tanks.where(is_oil())).select("tank_key", match.alias("_direct"))
-    return skew_join(tickets, targets, ["tank_key"], how, where=suits_direct_route())
-
-
-def _join_mapped(
-    tickets: DataFrame, links: DataFrame, how: str, where: Column | None = None
-) -> DataFrame:
-    match = F.struct(*_TANK_DETAILS, "match_count", F.lit(MAPPED).alias("route"))
-    targets = links.select("lease", "tank_key", match.alias("_mapped"))
-    return skew_join(tickets, targets, ["lease", "tank_key"], how, where)
+    entries = tank_links(crosswalk).groupBy(*SITE, "tank_id")
+    return entries.agg(F.count("*").alias("match_count"))
 
 
-def _unpack(joined: DataFrame, *matches: str) -> DataFrame:
-    """Spread the first of the match structs that is there into columns; drop rows without one."""
-    chosen = joined.withColumn("_match", F.coalesce(*matches)).where(F.isnotnull("_match"))
-    return chosen.select("*", "_match.*").drop("_match", *matches)
+def oil_tanks(tanks: DataFrame, *extra: str) -> DataFrame:
+    """The tanks that tickets may be booked on, with the details that a booking needs."""
+    return tanks.where(is_oil()).select(*_TANK_DETAILS, *extra)
 
 
 def match_direct(tickets: DataFrame, tanks: DataFrame) -> DataFrame:
     """Pair eligible tickets with the oil tanks that have their number, on whatever lease."""
-    return _unpack(_join_direct(tickets, tanks, "inner"), "_direct")
+    targets = oil_tanks(numbered_tanks(tanks), "tank_key")
+    matched = skew_join(tickets.where(suits_direct_route()), targets, ["tank_key"])
+    return matched.withColumns({"route": F.lit(DIRECT), "match_count": F.lit(1).cast("bigint")})
 
 
 def match_crosswalk(tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
     """Pair eligible tickets with the oil tanks that the crosswalk gives their lease and number."""
-    return _unpack(_join_mapped(tickets, oil_tank_links(crosswalk, tanks), "inner"), "_mapped")
+    linked = skew_join(tickets, counted_links(crosswalk), SITE)
+    return skew_join(linked, oil_tanks(tanks), ["tank_id"]).withColumn("route", F.lit(MAPPED))
 
 
 def match_either(tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
@@ -111,6 +100,13 @@ def match_either(tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame) ->
     Which route takes a ticket does not depend on what the first pass writes, so one scan of the
     tickets serves both passes. The tickets may be a stream.
     """
-    direct = _join_direct(tickets, tanks, "left")
-    both = _join_mapped(direct, oil_tank_links(crosswalk, tanks), "left", F.isnull("_direct"))
-    return _unpack(both, "_direct", "_mapped")
+    numbers = numbered_tanks(tanks.where(is_oil())).selectExpr("tank_key", "tank_id AS direct_id")
+    unnumbered = F.isnull("direct_id")
+    tried = skew_join(tickets, numbers, ["tank_key"], "left", where=suits_direct_route())
+    tried = skew_join(tried, counted_links(crosswalk), SITE, "left", where=unnumbered)
+    match = {
+        "tank_id": F.coalesce("direct_id", "tank_id"),
+        "match_count": F.coalesce("match_count", F.lit(1)),
+        "route": F.when(unnumbered, MAPPED).otherwise(DIRECT),
+    }
+    return skew_join(tried.withColumns(match).drop("direct_id"), oil_tanks(tanks), ["tank_id"])

@@ -13,7 +13,7 @@ from haulbook.distributed.merge import ACTION
 from haulbook.functions.accounting import is_writable
 from haulbook.functions.dates import record_date, same_day_record_date
 from haulbook.functions.gauges import SIDES, gauge_from_quarters
-from haulbook.operators import daily, inbox, ledger, matching, staging
+from haulbook.operators import bands, daily, inbox, ledger, matching, staging
 from haulbook.operators.charts import Charts
 from haulbook.plans.load import Load
 from haulbook.sources.schemas import GAUGE_FIELDS, SCHEMAS
@@ -114,13 +114,13 @@ def sequence_records(spark: SparkSession, folder: str) -> DataFrame:
 def new_ledger_rows(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """The ledger row that each directly matched ticket would be inserted as."""
     staged = staging.stage_batch(read_tables(spark, folder), DIRECT_ONLY)
-    return ledger.to_run_tickets(staged, run_time)
+    return ledger.to_run_tickets(staged, run_time).select("record_id", *ledger.LEDGER_COLUMNS)
 
 
 def match_date_band(spark: SparkSession, folder: str) -> DataFrame:
     """The live ledger rows that each directly matched ticket corresponds to, if any."""
     tables = read_tables(spark, folder)
-    pairs = ledger.match_date_band(staging.stage_batch(tables, DIRECT_ONLY), tables["run_tickets"])
+    pairs = bands.match_date_band(staging.stage_batch(tables, DIRECT_ONLY), tables["run_tickets"])
     differs = F.isnotnull("ledger_net") & (F.col("ledger_net") != F.col("net_barrels"))
     return pairs.select(
         "record_id",

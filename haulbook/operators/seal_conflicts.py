@@ -5,7 +5,7 @@ A ticket fits its seal number unless the tank holds that number already. A fit t
 those had. So whether one ticket fits can depend on whether an earlier one did.
 
 The input is a table of *steps*: ``tank_id``, ``number``, ``slot``, ``sequence`` and a ``kind``,
-which is a seal already ``FILED``, a ticket's ``FIT``, or a ticket's ``REMOVAL``. A number that
+which is a seal already ``FILED``, a ticket's ``FIT`` of a ``seal``, or its ``REMOVAL``. A number that
 shares no slot with another number can never be freed, and one aggregation decides it. Only the
 rest, typically the few corrected tickets, has to be worked through in order.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.distributed.joins import skew_join
+from haulbook.distributed.merge import as_struct
 from haulbook.distributed.ordered import has_hot_group, max_of, min_of, running
 from haulbook.sources.scratch import materialize
 
@@ -29,20 +30,38 @@ FILED, FIT, REMOVAL = 0, 1, 2
 # Sequence values that sort before and after those of all tickets.
 BEFORE_ALL, AFTER_ALL = "", "~"
 
-NUMBER = ("tank_id", "number")
-SLOT = ("tank_id", "slot")
+NUMBER = ("number", "tank_id")
+SLOT = ("slot", "tank_id")
 
 
 def _is(kind: int) -> Column:
     return F.col("kind") == kind
 
 
-def effective_fits(steps: DataFrame) -> DataFrame:
-    """The ``FIT`` steps that take effect, with ``retired``: removed while their slot held them."""
-    contested = materialize(skew_join(steps, _freeable_numbers(steps), NUMBER, "semi"), "contested")
+def settle_slots(steps: DataFrame) -> DataFrame:
+    """Per slot that a fit takes over, ``_fit``: what the fits that took effect there amount to.
+
+    Its fields are the sequence ``since`` which the slot is taken over, the ``first`` and ``last``
+    fit's ``seal``, and ``retired``: whether any of them was removed while the slot held it.
+    """
+    freeable = materialize(_freeable_numbers(steps), "freeable")
+    contested = skew_join(steps, freeable, NUMBER, "semi")
     settle = _settle_by_iteration if has_hot_group(contested, ["tank_id"]) else _settle_by_replay
-    lasting = skew_join(_first_fits(steps), contested.select(*NUMBER).distinct(), NUMBER, "anti")
-    return lasting.unionByName(settle(contested))
+    overall = _outcome(
+        F.min("sequence"),
+        F.min_by("seal", "sequence"),
+        F.max_by("seal", "sequence"),
+        F.bool_or("retired"),
+    )
+    # A number that is never freed has its slot to itself, so there is nothing to combine.
+    lasting = _first_fits(skew_join(steps, freeable, NUMBER, "anti"))
+    alone = _outcome(*map(F.col, ("sequence", "seal", "seal", "retired")))
+    return lasting.select(*SLOT, alone).unionByName(settle(contested).groupBy(*SLOT).agg(overall))
+
+
+def _outcome(since: Column, first: Column, last: Column, retired: Column) -> Column:
+    fields = {"since": since, "first": first, "last": last, "retired": retired}
+    return as_struct(fields).alias("_fit")
 
 
 def _freeable_numbers(steps: DataFrame) -> DataFrame:
@@ -54,12 +73,13 @@ def _freeable_numbers(steps: DataFrame) -> DataFrame:
 
 
 def _first_fits(steps: DataFrame) -> DataFrame:
-    """The outcome for numbers that are never freed: whoever has one first has it for good."""
-    first_holder = F.min_by(F.struct("*"), F.when(~_is(REMOVAL), F.col("sequence")))
+    """The effective fits among numbers that are never freed: who has one first has it for good."""
+    holder = F.struct("kind", "slot", "sequence", "seal")
+    first_holder = F.min_by(holder, F.when(~_is(REMOVAL), F.col("sequence")))
     last_removal = F.max(F.when(_is(REMOVAL), F.col("sequence")).otherwise(BEFORE_ALL))
     numbers = steps.groupBy(*NUMBER).agg(first_holder.alias("first"), last_removal.alias("removal"))
     retired = F.col("removal") >= F.col("first.sequence")
-    return numbers.select("first.*", retired.alias("retired")).where(_is(FIT))
+    return numbers.select("tank_id", "first.*", retired.alias("retired")).where(_is(FIT))
 
 
 def _settle_by_replay(steps: DataFrame) -> DataFrame:

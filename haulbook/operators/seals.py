@@ -21,14 +21,14 @@ from haulbook.operators.seal_conflicts import (
     NUMBER,
     REMOVAL,
     SLOT,
-    effective_fits,
+    settle_slots,
 )
 from haulbook.sources.scratch import materialize
 
 
 def _slot(day: str, ticket_number: str) -> Column:
     """The date and ticket under which a seal is filed; null if either is unknown."""
-    return F.concat(F.col(day).cast("string"), F.lit(" "), fold(ticket_number))
+    return F.concat(fold(ticket_number), F.lit("@"), F.unix_date(day).cast("string"))
 
 
 def _slot_of_seal() -> dict[str, Column | str]:
@@ -72,10 +72,17 @@ def unseen_seals(events: DataFrame, seals: DataFrame) -> DataFrame:
     return skew_join(events, filed_seals(seals).select(*NUMBER).distinct(), NUMBER, "anti")
 
 
-def _steps(events: DataFrame, seals: DataFrame) -> DataFrame:
-    """Everything that bears on who holds which number, for the tanks that have events."""
-    tanks = events.select("tank_id").distinct()
-    filed = skew_join(filed_seals(seals), tanks, ["tank_id"], "semi")
+def _seals_in_play(events: DataFrame, seals: DataFrame) -> DataFrame:
+    """The few filed seals whose number or slot some event wants. The rest cannot affect a fit."""
+    filed = filed_seals(seals)
+    by_number, by_slot = [
+        skew_join(filed, events.select(*keys).distinct(), keys, "semi") for keys in (NUMBER, SLOT)
+    ]
+    return by_number.unionByName(by_slot).distinct()
+
+
+def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
+    """Everything that bears on who holds which number."""
     fits = events.select(*NUMBER, "slot", "sequence", "seal", F.lit(FIT).alias("kind"))
     removals = events.select("tank_id", F.col("removed_number").alias("number"), "sequence")
     filed = filed.withColumns({"sequence": F.lit(BEFORE_ALL), "kind": F.lit(FILED)})
@@ -86,18 +93,6 @@ def _steps(events: DataFrame, seals: DataFrame) -> DataFrame:
     )
 
 
-def fitted_slots(events: DataFrame, seals: DataFrame) -> DataFrame:
-    """Per slot that a fit takes over: its ``first`` and ``last`` seal, and if one was retired."""
-    slots = effective_fits(_steps(events, seals)).groupBy(*SLOT)
-    outcome = F.struct(
-        F.min("sequence").alias("since"),
-        F.min_by("seal", "sequence").alias("first"),
-        F.max_by("seal", "sequence").alias("last"),
-        F.bool_or("retired").alias("retired"),
-    )
-    return slots.agg(outcome.alias("_fit"))
-
-
 def retire_seals(refitted: DataFrame, events: DataFrame, stamp: dict[str, Column]) -> DataFrame:
     """Retire each filed seal that a ticket removed, under its old number or under a later one.
 
@@ -143,8 +138,10 @@ def apply_seal_events(
     seal that has the removed number at that moment.
     """
     events = seal_events(staged)
-    slots = materialize(fitted_slots(events, seals), "slots")
-    refitted = skew_join(seals, slots, _slot_of_seal(), "left", where=is_tank_seal())
-    new_slots = slots.join(filed_seals(seals).select(*SLOT).distinct(), list(SLOT), "anti")
+    in_play = materialize(_seals_in_play(events, seals), "seals-in-play")
+    slots = materialize(settle_slots(_steps(events, in_play)), "slots")
+    occupied = in_play.select(*SLOT).distinct()
+    old_slots, new_slots = [slots.join(occupied, list(SLOT), how) for how in ("semi", "anti")]
+    refitted = skew_join(seals, old_slots, _slot_of_seal(), "left", where=is_tank_seal())
     stamp = audit_stamp(run_time, config)
     return install_seals(retire_seals(refitted, events, stamp), new_slots, stamp)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.config import DIRECT, MAPPED, STANDARD, LoadConfig
+from haulbook.config import STANDARD, LoadConfig
+from haulbook.distributed.concurrent import once
 from haulbook.distributed.merge import ACTION, KEPT
 from haulbook.operators import daily, inbox
 from haulbook.operators.charts import Charts
-from haulbook.operators.ledger import LedgerMerge, upsert_all_tickets, upsert_changed_tickets
+from haulbook.operators.ledger import LedgerMerge
 from haulbook.operators.pruning import near_batch_dates, split_by_date
 from haulbook.operators.seals import apply_seal_events
 from haulbook.operators.staging import lookup_seal_type, stage_batch
@@ -22,15 +21,12 @@ from haulbook.sources.tables import Tables
 
 MALFORMED_NUMBER = "malformed_number"
 
-_UPSERTS = {DIRECT: upsert_changed_tickets, MAPPED: upsert_all_tickets}
-
 
 class Load:
     """What one run does to the tables. Nothing is computed, or even opened, until it is needed.
 
-    The result is that of running the direct pass and then the crosswalk pass. Only the ledger
-    really needs two steps, because the second merge can match rows that the first one inserted.
-    The daily table, the seals and the inbox are each changed once, by both routes together.
+    The result is that of running the direct pass and then the crosswalk pass, but each table is
+    read and changed only once, by both routes together. Methods may be called from several threads.
 
     Args:
         staged: The stored result of ``stage_batch``, if the caller keeps it. Every step reads this
@@ -52,48 +48,35 @@ class Load:
         self.staged = materialize(stage_batch(tables, config), "staged") if staged is None else staged
         self._charts = charts
 
-    def staged_on(self, route: str) -> DataFrame:
-        """The part of the batch that one route takes."""
-        return self.staged.where(F.col("route") == route)
-
-    @cached_property
+    @once
     def _near_batch(self) -> Column:
         # A volume date is at most one day from its record date.
         return near_batch_dates(self.staged, max(self.config.match_band_days, 1))
 
-    @cached_property
-    def merges(self) -> dict[str, LedgerMerge]:
-        """Each route's merge, in order, over just the ledger days that the batch can reach."""
-        ledger, _ = split_by_date(self.tables["run_tickets"], self._near_batch)
-        merges = {}
-        for route in self.config.routes:
-            merges[route] = _UPSERTS[route](ledger, self.staged_on(route), self.run_time, self.config)
-            ledger = merges[route].ledger
-        return merges
+    @once
+    def _merge(self) -> LedgerMerge:
+        near, _ = split_by_date(self.tables["run_tickets"], self._near_batch())
+        return LedgerMerge(near, self.staged, self.run_time, self.config)
 
     def ledger(self) -> DataFrame:
-        """The new ledger with the ``ACTION`` column. Days out of reach bypass every join."""
-        _, history = split_by_date(self.tables["run_tickets"], self._near_batch)
-        merged = self.merges[self.config.routes[-1]].ledger
-        return history.withColumn(ACTION, F.lit(KEPT)).unionByName(merged)
-
-    def run_volumes(self, route: str) -> DataFrame:
-        """The daily run volumes near the batch, as they stand right after one route's merge."""
-        return daily.daily_run_volume(self.merges[route].ledger)
-
-    def closing_tickets(self, routes: Sequence[str]) -> DataFrame:
-        """Per tank and day, the ticket on the given routes that would set the daily row."""
-        attached = [
-            daily.attach_run_volume(self.staged_on(route), self.run_volumes(route), self.config)
-            for route in routes
-        ]
-        return daily.closing_ticket(reduce(DataFrame.unionByName, attached), self.config)
+        """The new ledger with the ``ACTION`` column. Days far from the batch bypass every join."""
+        _, history = split_by_date(self.tables["run_tickets"], self._near_batch())
+        return history.withColumn(ACTION, F.lit(KEPT)).unionByName(self._merge().ledger())
+
+    def run_volumes(self) -> DataFrame:
+        """The daily run volumes near the batch, as they stand right after each ``route``."""
+        return daily.daily_run_volume(self._merge().nets_after(self.config.routes), "route")
+
+    def closing_tickets(self) -> DataFrame:
+        """Per tank and day, the ticket that would set the daily row."""
+        attached = daily.attach_run_volume(self.staged, self.run_volumes(), self.config)
+        return daily.closing_ticket(attached, self.config)
 
     def daily(self) -> DataFrame:
         """The new daily table with the ``SET_BY`` column."""
-        near, history = split_by_date(self.tables["tank_daily"], self._near_batch)
+        near, history = split_by_date(self.tables["tank_daily"], self._near_batch())
         charts = self._charts or Charts(self.tables["strapping"])
-        closing = self.closing_tickets(self.config.routes)
+        closing = self.closing_tickets()
         updated = daily.update_tank_daily(near, closing, charts, self.run_time, self.config)
         return history.unionByName(updated, allowMissingColumns=True)
 
@@ -113,7 +96,7 @@ class Load:
 
     def update_problems(self) -> DataFrame:
         """Competing ledger updates and zero denominators, over all routes."""
-        return reduce(DataFrame.unionByName, [merge.problems() for merge in self.merges.values()])
+        return self._merge().problems()
 
 
 def list_problems(quarantine: DataFrame, update_problems: DataFrame) -> DataFrame:

@@ -13,9 +13,7 @@ from haulbook.distributed.ordered import running, sum_of, with_previous, with_sp
 from haulbook.functions.accounting import barrels_differ
 from haulbook.functions.numbers import parse_decimal
 from haulbook.functions.text import fold, is_filled
-from haulbook.operators.matching import has_loadable_type, with_match_keys
-
-_SITE = ("lease", "tank_key")
+from haulbook.operators.matching import SITE, has_loadable_type, with_match_keys
 
 
 def current_tickets(
@@ -34,14 +32,14 @@ def current_tickets(
     version = F.struct("received_ts", "record_id", "ticket_ts", "net_barrels", *details)
     net = F.struct("net_barrels")  # Inside a struct, a null net compares like any other value.
     days = tickets.groupBy(
-        *_SITE, fold("ticket_number").alias("ticket"), F.to_date("ticket_ts").alias("day")
+        *SITE, fold("ticket_number").alias("ticket"), F.to_date("ticket_ts").alias("day")
     ).agg(
         F.max(version).alias("latest"),
         F.count("*").alias("versions"),
         F.min(net).alias("least"),
         F.max(net).alias("most"),
     )
-    ticket = [*_SITE, "ticket"]
+    ticket = [*SITE, "ticket"]
     hauls = (
         with_spell(days, ticket, "day", "day", config.match_band_days)
         .groupBy(*ticket, "spell")
@@ -57,8 +55,8 @@ def current_tickets(
 
 def _with_haul_before(hauls: DataFrame, own: str, previous: str) -> DataFrame:
     """The hauls that follow another at their tank, with that one's id and ``previous`` column."""
-    timed = hauls.dropna(subset="open_ts").select("record_id", *_SITE, "open_ts", own, previous)
-    paired = with_previous(timed, _SITE, ["open_ts", "record_id"], [previous])
+    timed = hauls.dropna(subset="open_ts").select("record_id", *SITE, "open_ts", own, previous)
+    paired = with_previous(timed, SITE, ["open_ts", "record_id"], [previous])
     followers = paired.where(F.isnotnull("previous"))
     return followers.withColumn("previous_record_id", F.col("previous.record_id"))
 
@@ -76,7 +74,7 @@ def seal_custody_breaks(inbox: DataFrame) -> DataFrame:
     )
     return hauls.select(
         "record_id",
-        *_SITE,
+        *SITE,
         "open_ts",
         "previous_record_id",
         expected.alias("expected_seal"),
@@ -95,7 +93,7 @@ def meter_continuity(inbox: DataFrame) -> DataFrame:
         .where(barrels_differ(start, previous_end))
         .select(
             "record_id",
-            *_SITE,
+            *SITE,
             "previous_record_id",
             previous_end.alias("previous_close"),
             "open_meter",
@@ -112,14 +110,14 @@ def overlapping_hauls(inbox: DataFrame) -> DataFrame:
     closed by the time it opened, less itself: two running counts over each tank's timeline.
     """
     hauls = current_tickets(inbox, ("open_ts", "close_ts")).where("open_ts < close_ts")
-    haul = ["record_id", *_SITE, "open_ts", "close_ts"]
+    haul = ["record_id", *SITE, "open_ts", "close_ts"]
     opens = F.col("opens")
     timeline = hauls.select(*haul, F.explode(F.lit([True, False])).alias("opens"))
     timeline = timeline.withColumn("at", F.when(opens, F.col("open_ts")).otherwise(F.col("close_ts")))
     # At equal times closings come first, so hauls that merely touch do not overlap.
     counted = running(
         timeline,
-        _SITE,
+        SITE,
         ["at", "opens", "record_id"],
         opened=sum_of(opens.cast("int")),
         closed=sum_of((~opens).cast("int")),

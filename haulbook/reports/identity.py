@@ -11,10 +11,9 @@ from haulbook.distributed.joins import skew_join
 from haulbook.distributed.spelling import nearest_spelling
 from haulbook.functions.accounting import is_oil
 from haulbook.operators import matching
+from haulbook.operators.matching import SITE
 from haulbook.reports.inbox import NO_MATCH, pending_reasons
 
-_SITE = ("lease", "tank_key")
-
 
 def _tank_ids() -> Column:
     return F.sort_array(F.collect_list("tank_id"))
@@ -48,7 +47,7 @@ def ambiguous_tank_numbers(inbox: DataFrame, tanks: DataFrame) -> DataFrame:
 
 def crosswalk_audit(crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
     """Every lease and external id that is anything but one entry leading to one oil tank."""
-    targets = matching.tank_links(crosswalk).groupBy(*_SITE, "tank_id").count()
+    targets = matching.tank_links(crosswalk).groupBy(*SITE, "tank_id").count()
     products = tanks.select("tank_id", F.coalesce(is_oil(), F.lit(False)).alias("oil"))
 
     def entries_if(condition: Column) -> Column:
@@ -74,14 +73,14 @@ def route_disagreements(inbox: DataFrame, tanks: DataFrame, crosswalk: DataFrame
 
     The routes are compared once per lease and number, before any ticket is joined.
     """
-    links = matching.oil_tank_links(crosswalk, tanks)
-    mapped = links.groupBy(*_SITE).agg(_tank_ids().alias("mapped_tanks"))
+    links = skew_join(matching.counted_links(crosswalk), tanks.where(is_oil()), ["tank_id"], "semi")
+    mapped = links.groupBy(*SITE).agg(_tank_ids().alias("mapped_tanks"))
     disputed = (
         skew_join(mapped, _oil_tanks_by_number(tanks, "direct_tanks"), ["tank_key"])
         .where(F.col("direct_tanks") != F.col("mapped_tanks"))
         .withColumn("shared_tanks", F.size(F.array_intersect("direct_tanks", "mapped_tanks")))
     )
-    return skew_join(_direct_candidates(inbox), disputed, _SITE).select(
+    return skew_join(_direct_candidates(inbox), disputed, SITE).select(
         "record_id", "direct_tanks", "mapped_tanks", "shared_tanks", "net_barrels"
     )
 
@@ -93,12 +92,12 @@ def suggest_tank_numbers(inbox: DataFrame, tanks: DataFrame, crosswalk: DataFram
     """
     named = (F.col("lease") != "") & (F.col("tank_key") != "")
     stuck = pending_reasons(inbox, tanks, crosswalk).where(F.col("reason") == NO_MATCH)
-    unknown = matching.with_match_keys(stuck).where(named).groupBy(*_SITE).count()
+    unknown = matching.with_match_keys(stuck).where(named).groupBy(*SITE).count()
 
     processed = matching.with_match_keys(inbox.where(F.col("record_status") == codes.PROCESSED))
-    known = processed.select(*_SITE).union(matching.tank_links(crosswalk).select(*_SITE))
-    return nearest_spelling(unknown, known.where(named).distinct(), *_SITE).select(
-        *_SITE, F.col("count").alias("tickets"), F.col("nearest").alias("suggested_key"), "distance"
+    known = processed.select(*SITE).union(matching.tank_links(crosswalk).select(*SITE))
+    return nearest_spelling(unknown, known.where(named).distinct(), *SITE).select(
+        *SITE, F.col("count").alias("tickets"), F.col("nearest").alias("suggested_key"), "distance"
     )
 
 
@@ -118,7 +117,7 @@ def tank_identity_groups(tanks: DataFrame, crosswalk: DataFrame) -> DataFrame:
         numbered.groupBy("tank_key").agg(least),
         ["tank_key"],
     )
-    by_entry = skew_join(entries, entries.groupBy(*_SITE).agg(least), _SITE).drop("lease")
+    by_entry = skew_join(entries, entries.groupBy(*SITE).agg(least), SITE).drop("lease")
     joined = connected_components(by_number.unionByName(by_entry).select("tank_id", "least_id"))
 
     members = joined.toDF("tank_id", "group_id")

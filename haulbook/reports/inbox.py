@@ -16,7 +16,7 @@ from haulbook.functions.gauges import SIDES
 from haulbook.functions.numbers import parse_decimal, parse_integer
 from haulbook.functions.text import fold, is_filled, normalize_key
 from haulbook.operators import matching
-from haulbook.operators.inbox import scan_pending, type_tickets
+from haulbook.operators.inbox import is_well_formed, scan_pending
 
 NO_MATCH = "no_match"
 
@@ -38,11 +38,12 @@ def pending_reasons(
     linked = skew_join(matching.tank_links(crosswalk), tanks, ["tank_id"])
     holds_oil = F.count_if(is_oil()) > 0
     numbers = by_number.agg(holds_oil.alias("numbered"))
-    links = linked.groupBy("lease", "tank_key").agg(holds_oil.alias("linked"))
+    links = linked.groupBy(*matching.SITE).agg(holds_oil.alias("linked"))
 
-    tickets = matching.with_match_keys(type_tickets(scan_pending(inbox)))
+    readings = {"well_formed": is_well_formed(), "net_barrels": parse_decimal("net_barrels")}
+    tickets = matching.with_match_keys(scan_pending(inbox).withColumns(readings))
     tickets = skew_join(tickets, numbers, ["tank_key"], "left", where=is_filled("tank_number"))
-    tickets = skew_join(tickets, links, ["lease", "tank_key"], "left")
+    tickets = skew_join(tickets, links, matching.SITE, "left")
     loads = (F.col("numbered") & matching.suits_direct_route()) | F.col("linked")
     reason = (
         F.when(~matching.has_loadable_type(config), "ticket_type")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
@@ -11,8 +11,8 @@ from haulbook.distributed.joins import skew_join
 from haulbook.distributed.ordered import exact_median, with_spell
 from haulbook.functions.accounting import barrels_differ, is_live, is_writable
 from haulbook.functions.text import fold, is_filled
+from haulbook.operators.bands import TICKET_DAY, DateBand, live_bookings
 from haulbook.operators.daily import TANK_DAY, daily_run_volume
-from haulbook.operators.ledger import band_keys, banded_ledger, within_band
 from haulbook.operators.staging import stage_batch
 from haulbook.sources.scratch import materialize
 from haulbook.sources.tables import Tables
@@ -25,28 +25,26 @@ _MIN_READINGS = 10
 def processed_ticket_check(tables: Tables, config: LoadConfig = STANDARD) -> DataFrame:
     """Whether each processed ticket stands in the ledger with its barrels, on each of its tanks.
 
-    The ledger is reduced to short lists of dates per ticket, and per ticket and net, so a ticket
-    meets one row of each however often it was sent or booked.
+    The ledger is counted per ticket day, both for any net and for each net. A ticket asks for both
+    counts, so it meets only a handful of rows however often it was sent or booked.
     """
     processed = tables["inbox"].where(F.col("record_status") == codes.PROCESSED)
     reopened = processed.withColumn("record_status", F.lit(codes.PENDING))
     staged = stage_batch(tables.replace(inbox=reopened), config)
 
-    keys = band_keys(config)
-    ledger = banded_ledger(tables["run_tickets"], config)
-    day_counts = F.collect_list(F.struct("ledger_date", "count")).alias("days")
-    days = ledger.groupBy(*keys, "ledger_date").count().groupBy(*keys).agg(day_counts)
-    # Inside an array, two null nets are equal.
-    nets = ledger.groupBy(*keys, F.array("ledger_net").alias("net"))
-    net_days = nets.agg(F.collect_set("ledger_date").alias("net_days"))
-    found = skew_join(staged, days, keys, "left")
-    found = skew_join(found, net_days, {**keys, "net": F.array("net_barrels")}, "left")
-
-    near = F.filter("days", lambda day: within_band(day["ledger_date"], config))
-    rows = F.aggregate(near, F.lit(0).cast("bigint"), lambda total, day: total + day["count"])
-    booked = F.exists("net_days", lambda day: within_band(day, config))
-    checked = found.select(
-        "record_id", *TANK_DAY, rows.alias("ledger_rows"), booked.alias("booked")
+    def any_and_own(net: str) -> Column:
+        """No net, standing for any, and the row's own. Inside an array, null nets are equal."""
+        return F.explode(F.array(F.array(), F.array(net)))
+
+    bookings = live_bookings(tables["run_tickets"]).withColumn("net", any_and_own("ledger_net"))
+    counts = bookings.groupBy(*TICKET_DAY, "net").count()
+    asking = staged.withColumn("net", any_and_own("net_barrels"))
+    found = DateBand(config).join(asking, counts, "left", also_on=["net"])
+
+    rows = found.select("record_id", *TANK_DAY, (F.size("net") > 0).alias("own_net"), "count")
+    checked = rows.groupBy("record_id", *TANK_DAY).agg(
+        F.sum(F.when(~F.col("own_net"), F.col("count"))).alias("ledger_rows"),
+        F.bool_or(F.col("own_net") & F.isnotnull("count")).alias("booked"),
     )
     outcome = (
         F.when(F.isnull("tank_id"), "not_staged")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,18 +43,15 @@ def load_adjustments(load: Load) -> DataFrame:
 def skipped_daily_updates(load: Load) -> DataFrame:
     """Tickets that a load acknowledges although they cannot reach a daily row, and why not."""
     days = load.tables["tank_daily"].select(*TANK_DAY, is_writable().alias("writable"))
-    volume_day = {"tank_id": "tank_id", "record_date": "volume_date"}
-    with_volumes = [
-        skew_join(load.staged_on(route), load.run_volumes(route), volume_day, "left")
-        for route in load.config.routes
-    ]
+    volume_day = {"tank_id": "tank_id", "record_date": "volume_date", "route": "route"}
+    with_volumes = skew_join(load.staged, load.run_volumes(), volume_day, "left")
     reason = (
         F.when(F.isnull("record_date"), "no_date")
         .when(F.isnull("writable"), "no_daily_row")
         .when(~F.col("writable"), "protected")
         .when(F.isnull("tickets"), "no_volume")
     )
-    staged = skew_join(reduce(DataFrame.unionByName, with_volumes), days, TANK_DAY, "left")
+    staged = skew_join(with_volumes, days, TANK_DAY, "left")
     return staged.select(
         "record_id", "tank_id", "route", "record_date", "net_barrels", reason.alias("reason")
     ).dropna(subset="reason")
@@ -86,14 +81,15 @@ def mapped_volume_impact(load: Load) -> DataFrame:
     """Daily rows to which the crosswalk route gives another day's runs, multiplied runs, or both."""
     other_day = F.col("volume_date") != F.col("record_date")
     multiplied = F.col("match_count") > 1
+    is_mapped = F.col("route") == MAPPED
     doubtful = (
-        load.closing_tickets([MAPPED])
-        .where(other_day | multiplied)
+        load.closing_tickets()
+        .where(is_mapped & (other_day | multiplied))
         .join(load.tables["tank_daily"].where(is_writable()), list(TANK_DAY), "semi")
         .withColumnRenamed("run_volume", "booked_runs")
     )
     cause = F.when(~multiplied, "other_day").when(~other_day, "multiplied").otherwise("both")
-    return doubtful.join(load.run_volumes(MAPPED), list(TANK_DAY), "left").select(
+    return doubtful.join(load.run_volumes().where(is_mapped), list(TANK_DAY), "left").select(
         *TANK_DAY,
         "record_id",
         "volume_date",

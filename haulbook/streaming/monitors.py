@@ -24,7 +24,7 @@ from haulbook.functions.text import fold, is_filled
 from haulbook.config import DIRECT, MAPPED
 from haulbook.operators.charts import Charts
 from haulbook.operators.daily import TANK_DAY
-from haulbook.operators.inbox import type_tickets
+from haulbook.operators.inbox import is_well_formed
 from haulbook.operators.matching import has_loadable_type, with_match_keys
 from haulbook.operators.staging import stage_batch
 from haulbook.sources.tables import Tables
@@ -133,11 +133,10 @@ def arrival_windows(tickets: DataFrame, folder: str) -> LiveView:
     counts = {
         "tickets": F.count("*"),
         "late_tickets": F.count_if(late),
-        "malformed_tickets": F.count_if(~F.col("well_formed")),
+        "malformed_tickets": F.count_if(~is_well_formed()),
     }
     windows = (
-        type_tickets(tickets)
-        .groupBy(fold("submitter").alias("sender"), day)
+        tickets.groupBy(fold("submitter").alias("sender"), day)
         .agg(*[count.alias(name) for name, count in counts.items()])
         .select("sender", F.col("window.start").alias("window_start"), *counts)
     )
