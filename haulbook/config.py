@@ -80,3 +80,11 @@ class LoadConfig:
 STANDARD = LoadConfig()
 DIRECT_ONLY = LoadConfig(routes=(DIRECT,))
 MAPPED_ONLY = LoadConfig(routes=(MAPPED,))
+CORRECTED = LoadConfig(
+    corrections=Corrections(
+        order_by_ticket_time=True,
+        volume_on_record_date=True,
+        ignore_match_count=True,
+        true_gauge_fractions=True,
+    )
+)

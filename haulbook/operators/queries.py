@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.config import AS_OF, DIRECT_ONLY, MAPPED_ONLY, LoadConfig
-from haulbook.distributed.merge import ACTION
+from haulbook.config import AS_OF, DIRECT_ONLY, MAPPED_ONLY, STANDARD, LoadConfig
+from haulbook.distributed.merge import ACTION, KEPT
 from haulbook.functions.accounting import is_writable
 from haulbook.functions.dates import record_date, same_day_record_date
-from haulbook.functions.gauges import SIDES, gauge_from_quarters
-from haulbook.operators import bands, daily, inbox, ledger, matching, staging
+from haulbook.functions.gauges import SIDES, gauge_from_fraction, gauge_from_quarters
+from haulbook.operators import bands, daily, inbox, ledger, matching, seals, staging
 from haulbook.operators.charts import Charts
 from haulbook.plans.load import Load
 from haulbook.sources.schemas import GAUGE_FIELDS, SCHEMAS
@@ -22,6 +22,8 @@ from haulbook.sources.tables import read_tables
 
 _log = logging.getLogger(__name__)
 
+_STOCK = ("beginning_oil", "ending_oil", "total_runs_oil", "production_oil")
+
 
 def parse_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticket's dates, volumes and gauges as typed values, and whether all could be read."""
@@ -55,6 +57,30 @@ def ticket_record_dates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filter_eligible(spark: SparkSession, folder: str) -> DataFrame:
+    """The pending tickets that a route may take, their keys, and whether the direct route may."""
+    tickets = matching.filter_eligible(read_tables(spark, folder)["inbox"])
+    direct = F.coalesce(matching.suits_direct_route(), F.lit(False)).alias("suits_direct_route")
+    return tickets.select("record_id", *matching.SITE, "net_barrels", direct)
+
+
+def gauge_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket's two levels as an insert reads them and as an update does."""
+
+    def readings(side: str) -> Column:
+        inserted, updated = gauge_from_quarters(side), gauge_from_fraction(side)
+        return F.struct(
+            F.lit(side).alias("side"),
+            inserted.quarter.alias("insert_quarter"),
+            inserted.total_inches.alias("insert_inches"),
+            updated.quarter.alias("update_quarter"),
+            updated.total_inches.alias("update_inches"),
+        )
+
+    tickets = inbox.type_tickets(read_tables(spark, folder)["inbox"])
+    return tickets.select("record_id", F.inline(F.array(*map(readings, SIDES))))
+
+
 def match_direct(spark: SparkSession, folder: str) -> DataFrame:
     """The oil tanks that pending tickets name by number."""
     tables = read_tables(spark, folder)
@@ -70,7 +96,7 @@ def match_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return matched.select("record_id", "tank_id", "match_count", "net_barrels")
 
 
-def _stored_batch(spark: SparkSession, folder: str, config: LoadConfig) -> DataFrame:
+def _stored_batch(spark: SparkSession, folder: str, config: LoadConfig, *more: str) -> DataFrame:
     tables = read_tables(spark, folder)
     batch = staging.lookup_seal_type(staging.stage_batch(tables, config), tables["seal_types"])
     shown = batch.select(
@@ -92,6 +118,7 @@ def _stored_batch(spark: SparkSession, folder: str, config: LoadConfig) -> DataF
         "gross_barrels",
         "net_barrels",
         *GAUGE_FIELDS,
+        *more,
     )
     return materialize(shown, "staged")
 
@@ -106,6 +133,11 @@ def stage_mapped(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_batch(spark, folder, MAPPED_ONLY)
 
 
+def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the batch of a whole load, in which the crosswalk gets what the direct route leaves."""
+    return _stored_batch(spark, folder, STANDARD, "route")
+
+
 def sequence_records(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which directly matched tickets act on each tank, and each day's last."""
     return staging.sequence_records(staging.stage_batch(read_tables(spark, folder), DIRECT_ONLY))
@@ -156,6 +188,20 @@ def daily_run_volume(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_run_volume(read_tables(spark, folder)["run_tickets"])
 
 
+def attach_run_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The run volume that each ticket of a whole load would put on its daily row."""
+    load = Load(read_tables(spark, folder), AS_OF)
+    return daily.attach_run_volume(load.staged, load.run_volumes()).select(
+        "record_id", *daily.TANK_DAY, "route", "volume_date", "match_count", "run_volume"
+    )
+
+
+def closing_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket of a whole load that has the last word on each tank and day."""
+    closing = Load(read_tables(spark, folder), AS_OF).closing_tickets()
+    return closing.select(*daily.TANK_DAY, "record_id", "route", "close_height", "run_volume")
+
+
 def gauge_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """The barrels in the tank before and after each directly matched haul, by its gauges."""
     tables = read_tables(spark, folder)
@@ -186,7 +232,41 @@ def apply_seal_events(spark: SparkSession, folder: str, run_time: datetime = AS_
     return Load(read_tables(spark, folder), run_time, DIRECT_ONLY).seals().select(*SCHEMAS["seals"])
 
 
-_STOCK = ("beginning_oil", "ending_oil", "total_runs_oil", "production_oil")
+def unseen_seals(spark: SparkSession, folder: str) -> DataFrame:
+    """The tickets of a whole load whose new seal number is not yet on file for their tank."""
+    tables = read_tables(spark, folder)
+    staged = staging.lookup_seal_type(staging.stage_batch(tables), tables["seal_types"])
+    unseen = seals.unseen_seals(seals.seal_events(staged), tables["seals"])
+    return unseen.select("record_id", "tank_id", "seal.seal_number", "seal.seal_type")
+
+
+def install_seals(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+    """The seals that a whole load adds or renumbers, as it leaves them."""
+    history = Load(read_tables(spark, folder), run_time).seals()
+    action = F.col(ACTION)
+    return history.where(action != KEPT).select(*SCHEMAS["seals"], action.alias("action"))
+
+
+def retire_seals(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+    """The seals that the tickets of a whole load remove, as it leaves them."""
+    history = Load(read_tables(spark, folder), run_time).seals()
+    return history.where(seals.RETIRED).select(*SCHEMAS["seals"])
+
+
+def split_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pending ticket, and whether the direct pass takes it or hands it to the next."""
+    tables = read_tables(spark, folder)
+    staged = materialize(staging.stage_batch(tables, DIRECT_ONLY).select("record_id"), "staged")
+    taken, left = inbox.split_inbox(tables["inbox"], staged)
+    both = taken.withColumn("taken", F.lit(True)).union(left.withColumn("taken", F.lit(False)))
+    return both.select("record_id", "lease_number", "tank_number", "taken")
+
+
+def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole inbox once the tickets of both routes are acknowledged."""
+    tables = read_tables(spark, folder)
+    marked = inbox.mark_processed(tables["inbox"], staging.stage_batch(tables))
+    return marked.select(*SCHEMAS["inbox"])
 
 
 def merge_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulbook import codes
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.joins import skew_join
-from haulbook.distributed.merge import as_struct, overwrite
+from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED, as_struct, overwrite
 from haulbook.functions.accounting import audit_stamp, is_tank_seal
 from haulbook.functions.text import fold, is_filled
 from haulbook.operators.seal_conflicts import (
@@ -25,16 +25,15 @@ from haulbook.operators.seal_conflicts import (
 )
 from haulbook.sources.scratch import materialize
 
+# Marker column that tells whether some ticket of the batch removed a seal.
+RETIRED = "_retired"
+
 
 def _slot(day: str, ticket_number: str) -> Column:
-    """The date and ticket under which a seal is filed; null if either is unknown."""
+    """The ticket and date under which a seal is filed; null if either is unknown."""
     return F.concat(fold(ticket_number), F.lit("@"), F.unix_date(day).cast("string"))
 
 
-def _slot_of_seal() -> dict[str, Column | str]:
-    return {"tank_id": "object_id", "slot": _slot("date_on", "ticket_number_on")}
-
-
 def seal_events(staged: DataFrame) -> DataFrame:
     """The staged rows that name a new seal; the others do not touch the history at all.
 
@@ -58,73 +57,70 @@ def seal_events(staged: DataFrame) -> DataFrame:
     )
 
 
-def filed_seals(seals: DataFrame) -> DataFrame:
-    """The ``tank_id``, ``slot`` and ``number`` of every tank seal on file, retired or not."""
-    return seals.where(is_tank_seal()).select(
-        F.col("object_id").alias("tank_id"),
-        _slot("date_on", "ticket_number_on").alias("slot"),
-        fold("seal_number").alias("number"),
-    )
+def _filing() -> dict[str, Column]:
+    """The ``slot``, ``number`` and ``tank_id`` of a row of the history."""
+    slot = _slot("date_on", "ticket_number_on")
+    return {"slot": slot, "number": fold("seal_number"), "tank_id": F.col("object_id")}
+
+
+def _filed(seals: DataFrame) -> DataFrame:
+    return seals.where(is_tank_seal()).select(as_struct(_filing()).alias("at")).select("at.*")
 
 
 def unseen_seals(events: DataFrame, seals: DataFrame) -> DataFrame:
-    """The events whose new seal number is not yet on file for their tank."""
-    return skew_join(events, filed_seals(seals).select(*NUMBER).distinct(), NUMBER, "anti")
+    """The events whose new seal number is not on file for their tank, even as a retired seal."""
+    return skew_join(events, _filed(seals).select(*NUMBER).distinct(), NUMBER, "anti")
 
 
 def _seals_in_play(events: DataFrame, seals: DataFrame) -> DataFrame:
     """The few filed seals whose number or slot some event wants. The rest cannot affect a fit."""
-    filed = filed_seals(seals)
+    filed = _filed(seals)
     by_number, by_slot = [
         skew_join(filed, events.select(*keys).distinct(), keys, "semi") for keys in (NUMBER, SLOT)
     ]
     return by_number.unionByName(by_slot).distinct()
 
 
+def _removals(events: DataFrame) -> DataFrame:
+    return events.selectExpr("removed_number AS number", "tank_id", "sequence")
+
+
 def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
     """Everything that bears on who holds which number."""
     fits = events.select(*NUMBER, "slot", "sequence", "seal", F.lit(FIT).alias("kind"))
-    removals = events.select("tank_id", F.col("removed_number").alias("number"), "sequence")
+    removals = _removals(events).withColumn("kind", F.lit(REMOVAL))
     filed = filed.withColumns({"sequence": F.lit(BEFORE_ALL), "kind": F.lit(FILED)})
     return (
-        fits.unionByName(removals.withColumn("kind", F.lit(REMOVAL)), allowMissingColumns=True)
+        fits.unionByName(removals, allowMissingColumns=True)
         .unionByName(filed, allowMissingColumns=True)
         .where(F.isnotnull("number"))
     )
 
 
-def retire_seals(refitted: DataFrame, events: DataFrame, stamp: dict[str, Column]) -> DataFrame:
-    """Retire each filed seal that a ticket removed, under its old number or under a later one.
+def _install(seals: DataFrame, events: DataFrame) -> DataFrame:
+    """The history with a blank seal for each new slot, and ``_fit`` on every slot taken over."""
+    in_play = materialize(_seals_in_play(events, seals), "seals-in-play")
+    slots = materialize(settle_slots(_steps(events, in_play)), "slots")
+    occupied = in_play.select(*SLOT).distinct()
+    old_slots, new_slots = [slots.join(occupied, list(SLOT), how) for how in ("semi", "anti")]
 
-    ``refitted`` is the history as filed, with the ``fitted_slots`` outcome of each row's slot. The
-    old number counts only until a fit replaces it. ``date_off`` is not set; see
-    ``seal_service_periods`` for that.
-    """
-    removals = events.groupBy("tank_id", "removed_number").agg(F.min("sequence").alias("_removal"))
-    own_number = {"tank_id": "object_id", "removed_number": fold("seal_number")}
-    rows = skew_join(refitted, removals, own_number, "left", where=is_tank_seal())
-    removed_as_filed = F.col("_removal") < F.coalesce("_fit.since", F.lit(AFTER_ALL))
-    retirement = as_struct({"on_flag": F.lit(codes.SEAL_RETIRED), **stamp})
-    retired = overwrite(rows, F.when(removed_as_filed | F.col("_fit.retired"), retirement))
-    return retired.drop("_removal")
-
-
-def install_seals(refitted: DataFrame, new_slots: DataFrame, stamp: dict[str, Column]) -> DataFrame:
-    """Renumber the filed seals whose slot was taken over, and add a seal for each new slot."""
-    renumbered = ("seal_number", "seal_number_removed", "seal_type")
-    latest = {**{name: F.col(f"_fit.last.{name}") for name in renumbered}, **stamp}
-    new_seal = {
-        "object_id": F.col("tank_id"),
-        "object_type": F.lit(codes.TANK_OBJECT),
-        "on_flag": F.when(F.col("_fit.retired"), codes.SEAL_RETIRED).otherwise(codes.SEAL_ON),
-        "date_on": F.col("_fit.first.date_on"),
-        "time_on": F.lit(codes.SEAL_TIME_ON),
-        "date_off": F.lit(codes.OPEN_ENDED),
-        "ticket_number_on": F.col("_fit.first.ticket_number_on"),
-        **latest,
-    }
-    added = new_slots.select(*[value.alias(name) for name, value in new_seal.items()])
-    filed = overwrite(refitted, F.when(F.isnotnull("_fit"), as_struct(latest))).drop("_fit")
+    filing = _filing()
+    first_removals = _removals(events).groupBy(*NUMBER).agg(F.min("sequence").alias("_removal"))
+    for changes, keys in ((first_removals, NUMBER), (old_slots, SLOT)):
+        seals = skew_join(seals, changes, {key: filing[key] for key in keys}, "left", is_tank_seal())
+    filed = seals.withColumn(ACTION, F.when(F.isnull("_fit"), KEPT).otherwise(UPDATED))
+
+    added = new_slots.select(
+        F.col("tank_id").alias("object_id"),
+        F.lit(codes.TANK_OBJECT).alias("object_type"),
+        F.lit(codes.SEAL_ON).alias("on_flag"),
+        "_fit.first.date_on",
+        F.lit(codes.SEAL_TIME_ON).alias("time_on"),
+        F.lit(codes.OPEN_ENDED).alias("date_off"),
+        "_fit.first.ticket_number_on",
+        "_fit",
+        F.lit(INSERTED).alias(ACTION),
+    )
     return filed.unionByName(added, allowMissingColumns=True)
 
 
@@ -135,13 +131,16 @@ def apply_seal_events(
 
     A row first fits its new seal, unless its tank has that number on file: it renumbers the seals
     filed under its date and ticket number, or adds one if there are none. Then it retires every
-    seal that has the removed number at that moment.
+    seal that has the removed number at that moment. ``ACTION`` tells whether a seal was added or
+    renumbered, and ``RETIRED`` whether it was removed. ``date_off`` is never set.
     """
-    events = seal_events(staged)
-    in_play = materialize(_seals_in_play(events, seals), "seals-in-play")
-    slots = materialize(settle_slots(_steps(events, in_play)), "slots")
-    occupied = in_play.select(*SLOT).distinct()
-    old_slots, new_slots = [slots.join(occupied, list(SLOT), how) for how in ("semi", "anti")]
-    refitted = skew_join(seals, old_slots, _slot_of_seal(), "left", where=is_tank_seal())
-    stamp = audit_stamp(run_time, config)
-    return install_seals(retire_seals(refitted, events, stamp), new_slots, stamp)
+    # The number that a seal was filed under counts only until a fit replaces it.
+    removed_as_filed = F.col("_removal") < F.coalesce("_fit.since", F.lit(AFTER_ALL))
+    retired = F.coalesce(removed_as_filed | F.col("_fit.retired"), F.lit(False))
+    rows = _install(seals, seal_events(staged)).withColumn(RETIRED, retired)
+    rows = overwrite(rows, F.col("_fit.last").dropFields("date_on", "ticket_number_on"))
+
+    on_flag = F.when(F.col(RETIRED), codes.SEAL_RETIRED).otherwise(F.col("on_flag"))
+    written = as_struct({"on_flag": on_flag, **audit_stamp(run_time, config)})
+    rows = overwrite(rows, F.when(F.col(RETIRED) | F.isnotnull("_fit"), written))
+    return rows.drop("_fit", "_removal")

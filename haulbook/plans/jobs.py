@@ -19,6 +19,7 @@ from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.merge import ACTION
 from haulbook.operators.daily import SET_BY
 from haulbook.operators.inbox import reopen_month
+from haulbook.operators.seals import RETIRED
 from haulbook.operators.staging import stage_batch
 from haulbook.plans.load import Load, list_problems
 from haulbook.sources import files
@@ -91,7 +92,7 @@ def write_load(
     steps = [
         lambda: writer.write("run_tickets", load.ledger().drop(ACTION)),
         lambda: writer.write("tank_daily", load.daily().drop(SET_BY)),
-        lambda: writer.write("seals", load.seals()),
+        lambda: writer.write("seals", load.seals().drop(ACTION, RETIRED)),
     ]
     if config.strict:
         Preflight(write_reports()).raise_if_failed()

@@ -81,7 +81,7 @@ class Load:
         return history.unionByName(updated, allowMissingColumns=True)
 
     def seals(self) -> DataFrame:
-        """The new seal history."""
+        """The new seal history with the ``ACTION`` and ``RETIRED`` columns."""
         staged = lookup_seal_type(self.staged, self.tables["seal_types"], self.config)
         return apply_seal_events(self.tables["seals"], staged, self.run_time, self.config)
 

@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.config import AS_OF, DIRECT_ONLY, MAPPED_ONLY, Corrections, LoadConfig
+from haulbook.config import AS_OF, CORRECTED, DIRECT_ONLY, MAPPED_ONLY
 from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.merge import ACTION
 from haulbook.operators.daily import SET_BY
@@ -93,13 +93,7 @@ def load_with_corrections(
     spark: SparkSession, folder: str, run_time: datetime = AS_OF
 ) -> DataFrame:
     """Run the whole load with all four corrections switched on; give control totals per tank."""
-    corrections = Corrections(
-        order_by_ticket_time=True,
-        volume_on_record_date=True,
-        ignore_match_count=True,
-        true_gauge_fractions=True,
-    )
-    return _load_and_total(spark, folder, run_time, config=LoadConfig(corrections=corrections))
+    return _load_and_total(spark, folder, run_time, config=CORRECTED)
 
 
 def reload_month(

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook import codes
 from haulbook.config import MAPPED
+from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.joins import skew_join
-from haulbook.distributed.merge import ACTION, INSERTED, UPDATED
-from haulbook.functions.accounting import is_live, is_writable
+from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED
+from haulbook.functions.accounting import barrels_differ, is_live, is_writable
 from haulbook.functions.dates import month_of
 from haulbook.functions.gauges import gauge_from_quarters
+from haulbook.functions.text import fold, is_filled
 from haulbook.operators.charts import Charts
 from haulbook.operators.daily import TANK_DAY
 from haulbook.plans.load import Load
+from haulbook.reports.ledger_checks import ledger_duplicate_groups
 
 
 def load_adjustments(load: Load) -> DataFrame:
@@ -98,3 +102,48 @@ def mapped_volume_impact(load: Load) -> DataFrame:
         "booked_runs",
         F.col("run_volume").alias("ledger_runs"),
     )
+
+
+def seal_order_impact(load: Load) -> DataFrame:
+    """Seals that a load fits and leaves on, because the ticket that removed them acted too early."""
+    removals = (
+        load.staged.where(is_filled("seal_on"))
+        .groupBy(fold("seal_off").alias("number"), "tank_id")
+        .agg(F.max_by("record_id", "sequence").alias("removed_by"))
+    )
+    still_on = ~F.col("on_flag").eqNullSafe(codes.SEAL_RETIRED)
+    fitted = load.seals().where((F.col(ACTION) != KEPT) & still_on)
+    missed = skew_join(fitted, removals, {"number": fold("seal_number"), "tank_id": "object_id"})
+    return missed.selectExpr(
+        "object_id AS tank_id", "seal_number", "date_on", "ticket_number_on", "removed_by"
+    )
+
+
+def double_booking_impact(load: Load) -> DataFrame:
+    """Tickets that a load inserts repeatedly, because they were resent before it could book one.
+
+    ``surplus_barrels`` is what the ledger gains beyond the largest of the versions.
+    """
+    inserted = load.ledger().where(F.col(ACTION) == INSERTED)
+    surplus = F.col("total_net") - F.col("largest_net")
+    return ledger_duplicate_groups(inserted, load.config).withColumn("surplus_barrels", surplus)
+
+
+def corrections_impact(standard: Load, corrected: Load) -> DataFrame:
+    """The daily rows whose runs or production depend on which of two configurations loads them."""
+    figures = ("total_runs_oil", "production_oil")
+
+    def outcome(load: Load, name: str) -> DataFrame:
+        return load.daily().selectExpr(*TANK_DAY, *[f"{x} AS {name}_{x}" for x in figures])
+
+    def differs(figure: str) -> Column:
+        old, new = F.col(f"standard_{figure}"), F.col(f"corrected_{figure}")
+        return barrels_differ(old, new) | (F.isnull(old) != F.isnull(new))
+
+    outcomes = run_together(
+        standard.staged.sparkSession,
+        lambda: outcome(standard, "standard"),
+        lambda: outcome(corrected, "corrected"),
+    )
+    both = outcomes[0].join(outcomes[1], list(TANK_DAY))
+    return both.where(differs(figures[0]) | differs(figures[1]))

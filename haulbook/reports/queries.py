@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.config import AS_OF, DIRECT_ONLY
+from haulbook.config import AS_OF, CORRECTED, DIRECT_ONLY
 from haulbook.operators.charts import Charts
 from haulbook.operators.staging import stage_batch
 from haulbook.plans.load import Load
@@ -218,3 +218,19 @@ def closing_order_impact(spark: SparkSession, folder: str) -> DataFrame:
 def mapped_volume_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rows that the crosswalk route would give another day's runs or multiplied runs."""
     return load_impact.mapped_volume_impact(Load(read_tables(spark, folder), AS_OF))
+
+
+def seal_order_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Seals that a load would leave on although one of its own tickets removed them."""
+    return load_impact.seal_order_impact(Load(read_tables(spark, folder), AS_OF))
+
+
+def double_booking_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that one load would insert more than once, and the barrels that this adds."""
+    return load_impact.double_booking_impact(Load(read_tables(spark, folder), AS_OF))
+
+
+def corrections_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily runs and production that would change if all four corrections were switched on."""
+    tables = read_tables(spark, folder)
+    return load_impact.corrections_impact(Load(tables, AS_OF), Load(tables, AS_OF, CORRECTED))

@@ -11,7 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a call site for every column expression triples the time to build wide plans.
+    # The JVM never compiles a longer method, and the ledger is wide enough to produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    # Recording a call site for every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
