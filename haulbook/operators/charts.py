@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.ordered import as_of_join, has_hot_group
 
+# The inches and the barrels of a chart point.
+_Point = tuple[Column, Column]
+
 
 def chart_points(strapping: DataFrame) -> DataFrame:
     """The strapping rows that say something; a chart without any does not exist."""
@@ -29,17 +32,17 @@ def in_force() -> Column:
     return day.between(F.col("chart_date"), F.coalesce("valid_to", day))
 
 
-def _interpolate(height: Column, below: Column, above: Column) -> Column:
-    """The volume between two chart points; null if one of them is missing."""
-    rise = (height - below["inches"]) * (above["barrels"] - below["barrels"])
-    between = below["barrels"] + F.try_divide(rise, above["inches"] - below["inches"])
-    return F.when(height == below["inches"], below["barrels"]).otherwise(between)
+def _interpolate(height: Column, below: _Point, above: _Point) -> Column:
+    """The volume at the lower of two chart points or between them; null if one is missing."""
+    (low, low_barrels), (high, high_barrels) = below, above
+    gain = F.try_divide((height - low) * (high_barrels - low_barrels), high - low)
+    return F.when(height == low, low_barrels).otherwise(low_barrels + gain)
 
 
 class Charts:
     """A strapping table, prepared for any number of conversions.
 
-    Charts normally have a few hundred points, so each is packed into an array and found with one
+    Charts normally have a few hundred points, so each is packed into arrays and found with one
     join. If some tank has too many points for that, as-of joins find them instead. A site with
     another way to compute volumes can give the load its own object with a ``tank_volume`` method.
     """
@@ -54,41 +57,39 @@ class Charts:
         The chart is the latest of ``tank_id`` that is effective by ``record_date``. Between its
         points the volume is interpolated. Outside them it is null: no older chart stands in.
         """
-        bracket = self._bracket_by_scan if self._too_large_to_pack else self._bracket_by_lookup
-        brackets = {height: (f"_below_{height}", f"_above_{height}") for height in heights.values()}
+        convert = self._by_as_of_joins if self._too_large_to_pack else self._by_packed_charts
+        return convert(readings, heights)
+
+    def _by_packed_charts(self, readings: DataFrame, heights: dict[str, str]) -> DataFrame:
+        points = F.sort_array(F.collect_list(F.struct("inches", "barrels"))).alias("points")
+        charts = summarize_charts(self._points, points).selectExpr(
+            "tank_id", "chart_date", "valid_to", "points.inches AS _x", "points.barrels AS _y"
+        )
+
+        def point(index: Column) -> _Point:
+            return F.get("_x", index), F.get("_y", index)
+
+        def points_up_to(height: Column) -> Column:
+            return F.array_size(F.filter("_x", lambda inches: inches <= height))
+
+        # Each result column first holds the index of the point above, then the volume.
+        above = {name: points_up_to(F.col(height)) for name, height in heights.items()}
         volumes = {
-            barrels: _interpolate(F.col(height), *map(F.col, brackets[height]))
-            for barrels, height in heights.items()
+            name: _interpolate(F.col(height), point(F.col(name) - 1), point(F.col(name)))
+            for name, height in heights.items()
         }
-        helpers = [name for pair in brackets.values() for name in pair]
-        return bracket(readings, brackets).withColumns(volumes).drop(*helpers)
-
-    def _bracket_by_lookup(
-        self, readings: DataFrame, brackets: dict[str, tuple[str, str]]
-    ) -> DataFrame:
-        packed = F.sort_array(F.collect_list(F.struct("inches", "barrels"))).alias("_chart")
-        charts = summarize_charts(self._points, packed)
         rows = skew_join(readings, charts, ["tank_id"], "left", where=in_force())
-        for height, (below, above) in brackets.items():
-            # Sorted in among the chart's levels, a height lands just after the points below it.
-            levels = F.sort_array(F.array_append("_chart.inches", F.col(height)))
-            lower_points = (F.array_position(levels, F.col(height)) - 1).cast("int")
-            rows = rows.withColumn("_lower", lower_points)
-            upper = F.get("_chart", "_lower")
-            lower = F.get("_chart", F.col("_lower") - 1)
-            on_a_point = upper["inches"] == F.col(height)
-            rows = rows.withColumns({below: F.when(on_a_point, upper).otherwise(lower), above: upper})
-        return rows.drop("_chart", "_lower", "valid_to")
-
-    def _bracket_by_scan(
-        self, readings: DataFrame, brackets: dict[str, tuple[str, str]]
-    ) -> DataFrame:
+        return rows.withColumns(above).withColumns(volumes).drop("_x", "_y", "valid_to")
+
+    def _by_as_of_joins(self, readings: DataFrame, heights: dict[str, str]) -> DataFrame:
         starts = self._points.select("tank_id", F.struct("chart_date").alias("_start")).distinct()
         rows = as_of_join(readings, starts, ["tank_id"], F.col("record_date"), "_start")
         rows = rows.withColumn("chart_date", F.col("_start.chart_date")).drop("_start")
-        chart = ["tank_id", "chart_date"]
-        for height, names in brackets.items():
-            for name, forward in zip(names, (False, True)):
-                points = self._points.select(*chart, F.struct("inches", "barrels").alias(name))
-                rows = as_of_join(rows, points, chart, F.col(height), name, forward)
+        chart, sides = ["tank_id", "chart_date"], ("_below", "_above")
+        below, above = [(F.col(f"{side}.inches"), F.col(f"{side}.barrels")) for side in sides]
+        for name, height in heights.items():
+            for side in sides:
+                points = self._points.select(*chart, F.struct("inches", "barrels").alias(side))
+                rows = as_of_join(rows, points, chart, F.col(height), side, side == "_above")
+            rows = rows.withColumn(name, _interpolate(F.col(height), below, above)).drop(*sides)
         return rows

@@ -130,7 +130,8 @@ class LedgerMerge:
             "_offers", lambda offer: _updates(offer["route"], offer["values"]["net_barrels"], net)
         )
         offered = skew_join(rows, offers, ticket_day(), "left", where=is_live())
-        self._rows = offered.withColumn("_offers", accepted)
+        winner = F.get(accepted, 0)["values"]
+        self._rows = offered.withColumns({"_offers": accepted, "_winner": winner})
 
     def _reaching(self, ledger: DataFrame, routes: Sequence[str]) -> DataFrame:
         """Each staged row once per ticket day that it matches, however many rows that day has."""
@@ -145,10 +146,10 @@ class LedgerMerge:
 
     def ledger(self) -> DataFrame:
         """The whole new ledger, with the ``ACTION`` column."""
-        winner = F.get("_offers", 0)["values"]
+        winner = F.col("_winner")
         action = F.when(F.isnotnull(_INSERTED_BY), INSERTED).when(F.isnotnull(winner), UPDATED)
         marked = self._rows.withColumn(ACTION, action.otherwise(KEPT))
-        return overwrite(marked, winner).drop("_offers", _INSERTED_BY)
+        return overwrite(marked, winner).drop("_offers", "_winner", _INSERTED_BY)
 
     def nets_after(self, routes: Sequence[str]) -> DataFrame:
         """The ledger's tank, date, delete flag and net as they stand after each ``route``."""

@@ -13,6 +13,7 @@ rest, typically the few corrected tickets, has to be worked through in order.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -83,28 +84,41 @@ def _first_fits(steps: DataFrame) -> DataFrame:
 
 
 def _settle_by_replay(steps: DataFrame) -> DataFrame:
-    """Play each tank's steps in order. The caller has checked that no tank has too many."""
+    """Play each tank's steps in order. The caller has checked that no tank has too many.
+
+    Gives a row per effective fit, and a ``retired`` row without a sequence per removal of one.
+    """
 
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def replay(tank: pa.Table) -> pa.Table:
-        tank = tank.sort_by([("sequence", "ascending"), ("kind", "ascending")])
-        held, in_slot, holder, retired = Counter(), defaultdict(list), {}, {}
-        columns = (tank[name].to_pylist() for name in ("kind", "number", "slot"))
-        for row, (kind, number, slot) in enumerate(zip(*columns)):
-            if kind == FILED:
-                held[number] += 1
-                in_slot[slot].append(number)
-            elif kind == FIT and not held[number]:
-                held.subtract(in_slot[slot])
-                held[number], in_slot[slot] = 1, [number]
-                holder[number], retired[row] = row, False
-            elif kind == REMOVAL and held[number] and number in holder:
-                retired[holder[number]] = True
-        fits = tank.take(pa.array(retired.keys(), pa.int64()))
-        return fits.append_column("retired", pa.array(retired.values(), pa.bool_()))
-
-    schema = StructType(list(steps.schema)).add("retired", "boolean")
-    return steps.groupBy("tank_id").applyInArrow(replay, schema)
+    def replay(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        current_tank = None
+        for batch in batches:
+            affected = []
+            columns = [batch[name].to_pylist() for name in ("tank_id", "kind", "number", "slot")]
+            for tank, kind, number, slot in zip(*columns):
+                if tank != current_tank:
+                    current_tank, held, in_slot, fitted_in = tank, Counter(), defaultdict(list), {}
+                affected.append(None)
+                if kind == FILED:
+                    held[number] += 1
+                    in_slot[slot].append(number)
+                elif kind == FIT and not held[number]:
+                    held.subtract(in_slot[slot])
+                    held[number], in_slot[slot] = 1, [number]
+                    affected[-1] = fitted_in[number] = slot
+                elif kind == REMOVAL and held[number]:
+                    affected[-1] = fitted_in.get(number)
+            yield batch.append_column("affected", pa.array(affected, batch["slot"].type))
+
+    in_order = steps.repartition("tank_id").sortWithinPartitions("tank_id", "sequence", "kind")
+    played = in_order.mapInArrow(replay, StructType(list(steps.schema)).add("affected", "string"))
+    return played.where(F.isnotnull("affected")).select(
+        F.col("affected").alias("slot"),
+        "tank_id",
+        F.when(_is(FIT), F.col("sequence")).alias("sequence"),
+        "seal",
+        _is(REMOVAL).alias("retired"),
+    )
 
 
 def _settle_by_iteration(steps: DataFrame) -> DataFrame:
