@@ -48,6 +48,11 @@ def nearest_spelling(
     return words.join(best.select(group, word, "best.*"), [group, word], "left")
 
 
+def _meet(asked: DataFrame, known: DataFrame, signature: list[str]) -> DataFrame:
+    """Never by broadcast: Spark's size estimate does not see that signatures multiply the rows."""
+    return skew_join(asked, known.hint("merge"), signature)
+
+
 def _with_wildcards(rows: DataFrame, word: str) -> DataFrame:
     """One row per ``signature`` of a short word: the texts around its one or two wildcards."""
 
@@ -69,7 +74,7 @@ def _wildcard_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -
     # Two words per signature, because the least may be the asked word itself.
     place = F.dense_rank().over(Window.partitionBy(group, "signature").orderBy("nearest"))
     least = _with_wildcards(known, "nearest").withColumn("place", place).where(F.col("place") <= 2)
-    pairs = skew_join(_with_wildcards(asked, word), least, [group, "signature"])
+    pairs = _meet(_with_wildcards(asked, word), least, [group, "signature"])
     return pairs.select(group, word, "nearest")
 
 
@@ -93,5 +98,5 @@ def _with_pieces(rows: DataFrame, word: str, slack: int) -> DataFrame:
 
 def _piece_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -> DataFrame:
     probes, pieces = _with_pieces(asked, word, MAX_EDITS), _with_pieces(known, "nearest", 0)
-    pairs = skew_join(probes, pieces, [group, "size", "part", "piece"])
+    pairs = _meet(probes, pieces, [group, "size", "part", "piece"])
     return pairs.select(group, word, "nearest")

@@ -49,7 +49,7 @@ def fit_decline(daily: DataFrame, start: date) -> DataFrame:
 
 
 def _growth(days: Column) -> Column:
-    """The factor that ``rate`` amounts to. A rise is capped: it must not compound over long gaps."""
+    """The factor that ``rate`` amounts to. A rise is capped, lest it compound over long gaps."""
     return F.least(F.exp(F.col("rate") * days), F.lit(_MAX_GROWTH))
 
 

@@ -37,11 +37,17 @@ def cluster_crude_grades(ledger: DataFrame, grades: int = 4) -> DataFrame:
     ranked = with_position(tank_qualities(ledger), [], ["mean_gravity", "tank_id"])
     tanks = materialize(ranked, "qualities")
     count, *spreads = tanks.agg(F.count("*"), *map(_spread, _AXES)).first()
-    band = F.floor((F.col("position") - 1) * grades / max(count, 1))
-    grade = _settle(tanks, band, grades, spreads) if count else F.lit(0)
+    grade = _settle(tanks, _band(count, grades), grades, spreads) if count else F.lit(0)
     return tanks.select("tank_id", *_AXES, (grade + 1).alias("grade"))
 
 
+def _band(count: int, bands: int) -> Column:
+    """Which of the near-equal bands, the larger ones first, a ``position`` falls in."""
+    size, larger = divmod(count, bands)
+    ends = [band * size + min(band, larger) for band in range(1, bands + 1)]
+    return sum((F.col("position") > end).cast("int") for end in ends)
+
+
 def _spread(axis: str) -> Column:
     """An axis's standard deviation; null if all that varies is the last digits of its means."""
     deviation = F.stddev_pop(axis)

@@ -1,4 +1,4 @@
-"""Net barrels from gross barrels and quality readings, to check reported nets and fill in others."""
+"""Net barrels from gross barrels and quality readings, to check or fill in reported nets."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def _fit_net_share(training: DataFrame) -> LinearRegressionModel:
 
 
 def predict_net_barrels(ledger: DataFrame, start: date) -> DataFrame:
-    """Learn the net's share of the gross on hauls before ``start``; predict the nets from then on."""
+    """Learn the net's share of the gross on hauls before ``start``, and predict the later nets."""
     gross, net = F.col("gross_barrels"), F.col("net_barrels")
     usable = ledger.where(is_live() & (gross > 0)).dropna(subset=_READINGS)
     shown = ["tank_id", "ticket_number", "record_date", "gross_barrels", "net_barrels"]

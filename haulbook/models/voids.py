@@ -1,4 +1,4 @@
-"""Which booked tickets accountants end up voiding, so that new ones can be checked in that order."""
+"""Which booked tickets accountants end up voiding, to rank new ones for checking."""
 
 from __future__ import annotations
 

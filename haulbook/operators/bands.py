@@ -41,7 +41,8 @@ class DateBand:
         def block(day: str, shift: int) -> Column:
             return F.floor((F.unix_date(day) + shift) / block_length)
 
-        self._blocks = F.explode(F.sequence(block("ledger_date", -days), block("ledger_date", days)))
+        touched = F.sequence(block("ledger_date", -days), block("ledger_date", days))
+        self._blocks = F.explode(touched)
         self._own_keys = {"ticket_key": fold("ticket_number"), "_block": block("record_date", 0)}
         self._close_enough = F.abs(F.datediff("ledger_date", "record_date")) <= days
 

@@ -273,8 +273,9 @@ def merge_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the daily table with run totals refreshed from the ledger and missing days added."""
     tables = read_tables(spark, folder)
     merged = daily.refresh_run_totals(tables["tank_daily"], tables["run_tickets"])
-    written = materialize(merged, "tank-daily")
-    return written.select(*daily.TANK_DAY, "data_source_code", *_STOCK, F.col(ACTION).alias("action"))
+    return materialize(merged, "tank-daily").select(
+        *daily.TANK_DAY, "data_source_code", *_STOCK, F.col(ACTION).alias("action")
+    )
 
 
 def restate_daily_stock(spark: SparkSession, folder: str) -> DataFrame:

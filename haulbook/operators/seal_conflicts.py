@@ -5,9 +5,9 @@ A ticket fits its seal number unless the tank holds that number already. A fit t
 those had. So whether one ticket fits can depend on whether an earlier one did.
 
 The input is a table of *steps*: ``tank_id``, ``number``, ``slot``, ``sequence`` and a ``kind``,
-which is a seal already ``FILED``, a ticket's ``FIT`` of a ``seal``, or its ``REMOVAL``. A number that
-shares no slot with another number can never be freed, and one aggregation decides it. Only the
-rest, typically the few corrected tickets, has to be worked through in order.
+which is a seal already ``FILED``, a ticket's ``FIT`` of a ``seal``, or its ``REMOVAL``. A number
+that shares no slot with another number can never be freed, and one aggregation decides it. Only
+the rest, typically the few corrected tickets, has to be worked through in order.
 """
 
 from __future__ import annotations

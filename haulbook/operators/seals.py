@@ -85,6 +85,17 @@ def _removals(events: DataFrame) -> DataFrame:
     return events.selectExpr("removed_number AS number", "tank_id", "sequence")
 
 
+def seals_concerned(seals: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows of the history that a batch could depend on or change, some of them twice."""
+    events, filing = seal_events(staged), _filing()
+    numbers = events.select(*NUMBER).union(_removals(events).select(*NUMBER))
+    by_number, by_slot = [
+        skew_join(seals, keys.distinct(), {key: filing[key] for key in keys.columns}, "semi")
+        for keys in (numbers, events.select(*SLOT))
+    ]
+    return by_number.unionByName(by_slot)
+
+
 def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
     """Everything that bears on who holds which number."""
     fits = events.select(*NUMBER, "slot", "sequence", "seal", F.lit(FIT).alias("kind"))
@@ -107,7 +118,8 @@ def _install(seals: DataFrame, events: DataFrame) -> DataFrame:
     filing = _filing()
     first_removals = _removals(events).groupBy(*NUMBER).agg(F.min("sequence").alias("_removal"))
     for changes, keys in ((first_removals, NUMBER), (old_slots, SLOT)):
-        seals = skew_join(seals, changes, {key: filing[key] for key in keys}, "left", is_tank_seal())
+        on = {key: filing[key] for key in keys}
+        seals = skew_join(seals, changes, on, "left", where=is_tank_seal())
     filed = seals.withColumn(ACTION, F.when(F.isnull("_fit"), KEPT).otherwise(UPDATED))
 
     added = new_slots.select(

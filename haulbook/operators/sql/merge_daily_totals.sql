@@ -9,5 +9,6 @@ WITH paired AS (
 )
 SELECT tank_id, record_date, if(written, 17, data_source_code) AS data_source_code,
        beginning_oil, ending_oil, if(written, run_volume, total_runs_oil) AS total_runs_oil,
-       if(written, ending_oil - beginning_oil + run_volume, production_oil) AS production_oil, action
+       if(written, ending_oil - beginning_oil + run_volume, production_oil) AS production_oil,
+       action
 FROM paired

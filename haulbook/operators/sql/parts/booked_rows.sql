@@ -1,8 +1,8 @@
 -- Given `batch`: the ledger row of each staged row.
 WITH fractions AS (
     SELECT *,
-           open_numer / CASE WHEN true_fractions THEN nullif(open_denom, 0) ELSE 4 END AS open_part,
-           close_numer / CASE WHEN true_fractions THEN nullif(close_denom, 0) ELSE 4 END AS close_part
+           open_numer / if(true_fractions, nullif(open_denom, 0), 4) AS open_part,
+           close_numer / if(true_fractions, nullif(close_denom, 0), 4) AS close_part
     FROM batch
 )
 SELECT record_id, tank_id, ticket_number, record_date, ticket_date, record_date AS run_close_date,

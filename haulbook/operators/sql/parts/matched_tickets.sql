@@ -18,7 +18,8 @@ SELECT eligible.*, tank_id, route, match_count, tank_name, product_code, product
        standard_date AS volume_date,
        CASE WHEN product_type IN (2, 3) THEN product_type END AS oil_water_run_flag,
        coalesce(nullif(hauler_id, 0),
-                MAP {'dunmarrow': 1003, 'quillbrack': 173, 'tessivane': 93}[sender], 0) AS hauler_id,
+                MAP {'dunmarrow': 1003, 'quillbrack': 173, 'tessivane': 93}[sender],
+                0) AS hauler_id,
        (SELECT coalesce(min(seal_type), 50) FROM seal_types
         WHERE lower(rtrim(description, ' ')) = lower(rtrim(replace(seal_location, '"', ''), ' '))
        ) AS seal_type,

@@ -2,7 +2,8 @@
 WITH numbered_ledger AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ledger),
 pairs AS ${ledger_pairs},
 winners AS (
-    SELECT row_id, arg_max(record_id, record_order) AS record_id FROM pairs WHERE updates GROUP BY ALL
+    SELECT row_id, arg_max(record_id, record_order) AS record_id
+    FROM pairs WHERE updates GROUP BY ALL
 ),
 as_written AS (SELECT * REPLACE (true AS true_fractions) FROM batch),
 new_values AS (WITH batch AS (FROM as_written) FROM ${booked_rows})
@@ -18,4 +19,5 @@ FROM numbered_ledger t
 JOIN winners w USING (row_id)
 JOIN new_values n ON n.record_id = w.record_id AND n.tank_id = t.tank_id
 UNION ALL
-SELECT * EXCLUDE (record_id), 'inserted' FROM ${booked_rows} ANTI JOIN pairs USING (record_id, tank_id)
+SELECT * EXCLUDE (record_id), 'inserted'
+FROM ${booked_rows} ANTI JOIN pairs USING (record_id, tank_id)

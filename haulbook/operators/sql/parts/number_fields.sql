@@ -13,7 +13,8 @@ SELECT record_id, field, raw_value,
            WHEN field NOT IN ('gross_barrels', 'net_barrels', 'bsw_percent') THEN
                CASE WHEN regexp_full_match(raw_value, ' *[+-]?[0-9]+ *')
                     THEN try_cast(raw_value AS INTEGER) END
-           WHEN regexp_full_match(raw_value, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+           WHEN regexp_full_match(
+                    raw_value, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                 AND isfinite(try_cast(raw_value AS DOUBLE)) THEN try_cast(raw_value AS DOUBLE)
        END AS value
 FROM sent

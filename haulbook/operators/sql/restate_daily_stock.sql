@@ -5,7 +5,8 @@ endings AS (
     FROM tank_daily JOIN ${chart_volumes} USING (tank_id, record_date)
 ), beginnings AS (
     SELECT d.*, if(d.restated, coalesce(p.ending, d.beginning_oil), d.beginning_oil) AS beginning
-    FROM endings d LEFT JOIN endings p ON p.tank_id = d.tank_id AND p.record_date = d.record_date - 1
+    FROM endings d
+    LEFT JOIN endings p ON p.tank_id = d.tank_id AND p.record_date = d.record_date - 1
 )
 SELECT tank_id, record_date, restated, beginning AS beginning_oil, ending AS ending_oil,
        total_runs_oil,

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
 from haulbook.operators.inbox import mark_processed
-from haulbook.plans.jobs import finished_run, write_load
+from haulbook.plans.jobs import begin_load, finished_run, write_tables
 from haulbook.sources import files
-from haulbook.sources.schemas import CHANGED_TABLES, SCHEMAS
+from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
 from haulbook.sources.scratch import materialize
 from haulbook.sources.snapshots import Snapshot, SnapshotWriter
 from haulbook.sources.tables import Tables, read_named_tables
@@ -54,7 +54,7 @@ def load_in_place(
     result = finished_run(spark, work_folder, details)
     if result is None:
         writer = SnapshotWriter(spark, work_folder)
-        write_load(read_named_tables(spark, names), writer, run_time, config)
+        write_tables(begin_load(read_named_tables(spark, names), writer, run_time, config), writer)
         result = writer.commit(details)
     if not files.exists(spark, f"{work_folder}/{_PUBLISHED}"):
         _publish(spark, result, names)
@@ -66,8 +66,7 @@ def _publish(spark: SparkSession, result: Snapshot, names: Mapping[str, str]) ->
     def replace(name: str, rows: DataFrame) -> None:
         rows.write.insertInto(names[name], overwrite=True)
 
-    booked = [name for name in CHANGED_TABLES if name != "inbox"]
-    run_together(spark, *[partial(replace, name, result[name]) for name in booked])
+    run_together(spark, *[partial(replace, name, result[name]) for name in BOOKED_TABLES])
 
     spark.catalog.refreshTable(names["inbox"])
     current, acknowledged = spark.table(names["inbox"]), result["inbox"]

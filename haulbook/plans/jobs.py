@@ -58,30 +58,21 @@ def preflight(tables: Tables, run_time: datetime, config: LoadConfig = STANDARD)
     return Preflight(materialize(problems, "preflight"))
 
 
-def check_inputs(spark: SparkSession, tables: Tables, config: LoadConfig) -> None:
-    """Open every table that the load will read, so that a wrong schema fails before any write."""
+def begin_load(
+    tables: Tables, writer: SnapshotWriter, run_time: datetime, config: LoadConfig
+) -> Load:
+    """Check every table that the load will read, and only then write its staged batch."""
     needed = [name for name in SCHEMAS if name != "crosswalk" or MAPPED in config.routes]
-    run_together(spark, *[partial(tables.__getitem__, name) for name in needed])
+    run_together(writer.spark, *[partial(tables.__getitem__, name) for name in needed])
+    return Load(tables, run_time, config, writer.write("staged", stage_batch(tables, config)))
 
 
-def write_load(
-    tables: Tables,
-    writer: SnapshotWriter,
-    run_time: datetime,
-    config: LoadConfig,
-    append_inbox: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Write all that a load produces, the inbox last. Committing is left to the caller.
+def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> DataFrame:
+    """Write all that a load produces, the inbox last, and return that. The caller commits.
 
     Args:
-        append_inbox: The given inbox holds only new tickets, to be added to the writer's.
-
-    Returns:
-        The inbox rows and the staged batch, as written.
+        append: The load has only a part of each table, and the writer already has the rest.
     """
-    spark = writer.spark
-    check_inputs(spark, tables, config)
-    load = Load(tables, run_time, config, writer.write("staged", stage_batch(tables, config)))
 
     def write_reports() -> DataFrame:
         return list_problems(
@@ -90,16 +81,16 @@ def write_load(
         )
 
     steps = [
-        lambda: writer.write("run_tickets", load.ledger().drop(ACTION)),
-        lambda: writer.write("tank_daily", load.daily().drop(SET_BY)),
-        lambda: writer.write("seals", load.seals().drop(ACTION, RETIRED)),
+        lambda: writer.write("run_tickets", load.ledger().drop(ACTION), append),
+        lambda: writer.write("tank_daily", load.daily().drop(SET_BY), append),
+        lambda: writer.write("seals", load.seals().drop(ACTION, RETIRED), append),
     ]
-    if config.strict:
+    if load.config.strict:
         Preflight(write_reports()).raise_if_failed()
     else:
         steps.append(write_reports)
-    run_together(spark, *steps)
-    return writer.write("inbox", load.inbox(), append_inbox), load.staged
+    run_together(writer.spark, *steps)
+    return writer.write("inbox", load.inbox(), append)
 
 
 def finished_run(spark: SparkSession, folder: str, details: dict[str, str]) -> Snapshot | None:
@@ -140,7 +131,7 @@ def run_load(
     if reload_month:
         tables = tables.replace(inbox=reopen_month(tables["inbox"], reload_month))
     writer = SnapshotWriter(spark, output_folder, locate_tables(spark, input_folder), on_written)
-    write_load(tables, writer, run_time, config)
+    write_tables(begin_load(tables, writer, run_time, config), writer)
     return writer.commit(details)
 
 

@@ -14,7 +14,7 @@ from haulbook.operators import daily, inbox
 from haulbook.operators.charts import Charts
 from haulbook.operators.ledger import LedgerMerge
 from haulbook.operators.pruning import near_batch_dates, split_by_date
-from haulbook.operators.seals import apply_seal_events
+from haulbook.operators.seals import apply_seal_events, seals_concerned
 from haulbook.operators.staging import lookup_seal_type, stage_batch
 from haulbook.sources.scratch import materialize
 from haulbook.sources.tables import Tables
@@ -45,7 +45,9 @@ class Load:
         self.tables = tables
         self.run_time = run_time
         self.config = config
-        self.staged = materialize(stage_batch(tables, config), "staged") if staged is None else staged
+        if staged is None:
+            staged = materialize(stage_batch(tables, config), "staged")
+        self.staged = staged
         self._charts = charts
 
     @once
@@ -82,8 +84,16 @@ class Load:
 
     def seals(self) -> DataFrame:
         """The new seal history with the ``ACTION`` and ``RETIRED`` columns."""
-        staged = lookup_seal_type(self.staged, self.tables["seal_types"], self.config)
-        return apply_seal_events(self.tables["seals"], staged, self.run_time, self.config)
+        return apply_seal_events(self.tables["seals"], self._sealed(), self.run_time, self.config)
+
+    def _sealed(self) -> DataFrame:
+        return lookup_seal_type(self.staged, self.tables["seal_types"], self.config)
+
+    def rows_concerned(self, name: str, table: DataFrame) -> DataFrame:
+        """The rows of the ledger, daily table or seals without which the load would go wrong."""
+        if name == "seals":
+            return seals_concerned(table, self._sealed())
+        return table.where(self._near_batch())
 
     def inbox(self) -> DataFrame:
         """The new inbox."""

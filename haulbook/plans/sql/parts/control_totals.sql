@@ -7,7 +7,8 @@ SELECT tank_id,
        (SELECT sum(close_total_inches) FROM new_ledger l
         WHERE l.tank_id = t.tank_id AND delete_flag <> 1) AS live_close_inches,
        (SELECT sum(production_oil) FROM new_daily d WHERE d.tank_id = t.tank_id) AS production_oil,
-       (SELECT count(*) FROM new_seals WHERE object_type = 3 AND object_id = t.tank_id) AS seal_rows,
-       (SELECT count(*) FROM new_seals WHERE object_type = 3 AND object_id = t.tank_id AND on_flag = 2)
-           AS seals_retired
+       (SELECT count(*) FROM new_seals WHERE object_type = 3 AND object_id = t.tank_id)
+           AS seal_rows,
+       (SELECT count(*) FROM new_seals
+        WHERE object_type = 3 AND object_id = t.tank_id AND on_flag = 2) AS seals_retired
 FROM tanks t

@@ -19,7 +19,7 @@ _CHART = ("tank_id", "chart_date")
 
 
 def gauge_over_short(ledger: DataFrame, charts: Charts) -> DataFrame:
-    """Per hauler and month, ticketed gross barrels against the barrels that the gauges show gone."""
+    """Per hauler and month, ticketed gross barrels against those that the gauges show gone."""
     levels = {"before": "open_total_inches", "after": "close_total_inches"}
     ticketed, gauged = F.col("gross_barrels"), F.col("before") - F.col("after")
     hauls = ledger.where(is_live() & (ticketed > 0))

@@ -62,7 +62,7 @@ def _with_haul_before(hauls: DataFrame, own: str, previous: str) -> DataFrame:
 
 
 def seal_custody_breaks(inbox: DataFrame) -> DataFrame:
-    """Hauls that did not remove the seal which the haul before fitted: possible unrecorded access."""
+    """Hauls that did not remove the seal which the one before fitted: signs of tampering."""
     hauls = _with_haul_before(
         current_tickets(inbox, ("open_ts", "seal_off", "seal_on")), "seal_off", "seal_on"
     )
@@ -112,8 +112,7 @@ def overlapping_hauls(inbox: DataFrame) -> DataFrame:
     hauls = current_tickets(inbox, ("open_ts", "close_ts")).where("open_ts < close_ts")
     haul = ["record_id", *SITE, "open_ts", "close_ts"]
     opens = F.col("opens")
-    timeline = hauls.select(*haul, F.explode(F.lit([True, False])).alias("opens"))
-    timeline = timeline.withColumn("at", F.when(opens, F.col("open_ts")).otherwise(F.col("close_ts")))
+    timeline = hauls.selectExpr(*haul, "stack(2, true, open_ts, false, close_ts) AS (opens, at)")
     # At equal times closings come first, so hauls that merely touch do not overlap.
     counted = running(
         timeline,

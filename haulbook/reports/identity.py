@@ -13,15 +13,15 @@ from haulbook.functions.accounting import is_oil
 from haulbook.operators import matching
 from haulbook.operators.matching import SITE
 from haulbook.reports.inbox import NO_MATCH, pending_reasons
+from haulbook.sources.scratch import materialize
 
 
 def _tank_ids() -> Column:
     return F.sort_array(F.collect_list("tank_id"))
 
 
-def _oil_tanks_by_number(tanks: DataFrame, name: str) -> DataFrame:
-    numbered = matching.numbered_tanks(tanks.where(is_oil())).dropna(subset="tank_key")
-    return numbered.groupBy("tank_key").agg(_tank_ids().alias(name))
+def _oil_tank_numbers(tanks: DataFrame) -> DataFrame:
+    return matching.numbered_tanks(tanks.where(is_oil())).select("tank_key", "tank_id")
 
 
 def _direct_candidates(inbox: DataFrame) -> DataFrame:
@@ -31,9 +31,11 @@ def _direct_candidates(inbox: DataFrame) -> DataFrame:
 def ambiguous_tank_numbers(inbox: DataFrame, tanks: DataFrame) -> DataFrame:
     """Numbers that several oil tanks share, and the barrels a load would book more than once."""
     shared = (
-        _oil_tanks_by_number(tanks, "tank_ids")
-        .withColumn("tank_count", F.size("tank_ids").cast("bigint"))
-        .where((F.col("tank_key") != "") & (F.col("tank_count") > 1))
+        _oil_tank_numbers(tanks)
+        .where(F.col("tank_key") != "")
+        .groupBy("tank_key")
+        .agg(F.count("*").alias("tank_count"), _tank_ids().alias("tank_ids"))
+        .where(F.col("tank_count") > 1)
     )
     waiting = (
         _direct_candidates(inbox)
@@ -71,16 +73,23 @@ def crosswalk_audit(crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
 def route_disagreements(inbox: DataFrame, tanks: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Pending tickets that both routes would take, but to different tanks.
 
-    The routes are compared once per lease and number, before any ticket is joined.
+    The routes are compared once per lease and number, not per ticket. Tanks are listed only for
+    numbers that both routes take, so the many tanks without a number are never gathered.
     """
+    tickets = _direct_candidates(inbox).select("record_id", *SITE, "net_barrels")
+    tickets = materialize(tickets, "candidates")
     links = skew_join(matching.counted_links(crosswalk), tanks.where(is_oil()), ["tank_id"], "semi")
-    mapped = links.groupBy(*SITE).agg(_tank_ids().alias("mapped_tanks"))
+    in_use = skew_join(links, tickets.select(*SITE).distinct(), SITE, "semi")
+    mapped = in_use.groupBy(*SITE).agg(_tank_ids().alias("mapped_tanks"))
+    numbers = mapped.select("tank_key").distinct()
+    numbered = skew_join(_oil_tank_numbers(tanks), numbers, ["tank_key"], "semi")
+    direct = numbered.groupBy("tank_key").agg(_tank_ids().alias("direct_tanks"))
     disputed = (
-        skew_join(mapped, _oil_tanks_by_number(tanks, "direct_tanks"), ["tank_key"])
+        skew_join(mapped, direct, ["tank_key"])
         .where(F.col("direct_tanks") != F.col("mapped_tanks"))
         .withColumn("shared_tanks", F.size(F.array_intersect("direct_tanks", "mapped_tanks")))
     )
-    return skew_join(_direct_candidates(inbox), disputed, SITE).select(
+    return skew_join(tickets, disputed, SITE).select(
         "record_id", "direct_tanks", "mapped_tanks", "shared_tanks", "net_barrels"
     )
 
@@ -102,7 +111,7 @@ def suggest_tank_numbers(inbox: DataFrame, tanks: DataFrame, crosswalk: DataFram
 
 
 def tank_identity_groups(tanks: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Groups of tanks that tickets confuse, through shared numbers, crosswalk ids or chains of them.
+    """Groups of tanks that tickets confuse, through chains of shared numbers or crosswalk ids.
 
     The tanks that answer to one name are each linked to the least of them, not to one another.
     """

@@ -77,7 +77,7 @@ def pending_backlog_aging(inbox: DataFrame, today: date) -> DataFrame:
 
 
 def gauge_fraction_drift(inbox: DataFrame) -> DataFrame:
-    """Per submitter and denominator, how far off a level is when its fraction is read as quarters."""
+    """Per submitter and denominator, the level error from reading fractions as quarters."""
     fractions = [
         F.struct(*[parse_integer(f"{side}_{part}").alias(part) for part in ("numer", "denom")])
         for side in SIDES

@@ -64,7 +64,8 @@ def skipped_daily_updates(load: Load) -> DataFrame:
 def closing_order_impact(staged: DataFrame, charts: Charts) -> DataFrame:
     """Tank-days whose last ticket by record id is not the last by time, with the stock of each."""
     ticket = F.struct("record_id", gauge_from_quarters("close").total_inches.alias("height"))
-    days = staged.groupBy(*TANK_DAY).agg(
+    dated = staged.dropna(subset="record_date")
+    days = dated.groupBy(*TANK_DAY).agg(
         F.count("*").alias("tickets"),
         F.max_by(ticket, "sequence").alias("by_id"),
         F.max_by(ticket, F.struct("ticket_ts", "sequence")).alias("by_time"),
@@ -82,7 +83,7 @@ def closing_order_impact(staged: DataFrame, charts: Charts) -> DataFrame:
 
 
 def mapped_volume_impact(load: Load) -> DataFrame:
-    """Daily rows to which the crosswalk route gives another day's runs, multiplied runs, or both."""
+    """Daily rows that the crosswalk route gives another day's runs, multiplied runs, or both."""
     other_day = F.col("volume_date") != F.col("record_date")
     multiplied = F.col("match_count") > 1
     is_mapped = F.col("route") == MAPPED
@@ -105,7 +106,7 @@ def mapped_volume_impact(load: Load) -> DataFrame:
 
 
 def seal_order_impact(load: Load) -> DataFrame:
-    """Seals that a load fits and leaves on, because the ticket that removed them acted too early."""
+    """Seals that a load fits and leaves on, because the removing ticket acted too early."""
     removals = (
         load.staged.where(is_filled("seal_on"))
         .groupBy(fold("seal_off").alias("number"), "tank_id")

@@ -3,8 +3,8 @@ WITH booked AS (
     FROM run_tickets
     WHERE delete_flag <> 1 AND tank_id IS NOT NULL AND record_date IS NOT NULL AND ticket <> ''
 ), gaps AS (
-    SELECT *, record_date - lag(record_date) OVER (PARTITION BY tank_id, ticket ORDER BY record_date)
-                  AS gap
+    SELECT *, record_date - lag(record_date) OVER (
+               PARTITION BY tank_id, ticket ORDER BY record_date) AS gap
     FROM booked
 ), grouped AS (
     SELECT *, count(*) FILTER (gap > 2) OVER (PARTITION BY tank_id, ticket ORDER BY record_date)

@@ -6,5 +6,6 @@ WITH removals AS (
     GROUP BY ALL
 )
 SELECT tank_id, seal_number, date_on, ticket_number_on, removed_by
-FROM ${install_seals} JOIN removals ON tank_id = object_id AND number = lower(rtrim(seal_number, ' '))
+FROM ${install_seals}
+JOIN removals ON tank_id = object_id AND number = lower(rtrim(seal_number, ' '))
 WHERE on_flag IS DISTINCT FROM 2

@@ -8,6 +8,6 @@ fitted AS (
                  AND d.date_on >= f.date_on) AS date_removed
     FROM fitted f
 )
-SELECT tank_id, seal, date_on, date_removed, (date_removed - date_on)::INTEGER AS days_on, flagged_on,
-       flagged_on AND date_removed IS NOT NULL AS stale
+SELECT tank_id, seal, date_on, date_removed, (date_removed - date_on)::INTEGER AS days_on,
+       flagged_on, flagged_on AND date_removed IS NOT NULL AS stale
 FROM periods

@@ -14,6 +14,7 @@ WITH points AS (
 SELECT c.*, count(close_total_inches) AS tickets,
        count(*) FILTER (close_total_inches NOT BETWEEN min_inches AND max_inches) AS tickets_outside
 FROM charts c
-LEFT JOIN run_tickets r ON r.tank_id = c.tank_id AND delete_flag <> 1
-                       AND record_date BETWEEN effective_date AND coalesce(valid_to, DATE 'infinity')
+LEFT JOIN run_tickets r
+  ON r.tank_id = c.tank_id AND delete_flag <> 1
+ AND record_date BETWEEN effective_date AND coalesce(valid_to, DATE 'infinity')
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- DuckDB counts edits in bytes, so each pair is first rewritten with one ASCII letter per character.
+-- DuckDB counts edits in bytes, so each pair is rewritten with one ASCII letter per character.
 WITH typed AS ${typed_tickets},
 stuck AS (
     SELECT lease, tank_key, count(*) AS tickets
@@ -14,9 +14,9 @@ stuck AS (
     WHERE other NOT IN ('', tank_key)
 ), scored AS (
     SELECT lease, tank_key, other, levenshtein(
-               array_to_string([chr(list_position(letters, c)) FOR c IN string_split(tank_key, '')], ''),
-               array_to_string([chr(list_position(letters, c)) FOR c IN string_split(other, '')], '')
-           )::INTEGER AS distance
+        array_to_string([chr(list_position(letters, c)) FOR c IN string_split(tank_key, '')], ''),
+        array_to_string([chr(list_position(letters, c)) FOR c IN string_split(other, '')], '')
+    )::INTEGER AS distance
     FROM pairs
 )
 SELECT lease, tank_key, tickets, other AS suggested_key, distance

@@ -6,8 +6,9 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT state_id, month,
-       (row_number() OVER (PARTITION BY state_id, month ORDER BY production_oil DESC, tank_id))::INTEGER
-           AS position,
+       (row_number() OVER (
+           PARTITION BY state_id, month ORDER BY production_oil DESC, tank_id
+       ))::INTEGER AS position,
        tank_id, tank_name, production_oil
 FROM months
 QUALIFY position <= 10

@@ -78,7 +78,8 @@ def rolling_production(daily: DataFrame) -> DataFrame:
     """Each day's mean production over the trailing week and month, and whether it fell sharply."""
     by_day = Window.partitionBy("tank_id").orderBy(F.unix_date("record_date"))
     trailing = []
-    dropped = (F.col("mean_30") > _MIN_MONTH_MEAN) & (F.col("mean_7") < F.col("mean_30") * _DROP_SHARE)
+    week, month = F.col("mean_7"), F.col("mean_30")
+    dropped = (month > _MIN_MONTH_MEAN) & (week < month * _DROP_SHARE)
     for days, min_days in _MIN_DAYS.items():
         window = by_day.rangeBetween(1 - days, Window.currentRow)
         trailing.append(F.count("production_oil").over(window).alias(f"days_{days}"))

@@ -13,10 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and the ledger is wide enough to produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A load generates more classes than the default cache holds, and a stream repeats them.
+    # Let successive loads and micro-batches reuse their generated classes.
     "spark.sql.codegen.cache.maxEntries": "4096",
-    # Recording a call site for every column expression doubles the time to build wide plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Skip call sites per expression and long plan texts per stage, which wide plans make costly.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -148,8 +148,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
-# The tables that a load changes, in the order they are written: the inbox acknowledges the rest.
-CHANGED_TABLES = ("run_tickets", "tank_daily", "seals", "inbox")
+# The tables that a load books tickets in, and with them the inbox, which acknowledges that.
+BOOKED_TABLES = ("run_tickets", "tank_daily", "seals")
+CHANGED_TABLES = (*BOOKED_TABLES, "inbox")
 
 
 class SchemaError(ValueError):

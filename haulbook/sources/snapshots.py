@@ -8,11 +8,14 @@ No data file is overwritten, moved or deleted, so this is safe on object stores
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.sources import files
@@ -23,13 +26,13 @@ MANIFEST = "manifest.json"
 
 @dataclass(frozen=True)
 class Location:
-    """The folders that hold a table, and its schema if that is known without reading them."""
+    """The folders or files that hold a table, and its schema if a ``SnapshotWriter`` wrote it."""
 
     paths: list[str]
     schema: dict | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all the folders."""
+        """The rows of all the paths."""
         reader = spark.read.schema(StructType.fromJson(self.schema)) if self.schema else spark.read
         return reader.parquet(*self.paths)
 
@@ -87,6 +90,24 @@ class SnapshotWriter:
             self._on_written(name)
         return written
 
+    def take_out(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Drop from an inherited table the files with ``affected`` rows, and return their rows.
+
+        Appending the changed rows then completes the table, without copying its other files. A
+        table from elsewhere is taken out whole: the snapshot must not come to depend on its files.
+        """
+        location = self._locations.pop(name)
+        table = location.read(self.spark)
+        if location.schema is None:
+            return table
+        found = affected(table.withColumn("_file", F.col("_metadata.file_name"))).select("_file")
+        names = {file for (file,) in found.distinct().collect()}
+        taken, kept = [], []
+        for path in sorted(map(unquote, table.inputFiles())):
+            (taken if posixpath.basename(path) in names else kept).append(path)
+        self._locations[name] = Location(kept, location.schema)
+        return Location(taken, location.schema).read(self.spark)
+
     def inherit(self, locations: Mapping[str, Location]) -> None:
         """Point to those of the given tables that the attempt does not have yet."""
         self._locations = {**locations, **self._locations}

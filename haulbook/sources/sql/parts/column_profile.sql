@@ -1,6 +1,7 @@
 -- Given `profiled`: per column, its rows and nulls and, for text, its blanks and greatest length.
 WITH cells AS (
-    UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM profiled) ON COLUMNS(*) INTO NAME column_name VALUE cell
+    UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM profiled)
+    ON COLUMNS(*) INTO NAME column_name VALUE cell
 )
 SELECT column_name, (SELECT count(*) FROM profiled) AS row_count,
        (SELECT count(*) FROM profiled) - count(cell) AS null_count,

@@ -6,14 +6,12 @@ costs one state row per task, not one per ticket.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from haulbook.config import DIRECT, MAPPED
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.ordered import as_of_join, with_spell
 from haulbook.functions.dates import wall_clock
@@ -21,15 +19,14 @@ from haulbook.functions.gauges import gauge_from_quarters
 from haulbook.functions.numbers import parse_decimal
 from haulbook.functions.ordering import record_order
 from haulbook.functions.text import fold, is_filled
-from haulbook.config import DIRECT, MAPPED
 from haulbook.operators.charts import Charts
 from haulbook.operators.daily import TANK_DAY
 from haulbook.operators.inbox import is_well_formed
 from haulbook.operators.matching import has_loadable_type, with_match_keys
 from haulbook.operators.staging import stage_batch
-from haulbook.sources.tables import Tables
 from haulbook.sources.snapshots import SnapshotWriter
-from haulbook.streaming.sinks import BatchLog, KeyedTable, drain
+from haulbook.sources.tables import Tables
+from haulbook.streaming.sinks import BatchLog, KeyedTable, LiveView
 
 # Columns that describe a submission rather than the haul.
 _ENVELOPE = ("record_id", "record_status", "received_ts")
@@ -41,18 +38,6 @@ _LONGEST_SEAL_SERVICE = timedelta(days=14)
 _SEAL = ("lease", "tank_key", "seal")
 
 
-class LiveView(NamedTuple):
-    """A streaming job that is ready to start, and the way to read what it has written so far."""
-
-    writer: DataStreamWriter
-    read: Callable[[], DataFrame]
-
-    def catch_up(self) -> DataFrame:
-        """Process all the tickets that have arrived, stop, and return the result."""
-        drain(self.writer)
-        return self.read()
-
-
 def _interval(length: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(int(length.total_seconds())))
 
@@ -121,7 +106,7 @@ def drop_resends(tickets: DataFrame, folder: str) -> LiveView:
         F.count("*").alias("copies"),
         F.max("received_ts").alias("last_received_ts"),
     )
-    first = [f"first.{name}" for name in ("record_id", "ticket_number", "tank_number", "received_ts")]
+    first = ["first.record_id", "first.ticket_number", "first.tank_number", "first.received_ts"]
     view = _kept_current(copies, folder, ("digest",))
     return LiveView(view.writer, lambda: view.read().select(*first, "copies", "last_received_ts"))
 
@@ -161,7 +146,8 @@ def haul_sessions(tickets: DataFrame, folder: str) -> LiveView:
     view = _kept_current(windows, folder, ("lease", "window"))
 
     def read_sessions() -> DataFrame:
-        spells = with_spell(view.read(), ["lease"], "first_open", "last_open", _interval(_SESSION_GAP))
+        gap = _interval(_SESSION_GAP)
+        spells = with_spell(view.read(), ["lease"], "first_open", "last_open", gap)
         sessions = spells.groupBy("lease", "spell").agg(
             F.min("first_open").alias("first_open"),
             F.max("last_open").alias("last_open"),

@@ -1,8 +1,9 @@
-"""Exactly-once output: every micro-batch commits one snapshot, built on that of the batch before."""
+"""Exactly-once output: every micro-batch commits one snapshot, built on the one before."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,13 @@ class KeyedTable:
         return versions.groupBy(*self._keys).agg(newest).select("newest.*")
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process what has arrived, then stop. Draining again later goes on from there."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+class LiveView(NamedTuple):
+    """A streaming job that is ready to start, and the way to read what it has written so far."""
+
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+
+    def catch_up(self) -> DataFrame:
+        """Process what has arrived, stop, and return the result. Later calls go on from there."""
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+        return self.read()

@@ -102,7 +102,7 @@ def chart(tank_id: int, points: dict[float, float | None], since: date = date(20
 
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
     """Write rows with a table's schema. Omitted columns are null; undeclared ones are text."""
-    undeclared = {column: "string" for row in rows for column in row if column not in SCHEMAS[table]}
+    undeclared = {name: "string" for row in rows for name in row if name not in SCHEMAS[table]}
     columns = {name: _ARROW_TYPES[kind] for name, kind in (SCHEMAS[table] | undeclared).items()}
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(columns)), path)

@@ -14,7 +14,7 @@ from haulbook.sources.schemas import DECIMAL_FIELDS, GAUGE_FIELDS, SCHEMAS
 _NULL_SHARE = 0.04
 
 _TANK_NUMBERS = ["7", "007", "A1", "a1 ", "É9", "000", "0", "", "001", "55", "56", None]
-_WRITTEN_NUMBERS = [*_TANK_NUMBERS, "07", "7 ", "é9", "000 ", " ", "1", "2 ", " 7", "x", "X", "Y", "Z"]
+_SENT_NUMBERS = [*_TANK_NUMBERS, "07", "7 ", "é9", "000 ", " ", "1", "2 ", " 7", "x", "X", "Y", "Z"]
 _MISTYPED_NUMBERS = ["5", "65", "a11", "xyz", "é", "unknown"]
 _LEASES = ["L1", "l1 ", "L2", "L02", ""]
 _TICKETS = ["T1", "t1 ", "T2", "T3", "01", "1", "", " "]
@@ -59,7 +59,7 @@ def _inbox(draw: _Draw) -> list[dict]:
             ticket_type=(1, 1, 1, 2, 2, 2, 3, 4),
             ticket_number=_TICKETS,
             submitter=("Dunmarrow", "QUILLBRACK ", "tessivane", " Dunmarrow", "Ñandú", ""),
-            tank_number=3 * _WRITTEN_NUMBERS + _MISTYPED_NUMBERS + 12 * ["7", "X"],
+            tank_number=3 * _SENT_NUMBERS + _MISTYPED_NUMBERS + 12 * ["7", "X"],
             lease_number=_LEASES,
             open_ts=(opened,),
             close_ts=[opened + timedelta(hours=hours) for hours in (-1, 0, 1, 2, 5)],

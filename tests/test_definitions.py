@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -31,22 +32,50 @@ SIZE_CHECKED = [
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample", "tangled", "empty"])
+def check_side_by_side(spark, names, folder):
+    """Check queries in threads, since small ones mostly wait. Each future holds one outcome."""
+
+    def check(name):
+        result = QUERIES[name](spark, folder)
+        assert_matches_definition(result, name, folder)
+        return result
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def selected(request, test):
+    """The queries that this run of pytest is going to ask a test about."""
+    items = [item for item in request.session.items if item.originalname == test.__name__]
+    return dict.fromkeys(item.callspec.params["name"] for item in items)
+
+
+@pytest.fixture(scope="module", params=["sample", "tangled", "empty"])
+def outcomes(spark, request):
+    names = selected(request, test_query_matches_its_definition)
+    return check_side_by_side(spark, names, request.getfixturevalue(request.param))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, capsys, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_definition(result, name, folder)
-    result.explain()
+def test_query_matches_its_definition(outcomes, capsys, name):
+    outcomes[name].result().explain()
     assert not UNSCALABLE.search(capsys.readouterr().out)
 
 
+@pytest.fixture(scope="module")
+def outcomes_as_if_huge(spark, request, tangled):
+    """In a session where nothing may be broadcast and nearly every group counts as hot."""
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, 2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = selected(request, test_splitting_hot_groups_changes_no_result)
+    return check_side_by_side(session, names, tangled)
+
+
 @pytest.mark.parametrize("name", SIZE_CHECKED)
-def test_splitting_hot_groups_changes_no_result(spark, configure, tangled, name):
-    configure(GROUP_LIMIT_SETTING, 2)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_definition(QUERIES[name](spark, tangled), name, tangled)
+def test_splitting_hot_groups_changes_no_result(outcomes_as_if_huge, name):
+    outcomes_as_if_huge[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))

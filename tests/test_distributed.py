@@ -82,8 +82,10 @@ def test_exact_median(spark):
 def test_a_hot_group_is_scanned_by_several_tasks(spark, configure):
     configure(ordered.GROUP_LIMIT_SETTING, 1000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    numbered = ordered.with_position(spark.range(20_000).withColumn("key", F.lit(0)), ["key"], ["id"])
-    tasks = Counter(task for _, task in numbered.select("position", F.spark_partition_id()).collect())
+    one_group = spark.range(20_000).withColumn("key", F.lit(0))
+    numbered = ordered.with_position(one_group, ["key"], ["id"])
+    placed = numbered.select("position", F.spark_partition_id())
+    tasks = Counter(task for _, task in placed.collect())
     assert max(tasks.values()) < 10_000
 
 
@@ -94,7 +96,8 @@ def test_a_hot_join_key_is_split_between_two_aggregations(spark, configure, caps
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 < 2, 0, id % 1000) AS key", "id")
     greatest = rows.groupBy("key").agg(F.max("id").alias("greatest"))
-    gaps = skew_join(rows, greatest, ["key"], "left").groupBy("key").agg(F.expr("min(greatest - id)"))
+    joined = skew_join(rows, greatest, ["key"], "left")
+    gaps = joined.groupBy("key").agg(F.expr("min(greatest - id)"))
     assert {gap for _, gap in gaps.collect()} == {0}
     gaps.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -149,7 +152,7 @@ def test_nearest_spelling_at_every_length(spark, few_words):
         return min((pair for pair in scored if pair[0] <= 2), default=(None, None))
 
     def table(words, *more):
-        return spark.createDataFrame([(1, word) for word in words] + list(more), "site int, w string")
+        return spark.createDataFrame([*((1, word) for word in words), *more], "site int, w string")
 
     found = nearest_spelling(table(asked, (2, "a")), table(known), "site", "w", few_words).collect()
     expected = {(1, word): nearest(word) for word in asked} | {(2, "a"): (None, None)}

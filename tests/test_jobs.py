@@ -203,8 +203,8 @@ def test_a_later_run_applies_a_correction_to_an_earlier_booking(spark, tmp_path)
     inbox = [ticket(2, received_ts=earlier - timedelta(1)), ticket(1, net_barrels="110")]
     folder = write_folder(tmp_path / "in", inbox=inbox, tanks=[tank()])
     runs = run_schedule(spark, folder, str(tmp_path / "out"), [earlier, RUN_TIME])
-    ledgers = [run["run_tickets"].select("net_barrels", "user_date_stamp").collect() for run in runs]
-    assert ledgers == [[(100, earlier.date())], [(110, RUN_TIME.date())]]
+    books = [run["run_tickets"].select("net_barrels", "user_date_stamp").collect() for run in runs]
+    assert books == [[(100, earlier.date())], [(110, RUN_TIME.date())]]
 
 
 @pytest.fixture

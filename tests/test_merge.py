@@ -34,7 +34,8 @@ TAKE_ALL = {"key": "source.key", **TAKE_AMOUNT}
 def test_all_four_outcomes(merge):
     target = [(1, 10, "open"), (2, 20, "locked"), (3, 30, "open"), (None, 0, "open")]
     source = [(1, None), (2, 21), (4, 40), (4, 41)]
-    assert merge(target, source, update_if="note = 'open'", update=TAKE_AMOUNT, insert=TAKE_ALL) == [
+    merged = merge(target, source, update_if="note = 'open'", update=TAKE_AMOUNT, insert=TAKE_ALL)
+    assert merged == [
         (1, None, "open", "updated"),
         (2, 20, "locked", "protected"),
         (3, 30, "open", "kept"),

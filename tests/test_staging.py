@@ -56,8 +56,8 @@ def staged(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("case", CASES)
 def test_routes(staged, case):
-    found = [(row.route, row.tank_id, row.match_count) for row in staged if row.ticket_number == case]
-    assert sorted(found) == CASES[case][1]
+    rows = [row for row in staged if row.ticket_number == case]
+    assert sorted((row.route, row.tank_id, row.match_count) for row in rows) == CASES[case][1]
 
 
 def test_a_cutoff_takes_only_what_arrived_strictly_before(spark, tmp_path):

@@ -1,23 +1,36 @@
 """The streaming jobs under stops, replays and any order of arrival."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
+from urllib.parse import unquote
 
 import pytest
 
 from haulbook import read_tables
-from haulbook.sources.schemas import SCHEMAS
+from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
+from haulbook.sources.snapshots import SnapshotWriter
 from haulbook.streaming import monitors
 from haulbook.streaming.feed import read_ticket_stream
 from haulbook.streaming.load import continuous_load
 from haulbook.streaming.queries import stream_load_tickets
-from haulbook.streaming.sinks import BatchLog, KeyedTable, SnapshotWriter, drain
-from tests.building import RUN_TIME, read_rows, ticket, write_folder, write_rows
+from haulbook.streaming.sinks import BatchLog, KeyedTable, LiveView
+from tests.building import (
+    RUN_TIME,
+    booking,
+    read_rows,
+    seal,
+    stock,
+    tank,
+    ticket,
+    write_folder,
+    write_rows,
+)
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of, run_definition
 
 MONITORS = {
     "stream_daily_volume": monitors.daily_volume,
-    "stream_tank_levels": lambda feed, tables, out: monitors.tank_levels(feed, tables, out, RUN_TIME),
+    "stream_tank_levels": partial(monitors.tank_levels, as_of=RUN_TIME),
     "stream_drop_resends": lambda feed, _, out: monitors.drop_resends(feed, out),
     "stream_arrival_windows": lambda feed, _, out: monitors.arrival_windows(feed, out),
     "stream_haul_sessions": lambda feed, _, out: monitors.haul_sessions(feed, out),
@@ -38,9 +51,10 @@ def run_with_crashes(spark, monkeypatch, landing, deliveries, build):
     def crash(*_):
         raise RuntimeError("simulated crash")
 
+    crashes = {1: [crash, lambda attempt: crash(commit(attempt))]}
     for number, tickets in enumerate(deliveries):
         write_rows(landing / f"{number}.parquet", "inbox", tickets)
-        for failing_commit in (crash, lambda attempt: crash(commit(attempt))) if number == 1 else ():
+        for failing_commit in crashes.get(number, []):
             with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
                 patch.setattr(SnapshotWriter, "commit", failing_commit)
                 build(read_ticket_stream(spark, str(landing))).catch_up()
@@ -86,6 +100,30 @@ def test_the_continuous_load_equals_one_load_per_batch(spark, monkeypatch, tangl
         assert_same_rows(rows_of(final[table]), expected[table])
 
 
+def test_a_later_batch_does_not_copy_the_history(spark, tmp_path):
+    long_ago = date(2019, 1, 1)
+    history = {
+        "run_tickets": [booking(record_date=long_ago)],
+        "tank_daily": [stock(record_date=long_ago), stock()],
+        "seals": [seal(100, "OLD")],
+    }
+    folder = write_folder(tmp_path / "tables", tanks=[tank()], **history)
+    output = str(tmp_path / "100% new tables")
+
+    def tables_after(record, **changes):
+        write_rows(tmp_path / "in" / f"{record}.parquet", "inbox", [ticket(record, **changes)])
+        continuous_load(read_ticket_stream(spark, str(tmp_path / "in")), folder, output).catch_up()
+        return BatchLog(spark, output).latest()
+
+    first, second = tables_after(1, seal_on="S1"), tables_after(2, seal_on="S2", net_barrels="110")
+    for name in BOOKED_TABLES:
+        shared = set(first[name].inputFiles()) & set(second[name].inputFiles())
+        assert spark.read.parquet(*map(unquote, shared)).count() == 1
+    assert sorted(row.net_barrels for row in second["run_tickets"].collect()) == [90, 110]
+    assert {row.total_runs_oil for row in second["tank_daily"].collect()} == {None, 110}
+    assert sorted(row.seal_number for row in second["seals"].collect()) == ["OLD", "S2"]
+
+
 def test_routes_do_not_depend_on_the_batches(spark, sample):
     result = stream_load_tickets(spark, sample)
     assert result.select("batch_number").distinct().count() >= 3
@@ -117,6 +155,6 @@ def test_a_keyed_table_merges_its_parts_now_and_then(spark, tmp_path):
         write_rows(tmp_path / "in" / f"{number}.parquet", "inbox", tickets)
     counts = read_ticket_stream(spark, str(tmp_path / "in"), 1).groupBy("submitter").count()
     table = KeyedTable(BatchLog(spark, str(tmp_path / "out")), ["submitter"], max_parts=3)
-    drain(table.log.writer(counts, table.upsert))
-    assert dict(table.read().collect()) == {"all": 5} | {f"only {n}": 1 for n in range(5)}
+    current = LiveView(table.log.writer(counts, table.upsert), table.read).catch_up()
+    assert dict(current.collect()) == {"all": 5} | {f"only {n}": 1 for n in range(5)}
     assert [len(stored.paths) for stored in table.log.latest().locations.values()] == [2]
