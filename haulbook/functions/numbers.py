@@ -11,35 +11,48 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A *+(?:[+-]?[0-9]++)? *+\z"
-_DECIMAL = r"\A *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)? *+\z"
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to a limit: shorter, or lower at some digit, or equal."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:at]}[0-{int(digit) - 1}][0-9]{{{len(digits) - at - 1}}}"
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "|".join([f"[0-9]{{1,{len(digits) - 1}}}", *lower, digits])
+
+
+_INTEGER = f" *+(?:[+-]?0*(?:{_digits_up_to(2**31 - 1)})|-0*{2**31})? *+"
+_DECIMAL = r" *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)? *+"
 
 
 def to_number(text: Column, kind: str) -> Column:
-    """Convert text that ``is_integer`` or ``is_decimal`` has accepted to the given SQL type."""
+    """Convert text that ``are_integers`` or ``is_decimal`` has accepted to the given SQL type."""
     return F.when(F.rtrim(text) == "", 0).otherwise(text.try_cast(kind))
 
 
-def is_integer(text: Column) -> Column:
-    """Whether text is a signed whole number that fits 32 bits. Null for null."""
-    return text.rlike(_INTEGER) & (F.isnotnull(to_number(text, "int")) | F.isnull(text))
+def are_integers(*columns: str) -> Column:
+    """Whether each column is null or a signed whole number that fits 32 bits, in a single match."""
+    joined = F.array_join(F.array(*columns), ";", null_replacement="")
+    return joined.rlike(rf"\A(?>{_INTEGER};){{{len(columns) - 1}}}{_INTEGER}\z")
 
 
-def is_decimal(text: Column) -> Column:
-    """Whether text is a finite number in plain or exponent notation. Null for null."""
-    return text.rlike(_DECIMAL) & (F.abs(to_number(text, "double")) < math.inf)
+def is_decimal(column: str) -> Column:
+    """Whether a column is null or a finite number in plain or exponent notation."""
+    text = F.col(column)
+    finite = F.abs(to_number(text, "double")) < math.inf
+    return F.isnull(text) | (text.rlike(rf"\A{_DECIMAL}\z") & finite)
 
 
 def parse_integer(column: str) -> Column:
     """A text column as ``int``; null where it is malformed."""
-    text = F.col(column)
-    return F.when(is_integer(text), to_number(text, "int"))
+    return F.when(are_integers(column), to_number(F.col(column), "int"))
 
 
 def parse_decimal(column: str) -> Column:
     """A text column as ``double``; null where it is malformed."""
-    text = F.col(column)
-    return F.when(is_decimal(text), to_number(text, "double"))
+    return F.when(is_decimal(column), to_number(F.col(column), "double"))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from haulbook import codes
 from haulbook.functions.dates import month_of, wall_clock
 from haulbook.functions.numbers import (
+    are_integers,
     is_decimal,
-    is_integer,
     parse_decimal,
     parse_integer,
     to_number,
@@ -28,25 +29,9 @@ def scan_pending(inbox: DataFrame, received_before: datetime | None = None) -> D
     return pending.where(F.col("received_ts") < wall_clock(received_before))
 
 
-def _malformed_fields() -> Column:
-    """A map from each number field of a raw ticket that cannot be read to its text."""
-
-    def failing(fields: tuple[str, ...], check: Callable[[Column], Column]) -> Column:
-        sent = F.expr("map(" + ", ".join(f"'{field}', {field}" for field in fields) + ")")
-        return F.map_filter(sent, lambda _, text: ~check(text))
-
-    return F.map_concat(failing(DECIMAL_FIELDS, is_decimal), failing(GAUGE_FIELDS, is_integer))
-
-
 def is_well_formed() -> Column:
-    """Whether every number that a raw ticket has can be read. Never null.
-
-    Looping over arrays, instead of spelling out eleven checks, keeps the code that Spark generates
-    for a scan of the inbox short enough for the JVM to compile.
-    """
-    decimals = F.forall(F.array(*DECIMAL_FIELDS), is_decimal)
-    gauges = F.forall(F.array(*GAUGE_FIELDS), is_integer)
-    return F.coalesce(decimals & gauges, F.lit(True))
+    """Whether every number that a raw ticket has can be read. Never null."""
+    return reduce(and_, map(is_decimal, DECIMAL_FIELDS), are_integers(*GAUGE_FIELDS))
 
 
 def _with_values(tickets: DataFrame, numbers: dict[str, Column]) -> DataFrame:
@@ -70,10 +55,16 @@ def type_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def readable_tickets(tickets: DataFrame) -> DataFrame:
-    """The well-formed rows of ``type_tickets``, with each field checked only once."""
-    kinds = dict.fromkeys(DECIMAL_FIELDS, "double") | dict.fromkeys(GAUGE_FIELDS, "int")
-    numbers = {field: to_number(F.col(field), kind) for field, kind in kinds.items()}
-    return _with_values(tickets.where(is_well_formed()), numbers)
+    """The well-formed rows of ``type_tickets``, with each field checked only once.
+
+    Converting the gauges in a loop ends Spark's generated code for the scan here. Fused with the
+    joins that follow, it would be too long for the JVM to compile, and several times slower.
+    """
+    gauges = F.transform(F.array(*GAUGE_FIELDS), lambda text: to_number(text, "int"))
+    converted = tickets.where(is_well_formed()).withColumn("_gauges", gauges)
+    numbers = {field: to_number(F.col(field), "double") for field in DECIMAL_FIELDS}
+    numbers |= {field: F.get("_gauges", at) for at, field in enumerate(GAUGE_FIELDS)}
+    return _with_values(converted, numbers).drop("_gauges")
 
 
 def malformed_tickets(tickets: DataFrame) -> DataFrame:
@@ -83,7 +74,12 @@ def malformed_tickets(tickets: DataFrame) -> DataFrame:
 
 def malformed_values(tickets: DataFrame) -> DataFrame:
     """One row per unreadable field of raw tickets, for asking haulers to send them again."""
-    return tickets.withColumn("_malformed", _malformed_fields()).select(
+    checks = {field: is_decimal(field) for field in DECIMAL_FIELDS}
+    checks |= {field: are_integers(field) for field in GAUGE_FIELDS}
+    failing = F.array(*[F.when(~check, F.col(field)) for field, check in checks.items()])
+    by_field = F.map_from_arrays(F.lit(list(checks)), failing)
+    malformed = F.map_filter(by_field, lambda _, text: F.isnotnull(text))
+    return tickets.withColumn("_malformed", malformed).select(
         "record_id",
         F.explode("_malformed").alias("field", "raw_value"),
         "submitter",

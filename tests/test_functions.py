@@ -8,7 +8,7 @@ from haulbook.config import CORRECTED, STANDARD
 from haulbook.functions.accounting import audit_stamp, fill_gross, resolve_hauler
 from haulbook.functions.dates import record_date, record_date_by_state, same_day_record_date
 from haulbook.functions.gauges import gauge_from_fraction, gauge_from_quarters
-from haulbook.functions.numbers import parse_decimal, parse_integer
+from haulbook.functions.numbers import are_integers, parse_decimal, parse_integer
 from haulbook.functions.ordering import processing_sequence, record_order
 from haulbook.functions.text import is_filled, normalize_key
 from tests.building import guid
@@ -56,6 +56,18 @@ def test_integers(spark):
     assert evaluate(spark, "text string", values, parse_integer("text")) == values
 
 
+def test_the_integer_range_is_exact_at_every_digit(spark):
+    near_limit = [2**31 - 1 + step * 10**power for power in range(10) for step in (-1, 0, 1, 2)]
+    numbers = [sign * number for number in near_limit for sign in (1, -1)]
+    values = {f"{n:+014d}": n if -(2**31) <= n < 2**31 else None for n in numbers}
+    assert evaluate(spark, "text string", values, parse_integer("text")) == values
+
+
+def test_one_field_cannot_pass_for_two(spark):
+    checks = {("1", None): True, (None, None): True, ("1;2", None): False, ("1", ";"): False}
+    assert evaluate(spark, "a string, b string", checks, are_integers("a", "b")) == checks
+
+
 def test_accounting_dates(spark):
     dates = {
         datetime(2024, 3, 1, 6, 59, 59): (date(2024, 2, 29), date(2024, 2, 29)),
