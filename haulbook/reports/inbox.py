@@ -23,7 +23,7 @@ NO_MATCH = "no_match"
 # The greatest age in days of each band but the last.
 _AGE_BANDS = {"fresh": 2, "week": 7, "month": 30}
 
-_SAMPLE_BUCKET_BITS = 16
+_SAMPLE_BUCKET_BITS = 14
 
 
 def pending_reasons(
