@@ -19,6 +19,11 @@ class AmbiguousMergeError(ValueError):
     """Several source rows would update the same target row."""
 
 
+def quoted(column: str) -> str:
+    """A column name as a SQL identifier, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def as_struct(values: Mapping[str, Column]) -> Column:
     """Named expressions as one struct."""
     return F.struct(*[value.alias(name) for name, value in values.items()])
@@ -30,11 +35,8 @@ def overwrite(rows: DataFrame, changes: Column) -> DataFrame:
     A null field overwrites too. All fields are computed from the row as it was.
     """
     changed = rows.withColumn("_changes", changes)
-    quoted = {
-        name: "`" + name.replace("`", "``") + "`"
-        for name in changed.schema["_changes"].dataType.names
-    }
-    values = {name: F.expr(f"nvl2(_changes, _changes.{q}, {q})") for name, q in quoted.items()}
+    names = changed.schema["_changes"].dataType.names
+    values = {n: F.expr(f"nvl2(_changes, _changes.{quoted(n)}, {quoted(n)})") for n in names}
     return changed.withColumns(values).drop("_changes")
 
 

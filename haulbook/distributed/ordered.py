@@ -19,7 +19,7 @@ from haulbook.sources.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.haulbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -28,6 +28,15 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
+def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``SLICE``, which rises with ``order`` and gives each shuffle partition an equal share.
+
+    The cuts come from a sample, so the result is stored to make sure that they never move.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return materialize(ranged, "slices")
+
+
 class Total(NamedTuple):
     """An aggregate of ``value``, with the way to combine two partial results of it."""
 
@@ -69,13 +78,11 @@ def running(
 def _running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: dict[str, Total]
 ) -> DataFrame:
-    # The cuts come from a sample, so the slice numbers are stored before they are used twice.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    piece = [_SLICE, *keys]
+    sliced = with_slices(rows, [*keys, *order])
+    piece = [SLICE, *keys]
     carried = {name: f"_carried_{name}" for name in totals}
 
-    earlier_slices = _earlier_rows(keys, [_SLICE])
+    earlier_slices = _earlier_rows(keys, [SLICE])
     carries = (
         sliced.groupBy(*piece)
         .agg(*[t.aggregate(t.value).alias(name) for name, t in totals.items()])
@@ -94,7 +101,7 @@ def _running_in_slices(
         name: t.combine(F.col(carried[name]), t.aggregate(t.value).over(window))
         for name, t in totals.items()
     }
-    return joined.withColumns(results).drop(_SLICE, *carried.values())
+    return joined.withColumns(results).drop(SLICE, *carried.values())
 
 
 def with_position(

@@ -16,13 +16,14 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulbook.distributed.bags import change_set
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import as_struct
-from haulbook.distributed.ordered import has_hot_group, max_of, min_of, running
+from haulbook.distributed.ordered import SLICE, has_hot_group, with_slices
 from haulbook.sources.scratch import materialize
 
 # Kinds of step, in the order they act when their sequence is equal.
@@ -34,6 +35,9 @@ BEFORE_ALL, AFTER_ALL = "", "~"
 NUMBER = ("number", "tank_id")
 SLOT = ("slot", "tank_id")
 
+# A slice number after all real ones.
+_NEVER = 2**31 - 1
+
 
 def _is(kind: int) -> Column:
     return F.col("kind") == kind
@@ -47,17 +51,21 @@ def settle_slots(steps: DataFrame) -> DataFrame:
     """
     freeable = materialize(_freeable_numbers(steps), "freeable")
     contested = skew_join(steps, freeable, NUMBER, "semi")
-    settle = _settle_by_iteration if has_hot_group(contested, ["tank_id"]) else _settle_by_replay
+    if has_hot_group(contested, ["tank_id"]):
+        played = _replay_in_slices(materialize(contested, "contested"))
+    else:
+        played = _replay(contested.withColumn(SLICE, F.lit(0)))
+    fitted_at = F.when(_is(FIT), F.col("sequence"))
     overall = _outcome(
-        F.min("sequence"),
-        F.min_by("seal", "sequence"),
-        F.max_by("seal", "sequence"),
-        F.bool_or("retired"),
+        F.min(fitted_at),
+        F.min_by("seal", fitted_at),
+        F.max_by("seal", fitted_at),
+        F.bool_or(_is(REMOVAL)),
     )
     # A number that is never freed has its slot to itself, so there is nothing to combine.
     lasting = _first_fits(skew_join(steps, freeable, NUMBER, "anti"))
     alone = _outcome(*map(F.col, ("sequence", "seal", "seal", "retired")))
-    return lasting.select(*SLOT, alone).unionByName(settle(contested).groupBy(*SLOT).agg(overall))
+    return lasting.select(*SLOT, alone).unionByName(played.groupBy(*SLOT).agg(overall))
 
 
 def _outcome(since: Column, first: Column, last: Column, retired: Column) -> Column:
@@ -83,21 +91,21 @@ def _first_fits(steps: DataFrame) -> DataFrame:
     return numbers.select("tank_id", "first.*", retired.alias("retired")).where(_is(FIT))
 
 
-def _settle_by_replay(steps: DataFrame) -> DataFrame:
-    """Play each tank's steps in order. The caller has checked that no tank has too many.
+def _replay(steps: DataFrame) -> DataFrame:
+    """Play the steps of each tank and ``SLICE`` in order.
 
-    Gives a row per effective fit, and a ``retired`` row without a sequence per removal of one.
+    Keeps the fits that take effect, and the removals that hit one of them, with that fit's slot.
     """
 
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def replay(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        current_tank = None
+    def play(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        playing = None
         for batch in batches:
             affected = []
-            columns = [batch[name].to_pylist() for name in ("tank_id", "kind", "number", "slot")]
-            for tank, kind, number, slot in zip(*columns):
-                if tank != current_tank:
-                    current_tank, held, in_slot, fitted_in = tank, Counter(), defaultdict(list), {}
+            names = ("kind", "number", "slot", "tank_id", SLICE)
+            for kind, number, slot, *piece in zip(*(batch[name].to_pylist() for name in names)):
+                if piece != playing:
+                    playing, held, in_slot, fitted_in = piece, Counter(), defaultdict(list), {}
                 affected.append(None)
                 if kind == FILED:
                     held[number] += 1
@@ -110,38 +118,64 @@ def _settle_by_replay(steps: DataFrame) -> DataFrame:
                     affected[-1] = fitted_in.get(number)
             yield batch.append_column("affected", pa.array(affected, batch["slot"].type))
 
-    in_order = steps.repartition("tank_id").sortWithinPartitions("tank_id", "sequence", "kind")
-    played = in_order.mapInArrow(replay, StructType(list(steps.schema)).add("affected", "string"))
-    return played.where(F.isnotnull("affected")).select(
-        F.col("affected").alias("slot"),
-        "tank_id",
-        F.when(_is(FIT), F.col("sequence")).alias("sequence"),
-        "seal",
-        _is(REMOVAL).alias("retired"),
-    )
+    pieces = steps.repartition("tank_id", SLICE)
+    in_order = pieces.sortWithinPartitions("tank_id", SLICE, "sequence", "kind")
+    played = in_order.mapInArrow(play, StructType(list(steps.schema)).add("affected", "string"))
+    effective = played.where(F.isnotnull("affected") & (F.col("sequence") != BEFORE_ALL))
+    return effective.drop("slot").withColumnRenamed("affected", "slot")
 
 
-def _settle_by_iteration(steps: DataFrame) -> DataFrame:
-    """Reach the same outcome as a replay without ever gathering a tank in one task.
+def _replay_in_slices(steps: DataFrame) -> DataFrame:
+    """The result of ``_replay``, for tanks with more steps than one task may take.
 
-    Start by supposing that every fit takes effect. That says until when each number is held, which
-    says which fits find their number free. Repeat until nothing changes. A fit depends only on
-    earlier ones, so each sweep settles at least the earliest wrong guess, and the only stable
-    answer is the sequential one. Independent conflicts all settle in the same few sweeps.
+    The steps are cut into consecutive slices, which are all played at once, each from a guess at
+    what is held when it begins. The outcome gives the next guess, until the two agree. A slice
+    depends only on earlier ones, so each sweep settles at least one more of them, and the only
+    stable outcome is the sequential one. In practice a few sweeps settle them all.
     """
-    sequence = F.col("sequence")
-    backwards = [F.desc("sequence"), F.desc("kind")]
-    removal = min_of(F.when(_is(REMOVAL), sequence))
-    claims = running(steps, NUMBER, backwards, removal=removal).where(~_is(REMOVAL))
-    claims = claims.withColumn("holds", F.lit(True))
+    filed = steps.where(_is(FILED)).select(*NUMBER, "slot")
+    acts = with_slices(steps.where(~_is(FILED)), ["tank_id", "sequence"])
+    mentions = acts.select(*NUMBER, SLICE).distinct()
+    guess = _held_at_start(mentions, filed, acts)
     while True:
-        next_fit = min_of(F.when(_is(FIT) & F.col("holds"), sequence))
-        spans = running(claims, SLOT, backwards, until=next_fit).fillna({"until": AFTER_ALL})
-        taken_until = max_of(F.when(F.col("holds"), F.col("until")))
-        claims = running(spans, NUMBER, ["sequence"], taken_until=taken_until)
-        holds = _is(FILED) | (F.coalesce("taken_until", F.lit(BEFORE_ALL)) < sequence)
-        if claims.where(holds != F.col("holds")).isEmpty():
-            break
-        claims = claims.withColumn("holds", holds).drop("until", "taken_until")
-    retired = F.coalesce("removal", F.lit(AFTER_ALL)) < F.col("until")
-    return claims.where(_is(FIT) & F.col("holds")).select(*steps.columns, retired.alias("retired"))
+        played = materialize(_replay(acts.unionByName(guess, allowMissingColumns=True)), "played")
+        assumed, guess = guess, _held_at_start(mentions, filed, played)
+        if change_set(assumed, guess).isEmpty():
+            return played
+
+
+def _held_at_start(mentions: DataFrame, filed: DataFrame, played: DataFrame) -> DataFrame:
+    """Steps that restore, at the start of each slice, the holders of the numbers it mentions."""
+    last_number = F.max_by("number", "sequence").alias("number")
+    takeovers = played.where(_is(FIT)).groupBy(*SLOT, SLICE).agg(last_number)
+    holders = _fitted_holders(mentions, takeovers).unionByName(
+        _filed_holders(mentions, takeovers, filed)
+    )
+    return materialize(holders.withColumn("sequence", F.lit(BEFORE_ALL)), "holders")
+
+
+def _fitted_holders(mentions: DataFrame, takeovers: DataFrame) -> DataFrame:
+    """A number's latest fit in an earlier slice, unless its slot has been taken over since.
+
+    The windows have one row per slice at most.
+    """
+    until = F.lead(SLICE, default=_NEVER).over(Window.partitionBy(*SLOT).orderBy(SLICE))
+    fits = takeovers.withColumn("until", until).groupBy(*NUMBER, SLICE)
+    holders = fits.agg(F.max(F.struct("until", "slot")).alias("holder"))
+    earlier = Window.partitionBy(*NUMBER).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        mentions.join(holders, [*NUMBER, SLICE], "left")
+        .withColumn("holder", F.last("holder", ignorenulls=True).over(earlier))
+        .where(F.col(SLICE) <= F.col("holder.until"))
+        .select(*NUMBER, SLICE, "holder.slot", F.lit(FIT).alias("kind"))
+    )
+
+
+def _filed_holders(mentions: DataFrame, takeovers: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each filed seal in the slice that renumbers it, and one stand-in for all that outlast it."""
+    first_takeovers = takeovers.groupBy(*SLOT).agg(F.min(SLICE).alias(SLICE))
+    ending = skew_join(filed, first_takeovers, SLOT, "left")
+    outlasting = ending.fillna({SLICE: _NEVER}).groupBy(*NUMBER).agg(F.max(SLICE).alias("until"))
+    stand_ins = skew_join(mentions, outlasting, NUMBER, "semi", F.col(SLICE) < F.col("until"))
+    holders = ending.dropna(subset=SLICE).unionByName(stand_ins, allowMissingColumns=True)
+    return holders.withColumn("kind", F.lit(FILED))

@@ -34,9 +34,11 @@ class LedgerByDay:
         """The rows stored right now. Filters on ``record_date`` skip whole folders."""
         return self._spark.read.schema(self._schema).parquet(self._folder)
 
-    def publish(self, tables: Tables, run_time: datetime, config: LoadConfig = STANDARD) -> None:
-        """Book the pending tickets of ``tables`` here, replacing only the days that change."""
-        booked = Load(tables.replace(run_tickets=self.read()), run_time, config).ledger()
+    def publish(self, booked: DataFrame) -> None:
+        """Store the ``Load.ledger`` of a load on these rows, replacing only the days it changes.
+
+        The load's other tables depend on the old days, so write those first.
+        """
         changed = booked.where(F.col(ACTION) != KEPT).select("record_date").distinct()
         days = [day for (day,) in changed.collect()]
         on_changed_day = F.col("record_date").isin([day for day in days if day])
@@ -69,7 +71,7 @@ def publish_and_report(
     """
     old_files = stored.day_totals().select("record_date", F.col("file_name").alias("old_name"))
     before = materialize(old_files, "days")
-    stored.publish(tables, run_time, config)
+    stored.publish(Load(tables.replace(run_tickets=stored.read()), run_time, config).ledger())
     days = skew_join(stored.day_totals(), before, ["record_date"], "left", nulls_match=True)
     rewritten = ~F.col("file_name").eqNullSafe(F.col("old_name"))
     return days.select("record_date", "row_count", "net_barrels", rewritten.alias("rewritten"))

@@ -1,8 +1,4 @@
-"""What a load changed, as rows to remove from and add to the accounting database.
-
-Two of the tables have no key, so they are compared as bags of whole rows. A change set has the
-table's columns and ``COPIES``: how many such rows to add or, if negative, to remove.
-"""
+"""What a load changed, as rows to remove from and add to the accounting database."""
 
 from __future__ import annotations
 
@@ -11,39 +7,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.distributed.bags import COPIES, change_set, leads_to
 from haulbook.distributed.concurrent import run_together
 from haulbook.sources.schemas import CHANGED_TABLES
 from haulbook.sources.snapshots import Snapshot, SnapshotWriter
 from haulbook.sources.tables import Tables
 
-COPIES = "_copies"
-
 
 class ChangeSetError(RuntimeError):
     """A written change set does not turn the old table into the new one."""
 
 
-def _counted(table: DataFrame, copies: int) -> DataFrame:
-    return table.withColumn(COPIES, F.lit(copies))
-
-
-def _net_copies(*parts: DataFrame) -> DataFrame:
-    """Add up the copies of equal rows, and keep the rows that do not cancel out."""
-    rows = reduce(DataFrame.unionByName, parts)
-    columns = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name != COPIES]
-    return rows.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
-
-
-def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The difference between two versions of a table. An update is a removal and an addition."""
-    return _net_copies(_counted(after, 1), _counted(before, -1))
-
-
-def leads_to(before: DataFrame, changes: DataFrame, after: DataFrame) -> bool:
-    """Whether applying a change set to one version gives exactly the other."""
-    return _net_copies(_counted(before, 1), changes, _counted(after, -1)).isEmpty()
-
-
 def export_changes(before: Tables, after: Snapshot, folder: str) -> Snapshot:
     """Write the change set of each changed table. They are committed only if all of them verify."""
     writer = SnapshotWriter(after.spark, folder)

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
-from haulbook.operators.inbox import mark_processed
 from haulbook.plans.jobs import begin_load, finished_run, write_tables
 from haulbook.sources import files
 from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
-from haulbook.sources.scratch import materialize
 from haulbook.sources.snapshots import Snapshot, SnapshotWriter
 from haulbook.sources.tables import Tables, read_named_tables
 
@@ -57,20 +55,31 @@ def load_in_place(
         write_tables(begin_load(read_named_tables(spark, names), writer, run_time, config), writer)
         result = writer.commit(details)
     if not files.exists(spark, f"{work_folder}/{_PUBLISHED}"):
-        _publish(spark, result, names)
+        _publish(result, names, work_folder)
         files.create_text(spark, f"{work_folder}/{_PUBLISHED}", "")
     return result
 
 
-def _publish(spark: SparkSession, result: Snapshot, names: Mapping[str, str]) -> None:
+def _publish(result: Snapshot, names: Mapping[str, str], work_folder: str) -> None:
     def replace(name: str, rows: DataFrame) -> None:
         rows.write.insertInto(names[name], overwrite=True)
 
-    run_together(spark, *[partial(replace, name, result[name]) for name in BOOKED_TABLES])
+    run_together(result.spark, *[partial(replace, name, result[name]) for name in BOOKED_TABLES])
+    replace("inbox", _with_arrivals(result["inbox"], names["inbox"], f"{work_folder}/arrivals"))
 
-    spark.catalog.refreshTable(names["inbox"])
-    current, acknowledged = spark.table(names["inbox"]), result["inbox"]
+
+def _with_arrivals(acknowledged: DataFrame, table: str, folder: str) -> DataFrame:
+    """Add the tickets that reached the inbox table after the run had read it, still pending.
+
+    They are set aside in a folder first, so they survive a stop in the middle of the replacement.
+    """
+    spark = acknowledged.sparkSession
+    spark.catalog.refreshTable(table)
+    current = spark.table(table)
     if current.count() != acknowledged.count():
-        # Tickets have arrived since the run began. They must survive, still pending.
-        acknowledged = materialize(mark_processed(current, result["staged"]), "inbox")
-    replace("inbox", acknowledged)
+        is_known = current["record_id"] == acknowledged["record_id"]
+        current.join(acknowledged, is_known, "anti").write.mode("append").parquet(folder)
+    if not files.exists(spark, folder):
+        return acknowledged
+    arrivals = spark.read.schema(acknowledged.schema).parquet(folder)
+    return acknowledged.unionByName(arrivals.dropDuplicates(["record_id"]))

@@ -24,7 +24,7 @@ from haulbook.operators.staging import stage_batch
 from haulbook.plans.load import Load, list_problems
 from haulbook.sources import files
 from haulbook.sources.schemas import SCHEMAS
-from haulbook.sources.scratch import materialize
+from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.snapshots import Snapshot, SnapshotWriter, open_snapshot
 from haulbook.sources.tables import Tables, locate_tables, read_tables
 
@@ -70,6 +70,8 @@ def begin_load(
 def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> DataFrame:
     """Write all that a load produces, the inbox last, and return that. The caller commits.
 
+    This uses the load up: its intermediate results are freed.
+
     Args:
         append: The load has only a part of each table, and the writer already has the rest.
     """
@@ -85,11 +87,12 @@ def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> Da
         lambda: writer.write("tank_daily", load.daily().drop(SET_BY), append),
         lambda: writer.write("seals", load.seals().drop(ACTION, RETIRED), append),
     ]
-    if load.config.strict:
-        Preflight(write_reports()).raise_if_failed()
-    else:
-        steps.append(write_reports)
-    run_together(writer.spark, *steps)
+    with scratch_scope(writer.spark):
+        if load.config.strict:
+            Preflight(write_reports()).raise_if_failed()
+        else:
+            steps.append(write_reports)
+        run_together(writer.spark, *steps)
     return writer.write("inbox", load.inbox(), append)
 
 
@@ -125,6 +128,8 @@ def run_load(
         "config": repr(config),
         "reload_month": f"{reload_month:%Y-%m}" if reload_month else "",
     }
+    if files.qualified(spark, output_folder) == details["input"]:
+        raise ValueError(f"a load cannot write into its own input folder: {input_folder}")
     if finished := finished_run(spark, output_folder, details):
         return finished
     tables = read_tables(spark, input_folder)

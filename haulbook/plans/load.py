@@ -23,7 +23,7 @@ MALFORMED_NUMBER = "malformed_number"
 
 
 class Load:
-    """What one run does to the tables. Nothing is computed, or even opened, until it is needed.
+    """What one run does to the tables. The batch is staged at once, the rest only when needed.
 
     The result is that of running the direct pass and then the crosswalk pass, but each table is
     read and changed only once, by both routes together. Methods may be called from several threads.
@@ -90,7 +90,7 @@ class Load:
         return lookup_seal_type(self.staged, self.tables["seal_types"], self.config)
 
     def rows_concerned(self, name: str, table: DataFrame) -> DataFrame:
-        """The rows of the ledger, daily table or seals without which the load would go wrong."""
+        """The rows of the ledger, daily table or seals that the load may depend on or change."""
         if name == "seals":
             return seals_concerned(table, self._sealed())
         return table.where(self._near_batch())

@@ -62,9 +62,18 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     system.setTimes(location, epoch_millis, -1)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that goes away when the application ends."""
-    system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self.path: str = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)

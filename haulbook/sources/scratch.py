@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,10 @@ from haulbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+# A Spark local property, so that it reaches the threads of ``run_together`` and no others.
+_SCOPE_PROPERTY = "haulbook.scratch"
+
+_application_folders: dict[str, files.TemporaryFolder] = {}
 _lock = threading.Lock()
 
 
@@ -23,16 +28,36 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return files.qualified(spark, f"file:{tempfile.gettempdir()}")
+    return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a folder of this application's own, which lasts as long as it does."""
+def _current_folder(spark: SparkSession) -> str:
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return scope
     root = checkpoint_root(spark)
     with _lock:
         if root not in _application_folders:
-            _application_folders[root] = files.make_temporary_folder(spark, root, "haulbook")
-    return f"{_application_folders[root]}/{label}-{uuid.uuid4().hex}"
+            _application_folders[root] = files.TemporaryFolder(spark, root, "haulbook")
+            _application_folders[root].remove_on_exit()
+    return _application_folders[root].path
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the enclosing ``scratch_scope`` or the application."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, free the intermediate results made inside, lest long jobs pile them up."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    folder = files.TemporaryFolder(spark, _current_folder(spark), "scope")
+    spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulbook.sources import files
+from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.snapshots import Snapshot, SnapshotWriter, open_snapshot
 
 BatchStep = Callable[[DataFrame, int, SnapshotWriter], None]
@@ -55,7 +56,8 @@ class BatchLog:
             if batch_id and not before:
                 raise FileNotFoundError(f"the snapshot before {folder} is missing")
             attempt = SnapshotWriter(spark, folder, before and before.locations)
-            step(batch, batch_id, attempt)
+            with scratch_scope(spark):
+                step(batch, batch_id, attempt)
             attempt.commit()
 
         checkpointed = stream.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")

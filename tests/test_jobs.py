@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from haulbook import (
+    Load,
     LoadConfig,
     LoadRejectedError,
     SchemaError,
@@ -21,12 +23,12 @@ from haulbook import (
     run_load,
     run_schedule,
 )
+from haulbook.distributed.bags import COPIES, leads_to
 from haulbook.plans import in_place
 from haulbook.plans.by_day import LedgerByDay
-from haulbook.plans.changes import COPIES, export_changes, leads_to
+from haulbook.plans.changes import export_changes
 from haulbook.plans.jobs import current_tables
 from haulbook.sources.schemas import CHANGED_TABLES, SCHEMAS
-from haulbook.sources.snapshots import SnapshotWriter, open_snapshot
 from tests.building import (
     RUN_TIME,
     booking,
@@ -132,14 +134,9 @@ def test_a_finished_run_is_not_repeated_or_replaced(spark, loaded, tangled, outp
     assert files_in(output) == before
 
 
-def test_only_one_of_two_attempts_commits(spark, tmp_path):
-    first, second = SnapshotWriter(spark, str(tmp_path)), SnapshotWriter(spark, str(tmp_path))
-    first.write("numbers", spark.range(1))
-    second.write("numbers", spark.range(2))
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
-    assert open_snapshot(spark, str(tmp_path))["numbers"].count() == 1
+def test_a_load_refuses_to_write_into_its_input(spark, tangled):
+    with pytest.raises(ValueError, match="own input"):
+        run_load(spark, tangled, f"{tangled}/", RUN_TIME)
 
 
 def test_undeclared_columns_pass_through(spark, tmp_path):
@@ -226,17 +223,26 @@ def test_loading_in_place_leaves_no_other_table(spark, loaded, names, tmp_path):
     assert files_in(tmp_path) == stored
 
 
-def test_a_stop_before_the_inbox_is_replaced_books_nothing_twice(
+def test_stops_while_the_inbox_is_replaced_lose_nothing_and_book_nothing_twice(
     spark, loaded, names, tmp_path, monkeypatch
 ):
-    def stop(_):
-        raise Stop
+    insert_into = DataFrameWriter.insertInto
+
+    def stop_at_the_inbox(emptied):
+        def failing_insert(writer, table, overwrite):
+            if table != names["inbox"]:
+                return insert_into(writer, table, overwrite)
+            insert_into(loaded["inbox"].limit(0).write, table, emptied)
+            raise Stop
+
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(DataFrameWriter, "insertInto", failing_insert)
+            load_in_place(spark, names, str(tmp_path / "work"), RUN_TIME)
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(spark.catalog, "refreshTable", stop)
-        load_in_place(spark, names, str(tmp_path / "work"), RUN_TIME)
+    stop_at_the_inbox(emptied=False)
     arrival = read_tables(spark, write_folder(tmp_path / "new", inbox=[ticket(1, 7)]))["inbox"]
     arrival.write.insertInto(names["inbox"])
+    stop_at_the_inbox(emptied=True)
 
     load_in_place(spark, names, str(tmp_path / "work"), RUN_TIME)
     expected = {name: loaded[name] for name in CHANGED_TABLES}
@@ -251,7 +257,7 @@ def test_publishing_by_day_leaves_other_days_files_alone(spark, loaded, tangled,
     stored = LedgerByDay.create(tables["run_tickets"].union(history), str(folder))
     old_files = {name: at for name, at in files_in(folder).items() if "=2019-" in name}
 
-    stored.publish(tables, RUN_TIME)
+    stored.publish(Load(tables.replace(run_tickets=stored.read()), RUN_TIME).ledger())
     assert old_files and old_files.items() <= files_in(folder).items()
     assert_same_rows(rows_of(stored.read()), rows_of(loaded["run_tickets"].union(history)))
 

@@ -1,10 +1,13 @@
 """Seal events in sequence, worked out by hand. Each case has a tank of its own."""
 
+import random
+
 import pytest
 
 from haulbook import Load, read_tables
 from haulbook.distributed.ordered import GROUP_LIMIT_SETTING
 from tests.building import BOOKED, RUN_TIME, seal, tank, ticket, write_folder
+from tests.comparing import assert_same_rows, run_definition
 
 ON, OFF = 1, 2
 
@@ -57,9 +60,10 @@ def history_after(spark, folder, events, seals):
     return Load(read_tables(spark, str(folder)), RUN_TIME).seals().collect()
 
 
-@pytest.fixture(params=[1000, 1], ids=["replayed", "iterated"])
+@pytest.fixture(params=[10_000, 1], ids=["whole tanks", "in slices"])
 def either_method(request, configure):
     configure(GROUP_LIMIT_SETTING, request.param)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.mark.usefixtures("either_method")
@@ -91,6 +95,7 @@ def test_a_ticket_renumbers_the_seals_keyed_in_ahead_of_it(spark, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("either_method")
 def test_a_long_chain_of_freed_numbers(spark, tmp_path):
     """Each ticket is corrected to the number that the previous correction has just freed."""
     length = 500
@@ -99,3 +104,14 @@ def test_a_long_chain_of_freed_numbers(spark, tmp_path):
     history = history_after(spark, tmp_path, fits + corrections, [])
     found = sorted((row.ticket_number_on, row.seal_number) for row in history)
     assert found == sorted((number, fitted) for _, number, _, fitted in corrections)
+
+
+@pytest.mark.usefixtures("either_method")
+def test_a_tank_on_which_every_ticket_depends_on_the_ones_before(spark, tmp_path):
+    draw = random.Random(0)
+    numbers = [f"S{n}" for n in range(50)]
+    events = [(100, f"T{draw.randrange(35)}", None, draw.choice(numbers)) for _ in range(2000)]
+    events[::100] = [(100, None, draw.choice(numbers), f"X{n}") for n in range(20)]
+    history = history_after(spark, tmp_path, events, [])
+    columns, expected = run_definition("load_tickets_seals", str(tmp_path))
+    assert_same_rows([{name: row[name] for name, _ in columns} for row in history], expected)
