@@ -1,4 +1,4 @@
-"""The command line: ``python -m haulbook load | preflight | query | list``."""
+"""The command line: ``python -m haulbook load | stream | preflight | query | list``."""
 
 from __future__ import annotations
 
@@ -13,10 +13,13 @@ from pyspark.sql import SparkSession
 
 from haulbook.catalog import named_queries
 from haulbook.config import DIRECT, MAPPED, Corrections, LoadConfig
-from haulbook.plans.jobs import LoadRejectedError, preflight, run_load
+from haulbook.plans.changes import export_changes
+from haulbook.plans.jobs import LoadRejectedError, finished_run, preflight, run_load
 from haulbook.session import build_session
 from haulbook.sources.schemas import SchemaError
 from haulbook.sources.tables import read_tables
+from haulbook.streaming.feed import read_ticket_stream
+from haulbook.streaming.load import continuous_load
 
 
 def _month(text: str) -> date:
@@ -54,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--strict", action="store_true", help="stop if the dry run finds a problem")
     load.add_argument("--reload-month", type=_month, help="YYYY-MM to load again")
+    load.add_argument("--export-changes", metavar="FOLDER", help="also write change sets there")
+
+    stream = commands.add_parser("stream", parents=[source, rules], help="load arriving tickets")
+    stream.add_argument("--landing", required=True, help="folder that ticket files arrive in")
+    stream.add_argument("--output", required=True, help="folder for the checkpoint and the tables")
+    stream.add_argument("--every", help='keep running, e.g. "10 minutes"; default: catch up, stop')
 
     commands.add_parser("preflight", parents=[source, rules], help="dry run; fails on a problem")
 
@@ -80,10 +89,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     result = run_load(
         spark, options.input, options.output, options.run_time, config, options.reload_month
     )
+    if options.export_changes and not finished_run(spark, options.export_changes, result.details):
+        export_changes(read_tables(spark, options.input), result, options.export_changes)
     for record in ("staged", "quarantine", "update_problems"):
         print(f"{record}: {result[record].count()} rows")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    tickets = read_ticket_stream(spark, options.landing)
+    job = continuous_load(tickets, options.input, options.output, config=_config(options))
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.writer.trigger(**trigger).start().awaitTermination()
+
+
 def _preflight(spark: SparkSession, options: argparse.Namespace) -> None:
     preflight(read_tables(spark, options.input), datetime.now(), _config(options)).raise_if_failed()
     print("no problems")
@@ -107,9 +125,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return 0
-    command = {"load": _load, "preflight": _preflight, "query": _query}[options.command]
+    commands = {"load": _load, "stream": _stream, "preflight": _preflight, "query": _query}
     try:
-        command(build_session(options.master), options)
+        commands[options.command](build_session(options.master), options)
     except (LoadRejectedError, SchemaError, FileExistsError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1

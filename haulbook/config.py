@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from haulbook import codes
+
 DIRECT = "direct"
 MAPPED = "mapped"
 
@@ -48,7 +50,8 @@ class LoadConfig:
         purchaser_id: Purchaser of every booked haul.
         user_id: User that the audit columns name.
         default_seal_type: Seal type of a location that has no code.
-        new_delete_flag: Delete flag of an inserted ledger row.
+        new_delete_flag: Delete flag of an inserted ledger row; any that does not void it.
+        new_on_flag: On flag of an inserted seal.
     """
 
     routes: tuple[str, ...] = (DIRECT, MAPPED)
@@ -69,12 +72,15 @@ class LoadConfig:
     user_id: int = 16
     default_seal_type: int = 50
     new_delete_flag: int = 2
+    new_on_flag: int = codes.SEAL_ON
 
     def __post_init__(self) -> None:
         if self.routes not in ((DIRECT,), (MAPPED,), (DIRECT, MAPPED)):
             raise ValueError(f"routes must be direct, mapped or both in that order: {self.routes}")
         if self.match_band_days < 0:
             raise ValueError(f"match_band_days must not be negative: {self.match_band_days}")
+        if self.new_delete_flag == codes.VOIDED:
+            raise ValueError("new_delete_flag would void every inserted row")
 
 
 STANDARD = LoadConfig()

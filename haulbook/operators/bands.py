@@ -24,7 +24,8 @@ def ticket_day() -> dict[str, Column]:
 def live_bookings(ledger: DataFrame) -> DataFrame:
     """The ticket day and ``ledger_net`` of every ledger row that can be matched."""
     keyed = ledger.where(is_live()).withColumns(ticket_day())
-    return keyed.selectExpr(*TICKET_DAY, "net_barrels AS ledger_net")
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in TICKET_DAY)
+    return keyed.where(complete).selectExpr(*TICKET_DAY, "net_barrels AS ledger_net")
 
 
 class DateBand:

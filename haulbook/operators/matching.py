@@ -29,8 +29,8 @@ def has_loadable_type(config: LoadConfig = STANDARD) -> Column:
 
 def has_usable_tank_number(config: LoadConfig = STANDARD) -> Column:
     """Whether the tank number is there and, as written, no placeholder: ``001`` is not ``1``."""
-    placeholder = fold("tank_number").isin(*config.placeholder_tank_numbers)
-    return F.isnotnull("tank_number") & ~placeholder
+    placeholders = [fold(F.lit(number)) for number in config.placeholder_tank_numbers]
+    return F.isnotnull("tank_number") & ~fold("tank_number").isin(placeholders)
 
 
 def suits_direct_route() -> Column:

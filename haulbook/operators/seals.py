@@ -108,8 +108,12 @@ def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
     )
 
 
-def _install(seals: DataFrame, events: DataFrame) -> DataFrame:
-    """The history with a blank seal for each new slot, and ``_fit`` on every slot taken over."""
+def _install(seals: DataFrame, events: DataFrame, config: LoadConfig) -> DataFrame:
+    """The history with a blank seal for each new slot, and what happens to each row.
+
+    ``_fit`` is the outcome of the row's slot, if taken over, and ``_removal`` the sequence of the
+    first ticket to remove the number that the row was filed under.
+    """
     in_play = materialize(_seals_in_play(events, seals), "seals-in-play")
     slots = materialize(settle_slots(_steps(events, in_play)), "slots")
     occupied = in_play.select(*SLOT).distinct()
@@ -125,7 +129,7 @@ def _install(seals: DataFrame, events: DataFrame) -> DataFrame:
     added = new_slots.select(
         F.col("tank_id").alias("object_id"),
         F.lit(codes.TANK_OBJECT).alias("object_type"),
-        F.lit(codes.SEAL_ON).alias("on_flag"),
+        F.lit(config.new_on_flag).alias("on_flag"),
         "_fit.first.date_on",
         F.lit(codes.SEAL_TIME_ON).alias("time_on"),
         F.lit(codes.OPEN_ENDED).alias("date_off"),
@@ -149,7 +153,7 @@ def apply_seal_events(
     # The number that a seal was filed under counts only until a fit replaces it.
     removed_as_filed = F.col("_removal") < F.coalesce("_fit.since", F.lit(AFTER_ALL))
     retired = F.coalesce(removed_as_filed | F.col("_fit.retired"), F.lit(False))
-    rows = _install(seals, seal_events(staged)).withColumn(RETIRED, retired)
+    rows = _install(seals, seal_events(staged), config).withColumn(RETIRED, retired)
     rows = overwrite(rows, F.col("_fit.last").dropFields("date_on", "ticket_number_on"))
 
     on_flag = F.when(F.col(RETIRED), codes.SEAL_RETIRED).otherwise(F.col("on_flag"))

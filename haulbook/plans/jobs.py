@@ -7,7 +7,7 @@ where they are, so it can be the input of the next run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -20,8 +20,7 @@ from haulbook.distributed.merge import ACTION
 from haulbook.operators.daily import SET_BY
 from haulbook.operators.inbox import reopen_month
 from haulbook.operators.seals import RETIRED
-from haulbook.operators.staging import stage_batch
-from haulbook.plans.load import Load, list_problems
+from haulbook.plans.load import Load, list_problems, store_batch
 from haulbook.sources import files
 from haulbook.sources.schemas import SCHEMAS
 from haulbook.sources.scratch import materialize, scratch_scope
@@ -64,7 +63,8 @@ def begin_load(
     """Check every table that the load will read, and only then write its staged batch."""
     needed = [name for name in SCHEMAS if name != "crosswalk" or MAPPED in config.routes]
     run_together(writer.spark, *[partial(tables.__getitem__, name) for name in needed])
-    return Load(tables, run_time, config, writer.write("staged", stage_batch(tables, config)))
+    staged = store_batch(tables, config, partial(writer.write, "staged"))
+    return Load(tables, run_time, config, staged)
 
 
 def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> DataFrame:
@@ -96,7 +96,7 @@ def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> Da
     return writer.write("inbox", load.inbox(), append)
 
 
-def finished_run(spark: SparkSession, folder: str, details: dict[str, str]) -> Snapshot | None:
+def finished_run(spark: SparkSession, folder: str, details: Mapping[str, str]) -> Snapshot | None:
     """The result in a folder if this very run has finished there. Another run's is an error."""
     snapshot = open_snapshot(spark, folder)
     if snapshot and snapshot.details != details:

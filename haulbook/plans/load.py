@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,17 @@ from haulbook.sources.tables import Tables
 MALFORMED_NUMBER = "malformed_number"
 
 
+def store_batch(
+    tables: Tables, config: LoadConfig, write: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stage and write the batch that all steps read, so tickets that arrive meanwhile wait.
+
+    Pending tickets are dense in the newest inbox files and sparse in all the others. Rebalancing
+    turns that into files of even size.
+    """
+    return write(stage_batch(tables, config).hint("rebalance"))
+
+
 class Load:
     """What one run does to the tables. The batch is staged at once, the rest only when needed.
 
@@ -29,8 +41,7 @@ class Load:
     read and changed only once, by both routes together. Methods may be called from several threads.
 
     Args:
-        staged: The stored result of ``stage_batch``, if the caller keeps it. Every step reads this
-            one batch, so tickets that arrive meanwhile wait for the next run.
+        staged: The result of ``store_batch``, if the caller keeps the batch somewhere of its own.
         charts: A replacement for the strapping table's level-to-volume conversion.
     """
 
@@ -46,7 +57,7 @@ class Load:
         self.run_time = run_time
         self.config = config
         if staged is None:
-            staged = materialize(stage_batch(tables, config), "staged")
+            staged = store_batch(tables, config, lambda batch: materialize(batch, "staged"))
         self.staged = staged
         self._charts = charts
 
@@ -102,7 +113,7 @@ class Load:
     def quarantine(self) -> DataFrame:
         """The waiting tickets that cannot be read. They stay pending."""
         pending = inbox.scan_pending(self.tables["inbox"], self.config.received_before)
-        return inbox.malformed_tickets(pending)
+        return inbox.malformed_tickets(pending).hint("rebalance")
 
     def update_problems(self) -> DataFrame:
         """Competing ledger updates and zero denominators, over all routes."""

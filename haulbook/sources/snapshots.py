@@ -8,6 +8,7 @@ No data file is overwritten, moved or deleted, so this is safe on object stores
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping
@@ -22,6 +23,9 @@ from haulbook.sources import files
 from haulbook.sources.scratch import write_table
 
 MANIFEST = "manifest.json"
+_BATCH_PREFIX = "batch-"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,18 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     return Snapshot(spark, locations, manifest["details"])
 
 
+def batch_folder(folder: str, batch_id: int) -> str:
+    """Where a streaming job commits the snapshot of one batch."""
+    return f"{folder}/{_BATCH_PREFIX}{batch_id:010d}"
+
+
+def latest_batch(spark: SparkSession, folder: str) -> Snapshot | None:
+    """The snapshot of the last batch that a streaming job has finished, if any."""
+    names = [name for name in files.list_names(spark, folder) if name.startswith(_BATCH_PREFIX)]
+    snapshots = (open_snapshot(spark, f"{folder}/{name}") for name in reversed(names))
+    return next(filter(None, snapshots), None)
+
+
 class SnapshotWriter:
     """One attempt at a snapshot. Different tables may be written from different threads.
 
@@ -86,6 +102,7 @@ class SnapshotWriter:
         written = write_table(rows, path)
         earlier = self._locations[name].paths if append and name in self._locations else []
         self._locations[name] = Location([*earlier, path], written.schema.jsonValue())
+        _log.info("Wrote %s to %s", name, path)
         if self._on_written:
             self._on_written(name)
         return written

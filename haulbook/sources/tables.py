@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources import files
 from haulbook.sources.schemas import SCHEMAS, check_schema
-from haulbook.sources.snapshots import Location, open_snapshot
+from haulbook.sources.snapshots import Location, latest_batch, open_snapshot
 
 
 class Tables:
@@ -35,7 +35,7 @@ class Tables:
 
 def locate_tables(spark: SparkSession, folder: str) -> dict[str, Location]:
     """Where the tables of a folder are: as its manifest says, else at ``<name>.parquet``."""
-    snapshot = open_snapshot(spark, folder)
+    snapshot = open_snapshot(spark, folder) or latest_batch(spark, folder)
     if snapshot:
         return {name: at for name, at in snapshot.locations.items() if name in SCHEMAS}
     root = files.qualified(spark, folder)
@@ -43,7 +43,7 @@ def locate_tables(spark: SparkSession, folder: str) -> dict[str, Location]:
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables of a plain Parquet folder, or of the output folder of a finished load."""
+    """The tables of a plain Parquet folder, or the output of a finished or streaming load."""
     locations = locate_tables(spark, folder)
     return Tables(lambda name: locations[name].read(spark))
 

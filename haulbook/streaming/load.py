@@ -30,8 +30,8 @@ def continuous_load(
 ) -> LiveView:
     """Load each batch against the tables that the batch before left, the first against the input.
 
-    Every batch commits a snapshot that ``read_tables`` can open: the new ledger, daily table and
-    seals, and an inbox of all the tickets streamed so far. The view lists those tickets with their
+    ``read_tables`` on the output folder gives the ledger, daily table and seals after the latest
+    batch, and an inbox of all the tickets streamed so far. The view lists those tickets with their
     route and batch. Tickets that a batch leaves pending wait there for a later ``run_load``.
 
     Only the first batch copies the tables. Later ones rewrite just the files that they concern and

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haulbook.sources import files
 from haulbook.sources.scratch import scratch_scope
-from haulbook.sources.snapshots import Snapshot, SnapshotWriter, open_snapshot
+from haulbook.sources.snapshots import (
+    Snapshot,
+    SnapshotWriter,
+    batch_folder,
+    latest_batch,
+    open_snapshot,
+)
 
 BatchStep = Callable[[DataFrame, int, SnapshotWriter], None]
 
-_BATCH_PREFIX = "batch-"
 _ROWS = "rows"
 _VERSION = "_version"
 
@@ -27,17 +31,12 @@ class BatchLog:
         self._spark = spark
         self._folder = folder
 
-    def batch_folder(self, batch_id: int) -> str:
-        """Where a batch commits its snapshot."""
-        return f"{self._folder}/{_BATCH_PREFIX}{batch_id:010d}"
-
     def latest(self) -> Snapshot:
         """The snapshot of the last finished batch."""
-        for name in reversed(files.list_names(self._spark, self._folder)):
-            if name.startswith(_BATCH_PREFIX):
-                if snapshot := open_snapshot(self._spark, f"{self._folder}/{name}"):
-                    return snapshot
-        raise FileNotFoundError(f"no batch has finished in {self._folder}")
+        snapshot = latest_batch(self._spark, self._folder)
+        if snapshot is None:
+            raise FileNotFoundError(f"no batch has finished in {self._folder}")
+        return snapshot
 
     def writer(self, stream: DataFrame, step: BatchStep) -> DataStreamWriter:
         """A stream writer, ready to start, that lets ``step`` change the tables once per batch.
@@ -47,12 +46,12 @@ class BatchLog:
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            spark, folder = batch.sparkSession, self.batch_folder(batch_id)
+            spark, folder = batch.sparkSession, batch_folder(self._folder, batch_id)
             if open_snapshot(spark, folder):
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            before = open_snapshot(spark, self.batch_folder(batch_id - 1)) if batch_id else None
+            before = open_snapshot(spark, batch_folder(self._folder, batch_id - 1))
             if batch_id and not before:
                 raise FileNotFoundError(f"the snapshot before {folder} is missing")
             attempt = SnapshotWriter(spark, folder, before and before.locations)

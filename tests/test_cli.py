@@ -5,7 +5,8 @@ import pytest
 from haulbook import read_tables
 from haulbook.catalog import named_queries
 from haulbook.cli import main
-from tests.building import gauge, tank, ticket, write_folder
+from haulbook.sources.snapshots import open_snapshot
+from tests.building import gauge, tank, ticket, write_folder, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -31,6 +32,21 @@ def test_load(spark, folder, tmp_path, capsys):
     assert (row.close_total_inches, row.user_time_stamp) == (12.5, "03:00:00.000")
 
 
+def test_load_with_change_sets_can_be_repeated(spark, folder, tmp_path):
+    changes = str(tmp_path / "changes")
+    options = ["--run-time", "2024-06-02", "--route", "direct", "--export-changes", changes]
+    for _ in range(2):
+        assert main(["load", "--input", folder, "--output", str(tmp_path / "out"), *options]) == 0
+    assert open_snapshot(spark, changes)["run_tickets"].count() == 1
+
+
+def test_stream(spark, folder, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    write_rows(landing / "first.parquet", "inbox", [ticket(3, net_barrels="55")])
+    assert main(["stream", "--input", folder, "--landing", str(landing), "--output", output]) == 0
+    assert [row.net_barrels for row in read_tables(spark, output)["run_tickets"].collect()] == [55]
+
+
 def test_preflight_fails_on_a_problem(folder, capsys):
     assert main(["preflight", "--input", folder]) == 1
     assert "1 x malformed_number" in capsys.readouterr().err

@@ -79,7 +79,9 @@ def test_seal_types_never_multiply_rows(spark):
     )
 
 
-@pytest.mark.parametrize("wrong", [{"routes": ("mapped", "direct")}, {"match_band_days": -1}])
+@pytest.mark.parametrize(
+    "wrong", [{"routes": ("mapped", "direct")}, {"match_band_days": -1}, {"new_delete_flag": 1}]
+)
 def test_a_senseless_configuration_is_refused(wrong):
     with pytest.raises(ValueError):
         LoadConfig(**wrong)

@@ -95,7 +95,7 @@ def test_the_continuous_load_equals_one_load_per_batch(spark, monkeypatch, tangl
             expected[table] = [{column: row[column] for column in SCHEMAS[table]} for row in rows]
     _, expected["inbox"] = run_definition("mark_processed", tangled)
 
-    final = read_tables(spark, BatchLog(spark, output).batch_folder(2))
+    final = read_tables(spark, output)
     for table in SCHEMAS:
         assert_same_rows(rows_of(final[table]), expected[table])
 
