@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 from haulbook.catalog import named_queries
 from haulbook.config import DIRECT, MAPPED, Corrections, LoadConfig
 from haulbook.plans.changes import export_changes
-from haulbook.plans.jobs import LoadRejectedError, finished_run, preflight, run_load
+from haulbook.plans.jobs import LoadRejectedError, preflight, run_load
 from haulbook.session import build_session
 from haulbook.sources.schemas import SchemaError
+from haulbook.sources.snapshots import finished_run
 from haulbook.sources.tables import read_tables
 from haulbook.streaming.feed import read_ticket_stream
 from haulbook.streaming.load import continuous_load

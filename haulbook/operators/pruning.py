@@ -27,21 +27,16 @@ def covering_spans(days: Sequence[int], margin: int, max_spans: int) -> list[tup
     return [(first - margin, last + margin) for first, last in zip(firsts, lasts)]
 
 
-def near_batch_dates(batch: DataFrame, margin_days: int) -> Column:
-    """A filter on ``record_date`` that passes at least every date near one of the batch's.
+def near_batch_dates(batch: DataFrame, margin_days: int, day: str = "record_date") -> Column:
+    """A filter on a date column that passes at least every date near one that the batch has in it.
 
-    It consists of literal ranges, which prune both partitions and Parquet row groups. Building it
-    fetches the batch's distinct dates, of which the calendar allows only so many.
+    It consists of literal ranges, which prune both partitions and Parquet row groups. It is never
+    null, so its negation passes all other rows, undated ones included. Building it fetches the
+    batch's distinct dates, of which the calendar allows only so many.
     """
-    days = batch.select(F.unix_date("record_date")).dropna().distinct().collect()
-    spans = covering_spans([day for (day,) in days], margin_days, _MAX_SPANS)
+    days = batch.select(F.unix_date(day)).dropna().distinct().collect()
+    spans = covering_spans([number for (number,) in days], margin_days, _MAX_SPANS)
     ranges = [
-        F.col("record_date").between(*(F.date_from_unix_date(F.lit(end)) for end in span))
-        for span in spans
+        F.col(day).between(*(F.date_from_unix_date(F.lit(end)) for end in span)) for span in spans
     ]
-    return reduce(or_, ranges, F.lit(False))
-
-
-def split_by_date(table: DataFrame, near: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass a ``near_batch_dates`` filter, and the rest, undated ones included."""
-    return table.where(near), table.where(~near | F.isnull("record_date"))
+    return F.isnotnull(day) & reduce(or_, ranges, F.lit(False))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.config import STANDARD, LoadConfig
+from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED, as_struct, overwrite
 from haulbook.functions.accounting import audit_stamp, is_tank_seal
 from haulbook.functions.text import fold, is_filled
+from haulbook.operators.pruning import near_batch_dates
 from haulbook.operators.seal_conflicts import (
     AFTER_ALL,
     BEFORE_ALL,
@@ -63,70 +65,55 @@ def _filing() -> dict[str, Column]:
     return {"slot": slot, "number": fold("seal_number"), "tank_id": F.col("object_id")}
 
 
-def _filed(seals: DataFrame) -> DataFrame:
-    return seals.where(is_tank_seal()).select(as_struct(_filing()).alias("at")).select("at.*")
-
-
-def unseen_seals(events: DataFrame, seals: DataFrame) -> DataFrame:
-    """The events whose new seal number is not on file for their tank, even as a retired seal."""
-    return skew_join(events, _filed(seals).select(*NUMBER).distinct(), NUMBER, "anti")
-
-
-def _seals_in_play(events: DataFrame, seals: DataFrame) -> DataFrame:
-    """The few filed seals whose number or slot some event wants. The rest cannot affect a fit."""
-    filed = _filed(seals)
-    by_number, by_slot = [
-        skew_join(filed, events.select(*keys).distinct(), keys, "semi") for keys in (NUMBER, SLOT)
-    ]
-    return by_number.unionByName(by_slot).distinct()
+def _wanted_by(seals: DataFrame, keys: DataFrame) -> DataFrame:
+    """The tank seals that have one of the given ``NUMBER`` or ``SLOT`` keys."""
+    on = {key: value for key, value in _filing().items() if key in keys.columns}
+    return skew_join(seals.where(is_tank_seal()), keys.distinct(), on, "semi")
 
 
 def _removals(events: DataFrame) -> DataFrame:
     return events.selectExpr("removed_number AS number", "tank_id", "sequence")
 
 
-def seals_concerned(seals: DataFrame, staged: DataFrame) -> DataFrame:
-    """The rows of the history that a batch could depend on or change, some of them twice."""
-    events, filing = seal_events(staged), _filing()
+def unseen_seals(events: DataFrame, seals: DataFrame) -> DataFrame:
+    """The events whose new seal number is not on file for their tank, even as a retired seal."""
+    on_file = seals.where(is_tank_seal()).withColumns(_filing()).select(*NUMBER)
+    return skew_join(events, on_file.distinct(), NUMBER, "anti")
+
+
+def seals_concerned(seals: DataFrame, events: DataFrame) -> DataFrame:
+    """The few rows of the history that events could depend on or change, some of them twice."""
     numbers = events.select(*NUMBER).union(_removals(events).select(*NUMBER))
-    by_number, by_slot = [
-        skew_join(seals, keys.distinct(), {key: filing[key] for key in keys.columns}, "semi")
-        for keys in (numbers, events.select(*SLOT))
-    ]
-    return by_number.unionByName(by_slot)
+    return _wanted_by(seals, numbers).unionByName(_wanted_by(seals, events.select(*SLOT)))
 
 
 def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
     """Everything that bears on who holds which number."""
     fits = events.select(*NUMBER, "slot", "sequence", "seal", F.lit(FIT).alias("kind"))
     removals = _removals(events).withColumn("kind", F.lit(REMOVAL))
-    filed = filed.withColumns({"sequence": F.lit(BEFORE_ALL), "kind": F.lit(FILED)})
+    at_start = {"sequence": F.lit(BEFORE_ALL), "kind": F.lit(FILED)}
     return (
         fits.unionByName(removals, allowMissingColumns=True)
-        .unionByName(filed, allowMissingColumns=True)
+        .unionByName(filed.select(*NUMBER, "slot").withColumns(at_start), allowMissingColumns=True)
         .where(F.isnotnull("number"))
     )
 
 
-def _install(seals: DataFrame, events: DataFrame, config: LoadConfig) -> DataFrame:
-    """The history with a blank seal for each new slot, and what happens to each row.
+def _filed_outcomes(filed: DataFrame, slots: DataFrame, events: DataFrame) -> DataFrame:
+    """Per filed slot and number: the ``_fit`` that renumbers it, and whether it is ``RETIRED``.
 
-    ``_fit`` is the outcome of the row's slot, if taken over, and ``_removal`` the sequence of the
-    first ticket to remove the number that the row was filed under.
+    The number that a seal was filed under can be removed only until a fit replaces it.
     """
-    in_play = materialize(_seals_in_play(events, seals), "seals-in-play")
-    slots = materialize(settle_slots(_steps(events, in_play)), "slots")
-    occupied = in_play.select(*SLOT).distinct()
-    old_slots, new_slots = [slots.join(occupied, list(SLOT), how) for how in ("semi", "anti")]
+    first_removals = _removals(events).groupBy(*NUMBER).agg(F.min("sequence").alias("removal"))
+    outcomes = skew_join(skew_join(filed, slots, SLOT, "left"), first_removals, NUMBER, "left")
+    removed_as_filed = F.col("removal") < F.coalesce("_fit.since", F.lit(AFTER_ALL))
+    retired = removed_as_filed | F.col("_fit.retired")
+    return outcomes.select(*NUMBER, "slot", "_fit", retired.alias(RETIRED))
 
-    filing = _filing()
-    first_removals = _removals(events).groupBy(*NUMBER).agg(F.min("sequence").alias("_removal"))
-    for changes, keys in ((first_removals, NUMBER), (old_slots, SLOT)):
-        on = {key: filing[key] for key in keys}
-        seals = skew_join(seals, changes, on, "left", where=is_tank_seal())
-    filed = seals.withColumn(ACTION, F.when(F.isnull("_fit"), KEPT).otherwise(UPDATED))
 
-    added = new_slots.select(
+def _new_seals(filed: DataFrame, slots: DataFrame, config: LoadConfig) -> DataFrame:
+    """A seal, still without its number, for each slot that a fit takes over and that has none."""
+    return slots.join(filed.select(*SLOT).distinct(), list(SLOT), "anti").select(
         F.col("tank_id").alias("object_id"),
         F.lit(codes.TANK_OBJECT).alias("object_type"),
         F.lit(config.new_on_flag).alias("on_flag"),
@@ -135,28 +122,39 @@ def _install(seals: DataFrame, events: DataFrame, config: LoadConfig) -> DataFra
         F.lit(codes.OPEN_ENDED).alias("date_off"),
         "_fit.first.ticket_number_on",
         "_fit",
+        F.col("_fit.retired").alias(RETIRED),
         F.lit(INSERTED).alias(ACTION),
     )
-    return filed.unionByName(added, allowMissingColumns=True)
 
 
 def apply_seal_events(
-    seals: DataFrame, staged: DataFrame, run_time: datetime, config: LoadConfig = STANDARD
+    seals: DataFrame, events: DataFrame, run_time: datetime, config: LoadConfig = STANDARD
 ) -> DataFrame:
-    """The whole seal history after each staged row, in ``sequence``, has fitted and removed a seal.
+    """The whole seal history after each of the ``seal_events``, in sequence, has acted.
 
-    A row first fits its new seal, unless its tank has that number on file: it renumbers the seals
-    filed under its date and ticket number, or adds one if there are none. Then it retires every
-    seal that has the removed number at that moment. ``ACTION`` tells whether a seal was added or
-    renumbered, and ``RETIRED`` whether it was removed. ``date_off`` is never set.
+    An event first fits its new seal, unless its tank has that number on file: it renumbers the
+    seals filed under its date and ticket number, or adds one if there are none. Then it retires
+    every seal that has the removed number at that moment. ``ACTION`` tells whether a seal was added
+    or renumbered, and ``RETIRED`` whether it was removed. ``date_off`` is never set.
     """
-    # The number that a seal was filed under counts only until a fit replaces it.
-    removed_as_filed = F.col("_removal") < F.coalesce("_fit.since", F.lit(AFTER_ALL))
-    retired = F.coalesce(removed_as_filed | F.col("_fit.retired"), F.lit(False))
-    rows = _install(seals, seal_events(staged), config).withColumn(RETIRED, retired)
-    rows = overwrite(rows, F.col("_fit.last").dropFields("date_on", "ticket_number_on"))
+    filing = _filing()
+    concerned = seals_concerned(seals, events).withColumns(filing).select(*filing, "date_on")
+    filed = materialize(concerned.distinct(), "filed-seals")
+    slots, on_concerned_day = run_together(
+        seals.sparkSession,
+        lambda: materialize(settle_slots(_steps(events, filed)), "slots"),
+        lambda: near_batch_dates(filed, 0, "date_on") | F.isnull("date_on"),
+    )
+    outcomes = _filed_outcomes(filed.select(*filing).distinct(), slots, events)
+    near, history = seals.where(on_concerned_day), seals.where(~on_concerned_day)
+    old = skew_join(near, outcomes, filing, "left", is_tank_seal(), nulls_match=True)
+    rows = old.withColumn(ACTION, F.when(F.isnotnull("_fit"), UPDATED)).unionByName(
+        _new_seals(filed, slots, config), allowMissingColumns=True
+    )
+    numbered = overwrite(rows, F.col("_fit.last").dropFields("date_on", "ticket_number_on"))
 
     on_flag = F.when(F.col(RETIRED), codes.SEAL_RETIRED).otherwise(F.col("on_flag"))
     written = as_struct({"on_flag": on_flag, **audit_stamp(run_time, config)})
-    rows = overwrite(rows, F.when(F.col(RETIRED) | F.isnotnull("_fit"), written))
-    return rows.drop("_fit", "_removal")
+    stamped = overwrite(numbered, F.when(F.col(RETIRED) | F.isnotnull("_fit"), written))
+    whole = history.unionByName(stamped.drop("_fit"), allowMissingColumns=True)
+    return whole.fillna({ACTION: KEPT, RETIRED: False})

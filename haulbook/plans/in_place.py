@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
-from haulbook.plans.jobs import begin_load, finished_run, write_tables
+from haulbook.plans.jobs import begin_load, write_tables
 from haulbook.sources import files
 from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
-from haulbook.sources.snapshots import Snapshot, SnapshotWriter
+from haulbook.sources.snapshots import Snapshot, SnapshotWriter, finished_run
 from haulbook.sources.tables import Tables, read_named_tables
 
 _PUBLISHED = "_PUBLISHED"

@@ -7,7 +7,7 @@ where they are, so it can be the input of the next run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -24,7 +24,7 @@ from haulbook.plans.load import Load, list_problems, store_batch
 from haulbook.sources import files
 from haulbook.sources.schemas import SCHEMAS
 from haulbook.sources.scratch import materialize, scratch_scope
-from haulbook.sources.snapshots import Snapshot, SnapshotWriter, open_snapshot
+from haulbook.sources.snapshots import Snapshot, SnapshotWriter, finished_run, open_snapshot
 from haulbook.sources.tables import Tables, locate_tables, read_tables
 
 
@@ -96,14 +96,6 @@ def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> Da
     return writer.write("inbox", load.inbox(), append)
 
 
-def finished_run(spark: SparkSession, folder: str, details: Mapping[str, str]) -> Snapshot | None:
-    """The result in a folder if this very run has finished there. Another run's is an error."""
-    snapshot = open_snapshot(spark, folder)
-    if snapshot and snapshot.details != details:
-        raise FileExistsError(f"{folder} holds the result of another run: {snapshot.details}")
-    return snapshot
-
-
 def run_load(
     spark: SparkSession,
     input_folder: str,

@@ -14,8 +14,8 @@ from haulbook.distributed.merge import ACTION, KEPT
 from haulbook.operators import daily, inbox
 from haulbook.operators.charts import Charts
 from haulbook.operators.ledger import LedgerMerge
-from haulbook.operators.pruning import near_batch_dates, split_by_date
-from haulbook.operators.seals import apply_seal_events, seals_concerned
+from haulbook.operators.pruning import near_batch_dates
+from haulbook.operators.seals import apply_seal_events, seal_events, seals_concerned
 from haulbook.operators.staging import lookup_seal_type, stage_batch
 from haulbook.sources.scratch import materialize
 from haulbook.sources.tables import Tables
@@ -62,18 +62,19 @@ class Load:
         self._charts = charts
 
     @once
-    def _near_batch(self) -> Column:
+    def near_batch(self) -> Column:
+        """A filter that passes every ledger and daily row that the load could read or change."""
         # A volume date is at most one day from its record date.
         return near_batch_dates(self.staged, max(self.config.match_band_days, 1))
 
     @once
     def _merge(self) -> LedgerMerge:
-        near, _ = split_by_date(self.tables["run_tickets"], self._near_batch())
+        near = self.tables["run_tickets"].where(self.near_batch())
         return LedgerMerge(near, self.staged, self.run_time, self.config)
 
     def ledger(self) -> DataFrame:
         """The new ledger with the ``ACTION`` column. Days far from the batch bypass every join."""
-        _, history = split_by_date(self.tables["run_tickets"], self._near_batch())
+        history = self.tables["run_tickets"].where(~self.near_batch())
         return history.withColumn(ACTION, F.lit(KEPT)).unionByName(self._merge().ledger())
 
     def run_volumes(self) -> DataFrame:
@@ -87,24 +88,26 @@ class Load:
 
     def daily(self) -> DataFrame:
         """The new daily table with the ``SET_BY`` column."""
-        near, history = split_by_date(self.tables["tank_daily"], self._near_batch())
         charts = self._charts or Charts(self.tables["strapping"])
-        closing = self.closing_tickets()
-        updated = daily.update_tank_daily(near, closing, charts, self.run_time, self.config)
-        return history.unionByName(updated, allowMissingColumns=True)
+        table, near = self.tables["tank_daily"], self.near_batch()
+        updated = daily.update_tank_daily(
+            table.where(near), self.closing_tickets(), charts, self.run_time, self.config
+        )
+        return table.where(~near).unionByName(updated, allowMissingColumns=True)
 
     def seals(self) -> DataFrame:
         """The new seal history with the ``ACTION`` and ``RETIRED`` columns."""
-        return apply_seal_events(self.tables["seals"], self._sealed(), self.run_time, self.config)
+        events = self._seal_events()
+        return apply_seal_events(self.tables["seals"], events, self.run_time, self.config)
 
-    def _sealed(self) -> DataFrame:
-        return lookup_seal_type(self.staged, self.tables["seal_types"], self.config)
+    def _seal_events(self) -> DataFrame:
+        return seal_events(lookup_seal_type(self.staged, self.tables["seal_types"], self.config))
 
     def rows_concerned(self, name: str, table: DataFrame) -> DataFrame:
         """The rows of the ledger, daily table or seals that the load may depend on or change."""
         if name == "seals":
-            return seals_concerned(table, self._sealed())
-        return table.where(self._near_batch())
+            return seals_concerned(table, self._seal_events())
+        return table.where(self.near_batch())
 
     def inbox(self) -> DataFrame:
         """The new inbox."""

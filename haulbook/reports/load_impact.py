@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
-from haulbook.config import MAPPED
+from haulbook.config import MAPPED, Corrections, LoadConfig
 from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED
@@ -16,8 +21,12 @@ from haulbook.functions.gauges import gauge_from_quarters
 from haulbook.functions.text import fold, is_filled
 from haulbook.operators.charts import Charts
 from haulbook.operators.daily import TANK_DAY
+from haulbook.operators.pruning import near_batch_dates
 from haulbook.plans.load import Load
 from haulbook.reports.ledger_checks import ledger_duplicate_groups
+from haulbook.sources.tables import Tables
+
+_MONTH_DAYS = 31
 
 
 def load_adjustments(load: Load) -> DataFrame:
@@ -27,8 +36,10 @@ def load_adjustments(load: Load) -> DataFrame:
     """
     month = month_of("record_date").alias("month")
     net = F.col("net_barrels")
-    before = load.tables["run_tickets"].where(is_live()).select("tank_id", month, net.alias("old"))
-    after = load.ledger().where(is_live()).select("tank_id", month, net.alias("new"), ACTION)
+    in_reach = near_batch_dates(load.staged, load.config.match_band_days + _MONTH_DAYS)
+    counted = is_live() & (in_reach | F.isnull("record_date"))
+    before = load.tables["run_tickets"].where(counted).select("tank_id", month, net.alias("old"))
+    after = load.ledger().where(counted).select("tank_id", month, net.alias("new"), ACTION)
     open_month = F.add_months(month_of(F.lit(load.run_time.date())), -1)
     return (
         before.unionByName(after, allowMissingColumns=True)
@@ -46,7 +57,8 @@ def load_adjustments(load: Load) -> DataFrame:
 
 def skipped_daily_updates(load: Load) -> DataFrame:
     """Tickets that a load acknowledges although they cannot reach a daily row, and why not."""
-    days = load.tables["tank_daily"].select(*TANK_DAY, is_writable().alias("writable"))
+    near = load.tables["tank_daily"].where(load.near_batch())
+    days = near.select(*TANK_DAY, is_writable().alias("writable"))
     volume_day = {"tank_id": "tank_id", "record_date": "volume_date", "route": "route"}
     with_volumes = skew_join(load.staged, load.run_volumes(), volume_day, "left")
     reason = (
@@ -87,10 +99,11 @@ def mapped_volume_impact(load: Load) -> DataFrame:
     other_day = F.col("volume_date") != F.col("record_date")
     multiplied = F.col("match_count") > 1
     is_mapped = F.col("route") == MAPPED
+    writable_days = load.tables["tank_daily"].where(load.near_batch() & is_writable())
     doubtful = (
         load.closing_tickets()
         .where(is_mapped & (other_day | multiplied))
-        .join(load.tables["tank_daily"].where(is_writable()), list(TANK_DAY), "semi")
+        .join(writable_days, list(TANK_DAY), "semi")
         .withColumnRenamed("run_volume", "booked_runs")
     )
     cause = F.when(~multiplied, "other_day").when(~other_day, "multiplied").otherwise("both")
@@ -130,21 +143,23 @@ def double_booking_impact(load: Load) -> DataFrame:
     return ledger_duplicate_groups(inserted, load.config).withColumn("surplus_barrels", surplus)
 
 
-def corrections_impact(standard: Load, corrected: Load) -> DataFrame:
-    """The daily rows whose runs or production depend on which of two configurations loads them."""
+def corrections_impact(tables: Tables, run_time: datetime, config: LoadConfig) -> DataFrame:
+    """The daily rows whose runs or production depend on the corrections of a configuration."""
     figures = ("total_runs_oil", "production_oil")
 
-    def outcome(load: Load, name: str) -> DataFrame:
-        return load.daily().selectExpr(*TANK_DAY, *[f"{x} AS {name}_{x}" for x in figures])
+    def outcome(name: str, rules: LoadConfig) -> DataFrame:
+        # No correction moves a record date, so both loads are near the same days.
+        load = Load(tables, run_time, rules)
+        near = load.daily().where(load.near_batch())
+        return near.selectExpr(*TANK_DAY, *[f"{figure} AS {name}_{figure}" for figure in figures])
 
     def differs(figure: str) -> Column:
         old, new = F.col(f"standard_{figure}"), F.col(f"corrected_{figure}")
         return barrels_differ(old, new) | (F.isnull(old) != F.isnull(new))
 
-    outcomes = run_together(
-        standard.staged.sparkSession,
-        lambda: outcome(standard, "standard"),
-        lambda: outcome(corrected, "corrected"),
+    standard, corrected = run_together(
+        tables["inbox"].sparkSession,
+        lambda: outcome("standard", replace(config, corrections=Corrections())),
+        lambda: outcome("corrected", config),
     )
-    both = outcomes[0].join(outcomes[1], list(TANK_DAY))
-    return both.where(differs(figures[0]) | differs(figures[1]))
+    return standard.join(corrected, list(TANK_DAY)).where(reduce(or_, map(differs, figures)))

@@ -232,5 +232,4 @@ def double_booking_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrections_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The daily runs and production that would change if all four corrections were switched on."""
-    tables = read_tables(spark, folder)
-    return load_impact.corrections_impact(Load(tables, AS_OF), Load(tables, AS_OF, CORRECTED))
+    return load_impact.corrections_impact(read_tables(spark, folder), AS_OF, CORRECTED)

@@ -64,7 +64,8 @@ def top_tanks_by_state(daily: DataFrame, tanks: DataFrame, top: int = 10) -> Dat
     """
     produced = daily.dropna(subset="production_oil")
     months = produced.groupBy("tank_id", month_of("record_date").alias("month"))
-    totals = months.agg(F.round(F.sum("production_oil"), 2).alias("production_oil"))
+    # Dropping the noise of summation first lets an exact half go the same way in any row order.
+    totals = months.agg(F.round(F.round(F.sum("production_oil"), 7), 2).alias("production_oil"))
     ranking = Window.partitionBy("state_id", "month").orderBy(F.desc("production_oil"), "tank_id")
     return (
         totals.join(tanks.where(is_oil()).select("tank_id", "tank_name", "state_id"), "tank_id")

@@ -63,6 +63,14 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     return Snapshot(spark, locations, manifest["details"])
 
 
+def finished_run(spark: SparkSession, folder: str, details: Mapping[str, str]) -> Snapshot | None:
+    """The snapshot in a folder if this very run has committed there. Another run's is an error."""
+    snapshot = open_snapshot(spark, folder)
+    if snapshot and snapshot.details != details:
+        raise FileExistsError(f"{folder} holds the result of another run: {snapshot.details}")
+    return snapshot
+
+
 def batch_folder(folder: str, batch_id: int) -> str:
     """Where a streaming job commits the snapshot of one batch."""
     return f"{folder}/{_BATCH_PREFIX}{batch_id:010d}"

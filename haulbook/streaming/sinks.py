@@ -14,12 +14,14 @@ from haulbook.sources.snapshots import (
     Snapshot,
     SnapshotWriter,
     batch_folder,
+    finished_run,
     latest_batch,
     open_snapshot,
 )
 
 BatchStep = Callable[[DataFrame, int, SnapshotWriter], None]
 
+_QUERY_ID = "sql.streaming.queryId"
 _ROWS = "rows"
 _VERSION = "_version"
 
@@ -42,12 +44,14 @@ class BatchLog:
         """A stream writer, ready to start, that lets ``step`` change the tables once per batch.
 
         Spark replays the last batch after a crash. If that batch had committed already, ``step``
-        is not called again; if not, the files of its attempt were never visible.
+        is not called again; if not, the files of its attempt were never visible. A job that has
+        lost its checkpoint fails, instead of mistaking its new batches for replays.
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             spark, folder = batch.sparkSession, batch_folder(self._folder, batch_id)
-            if open_snapshot(spark, folder):
+            details = {"query": spark.sparkContext.getLocalProperty(_QUERY_ID)}
+            if finished_run(spark, folder, details):
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -57,7 +61,7 @@ class BatchLog:
             attempt = SnapshotWriter(spark, folder, before and before.locations)
             with scratch_scope(spark):
                 step(batch, batch_id, attempt)
-            attempt.commit()
+            attempt.commit(details)
 
         checkpointed = stream.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
         return checkpointed.outputMode("update").foreachBatch(commit)

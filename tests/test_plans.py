@@ -43,11 +43,15 @@ def test_run_volumes_read_four_ledger_columns(spark, sample, explain):
     assert "struct<tank_id:bigint,record_date:date,net_barrels:double,delete_flag:int>" in scan
 
 
-@pytest.mark.parametrize("table, build", [("run_tickets", Load.ledger), ("tank_daily", Load.daily)])
+@pytest.mark.parametrize(
+    "table, build",
+    [("run_tickets", Load.ledger), ("tank_daily", Load.daily), ("seals", Load.seals)],
+)
 def test_history_is_pruned_by_date_and_never_shuffled(load, configure, explain, table, build):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = explain(build(load))
-    assert all(re.search(r"PushedFilters.*Than\w*\(record_date", s) for s in scans_of(plan, table))
+    for scan in scans_of(plan, table):
+        assert re.search(r"PushedFilters.*Than\w*\((record_date|date_on)", scan)
     first_branch = plan[plan.index("Union") : plan.index("Scan parquet")]
     assert not re.search("Exchange|Join", first_branch)
 

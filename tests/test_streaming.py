@@ -51,7 +51,7 @@ def run_with_crashes(spark, monkeypatch, landing, deliveries, build):
     def crash(*_):
         raise RuntimeError("simulated crash")
 
-    crashes = {1: [crash, lambda attempt: crash(commit(attempt))]}
+    crashes = {1: [crash, lambda *arguments: crash(commit(*arguments))]}
     for number, tickets in enumerate(deliveries):
         write_rows(landing / f"{number}.parquet", "inbox", tickets)
         for failing_commit in crashes.get(number, []):
@@ -149,6 +149,15 @@ def test_a_late_ticket_joins_two_sessions(spark, tmp_path):
     assert sessions_after("late.parquet", 2) == [3, 1]
 
 
+def test_a_new_checkpoint_does_not_pass_new_tickets_off_as_replays(spark, tmp_path):
+    write_rows(tmp_path / "in" / "first.parquet", "inbox", [ticket(1)])
+    job = monitors.drop_resends(read_ticket_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    job.catch_up()
+    job.writer.option("checkpointLocation", str(tmp_path / "another checkpoint"))
+    with pytest.raises(Exception, match="result of another run"):
+        job.catch_up()
+
+
 def test_a_keyed_table_merges_its_parts_now_and_then(spark, tmp_path):
     for number in range(5):
         tickets = [ticket(number, submitter=name) for name in ("all", f"only {number}")]
