@@ -21,7 +21,10 @@ def month_of(day: Column | str) -> Column:
 
 
 def _booking_day(ticket_ts: str, same_day: Column, config: LoadConfig) -> Column:
-    """Shift the haul date. The early hours of a 1st always close the previous month."""
+    """Shift the haul date. The early hours of a 1st always close the previous month.
+
+    Otherwise the same-day rule moves only the 1st forward, and the standard rule all other days.
+    """
     day = F.to_date(ticket_ts)
     on_first = F.dayofmonth(day) == 1
     closes_month = on_first & (F.hour(ticket_ts) < config.month_start_hour)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.distributed.ordered import with_position
 from haulbook.functions.accounting import is_live, is_oil
 from haulbook.sources.scratch import materialize
 
@@ -17,6 +16,9 @@ _MAX_ITERATIONS = 100
 # Iteration ends once no more than this share of the tanks changes grade.
 _SETTLED_SHARE = 0.001
 
+# Relative differences below this come from the order of summation, not from the oil.
+_NOISE = 1e-10
+
 
 def tank_qualities(ledger: DataFrame, min_tickets: int = 5) -> DataFrame:
     """The mean gravity and sediment of every tank with enough oil hauls that report both."""
@@ -30,28 +32,24 @@ def tank_qualities(ledger: DataFrame, min_tickets: int = 5) -> DataFrame:
 def cluster_crude_grades(ledger: DataFrame, grades: int = 4) -> DataFrame:
     """Give each tank a ``grade``, numbered from the heaviest crude to the lightest.
 
-    Iteration starts from equal-sized gravity bands instead of random centres. That makes grades
-    repeatable and never worse than the bands, and it is why MLlib's k-means, which cannot be given
-    a start, is not used. Each iteration is one aggregation that returns a row per grade.
+    Iteration starts from bands of gravity with about equally many tanks, not from random centres.
+    That makes grades repeatable and never worse than the bands, and it is why MLlib's k-means,
+    which cannot be given a start, is not used. Each iteration is one aggregation by grade.
     """
-    ranked = with_position(tank_qualities(ledger), [], ["mean_gravity", "tank_id"])
-    tanks = materialize(ranked, "qualities")
-    count, *spreads = tanks.agg(F.count("*"), *map(_spread, _AXES)).first()
-    grade = _settle(tanks, _band(count, grades), grades, spreads) if count else F.lit(0)
+    tanks = materialize(tank_qualities(ledger), "qualities")
+    band_ends = F.percentile_approx("mean_gravity", [(n + 1) / grades for n in range(grades)])
+    ends, *spreads = tanks.agg(band_ends, *map(_spread, _AXES)).first()
+    grade = F.lit(0)
+    if ends:
+        band = sum((F.col("mean_gravity") > end).cast("int") for end in ends)
+        grade = _settle(tanks, band, grades, spreads)
     return tanks.select("tank_id", *_AXES, (grade + 1).alias("grade"))
 
 
-def _band(count: int, bands: int) -> Column:
-    """Which of the near-equal bands, the larger ones first, a ``position`` falls in."""
-    size, larger = divmod(count, bands)
-    ends = [band * size + min(band, larger) for band in range(1, bands + 1)]
-    return sum((F.col("position") > end).cast("int") for end in ends)
-
-
 def _spread(axis: str) -> Column:
     """An axis's standard deviation; null if all that varies is the last digits of its means."""
     deviation = F.stddev_pop(axis)
-    return F.when(deviation > F.max(F.abs(axis)) * 1e-12, deviation)
+    return F.when(deviation > F.max(F.abs(axis)) * _NOISE, deviation)
 
 
 def _nearest(centres: list[Point], spreads: list[float | None]) -> Column:
@@ -81,7 +79,7 @@ def _settle(tanks: DataFrame, group: Column, grades: int, spreads: list[float |
         groups = sorted(summary.collect(), key=lambda row: row.centre)
         centres = [tuple(row.centre) for row in groups]
         distance, *farthest = max(row.outlier for row in groups)
-        if len(centres) < grades and distance > 1e-18:
+        if len(centres) < grades and distance > _NOISE**2:
             centres.append(tuple(farthest))  # An empty grade restarts at the worst served tank.
         elif sum(row.moves for row in groups) <= _SETTLED_SHARE * sum(row.tanks for row in groups):
             break

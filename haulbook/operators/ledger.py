@@ -134,7 +134,10 @@ class LedgerMerge:
         self._rows = offered.withColumns({"_offers": accepted, "_winner": winner})
 
     def _reaching(self, ledger: DataFrame, routes: Sequence[str]) -> DataFrame:
-        """Each staged row once per ticket day that it matches, however many rows that day has."""
+        """Each staged row once per ticket day that it matches, however many rows that day has.
+
+        Crosswalk rows can also match the new ticket days that the direct route inserts.
+        """
         booked = live_bookings(ledger).drop("ledger_net").distinct()
         if len(routes) == 1:
             return self._band.join(self._staged, booked)

@@ -135,7 +135,10 @@ def load_after_stop(spark: SparkSession, folder: str, run_time: datetime = AS_OF
 
 
 def load_named_tables(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
-    """Copy the tables into the catalog and load them in place; give control totals per tank."""
+    """Copy the tables into the catalog and load them in place; give control totals per tank.
+
+    The copies get new names and their files are scratch. For real tables, call ``load_in_place``.
+    """
     prefix = f"haulbook_{uuid.uuid4().hex[:12]}"
     names = {name: f"{prefix}_{name}" for name in SCHEMAS}
     create_named_tables(spark, read_tables(spark, folder), names, scratch_path(spark, "catalog"))
