@@ -18,9 +18,9 @@ from haulbook.distributed.joins import skew_join
 from haulbook.sources.scratch import materialize
 
 MAX_EDITS = 2
+SHORT_WORD = 100
 
 _FEW_WORDS = 64
-_SHORT_WORD = 24
 _PIECES = MAX_EDITS + 1
 
 
@@ -48,34 +48,51 @@ def nearest_spelling(
     return words.join(best.select(group, word, "best.*"), [group, word], "left")
 
 
-def _meet(asked: DataFrame, known: DataFrame, signature: list[str]) -> DataFrame:
+def _meet(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Never by broadcast: Spark's size estimate does not see that signatures multiply the rows."""
-    return skew_join(asked, known.hint("merge"), signature)
+    return skew_join(rows, other.hint("merge"), keys, how)
 
 
-def _with_wildcards(rows: DataFrame, word: str) -> DataFrame:
-    """One row per ``signature`` of a short word: the texts around its one or two wildcards."""
+def _at_forks(texts: DataFrame, group: str) -> DataFrame:
+    """Each ``text`` once per ``stem`` after which an asked and a known word may part ways.
 
-    def cut_last_part(parts: DataFrame) -> DataFrame:
-        last, cut = F.element_at("signature", -1), F.col("cut")
-        # An even cut falls between two characters; an odd one swallows a character.
-        before = F.left(last, F.shiftright(cut, 1))
-        after = F.substr(last, F.shiftright(cut + 1, 1) + 1)
-        earlier = F.slice("signature", 1, F.size("signature") - 1)
-        cuts = parts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(last) * 2)))
-        return cuts.withColumn("signature", F.concat(earlier, F.array(before, after))).drop("cut")
-
-    short = rows.where(F.length(word) <= _SHORT_WORD + MAX_EDITS)
-    once = cut_last_part(short.withColumn("signature", F.array(word)))
-    return once.unionByName(cut_last_part(once))
+    The first edit between two words can always be put right after their common beginning.
+    """
+    places = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text"))))
+    places = places.withColumn("stem", F.left("text", "at"))
+    following = F.substring("text", F.col("at") + 1, 1)
+    is_fork = (F.min(following) != F.max(following)) & (F.min("asked") != F.max("asked"))
+    forks = places.groupBy(group, "stem").agg(is_fork.alias("fork")).where("fork")
+    return _meet(places, forks, [group, "stem"], "semi")
+
+
+def _with_wildcards(forks: DataFrame) -> DataFrame:
+    """One row per ``signature``: the texts around a wildcard at the fork, and maybe a later one."""
+    remainders = F.array(*[F.substr("text", F.col("at") + 1 + skipped) for skipped in (0, 1)])
+    # An even cut falls between two characters, an odd one swallows one, and -1 is no cut at all.
+    cut = F.col("cut")
+    before = F.left("rest", F.shiftright(cut, 1))
+    after = F.substr("rest", F.shiftright(cut + 1, 1) + 1)
+    signature = F.when(cut < 0, F.array("stem", "rest")).otherwise(F.array("stem", before, after))
+    return (
+        forks.withColumn("rest", F.explode(F.array_distinct(remainders)))
+        .withColumn("cut", F.explode(F.sequence(F.lit(-1), F.length("rest") * 2)))
+        .withColumn("signature", signature)
+    )
 
 
 def _wildcard_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -> DataFrame:
+    texts = asked.select(group, F.col(word).alias("text"), F.lit(True).alias("asked"))
+    texts = texts.union(known.select(group, "nearest", F.lit(False)))
+    short = texts.where(F.length("text") <= SHORT_WORD + MAX_EDITS)
+    signed = _with_wildcards(_at_forks(short, group).repartition(group, "text"))
+
     # Two words per signature, because the least may be the asked word itself.
-    place = F.dense_rank().over(Window.partitionBy(group, "signature").orderBy("nearest"))
-    least = _with_wildcards(known, "nearest").withColumn("place", place).where(F.col("place") <= 2)
-    pairs = _meet(_with_wildcards(asked, word), least, [group, "signature"])
-    return pairs.select(group, word, "nearest")
+    place = F.dense_rank().over(Window.partitionBy(group, "signature").orderBy("text"))
+    least = signed.where(~F.col("asked")).withColumn("place", place).where(F.col("place") <= 2)
+    offered = least.select(group, "signature", F.col("text").alias("nearest"))
+    pairs = _meet(signed.where("asked"), offered, [group, "signature"])
+    return pairs.select(group, F.col("text").alias(word), "nearest")
 
 
 def _with_pieces(rows: DataFrame, word: str, slack: int) -> DataFrame:
@@ -87,7 +104,7 @@ def _with_pieces(rows: DataFrame, word: str, slack: int) -> DataFrame:
     width = F.floor(F.col("size") / _PIECES).cast("int")
     return (
         rows.withColumn("size", around(F.length(word)))
-        .where(F.col("size") > _SHORT_WORD)
+        .where(F.col("size") > SHORT_WORD)
         .withColumn("part", F.explode(F.lit(list(range(_PIECES)))))
         .withColumn("start", around(F.col("part") * width + 1))
         .where(F.col("start") > 0)

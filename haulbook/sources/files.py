@@ -63,7 +63,7 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
+    """A new, uniquely named folder. Having made it, the library may also remove it."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self._system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

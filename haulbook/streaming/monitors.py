@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.config import DIRECT, MAPPED
+from haulbook.config import DIRECT, MAPPED, STANDARD, LoadConfig
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.ordered import as_of_join, with_spell
 from haulbook.functions.dates import wall_clock
@@ -22,7 +22,7 @@ from haulbook.functions.text import fold, is_filled
 from haulbook.operators.charts import Charts
 from haulbook.operators.daily import TANK_DAY
 from haulbook.operators.inbox import is_well_formed
-from haulbook.operators.matching import has_loadable_type, with_match_keys
+from haulbook.operators.matching import SITE, has_loadable_type, with_match_keys
 from haulbook.operators.staging import stage_batch
 from haulbook.sources.snapshots import SnapshotWriter
 from haulbook.sources.tables import Tables
@@ -35,7 +35,7 @@ _LATE_AFTER = timedelta(hours=48)
 _SESSION_GAP = timedelta(hours=2)
 _LONGEST_SEAL_SERVICE = timedelta(days=14)
 
-_SEAL = ("lease", "tank_key", "seal")
+_SEAL = (*SITE, "seal")
 
 
 def _interval(length: timedelta) -> Column:
@@ -47,9 +47,11 @@ def _kept_current(changes: DataFrame, folder: str, keys: tuple[str, ...], **opti
     return LiveView(table.log.writer(changes, table.upsert), table.read)
 
 
-def daily_volume(tickets: DataFrame, tables: Tables, folder: str) -> LiveView:
+def daily_volume(
+    tickets: DataFrame, tables: Tables, folder: str, config: LoadConfig = STANDARD
+) -> LiveView:
     """Incoming tickets and barrels per tank and accounting day, before they are booked."""
-    staged = stage_batch(tables.replace(inbox=tickets)).dropna(subset="record_date")
+    staged = stage_batch(tables.replace(inbox=tickets), config).dropna(subset="record_date")
     totals = staged.groupBy(*TANK_DAY).agg(
         F.count_if(F.col("route") == DIRECT).alias("direct_tickets"),
         F.count_if(F.col("route") == MAPPED).alias("mapped_tickets"),
@@ -58,11 +60,22 @@ def daily_volume(tickets: DataFrame, tables: Tables, folder: str) -> LiveView:
     return _kept_current(totals, folder, TANK_DAY, max_parts=1)
 
 
-def tank_levels(tickets: DataFrame, tables: Tables, folder: str, as_of: datetime) -> LiveView:
-    """Each tank's level, stock and seal after its latest haul. Later than ``as_of`` is a typo."""
+def tank_levels(
+    tickets: DataFrame,
+    tables: Tables,
+    folder: str,
+    as_of: datetime | None = None,
+    config: LoadConfig = STANDARD,
+) -> LiveView:
+    """Each tank's level, stock and seal after its latest haul.
+
+    A haul in the future is a typo that would hide all real ones, so it is ignored. The present is
+    the time of each batch, unless ``as_of`` fixes it.
+    """
+    present = wall_clock(as_of) if as_of else F.localtimestamp()
     height = gauge_from_quarters("close").total_inches
-    readings = stage_batch(tables.replace(inbox=tickets)).where(
-        (F.col("ticket_ts") <= wall_clock(as_of)) & F.isnotnull(height)
+    readings = stage_batch(tables.replace(inbox=tickets), config).where(
+        (F.col("ticket_ts") <= present) & F.isnotnull(height)
     )
     latest = F.struct(
         "ticket_ts",
@@ -98,7 +111,7 @@ def drop_resends(tickets: DataFrame, folder: str) -> LiveView:
         if name not in _ENVELOPE
     ]
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    digest = F.sha2(F.to_json(F.struct(*content), exact_times), 256).alias("digest")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content), exact_times), 256)).alias("digest")
     unknown_last = F.isnull("received_ts").alias("undated")
     submission = F.struct(unknown_last, "received_ts", "record_id", "ticket_number", "tank_number")
     copies = tickets.groupBy(digest).agg(
@@ -113,29 +126,34 @@ def drop_resends(tickets: DataFrame, folder: str) -> LiveView:
 
 def arrival_windows(tickets: DataFrame, folder: str) -> LiveView:
     """Per submitter and sliding day: tickets received, late ones and unreadable ones."""
-    day = F.window("received_ts", "24 hours", "6 hours")
-    late = F.col("received_ts") > F.col("ticket_ts") + _interval(_LATE_AFTER)
+    # Checked before the window multiplies each ticket by four.
+    checked = tickets.select(
+        "received_ts",
+        fold("submitter").alias("sender"),
+        (F.col("received_ts") > F.col("ticket_ts") + _interval(_LATE_AFTER)).alias("late"),
+        (~is_well_formed()).alias("malformed"),
+    )
     counts = {
         "tickets": F.count("*"),
-        "late_tickets": F.count_if(late),
-        "malformed_tickets": F.count_if(~is_well_formed()),
+        "late_tickets": F.count_if("late"),
+        "malformed_tickets": F.count_if("malformed"),
     }
     windows = (
-        tickets.groupBy(fold("submitter").alias("sender"), day)
+        checked.groupBy("sender", F.window("received_ts", "24 hours", "6 hours"))
         .agg(*[count.alias(name) for name, count in counts.items()])
         .select("sender", F.col("window.start").alias("window_start"), *counts)
     )
     return _kept_current(windows, folder, ("sender", "window_start"))
 
 
-def haul_sessions(tickets: DataFrame, folder: str) -> LiveView:
+def haul_sessions(tickets: DataFrame, folder: str, config: LoadConfig = STANDARD) -> LiveView:
     """The spells of continuous truck activity on each lease.
 
     Spark's session windows would sort all of a lease's tickets in one task. Instead the state is a
     summary per lease and fixed window as long as the allowed gap: its tickets are surely in one
     session. Joining up neighbouring windows gives the sessions, and lets a late ticket bridge two.
     """
-    hauls = tickets.where(has_loadable_type() & is_filled("lease_number"))
+    hauls = tickets.where(has_loadable_type(config) & is_filled("lease_number"))
     window = F.window("open_ts", f"{_SESSION_GAP.total_seconds():.0f} seconds")
     windows = hauls.groupBy(fold("lease_number").alias("lease"), window).agg(
         F.min("open_ts").alias("first_open"),
@@ -180,7 +198,7 @@ def _seal_sightings(tickets: DataFrame) -> DataFrame:
     placed = is_filled("lease_number") & is_filled("tank_number") & F.isnotnull("open_ts")
     both = F.create_map(F.lit(True), fold("seal_on"), F.lit(False), fold("seal_off"))
     sightings = with_match_keys(tickets.where(placed)).select(
-        "record_id", "open_ts", "lease", "tank_key", F.explode(both).alias("fitted", "seal")
+        "record_id", "open_ts", *SITE, F.explode(both).alias("fitted", "seal")
     )
     return sightings.where(F.col("seal") != "")
 
@@ -188,10 +206,8 @@ def _seal_sightings(tickets: DataFrame) -> DataFrame:
 def _handovers(sightings: DataFrame) -> DataFrame:
     removal = F.struct("open_ts", "record_id").alias("removal")
     removals = sightings.where(~F.col("fitted")).select(*_SEAL, removal)
-    fitted_at = F.col("open_ts")
-    paired = as_of_join(
-        sightings.where("fitted"), removals, _SEAL, fitted_at, "removal", True, inclusive=False
-    )
+    fits, fitted_at = sightings.where("fitted"), F.col("open_ts")
+    paired = as_of_join(fits, removals, _SEAL, fitted_at, "removal", forward=True, inclusive=False)
     in_time = F.col("removal.open_ts") <= fitted_at + _interval(_LONGEST_SEAL_SERVICE)
     return paired.where(in_time).select(
         "record_id",

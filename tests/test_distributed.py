@@ -14,7 +14,7 @@ from haulbook.distributed import ordered
 from haulbook.distributed.concurrent import once, run_together
 from haulbook.distributed.graphs import connected_components, trace_roots
 from haulbook.distributed.joins import skew_join
-from haulbook.distributed.spelling import nearest_spelling
+from haulbook.distributed.spelling import SHORT_WORD, nearest_spelling
 from haulbook.operators.pruning import covering_spans
 
 
@@ -122,11 +122,14 @@ def test_components_of_long_paths_and_stars(spark):
 
 
 def edit_distance(left, right):
+    """The number of edits, or just some number above 2 once it is clear that there are more."""
     costs = list(range(len(right) + 1))
     for row, mine in enumerate(left, 1):
         above, costs = costs, [row]
         for at, its in enumerate(right):
             costs.append(min(above[at] + (mine != its), above[at + 1] + 1, costs[at] + 1))
+        if min(costs) > 2:
+            break
     return costs[-1]
 
 
@@ -141,7 +144,7 @@ def test_nearest_spelling_at_every_length(spark, few_words):
             word = word[:at] + draw.choice(["", *letters]) + word[at + draw.randrange(2) :]
         return word or "a"
 
-    lengths = [1, 2, 3, 4, 7, 7, 12, 22, 23, 24, 25, 26, 27, 28, 29, 90] * 4
+    lengths = [1, 2, 3, 4, 7, 7, 12, 25, 150] * 4 + [*range(SHORT_WORD - 2, SHORT_WORD + 6)] * 4
     stems = ["".join(draw.choices(letters, k=length)) for length in lengths]
     known = sorted({*stems, *map(mistyped, stems)})
     asked = sorted({mistyped(stem) for stem in stems * 3})
@@ -159,6 +162,15 @@ def test_nearest_spelling_at_every_length(spark, few_words):
     assert {(row.site, row.w): (row.distance, row.nearest) for row in found} == expected
 
 
+def test_a_crowded_group_with_a_long_common_beginning_forms_no_pairs(spark):
+    def numbered(pattern):
+        return spark.range(5000).selectExpr("1 AS site", f"format_string('{pattern}', id) AS w")
+
+    name = "north field central battery tank %04d"
+    found = nearest_spelling(numbered(name + "x"), numbered(name), "site", "w")
+    assert found.where("distance = 1 AND w = concat(nearest, 'x')").count() == 5000
+
+
 @given(st.sets(st.integers(0, 300)), st.integers(0, 3), st.integers(1, 5))
 def test_spans_cover_every_day_and_its_margin(days, margin, max_spans):
     spans = covering_spans(list(days), margin, max_spans)

@@ -135,6 +135,15 @@ def test_three_tickets_make_three_batches(spark, tmp_path):
     assert len({row.batch_number for row in stream_load_tickets(spark, folder).collect()}) == 3
 
 
+def test_live_levels_ignore_a_haul_in_the_future(spark, tmp_path):
+    tables = read_tables(spark, write_folder(tmp_path / "tables", tanks=[tank()]))
+    tickets = [ticket(1), ticket(2, ticket_ts=datetime.now() + timedelta(30))]
+    write_rows(tmp_path / "in" / "first.parquet", "inbox", tickets)
+    feed = read_ticket_stream(spark, str(tmp_path / "in"))
+    (level,) = monitors.tank_levels(feed, tables, str(tmp_path / "out")).catch_up().collect()
+    assert (level.record_id, level.readings) == (tickets[0]["record_id"], 1)
+
+
 def test_a_late_ticket_joins_two_sessions(spark, tmp_path):
     start = datetime(2024, 3, 10, 0, 30)
 
