@@ -34,6 +34,12 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def row_key() -> Column:
+    """What tells documents apart even if ids are null or repeated: the id and a hash of the text."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("hash"))
+
+
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -55,11 +61,16 @@ def map_texts(
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often the lambdas of ``body`` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
+    """A name for a working column that none of the caller's columns has, even with a prefix."""
     taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
+    while any(column.endswith(name) for column in taken):
+        name += "_"
     return name
 
 

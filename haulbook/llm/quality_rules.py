@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.frames import unused_name, whole_text
+from haulbook.llm.frames import bind, unused_name, whole_text
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 MAX_RULES = 10
@@ -55,11 +55,6 @@ def _count_characters(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once, however often the lambdas of ``body`` use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Sort the three-word windows; equal neighbours are the repeated ones."""
     windows = F.transform(
@@ -78,7 +73,7 @@ def _repeated_words(words: Column) -> Column:
         places = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(F.size(words) > 3, _bind(F.sort_array(windows), covered)).otherwise(0)
+    return F.when(F.size(words) > 3, bind(F.sort_array(windows), covered)).otherwise(0)
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
