@@ -2,13 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm import packing, pieces, quality_rules, warc
-from haulbook.llm.frames import read_table, tokenizer_file
+from haulbook.llm import jaccard, packing, pieces, quality_rules, repeats, warc
+from haulbook.llm.byte_cnn import fit_byte_cnn
+from haulbook.llm.frames import in_fold, read_table, tokenizer_file, whole_text
+from haulbook.llm.ftrl import fit_ftrl
+from haulbook.llm.language_model import fit_language_model, score_documents
 from haulbook.sources.scratch import materialize, scratch_path
 
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+
+_LABELS_HELD_OUT, _TEXTS_HELD_OUT = 0, 1
+
+
+def _training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    labels = read_table(spark, folder, "labels").where(~in_fold(_LABELS_HELD_OUT))
+    return read_table(spark, folder, "documents"), labels
+
+
+def quality_score(spark: SparkSession, folder: str) -> Column:
+    """The probability that ``text`` is good, as learned from four fifths of a folder's labels."""
+    return fit_byte_cnn(*_training_tables(spark, folder)).score()
+
+
+def toxicity_score(spark: SparkSession, folder: str) -> Column:
+    """The probability that ``text`` is toxic, as learned from four fifths of a folder's labels."""
+    return fit_ftrl(*_training_tables(spark, folder)).score()
+
+
+def _predictions(spark: SparkSession, folder: str, score: Column, threshold: float) -> DataFrame:
+    held_out = in_fold(_LABELS_HELD_OUT).alias("held_out")
+    scored = read_table(spark, folder, "documents").select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by the byte network, and whether its label was held out."""
+    return _predictions(spark, folder, quality_score(spark, folder), QUALITY_THRESHOLD)
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity by the sparse regression, and whether its label was held out."""
+    return _predictions(spark, folder, toxicity_score(spark, folder), TOXICITY_THRESHOLD)
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, a similarity of 0.8 or more."""
+    return jaccard.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under models learned from four fifths of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(_TEXTS_HELD_OUT)
+    scores = score_documents(docs, fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies under repeated 200-byte windows, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("repeats", F.lit(0), lambda total, span: total + span.stop - span.start)
+    return repeats.find_repeats(docs).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
+    )
+
 
 def sentencepiece_round_trip(
     spark: SparkSession, folder: str, tokenizers: str | None = None
