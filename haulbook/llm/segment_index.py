@@ -169,7 +169,8 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
         F.count_if(home & ~whole).alias("larger"),
         F.count("*").alias("entries"),
     )
-    first = (F.lit(1), signature, F.when(whole, F.col("equal") - home.cast("int")))
+    equal_others = F.when(whole, F.col("equal") - home.cast("int"))
+    first = (F.lit(1), signature, equal_others)
     second = (
         F.lit(2),
         F.when(whole, F.bitwise_not(signature)).otherwise(signature),
@@ -181,15 +182,15 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
     ]
     lookups = (
         skew_join(entries, lengths.where("entries > 1"), ["signature"])
-        .select("node", "home", "segment", "spare", F.inline(F.array(*units)))
-        .where("cost > 0")
+        .select("*", F.inline(F.array(*units)))
+        .where((F.col("cost") > 0) | (equal_others > 0))
         .repartition("node")
     )
     so_far = Window.partitionBy("node", "home", "segment").orderBy("unit")
     costs = [F.sum(F.when(F.col("unit") == unit, F.col("cost"))).over(so_far) for unit in (1, 2)]
     dearest = Window.partitionBy("node", "home").orderBy(F.desc("price"), F.desc("unit"), "segment")
     ranked = lookups.withColumn("price", F.greatest(*costs)).withColumn("rank", F.dense_rank().over(dearest))
-    return ranked.where("rank > spare").select("list", "node")
+    return ranked.where("rank > spare AND cost > 0").select("list", "node")
 
 
 def probed_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
