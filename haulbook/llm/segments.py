@@ -26,7 +26,7 @@ class Segments(NamedTuple):
     Attributes:
         home: Whether that is the band of the sets' own sizes, where they are indexed.
         needed: By set, one more than the shingles in which a set no larger may differ from it.
-        needed_by_any: The same for a set of any size in the band.
+        needed_by_any: The same for any set that it meets in this band.
         offsets: By set, where its segments begin. A set that does not reach the band has none.
         signatures, sizes: By segment, a hash of its place and its shingles, and their number.
         cells, deletions: By shingle, its segment, and that segment's signature without it.
@@ -88,7 +88,8 @@ class Similarity:
         own = self._lows.searchsorted(sizes, "right") - 1
         reaches_below = (sizes > 0) & (over * sizes <= under * (self._lows[own] - 1))
         for home, bands, present in ((True, own, sizes > 0), (False, own - 1, reaches_below)):
-            largest = np.minimum(self._lows[bands + 1] - 1, under * sizes // over)
+            # Two sets meet in the band of the smaller one.
+            largest = under * sizes // over if home else self._lows[own] - 1
             needed, needed_by_any = (
                 present * ((under - over) * (sizes + partner) // (under + over) + 1)
                 for partner in (np.minimum(largest, sizes), largest)
