@@ -138,7 +138,8 @@ def _vocabulary(counts: DataFrame, settings: GruSettings) -> Vocabulary:
     plain = Vocabulary(words, numbers, 0, np.arange(settings.endings), None, *totals.sum(0).tolist())
     own_masses = numbers[:own] + _SMOOTHING
     taken_out = np.bincount(plain.look_up(words[:own])[0], own_masses, settings.endings)
-    masses = np.append(own_masses, totals[:, 0] + _SMOOTHING * (totals[:, 1] + 1) - taken_out)
+    other_masses = np.maximum(totals[:, 0] + _SMOOTHING * totals[:, 1] - taken_out, 0)
+    masses = np.append(own_masses, other_masses + _SMOOTHING)
     by_mass = np.argsort(-masses, kind="stable")
     masses = np.pad(masses[by_mass], (0, size - len(masses)), constant_values=1e-6)
     return plain._replace(own=own, symbols=by_mass.argsort().astype(np.int32), masses=masses)
@@ -231,12 +232,13 @@ def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + _SMOOTHING)).alias("rare_logs")
     )
-    log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0))
+    unknown = F.size("rare") - F.zeroifnull("rare_known")
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_logs") + unknown * math.log10(_SMOOTHING)
     all_masses = vocabulary.tokens + _SMOOTHING * (vocabulary.types + 1)
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(all_masses)).alias("base_score"),
         (log_counts + F.col("log_rates")).alias("score"),
