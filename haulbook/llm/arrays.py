@@ -137,7 +137,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 
 class KeyIndex:
-    """Finds 64-bit keys among sorted ones: by a sparse hash table, or by bisection if they clash."""
+    """Finds 64-bit keys among sorted ones: by a sparse hash table, or on a clash by bisection."""
 
     def __init__(self, sorted_keys: np.ndarray) -> None:
         self.keys = sorted_keys

@@ -59,7 +59,9 @@ class Chunks:
         excess = np.maximum(np.diff(offsets) - self._size, 0)
         self.offsets = arrays.offsets_of(-(-excess // stride) + 1)
         owners = arrays.owners_of(self.offsets)
-        within = np.minimum((np.arange(len(owners)) - self.offsets[owners]) * stride, excess[owners])
+        within = np.minimum(
+            (np.arange(len(owners)) - self.offsets[owners]) * stride, excess[owners]
+        )
         self._starts = offsets[owners] + within
         self._lengths = offsets[owners + 1] - self._starts
         self._windows = np.lib.stride_tricks.sliding_window_view(
@@ -95,7 +97,9 @@ class ByteCnn:
     def _windows(self, symbols: np.ndarray) -> np.ndarray:
         """A view of the embedded windows, by position and chunk."""
         embedded = self.weights["embedding"].take(symbols, axis=0).reshape(len(symbols), -1)
-        windows = np.lib.stride_tricks.sliding_window_view(embedded, len(self.weights["filters"]), 1)
+        windows = np.lib.stride_tricks.sliding_window_view(
+            embedded, len(self.weights["filters"]), 1
+        )
         return windows[:, :: self.settings.embedding].transpose(1, 0, 2)
 
     def _pool(self, windows: np.ndarray, winners: np.ndarray | None = None) -> np.ndarray:
@@ -165,7 +169,10 @@ class ByteCnn:
 
 
 def fit_byte_cnn(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", settings: CnnSettings = CnnSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    settings: CnnSettings = CnnSettings(),
 ) -> ByteCnn:
     """Train on a ``labelled_sample`` of the documents. Without any, every text will score 0.5."""
     model = ByteCnn(settings)

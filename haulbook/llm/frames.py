@@ -35,7 +35,7 @@ def whole_text(column: str | Column = "text") -> Column:
 
 
 def row_key() -> Column:
-    """What tells documents apart even if ids are null or repeated: the id and a hash of the text."""
+    """The id and a hash of the text, which tell documents apart if ids are null or repeated."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("hash"))
 

@@ -154,7 +154,10 @@ def train(texts: pa.Array, labels: np.ndarray, settings: FtrlSettings) -> Sparse
 
 
 def fit_ftrl(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: FtrlSettings = FtrlSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    settings: FtrlSettings = FtrlSettings(),
 ) -> SparseModel:
     """Train on a ``labelled_sample`` of the documents. Without any, every text will score 0.5."""
     valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))

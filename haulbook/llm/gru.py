@@ -71,8 +71,8 @@ class Gru:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of each target after a row of ``states``.
 
-        If ``gradients`` is given, it receives those of the mean loss for the output layers, and that
-        for the states is returned too.
+        If ``gradients`` is given, it receives those of the mean loss for the output layers, and
+        that for the states is returned too.
         """
         members = self.weights["members"]
         order = targets.astype(np.uint16).argsort(kind="stable")
@@ -150,7 +150,9 @@ class Gru:
         }
         return -float(logs.mean()), gradients, state
 
-    def train(self, symbols: np.ndarray, optimizer: Adam, rate: float, window: int, lanes: int) -> None:
+    def train(
+        self, symbols: np.ndarray, optimizer: Adam, rate: float, window: int, lanes: int
+    ) -> None:
         """One pass of truncated backpropagation over whole texts, each followed by ``end``."""
         padding = -len(symbols) % lanes
         targets = np.pad(symbols, (0, padding), constant_values=-1).reshape(lanes, -1).T
@@ -175,7 +177,9 @@ class Gru:
             inside = places < stops
             yield places[inside], states.transpose(0, 2, 1)[inside]
             going = starts + steps < stops
-            starts, stops, state = starts[going] + steps, stops[going], state.compress(going, axis=1)
+            starts, stops, state = starts[going] + steps, stops[going], state.compress(
+                going, axis=1
+            )
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given all before it in its text."""

@@ -65,11 +65,15 @@ def _open_spans(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, spans: DataFrame, nearest: int, furthest: int) -> DataFrame:
-    """Texts with each ``other`` block, so many ranks away, that they share an unsettled list with."""
+    """Texts with each ``other`` block, so many ranks away, that they share an open list with."""
     ranks = F.sequence(F.col("rank") + nearest, F.least(F.col("rank") + furthest, "blocks"))
-    reaching = spans.where(F.col("rank") + nearest <= F.col("blocks")).withColumn("rank", F.explode(ranks))
+    reaching = spans.where(F.col("rank") + nearest <= F.col("blocks")).withColumn(
+        "rank", F.explode(ranks)
+    )
     reached = spans.select("list", "rank", F.struct("block", "low", "high").alias("far"))
-    pairs = reaching.join(reached, ["list", "rank"]).where("least(low, far.low) < greatest(high, far.high)")
+    pairs = reaching.join(reached, ["list", "rank"]).where(
+        "least(low, far.low) < greatest(high, far.high)"
+    )
     both_ways = F.array(F.array("block", "far.block"), F.array("far.block", "block"))
     shared = (
         pairs.select("list", F.explode(both_ways).alias("ends"))
@@ -83,7 +87,9 @@ def _tiles(members: DataFrame, spans: DataFrame, nearest: int, furthest: int) ->
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     before = tile["component"].to_numpy()
     texts = tile["text"].cast(pa.binary()).to_pylist()
-    after = similarity.connect(texts, tile["probes"].to_pylist(), tile["postings"].to_pylist(), before)
+    after = similarity.connect(
+        texts, tile["probes"].to_pylist(), tile["postings"].to_pylist(), before
+    )
     return pa.table({"node": before[before != after], "component": after[before != after]})
 
 
@@ -125,7 +131,9 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     described = {"digest": digest, "n_shingles": size, "node": F.monotonically_increasing_id()}
     nodes = materialize(copies.withColumns(described), "nodes")
     lists = keep_only_result(docs.sparkSession, "lists", partial(probed_lists, nodes, similarity))
-    linked = nodes.join(_components(_blocks(nodes, lists, block_shingles), similarity), "node", "left")
+    linked = nodes.join(
+        _components(_blocks(nodes, lists, block_shingles), similarity), "node", "left"
+    )
     linked = linked.withColumn("component", F.coalesce("component", "node"))
 
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
@@ -168,6 +176,8 @@ def drop_near_duplicates(
     """
     groups = partial(_groups, docs, Similarity(width, threshold), block_shingles)
     key = unused_name(docs, "key")
-    surplus = keep_only_result(docs.sparkSession, "groups", groups).select(F.col("surplus").alias(key))
+    surplus = keep_only_result(docs.sparkSession, "groups", groups).select(
+        F.col("surplus").alias(key)
+    )
     distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
     return distinct.join(surplus.dropna().distinct(), key, "left_anti").drop(key)

@@ -1,8 +1,8 @@
 """Whole-document log-likelihoods under a gated recurrent language model.
 
-The network has a symbol for each of the commonest words. Any other word is the symbol of its ending,
-and has a share of that symbol's probability by its exact count in the corpus. Counts of common words
-travel with the tasks; those of the unbounded rest stay in a table and are joined.
+The network has a symbol for each of the commonest words. Any other word is the symbol of its
+ending, and has a share of that symbol's probability by its exact count in the corpus. Counts of
+common words travel with the tasks; those of the unbounded rest stay in a table and are joined.
 
 Training reads every document once. In each of a few stages, every partition improves the current
 weights on its part of that stage's documents, and the results are averaged (McDonald et al., 2010).
@@ -107,7 +107,7 @@ class Vocabulary(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained network, its vocabulary, and the table of every training ``word`` with its ``n``."""
+    """A trained network, its vocabulary, and every training ``word`` with its count ``n``."""
 
     weights: Weights
     vocabulary: Vocabulary
@@ -135,7 +135,9 @@ def _vocabulary(counts: DataFrame, settings: GruSettings) -> Vocabulary:
         totals[number] = sums
 
     own = min(len(words), size - settings.endings)
-    plain = Vocabulary(words, numbers, 0, np.arange(settings.endings), None, *totals.sum(0).tolist())
+    plain = Vocabulary(
+        words, numbers, 0, np.arange(settings.endings), None, *totals.sum(0).tolist()
+    )
     own_masses = numbers[:own] + _SMOOTHING
     taken_out = np.bincount(plain.look_up(words[:own])[0], own_masses, settings.endings)
     other_masses = np.maximum(totals[:, 0] + _SMOOTHING * totals[:, 1] - taken_out, 0)
@@ -178,7 +180,9 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, settings: GruSettings) -> W
         if total[0]:
             cuts = np.cumsum([value.size for value in weights.values()])
             means = np.split((total[1:] / total[0]).astype(np.float32), cuts[:-1])
-            weights = {name: mean.reshape(weights[name].shape) for name, mean in zip(weights, means)}
+            weights = {
+                name: mean.reshape(weights[name].shape) for name, mean in zip(weights, means)
+            }
     return weights
 
 

@@ -79,7 +79,8 @@ def cut_pieces(
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, ``ids_crc32`` (of
-        the ids as little-endian 32-bit numbers), and the ``ids`` unless a plan is all that is wanted.
+        the ids as little-endian 32-bit numbers), and the ``ids`` unless a plan is all that is
+        wanted.
     """
     # A worker keeps a broadcast value between tasks, and with it the encoder's remembered words.
     shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer).read_text("utf-8")})
@@ -106,7 +107,9 @@ def cut_pieces(
             if "encoder" not in shared.value:
                 shared.value["encoder"] = TokenEncoder(shared.value["file"])
             for rows in arrays.text_slices(batch["text"], _SLICE_BYTES):
-                yield cut(batch["doc_id"][rows], shared.value["encoder"].encode(batch["text"][rows]))
+                yield cut(
+                    batch["doc_id"][rows], shared.value["encoder"].encode(batch["text"][rows])
+                )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -160,7 +160,7 @@ class PieceModel:
     def _merge_in_rounds(
         self, symbols: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words of these lengths to the end. ``merges`` says what joins a symbol to the next."""
+        """Merge words of these lengths to the end. ``merges`` join each symbol to the next."""
         no_merge = len(self._merged)
         offsets = arrays.offsets_of(lengths)
         words, homes = np.arange(len(lengths)), offsets[:-1]
@@ -274,7 +274,7 @@ def encode(
 
 
 def decode(ids: str | Column, model: PieceModel) -> Column:
-    """The text of an array of ids; empty for a null array. An id that the model lacks is an error."""
+    """The text of an array of ids; empty for a null array. An id out of range is an error."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:

@@ -187,9 +187,10 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_windows: int) -> DataF
 def find_repeats(docs: DataFrame, window: int = 200, bucket_windows: int = 1 << 19) -> DataFrame:
     """Add ``repeats``: the maximal spans of UTF-8 bytes that lie under a repeated window.
 
-    Spans have a ``start`` and an exclusive ``stop``, from 0. Every occurrence counts, the first too,
-    also overlapping ones and those in the same text; no window crosses the end of a text. A null,
-    empty or short text has no spans. A repeated row is a copy, and ids may be null or repeated.
+    Spans have a ``start`` and an exclusive ``stop``, from 0. Every occurrence counts, the first
+    too, also overlapping ones and those in the same text; no window crosses the end of a text. A
+    null, empty or short text has no spans. A repeated row is a copy, and ids may be null or
+    repeated.
 
     Args:
         bucket_windows: The most suffixes that a task sorts together. It does not change the result.
@@ -212,7 +213,9 @@ def remaining_bytes(spans: str | Column = "repeats") -> Column:
     def gaps(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["stop"]))
         stops = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.length(data)))
-        return F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        return F.zip_with(
+            starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
 
     return F.array_join(bind(whole_text().cast("binary"), gaps), "").cast("binary")
 
@@ -225,13 +228,19 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
 
     def widened(data: Column) -> Column:
         def to_boundary(at: Column, step: int) -> Column:
-            inside = [F.substring(data, at + step * k + 1, 1).between(b"\x80", b"\xbf") for k in range(3)]
-            return at + step * (F.array_position(F.array(*inside, F.lit(False)), False) - 1).cast("int")
+            inside = [
+                F.substring(data, at + step * k + 1, 1).between(b"\x80", b"\xbf") for k in range(3)
+            ]
+            return at + step * (
+                F.array_position(F.array(*inside, F.lit(False)), False) - 1
+            ).cast("int")
 
         return F.transform(
             "repeats",
             lambda span: F.struct(
-                to_boundary(span["start"], -1).alias("start"), to_boundary(span["stop"], 1).alias("stop")
+                to_boundary(
+                    span["start"], -1
+                ).alias("start"), to_boundary(span["stop"], 1).alias("stop")
             ),
         )
 

@@ -82,7 +82,9 @@ class Similarity:
         """The number of distinct shingles of each string."""
         return pa.array(np.bincount(self.hashed_sets(texts)[0], minlength=len(texts)))
 
-    def divide(self, owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[Segments]:
+    def divide(
+        self, owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[Segments]:
         """The sets in their own bands, then in the bands below, if those can hold a partner."""
         over, under = self._over, self._under
         own = self._lows.searchsorted(sizes, "right") - 1
@@ -97,12 +99,16 @@ class Similarity:
             counts = present * self._segments[bands]
             offsets, members = arrays.offsets_of(counts), np.flatnonzero(present[owners])
             rows, shingles = owners[members], hashes[members]
-            cells = offsets[rows] + ((shingles >> np.uint64(33)).view(np.int64) * counts[rows] >> 31)
+            cells = offsets[rows] + (
+                (shingles >> np.uint64(33)).view(np.int64) * counts[rows] >> 31
+            )
             signatures = arrays.mix(arrays.spread(bands << 32, counts))
             np.add.at(signatures, cells, shingles)
             filled = np.bincount(cells, minlength=len(signatures))
             deletions = signatures[cells] - shingles
-            yield Segments(home, needed, needed_by_any, offsets, signatures, filled, cells, deletions)
+            yield Segments(
+                home, needed, needed_by_any, offsets, signatures, filled, cells, deletions
+            )
 
     def _exact_sets(self, texts: Sequence[bytes]) -> tuple[list[np.ndarray], int]:
         """The sets as numbers that stand for the shingles themselves, and how many there are."""

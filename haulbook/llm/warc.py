@@ -71,7 +71,10 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     originals = (
         records.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.min(F.when(F.isnotnull("page_id"), capture)).alias("original"), F.count("*").alias("n"))
+        .agg(
+            F.min(F.when(F.isnotnull("page_id"), capture)).alias("original"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1")
         .drop("n")
     )
@@ -132,9 +135,9 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return the archives.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id, and
-    then URL, is a response, and the others are revisits without a payload. A page without an id is
-    never revisited. Repeated rows repeat their record. Null HTML is empty, a missing URL is
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id,
+    and then URL, is a response, and the others are revisits without a payload. A page without an id
+    is never revisited. Repeated rows repeat their record. Null HTML is empty, a missing URL is
     ``about:blank``, other columns are ignored, and no rows give no archives.
 
     Every attempt of a task writes files of new names. Spark commits the list of them last, with

@@ -92,4 +92,6 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             digest.update(data)
             so_far = base64.b32encode(digest.digest()).decode()
             headers = (warc, http) if end == size else (None, None)
-            yield Chunk(warc.get("warc-record-id"), number, data, end, so_far, end == size, *headers)
+            yield Chunk(
+                warc.get("warc-record-id"), number, data, end, so_far, end == size, *headers
+            )

@@ -17,9 +17,9 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "key", "bytes", "repeats", "words", "lines", "row", "shard", "node", "score", "label", "draw",
-    "length", "offset", "place", "payload", "content", "word", "n_shingles", "quality", "_other_key",
-)
+    "key bytes repeats words lines row shard node score label draw length offset place payload "
+    "content word n_shingles quality _other_key"
+).split()
 
 _SYLLABLES = "ka lo mi ren tu sha vé or ün bel dra po is qua ne ft".split()
 
@@ -81,10 +81,17 @@ def write_corpus(folder: Path, rows: Sequence[Document], labels: Iterable[tuple]
     label_schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     tables = {
         "documents": pa.table(
-            [*docs.columns, nothing, nothing, sizes], [*docs.column_names, "lang", "source", "n_chars"]
+            [*docs.columns, nothing, nothing, sizes], [
+                *docs.column_names,
+                "lang",
+                "source",
+                "n_chars",
+            ]
         ),
         "pages": pa.table({"page_id": docs["doc_id"], "url": nothing, "html": docs["text"]}),
-        "labels": pa.Table.from_pylist([dict(zip(label_schema.names, r)) for r in labels], label_schema),
+        "labels": pa.Table.from_pylist(
+            [dict(zip(label_schema.names, r)) for r in labels], label_schema
+        ),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -37,8 +37,12 @@ def test_held_out_labels_are_predicted(spark, larger_sample, query, label, accur
     assert np.mean([row.predicted == row[label] for row in rows]) >= accuracy
 
 
-@pytest.mark.parametrize(("query", "threshold"), [(quality_classifier, 0.3), (toxicity_classifier, 0.5)])
-def test_every_odd_row_is_scored_by_its_text_alone(spark, odd_corpus, empty_corpus, query, threshold):
+@pytest.mark.parametrize(
+    ("query", "threshold"), [(quality_classifier, 0.3), (toxicity_classifier, 0.5)]
+)
+def test_every_odd_row_is_scored_by_its_text_alone(
+    spark, odd_corpus, empty_corpus, query, threshold
+):
     rows, by_text = query(spark, odd_corpus).collect(), {}
     for row, (doc_id, text) in zip(rows, read_documents(odd_corpus), strict=True):
         assert row.held_out == (doc_id is not None and crc32(str(doc_id).encode()) % 5 == 0)
@@ -52,20 +56,26 @@ def test_held_out_labels_are_not_learned_from(spark, tmp_path_factory):
 
     def scores(flip: bool):
         labels = [(i, 1, (i + (flip and crc32(str(i).encode()) % 5 == 0)) % 2) for i, _ in docs]
-        return bag(toxicity_classifier(spark, write_corpus(tmp_path_factory.mktemp("c"), docs, labels)))
+        return bag(
+            toxicity_classifier(spark, write_corpus(tmp_path_factory.mktemp("c"), docs, labels))
+        )
 
     assert scores(False) == scores(True)
 
 
 @pytest.mark.parametrize("fit", [fit_byte_cnn, ftrl.fit_ftrl])
 def test_without_labels_every_text_scores_a_half(spark, fit):
-    docs, labels = frame(spark, odd_documents()), spark.createDataFrame([], "doc_id long, label int")
+    docs, labels = frame(spark, odd_documents()), spark.createDataFrame(
+        [], "doc_id long, label int"
+    )
     assert bag(docs.select(fit(docs, labels, "label").score())) == {(0.5,): len(odd_documents())}
 
 
 def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     docs = frame(spark, [(i, prose(i % 150, 20)) for i in range(300)])
-    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(300)], "doc_id long, label int")
+    labels = spark.createDataFrame(
+        [(i, int(i % 10 == 0)) for i in range(300)], "doc_id long, label int"
+    )
     texts, values = labelled_sample(docs, labels, "label", 20, 1 << 20)
     assert len(set(texts)) == 20 and values.sum() == 10
     assert labelled_sample(docs.repartition(7), labels, "label", 20, 1 << 20)[0] == texts
@@ -82,7 +92,9 @@ def test_every_filter_window_lies_in_a_chunk(length):
 
 
 def test_the_network_gradients_match_finite_differences():
-    model, draw = ByteCnn(CnnSettings(chunk_bytes=12, filters=4, hidden=3)), np.random.default_rng(0)
+    model, draw = ByteCnn(
+        CnnSettings(chunk_bytes=12, filters=4, hidden=3)
+    ), np.random.default_rng(0)
     model.weights = {name: draw.normal(0, 0.3, w.shape) for name, w in model.weights.items()}
     symbols, labels = draw.integers(257, size=(6, 12)), np.array([0.0, 1.0, 1.0])
     loss, gradients = model.gradients(symbols, labels)

@@ -57,6 +57,8 @@ def test_odd_rows_have_fingerprints_and_null_is_empty(spark):
     prints = frame(spark, odd_documents()).withColumn("print", fingerprint("text"))
     rows = prints.select("text", "print", likeness("print", "print").alias("same")).collect()
     texts = {row.text or "" for row in rows}
-    assert len(texts) == len({row.print for row in rows}) == len({(r.text or "", r.print) for r in rows})
+    assert len(texts) == len({row.print for row in rows}) == len(
+        {(r.text or "", r.print) for r in rows}
+    )
     assert {row.same for row in rows} == {1} and len(rows) == len(odd_documents())
     assert frame(spark, []).select(fingerprint("text")).collect() == []

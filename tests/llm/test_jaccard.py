@@ -45,7 +45,9 @@ def variants(seed: int, families: int, members: int) -> list:
     """Families of texts of many sizes, edited so that their similarities lie around 0.8."""
     draw, texts = random.Random(seed), []
     for family in range(families):
-        base = prose(seed * 1000 + family, draw.choice([5, 9, 14, 20, 31, 45, 70, 105, 160])).split()
+        base = prose(
+            seed * 1000 + family, draw.choice([5, 9, 14, 20, 31, 45, 70, 105, 160])
+        ).split()
         for _ in range(members):
             words = base[: len(base) - draw.randrange(len(base) // 4 + 1)]
             for _ in range(draw.randrange(len(base) // 40 + 2)):
@@ -70,7 +72,9 @@ def test_a_large_group_is_split_into_blocks_without_losing_a_link(spark):
     draw, base, rows = random.Random(5), prose(5, 100).split(), []
     for doc_id in range(150):
         edits = set(draw.sample(range(100), 2))
-        rows.append((doc_id, " ".join("x" if at in edits else word for at, word in enumerate(base))))
+        rows.append(
+            (doc_id, " ".join("x" if at in edits else word for at, word in enumerate(base)))
+        )
     expected = brute_force(rows)
     assert 1 < len({group for _, _, group in expected}) < 140
     assert bag(near_duplicate_groups(frame(spark, rows), block_shingles=1500)) == expected

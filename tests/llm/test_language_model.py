@@ -54,7 +54,9 @@ def test_held_out_texts_are_likelier_than_by_unigrams(spark, larger_sample):
 def test_word_order_is_learned(spark):
     docs = frame(spark, [(i, "a b c d " * (20 + i)) for i in range(90)])
     texts = frame(spark, [(0, "a b c d " * 9), (1, "d c b a " * 9)])
-    right, wrong = score_documents(texts, fit_language_model(docs, SMALL)).orderBy("doc_id").collect()
+    right, wrong = score_documents(
+        texts, fit_language_model(docs, SMALL)
+    ).orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
     assert right.score > right.base_score + 5 > wrong.score + 5
 
@@ -98,7 +100,9 @@ def test_windows_carry_the_state_through_a_whole_text():
     network, draw = random_network(), np.random.default_rng(2)
     texts = [np.append(draw.integers(1, 9, length), 0) for length in (5000, 0, 17, 1500)]
     offsets = arrays.offsets_of([len(text) for text in texts])
-    totals = np.add.reduceat(network.log_probabilities(np.concatenate(texts), offsets), offsets[:-1])
+    totals = np.add.reduceat(
+        network.log_probabilities(np.concatenate(texts), offsets), offsets[:-1]
+    )
     for text, total in zip(texts, totals):
         loss = network.gradients(np.zeros((4, 1)), np.roll(text, 1)[:, None], text[:, None])[0]
         assert total == pytest.approx(-loss * len(text), rel=1e-5)

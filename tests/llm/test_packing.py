@@ -70,7 +70,9 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 def test_shards_waste_little_and_pack_alike_when_run_again(spark):
     lengths = [min(100, 1 + int(random.Random(i).expovariate(1 / 25))) for i in range(4000)]
     rows = [(i % 900, 0, length, "theirs", "theirs") for i, length in enumerate(lengths)]
-    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, row string, shard string")
+    pieces = spark.createDataFrame(
+        rows, "doc_id long, piece int, length long, row string, shard string"
+    )
     packed = pack_pieces(pieces, capacity=100, shard_rows=500)
     assert bag(packed, *pieces.columns) == Counter(rows) and bag(packed) == bag(packed)
     assert count_gapless_sequences(packed.collect(), 100) <= sum(lengths) / 100 + 8
@@ -79,8 +81,12 @@ def test_shards_waste_little_and_pack_alike_when_run_again(spark):
 def test_pieces_carry_their_ids_into_the_sequences(spark):
     text = prose(1, 60)
     ids = Tokenizer.from_file(tokenizer_file(FILE)).encode(text).ids
-    pieces = cut_pieces(frame(spark, [(1, text)]), tokenizer_file(FILE), capacity=len(ids), end_id=9)
-    assert [row.ids for row in pack_pieces(pieces, len(ids)).orderBy("piece").collect()] == [ids, [9]]
+    pieces = cut_pieces(
+        frame(spark, [(1, text)]), tokenizer_file(FILE), capacity=len(ids), end_id=9
+    )
+    assert [
+        row.ids for row in pack_pieces(pieces, len(ids)).orderBy("piece").collect()
+    ] == [ids, [9]]
 
 
 @pytest.mark.parametrize("name", [FILE, "byte_bpe_50k.json"])
@@ -89,4 +95,6 @@ def test_remembered_words_change_no_id(name):
     encoder, tokenizer = TokenEncoder(definition), Tokenizer.from_str(definition)
     odd = [text for _, text in odd_documents() if text is not None and len(text) < 5000]
     for texts in (odd, [""], [prose(3, 500), "it's <|endoftext|>x ́a İ"], odd):
-        assert encoder.encode(pa.array(texts)).to_pylist() == [tokenizer.encode(t).ids for t in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == [
+            tokenizer.encode(t).ids for t in texts
+        ]

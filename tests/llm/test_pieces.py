@@ -46,12 +46,18 @@ def test_any_texts_are_encoded_alike(model, library, texts):
 
 
 def test_tied_ranks_and_very_long_words_merge_leftmost_first(model, library):
-    texts = [" " * n + "x" for n in range(70)] + [" " * 3000, "ab" * 900, "".join(prose(1, 900).split())]
+    texts = [" " * n + "x" for n in range(70)] + [
+        " " * 3000,
+        "ab" * 900,
+        "".join(prose(1, 900).split()),
+    ]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 270) | st.sampled_from([28705, 229, 153, 132])), min_size=1))
+@given(
+    st.lists(st.lists(st.integers(0, 270) | st.sampled_from([28705, 229, 153, 132])), min_size=1)
+)
 def test_control_ids_and_broken_characters_are_decoded_alike(model, library, rows):
     decoded = model.decode(pa.array(rows, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in rows]

@@ -18,7 +18,9 @@ def planted(tmp_path_factory) -> str:
     original, passage = prose(2000, 200), prose(2001, 60)
     cases = [makers[1](1000), insulting(1001), original, original, f"{original} more"]
     cases += [f"{prose(i, 70)}{i} {passage}{i} {prose(i + 50, 70)}" for i in (1005, 2006)]
-    return write_corpus(tmp_path_factory.mktemp("planted"), docs + list(enumerate(cases, 1000)), labels)
+    return write_corpus(
+        tmp_path_factory.mktemp("planted"), docs + list(enumerate(cases, 1000)), labels
+    )
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, planted):
@@ -35,7 +37,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, planted):
     assert {doc_id for doc_id in after if after[doc_id] != texts[doc_id]} == {1005, 1006}
     assert after[1005] == f"{prose(1005, 70)}10051005 {prose(1055, 70)}"
     assert docs.where("n_chars <> length(text)").isEmpty()
-    assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, planted).collect()} == set(after)
+    assert {
+        row.doc_id for row in corpus_pipeline.pack(spark, docs, planted).collect()
+    } == set(after)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

@@ -41,7 +41,9 @@ def test_the_query_equals_a_count_of_all_windows(spark, corpus):
         data = (text or "").encode()
         cuts = [0, *(edge for span in spans for edge in span), len(data)]
         kept = b"".join(data[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
-        expected[doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()] += 1
+        expected[
+            doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()
+        ] += 1
     assert bag(repeated_passages(spark, corpus)) == expected
 
 
@@ -79,7 +81,10 @@ def test_removal_leaves_valid_text_and_drops_only_emptied_documents(spark):
     assert bag(cut, "doc_id", "text", "repeats") == Counter((*row, "theirs") for row in kept)
 
 
-@given(st.lists(st.sampled_from([b"a", b"\xff", b"\x00", b"abababababab"]), min_size=25), st.integers(1, 25))
+@given(
+    st.lists(st.sampled_from([b"a", b"\xff", b"\x00", b"abababababab"]), min_size=25),
+    st.integers(1, 25),
+)
 def test_the_radix_sort_orders_exactly_the_repeated_suffixes(parts, depth):
     data = b"".join(parts)
     windows = [data[at : at + depth] for at in range(len(data) - depth + 1)]

@@ -43,7 +43,9 @@ def test_the_query_returns_every_page(spark, corpus):
 
 def test_chunks_rebuild_each_payload_and_carry_its_digest_so_far(spark, tmp_path):
     texts = [prose(1, 900), "\r\n\r\nWARC/1.1\r\n" * 50, "x" * 1000, ""]
-    rows = [(i, f"http://example.org/é {i}\r\nA: b", text, "theirs") for i, text in enumerate(texts)]
+    rows = [
+        (i, f"http://example.org/é {i}\r\nA: b", text, "theirs") for i, text in enumerate(texts)
+    ]
     folder = tmp_path / "with space"
     archives = warc.write_archives(spark.createDataFrame(rows, PAGES), str(folder), archive_bytes=1)
     assert archives.count() == len(texts)
@@ -54,7 +56,9 @@ def test_chunks_rebuild_each_payload_and_carry_its_digest_so_far(spark, tmp_path
         assert len(chunk.data) <= 500 and chunk.is_last == (chunk.warc_headers is not None)
         assert "a" not in (chunk.warc_headers or {})
     assert sorted(payloads.values()) == sorted(text.encode() for text in texts)
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.glob("*.gz"))
+    assert all(
+        gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.glob("*.gz")
+    )
 
 
 def test_small_payloads_are_not_revisited_and_strays_are_not_read(spark, tmp_path):
