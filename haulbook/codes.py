@@ -10,8 +10,8 @@ PROCESSED = 1
 OIL = 2
 RUN_PRODUCT_TYPES = (2, 3)
 
-# crosswalk.kind of the entries that name a tank, in the form text is compared in.
-TANK_KIND = "tank"
+# crosswalk.kind of the entries that name a tank.
+TANK_KIND = "Tank"
 
 # run_tickets.delete_flag of a voided row.
 VOIDED = 1

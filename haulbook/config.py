@@ -41,6 +41,7 @@ class LoadConfig:
         received_before: Leave tickets pending unless they arrived before this time.
         strict: Refuse to write anything when the dry run finds a problem.
         corrections: Opt-in fixes to the booking rules.
+        case_sensitive: Tell upper from lower case in every text comparison, as some databases do.
         skipped_ticket_types: Ticket types that are never loaded.
         placeholder_tank_numbers: Tank numbers, as written, that identify no tank.
         submitter_haulers: Hauler id by submitting firm, for tanks without a hauler of their own.
@@ -58,6 +59,7 @@ class LoadConfig:
     received_before: datetime | None = None
     strict: bool = False
     corrections: Corrections = Corrections()
+    case_sensitive: bool = False
     skipped_ticket_types: tuple[int, ...] = (4,)
     placeholder_tank_numbers: tuple[str, ...] = ("1", "2", "3")
     submitter_haulers: tuple[tuple[str, int], ...] = (

@@ -43,10 +43,10 @@ def classify_run() -> Column:
 
 def resolve_hauler(config: LoadConfig) -> Column:
     """The tank's own hauler, else the one that the submitter stands for, else 0."""
-    own, sender = F.col("hauler_id"), fold("submitter")
+    own, sender = F.col("hauler_id"), fold("submitter", config)
     hauler = F.when(own != 0, own)
     for submitter, hauler_id in config.submitter_haulers:
-        hauler = hauler.when(sender == fold(F.lit(submitter)), hauler_id)
+        hauler = hauler.when(sender == fold(F.lit(submitter), config), hauler_id)
     return hauler.otherwise(0)
 
 

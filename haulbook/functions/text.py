@@ -1,22 +1,24 @@
-"""How the accounting tables compare text: case and trailing spaces never matter."""
+"""How the accounting tables compare text: trailing spaces never matter, nor by default case."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulbook.config import STANDARD, LoadConfig
 
-def fold(text: Column | str) -> Column:
+
+def fold(text: Column | str, config: LoadConfig = STANDARD) -> Column:
     """The form in which text is compared. Accents, tabs and leading spaces still count."""
-    return F.lower(F.rtrim(text))
+    return F.rtrim(text) if config.case_sensitive else F.lower(F.rtrim(text))
 
 
-def normalize_key(number: Column | str) -> Column:
+def normalize_key(number: Column | str, config: LoadConfig = STANDARD) -> Column:
     """The join key of a tank number: folded and without zero padding.
 
     A number made of zeros alone has no padding, so ``000`` and ``0`` stay different.
     """
-    return fold(F.regexp_replace(number, "^0+(?=[^0])", ""))
+    return fold(F.regexp_replace(number, "^0+(?=[^0])", ""), config)
 
 
 def is_filled(text: Column | str) -> Column:

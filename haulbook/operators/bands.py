@@ -16,14 +16,15 @@ from haulbook.functions.text import fold
 TICKET_DAY = ("ticket_key", "tank_id", "ledger_date")
 
 
-def ticket_day() -> dict[str, Column]:
+def ticket_day(config: LoadConfig) -> dict[str, Column]:
     """The ``TICKET_DAY`` columns as expressions on a ledger row, or on a row about to be one."""
-    return dict(zip(TICKET_DAY, (fold("ticket_number"), F.col("tank_id"), F.col("record_date"))))
+    keys = (fold("ticket_number", config), F.col("tank_id"), F.col("record_date"))
+    return dict(zip(TICKET_DAY, keys))
 
 
-def live_bookings(ledger: DataFrame) -> DataFrame:
+def live_bookings(ledger: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The ticket day and ``ledger_net`` of every ledger row that can be matched."""
-    keyed = ledger.where(is_live()).withColumns(ticket_day())
+    keyed = ledger.where(is_live()).withColumns(ticket_day(config))
     complete = " AND ".join(f"{key} IS NOT NULL" for key in TICKET_DAY)
     return keyed.where(complete).selectExpr(*TICKET_DAY, "net_barrels AS ledger_net")
 
@@ -44,7 +45,8 @@ class DateBand:
 
         touched = F.sequence(block("ledger_date", -days), block("ledger_date", days))
         self._blocks = F.explode(touched)
-        self._own_keys = {"ticket_key": fold("ticket_number"), "_block": block("record_date", 0)}
+        ticket_key = fold("ticket_number", config)
+        self._own_keys = {"ticket_key": ticket_key, "_block": block("record_date", 0)}
         self._close_enough = F.abs(F.datediff("ledger_date", "record_date")) <= days
 
     def join(
@@ -67,4 +69,4 @@ def match_date_band(
     staged: DataFrame, ledger: DataFrame, config: LoadConfig = STANDARD
 ) -> DataFrame:
     """Each staged row with the ``ledger_date`` and ``ledger_net`` of every match, or with nulls."""
-    return DateBand(config).join(staged, live_bookings(ledger), "left")
+    return DateBand(config).join(staged, live_bookings(ledger, config), "left")

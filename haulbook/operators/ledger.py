@@ -115,6 +115,8 @@ class LedgerMerge:
         config: LoadConfig = STANDARD,
     ) -> None:
         self._staged = staged
+        self._config = config
+        self._ticket_day = ticket_day(config)
         self._band = DateBand(config)
         reaching = self._reaching(ledger, config.routes)
         offers = materialize(_last_offers(reaching, run_time, config), "offers")
@@ -129,7 +131,7 @@ class LedgerMerge:
         accepted = F.filter(
             "_offers", lambda offer: _updates(offer["route"], offer["values"]["net_barrels"], net)
         )
-        offered = skew_join(rows, offers, ticket_day(), "left", where=is_live())
+        offered = skew_join(rows, offers, self._ticket_day, "left", where=is_live())
         winner = F.get(accepted, 0)["values"]
         self._rows = offered.withColumns({"_offers": accepted, "_winner": winner})
 
@@ -138,13 +140,13 @@ class LedgerMerge:
 
         Crosswalk rows can also match the new ticket days that the direct route inserts.
         """
-        booked = live_bookings(ledger).drop("ledger_net").distinct()
+        booked = live_bookings(ledger, self._config).drop("ledger_net").distinct()
         if len(routes) == 1:
             return self._band.join(self._staged, booked)
         is_direct = F.col("route") == DIRECT
         inserted = self._band.join(self._staged.where(is_direct), booked, "anti")
-        new = inserted.withColumns(ticket_day()).selectExpr(*TICKET_DAY, "true AS new").distinct()
-        days = booked.unionByName(new, allowMissingColumns=True)
+        new = inserted.withColumns(self._ticket_day).selectExpr(*TICKET_DAY, "true AS new")
+        days = booked.unionByName(new.distinct(), allowMissingColumns=True)
         return self._band.join(self._staged, days, where=F.isnull("new") | ~is_direct)
 
     def ledger(self) -> DataFrame:
@@ -186,7 +188,7 @@ class LedgerMerge:
         )
         # A net differs from some net of a set exactly if it differs from its least or greatest.
         targets = (
-            self._rows.withColumns({**ticket_day(), "route": F.explode("_offers.route")})
+            self._rows.withColumns({**self._ticket_day, "route": F.explode("_offers.route")})
             .groupBy(*TICKET_DAY, "route", (tickets > 1).alias("contested"))
             .agg(F.min(net).alias("least"), F.max(net).alias("most"))
         )

@@ -29,8 +29,8 @@ def has_loadable_type(config: LoadConfig = STANDARD) -> Column:
 
 def has_usable_tank_number(config: LoadConfig = STANDARD) -> Column:
     """Whether the tank number is there and, as written, no placeholder: ``001`` is not ``1``."""
-    placeholders = [fold(F.lit(number)) for number in config.placeholder_tank_numbers]
-    return F.isnotnull("tank_number") & ~fold("tank_number").isin(placeholders)
+    placeholders = [fold(F.lit(number), config) for number in config.placeholder_tank_numbers]
+    return F.isnotnull("tank_number") & ~fold("tank_number", config).isin(placeholders)
 
 
 def suits_direct_route() -> Column:
@@ -38,41 +38,41 @@ def suits_direct_route() -> Column:
     return is_filled("tank_number") & (F.col("net_barrels") > 0)
 
 
-def with_match_keys(tickets: DataFrame) -> DataFrame:
+def with_match_keys(tickets: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """Add ``lease`` and ``tank_key``, the forms in which a ticket's site and tank are compared."""
-    keys = {"lease": fold("lease_number"), "tank_key": normalize_key("tank_number")}
-    return tickets.withColumns(keys)
+    keys = (fold("lease_number", config), normalize_key("tank_number", config))
+    return tickets.withColumns(dict(zip(SITE, keys)))
 
 
 def filter_eligible(inbox: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The pending tickets that either route may take, typed and with their match keys."""
     pending = scan_pending(inbox, config.received_before).select(*SCHEMAS["inbox"])
     accepted = pending.where(has_loadable_type(config) & has_usable_tank_number(config))
-    return with_match_keys(readable_tickets(accepted))
+    return with_match_keys(readable_tickets(accepted), config)
 
 
-def numbered_tanks(tanks: DataFrame) -> DataFrame:
+def numbered_tanks(tanks: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The tanks with the ``tank_key`` of the number that haulers know them by."""
-    return tanks.withColumn("tank_key", normalize_key("hauler_tank_number"))
+    return tanks.withColumn("tank_key", normalize_key("hauler_tank_number", config))
 
 
-def tank_links(crosswalk: DataFrame) -> DataFrame:
+def tank_links(crosswalk: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The crosswalk's usable tank entries as ``lease``, ``tank_key`` and ``tank_id``."""
-    entries = crosswalk.where(fold("kind") == codes.TANK_KIND)
+    entries = crosswalk.where(fold("kind", config) == fold(F.lit(codes.TANK_KIND), config))
     return entries.dropna(subset=["lease_number", "external_id"]).select(
-        fold("lease_number").alias("lease"),
-        normalize_key("external_id").alias("tank_key"),
+        fold("lease_number", config).alias("lease"),
+        normalize_key("external_id", config).alias("tank_key"),
         "tank_id",
     )
 
 
-def counted_links(crosswalk: DataFrame) -> DataFrame:
+def counted_links(crosswalk: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The distinct ``tank_links``, with the number of entries that state each as ``match_count``.
 
     Collapsing repeated entries here, before any ticket is joined, keeps them from multiplying
     the batch.
     """
-    entries = tank_links(crosswalk).groupBy(*SITE, "tank_id")
+    entries = tank_links(crosswalk, config).groupBy(*SITE, "tank_id")
     return entries.agg(F.count("*").alias("match_count"))
 
 
@@ -81,29 +81,34 @@ def oil_tanks(tanks: DataFrame, *extra: str) -> DataFrame:
     return tanks.where(is_oil()).select(*_TANK_DETAILS, *extra)
 
 
-def match_direct(tickets: DataFrame, tanks: DataFrame) -> DataFrame:
+def match_direct(tickets: DataFrame, tanks: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """Pair eligible tickets with the oil tanks that have their number, on whatever lease."""
-    targets = oil_tanks(numbered_tanks(tanks), "tank_key")
+    targets = oil_tanks(numbered_tanks(tanks, config), "tank_key")
     matched = skew_join(tickets.where(suits_direct_route()), targets, ["tank_key"])
     return matched.withColumns({"route": F.lit(DIRECT), "match_count": F.lit(1).cast("bigint")})
 
 
-def match_crosswalk(tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
+def match_crosswalk(
+    tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame, config: LoadConfig = STANDARD
+) -> DataFrame:
     """Pair eligible tickets with the oil tanks that the crosswalk gives their lease and number."""
-    linked = skew_join(tickets, counted_links(crosswalk), SITE)
+    linked = skew_join(tickets, counted_links(crosswalk, config), SITE)
     return skew_join(linked, oil_tanks(tanks), ["tank_id"]).withColumn("route", F.lit(MAPPED))
 
 
-def match_either(tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame) -> DataFrame:
+def match_either(
+    tickets: DataFrame, crosswalk: DataFrame, tanks: DataFrame, config: LoadConfig = STANDARD
+) -> DataFrame:
     """A ticket's direct matches or, if it has none, its crosswalk matches.
 
     Which route takes a ticket does not depend on what the first pass writes, so one scan of the
     tickets serves both passes. The tickets may be a stream.
     """
-    numbers = numbered_tanks(tanks.where(is_oil())).selectExpr("tank_key", "tank_id AS direct_id")
+    numbered = numbered_tanks(tanks.where(is_oil()), config)
+    numbers = numbered.selectExpr("tank_key", "tank_id AS direct_id")
     unnumbered = F.isnull("direct_id")
     tried = skew_join(tickets, numbers, ["tank_key"], "left", where=suits_direct_route())
-    tried = skew_join(tried, counted_links(crosswalk), SITE, "left", where=unnumbered)
+    tried = skew_join(tried, counted_links(crosswalk, config), SITE, "left", where=unnumbered)
     match = {
         "tank_id": F.coalesce("direct_id", "tank_id"),
         "match_count": F.coalesce("match_count", F.lit(1)),

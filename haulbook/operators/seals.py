@@ -31,12 +31,12 @@ from haulbook.sources.scratch import materialize
 RETIRED = "_retired"
 
 
-def _slot(day: str, ticket_number: str) -> Column:
+def _slot(day: str, ticket_number: str, config: LoadConfig) -> Column:
     """The ticket and date under which a seal is filed; null if either is unknown."""
-    return F.concat(fold(ticket_number), F.lit("@"), F.unix_date(day).cast("string"))
+    return F.concat(fold(ticket_number, config), F.lit("@"), F.unix_date(day).cast("string"))
 
 
-def seal_events(staged: DataFrame) -> DataFrame:
+def seal_events(staged: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The staged rows that name a new seal; the others do not touch the history at all.
 
     ``staged`` needs its ``seal_type``. A ticket without a date or number gets a slot of its own.
@@ -52,22 +52,22 @@ def seal_events(staged: DataFrame) -> DataFrame:
         "record_id",
         "tank_id",
         "sequence",
-        F.coalesce(_slot("record_date", "ticket_number"), "record_id").alias("slot"),
-        fold("seal_on").alias("number"),
-        fold("seal_off").alias("removed_number"),
+        F.coalesce(_slot("record_date", "ticket_number", config), "record_id").alias("slot"),
+        fold("seal_on", config).alias("number"),
+        fold("seal_off", config).alias("removed_number"),
         seal.alias("seal"),
     )
 
 
-def _filing() -> dict[str, Column]:
+def _filing(config: LoadConfig) -> dict[str, Column]:
     """The ``slot``, ``number`` and ``tank_id`` of a row of the history."""
-    slot = _slot("date_on", "ticket_number_on")
-    return {"slot": slot, "number": fold("seal_number"), "tank_id": F.col("object_id")}
+    slot = _slot("date_on", "ticket_number_on", config)
+    return {"slot": slot, "number": fold("seal_number", config), "tank_id": F.col("object_id")}
 
 
-def _wanted_by(seals: DataFrame, keys: DataFrame) -> DataFrame:
+def _wanted_by(seals: DataFrame, keys: DataFrame, config: LoadConfig) -> DataFrame:
     """The tank seals that have one of the given ``NUMBER`` or ``SLOT`` keys."""
-    on = {key: value for key, value in _filing().items() if key in keys.columns}
+    on = {key: value for key, value in _filing(config).items() if key in keys.columns}
     return skew_join(seals.where(is_tank_seal()), keys.distinct(), on, "semi")
 
 
@@ -75,16 +75,17 @@ def _removals(events: DataFrame) -> DataFrame:
     return events.selectExpr("removed_number AS number", "tank_id", "sequence")
 
 
-def unseen_seals(events: DataFrame, seals: DataFrame) -> DataFrame:
+def unseen_seals(events: DataFrame, seals: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """The events whose new seal number is not on file for their tank, even as a retired seal."""
-    on_file = seals.where(is_tank_seal()).withColumns(_filing()).select(*NUMBER)
+    on_file = seals.where(is_tank_seal()).withColumns(_filing(config)).select(*NUMBER)
     return skew_join(events, on_file.distinct(), NUMBER, "anti")
 
 
-def seals_concerned(seals: DataFrame, events: DataFrame) -> DataFrame:
+def seals_concerned(seals: DataFrame, events: DataFrame, config: LoadConfig) -> DataFrame:
     """The few rows of the history that events could depend on or change, some of them twice."""
     numbers = events.select(*NUMBER).union(_removals(events).select(*NUMBER))
-    return _wanted_by(seals, numbers).unionByName(_wanted_by(seals, events.select(*SLOT)))
+    slots = events.select(*SLOT)
+    return _wanted_by(seals, numbers, config).unionByName(_wanted_by(seals, slots, config))
 
 
 def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
@@ -137,9 +138,9 @@ def apply_seal_events(
     every seal that has the removed number at that moment. ``ACTION`` tells whether a seal was added
     or renumbered, and ``RETIRED`` whether it was removed. ``date_off`` is never set.
     """
-    filing = _filing()
-    concerned = seals_concerned(seals, events).withColumns(filing).select(*filing, "date_on")
-    filed = materialize(concerned.distinct(), "filed-seals")
+    filing = _filing(config)
+    concerned = seals_concerned(seals, events, config).withColumns(filing)
+    filed = materialize(concerned.select(*filing, "date_on").distinct(), "filed-seals")
     slots, on_concerned_day = run_together(
         seals.sparkSession,
         lambda: materialize(settle_slots(_steps(events, filed)), "slots"),

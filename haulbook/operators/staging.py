@@ -51,11 +51,11 @@ def stage_batch(tables: Tables, config: LoadConfig = STANDARD) -> DataFrame:
     """
     tickets = matching.filter_eligible(tables["inbox"], config)
     if config.routes == (DIRECT,):
-        matched = matching.match_direct(tickets, tables["tanks"])
+        matched = matching.match_direct(tickets, tables["tanks"], config)
     elif config.routes == (MAPPED,):
-        matched = matching.match_crosswalk(tickets, tables["crosswalk"], tables["tanks"])
+        matched = matching.match_crosswalk(tickets, tables["crosswalk"], tables["tanks"], config)
     else:
-        matched = matching.match_either(tickets, tables["crosswalk"], tables["tanks"])
+        matched = matching.match_either(tickets, tables["crosswalk"], tables["tanks"], config)
 
     ruling_state = F.when(F.col("route") == MAPPED, F.col("state_id"))
     booked_on = record_date_by_state("ticket_ts", ruling_state, config)
@@ -77,9 +77,9 @@ def lookup_seal_type(
 
     A description listed several times counts once, with its smallest code.
     """
-    by_description = seal_types.groupBy(fold("description").alias("description"))
+    by_description = seal_types.groupBy(fold("description", config).alias("description"))
     known = by_description.agg(F.min("seal_type").alias("seal_type"))
-    location = fold(F.replace(F.col("seal_location"), F.lit('"')))
+    location = fold(F.replace(F.col("seal_location"), F.lit('"')), config)
     typed = skew_join(staged, known, {"description": location}, "left")
     return typed.fillna({"seal_type": config.default_seal_type})
 
