@@ -1,7 +1,7 @@
 """Exact order-dependent calculations within groups of any size.
 
 A window partitioned by tank hands a whole terminal to one task. The functions here check the
-size of the largest group first. If it is too large, the rows are cut into sorted slices, each
+sizes of the groups first. The rows of those that are too large are cut into sorted slices, each
 slice is scanned on its own, and one summary row per slice carries the result across the cut.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
@@ -22,10 +22,15 @@ DEFAULT_GROUP_LIMIT = 100_000
 SLICE = "_slice"
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group has more rows than the session allows a single task to take."""
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that the session allows a single task to take."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that have more rows than that."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > group_limit(rows.sparkSession)).drop("_rows")
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -69,10 +74,15 @@ def running(
 ) -> DataFrame:
     """Add a column per total, taken over the rows strictly before each row of its group."""
     rows = materialize(rows, "ordered")
-    if has_hot_group(rows, keys):
-        return _running_in_slices(rows, keys, order, totals)
     window = _earlier_rows(keys, order)
-    return rows.withColumns({name: t.aggregate(t.value).over(window) for name, t in totals.items()})
+    in_one_window = {name: t.aggregate(t.value).over(window) for name, t in totals.items()}
+    hot = hot_groups(rows, keys)
+    if hot.isEmpty():
+        return rows.withColumns(in_one_window)
+    hot = materialize(hot, "hot-groups")
+    small, large = (skew_join(rows, hot, keys, how, nulls_match=True) for how in ("anti", "semi"))
+    sliced = _running_in_slices(large, keys, order, totals)
+    return small.withColumns(in_one_window).unionByName(sliced)
 
 
 def _running_in_slices(

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
-from haulbook.distributed.ordered import as_of_join, has_hot_group
+from haulbook.distributed.ordered import as_of_join, group_limit, with_previous
+from haulbook.sources.scratch import materialize
+
+# The most points that a tank's charts may have together and still be packed into arrays.
+_PACKED_POINTS = 4095
 
 # The inches and the barrels of a chart point.
 _Point = tuple[Column, Column]
@@ -39,17 +46,60 @@ def _interpolate(height: Column, below: _Point, above: _Point) -> Column:
     return F.when(height == low, low_barrels).otherwise(low_barrels + gain)
 
 
+class Volumes(Protocol):
+    """Whatever turns a load's closing gauges into barrels."""
+
+    def tank_volume(self, readings: DataFrame, **heights: str) -> DataFrame:
+        """Add, for each ``barrels_column="height_column"``, the volume."""
+
+
+def volumes_name(volumes: Volumes | None) -> str:
+    """How a run records the way it computed volumes, the same in every process."""
+    return getattr(volumes, "name", type(volumes).__qualname__) if volumes else ""
+
+
+class SiteRule:
+    """A site's own rule from a closing gauge to barrels, in place of calibration charts.
+
+    Args:
+        rule: Gives barrels or null from the columns ``tank_id``, ``record_date``, ``close_feet``,
+            ``close_inch`` and ``close_numer``. It may be any column expression or a UDF.
+        per_tank: Further columns for the rule to name, in at most one row per ``tank_id``.
+    """
+
+    def __init__(self, rule: Callable[..., Column], per_tank: DataFrame | None = None) -> None:
+        self._rule = rule
+        self._per_tank = per_tank
+        self.name = getattr(rule, "__qualname__", type(rule).__qualname__)
+
+    def tank_volume(self, readings: DataFrame, **heights: str) -> DataFrame:
+        """Add the rule's volume of the closing gauge, under the one name given."""
+        (barrels,) = heights
+        if self._per_tank is not None:
+            readings = skew_join(readings, self._per_tank, ["tank_id"], "left")
+        gauge = ("tank_id", "record_date", "close_feet", "close_inch", "close_numer")
+        return readings.withColumn(barrels, self._rule(*map(F.col, gauge)).cast("double"))
+
+
 class Charts:
     """A strapping table, prepared for any number of conversions.
 
-    Charts normally have a few hundred points, so each is packed into arrays and found with one
-    join. If some tank has too many points for that, as-of joins find them instead. A site with
-    another way to compute volumes can give the load its own object with a ``tank_volume`` method.
+    A reading costs the logarithm of its chart's size. Charts normally have a few hundred points, so
+    each is packed into arrays, found with one join and bisected in generated code. The charts of a
+    tank with too many points for that become segments, which are sorted together with its readings.
     """
 
     def __init__(self, strapping: DataFrame) -> None:
-        self._points = chart_points(strapping)
-        self._too_large_to_pack = has_hot_group(self._points, ["tank_id"])
+        points = chart_points(strapping)
+        limit = min(_PACKED_POINTS, group_limit(points.sparkSession))
+        sizes = points.groupBy("tank_id").count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        self._halvings = min(largest, limit).bit_length()
+        self._all_packed = largest <= limit
+        self._points = points.withColumn("_packed", F.lit(True))
+        if not self._all_packed:
+            packed = sizes.select("tank_id", (F.col("count") <= limit).alias("_packed"))
+            self._points = skew_join(points, packed, ["tank_id"])
 
     def tank_volume(self, readings: DataFrame, **heights: str) -> DataFrame:
         """Add ``chart_date`` and, for each ``barrels_column="height_column"``, the volume.
@@ -57,39 +107,52 @@ class Charts:
         The chart is the latest of ``tank_id`` that is effective by ``record_date``. Between its
         points the volume is interpolated. Outside them it is null: no older chart stands in.
         """
-        convert = self._by_as_of_joins if self._too_large_to_pack else self._by_packed_charts
-        return convert(readings, heights)
-
-    def _by_packed_charts(self, readings: DataFrame, heights: dict[str, str]) -> DataFrame:
-        points = F.sort_array(F.collect_list(F.struct("inches", "barrels"))).alias("points")
-        charts = summarize_charts(self._points, points).selectExpr(
+        point = F.when(F.col("_packed"), F.struct("inches", "barrels"))
+        charts = summarize_charts(self._points, F.sort_array(F.collect_list(point)).alias("points"))
+        charts = charts.selectExpr(
             "tank_id", "chart_date", "valid_to", "points.inches AS _x", "points.barrels AS _y"
         )
+        rows = skew_join(readings, charts, ["tank_id"], "left", where=in_force())
+        rows = self._by_bisection(rows, heights).withColumn("_unpacked", F.expr("size(_x) <=> 0"))
+        rows = rows.drop("_x", "_y", "valid_to")
+        if not self._all_packed:
+            rows = materialize(rows, "readings")
+            by_segments = self._by_segments(rows.where("_unpacked"), heights)
+            rows = rows.where("NOT _unpacked").unionByName(by_segments)
+        return rows.drop("_unpacked")
+
+    def _by_bisection(self, rows: DataFrame, heights: dict[str, str]) -> DataFrame:
+        """Each result column first counts the points up to its height, then holds the volume."""
 
         def point(index: Column) -> _Point:
             return F.get("_x", index), F.get("_y", index)
 
-        def points_up_to(height: Column) -> Column:
-            return F.array_size(F.filter("_x", lambda inches: inches <= height))
+        def advanced(count: Column, height: str, step: int) -> Column:
+            return count + F.when(
+                F.get("_x", count + (step - 1)) <= F.col(height), step
+            ).otherwise(0)
 
-        # Each result column first holds the index of the point above, then the volume.
-        above = {name: points_up_to(F.col(height)) for name, height in heights.items()}
+        rows = rows.withColumns(dict.fromkeys(heights, F.lit(0)))
+        for power in reversed(range(self._halvings)):
+            rows = rows.withColumns(
+                {name: advanced(F.col(name), at, 1 << power) for name, at in heights.items()}
+            )
         volumes = {
             name: _interpolate(F.col(height), point(F.col(name) - 1), point(F.col(name)))
             for name, height in heights.items()
         }
-        rows = skew_join(readings, charts, ["tank_id"], "left", where=in_force())
-        return rows.withColumns(above).withColumns(volumes).drop("_x", "_y", "valid_to")
-
-    def _by_as_of_joins(self, readings: DataFrame, heights: dict[str, str]) -> DataFrame:
-        starts = self._points.select("tank_id", F.struct("chart_date").alias("_start")).distinct()
-        rows = as_of_join(readings, starts, ["tank_id"], F.col("record_date"), "_start")
-        rows = rows.withColumn("chart_date", F.col("_start.chart_date")).drop("_start")
-        chart, sides = ["tank_id", "chart_date"], ("_below", "_above")
-        below, above = [(F.col(f"{side}.inches"), F.col(f"{side}.barrels")) for side in sides]
+        return rows.withColumns(volumes)
+
+    def _by_segments(self, rows: DataFrame, heights: dict[str, str]) -> DataFrame:
+        chart = ["tank_id", "chart_date"]
+        points = with_previous(self._points.where("NOT _packed"), chart, ["inches"], ["barrels"])
+        segments = points.select(*chart, F.struct("inches", "barrels", "previous").alias("_top"))
+        below, above = (
+            (F.col(f"{end}.inches"), F.col(f"{end}.barrels")) for end in ("_top.previous", "_top")
+        )
         for name, height in heights.items():
-            for side in sides:
-                points = self._points.select(*chart, F.struct("inches", "barrels").alias(side))
-                rows = as_of_join(rows, points, chart, F.col(height), side, side == "_above")
-            rows = rows.withColumn(name, _interpolate(F.col(height), below, above)).drop(*sides)
+            at = F.col(height)
+            rows = as_of_join(rows, segments, chart, at, "_top", forward=True)
+            volume = F.when(at == above[0], above[1]).otherwise(_interpolate(at, below, above))
+            rows = rows.withColumn(name, volume).drop("_top")
         return rows

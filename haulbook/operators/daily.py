@@ -19,7 +19,7 @@ from haulbook.functions.accounting import (
     oil_production,
 )
 from haulbook.functions.gauges import first_booking_gauge
-from haulbook.operators.charts import Charts
+from haulbook.operators.charts import Charts, Volumes
 from haulbook.sources.scratch import materialize
 
 TANK_DAY = ("tank_id", "record_date")
@@ -66,6 +66,7 @@ def closing_ticket(attached: DataFrame, config: LoadConfig = STANDARD) -> DataFr
         "run_volume",
         "close_feet",
         "close_inch",
+        "close_numer",
         gauge.quarter.alias("close_quarter"),
         gauge.total_inches.alias("close_height"),
     )
@@ -76,7 +77,7 @@ def closing_ticket(attached: DataFrame, config: LoadConfig = STANDARD) -> DataFr
 def update_tank_daily(
     daily: DataFrame,
     closing: DataFrame,
-    charts: Charts,
+    charts: Volumes,
     run_time: datetime,
     config: LoadConfig = STANDARD,
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from haulbook.distributed.bags import change_set
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import as_struct
-from haulbook.distributed.ordered import SLICE, has_hot_group, with_slices
+from haulbook.distributed.ordered import SLICE, group_limit, hot_groups, with_position
 from haulbook.sources.scratch import materialize
 
 # Kinds of step, in the order they act when their sequence is equal.
@@ -35,6 +35,11 @@ BEFORE_ALL, AFTER_ALL = "", "~"
 NUMBER = ("number", "tank_id")
 SLOT = ("slot", "tank_id")
 
+# How many steps of a hot tank make a slice; by default as many as a task may take of any group.
+SLICE_STEPS_SETTING = "spark.haulbook.sealSliceSteps"
+
+_PIECE = ("tank_id", SLICE)
+
 # A slice number after all real ones.
 _NEVER = 2**31 - 1
 
@@ -50,11 +55,7 @@ def settle_slots(steps: DataFrame) -> DataFrame:
     fit's ``seal``, and ``retired``: whether any of them was removed while the slot held it.
     """
     freeable = materialize(_freeable_numbers(steps), "freeable")
-    contested = skew_join(steps, freeable, NUMBER, "semi")
-    if has_hot_group(contested, ["tank_id"]):
-        played = _replay_in_slices(materialize(contested, "contested"))
-    else:
-        played = _replay(contested.withColumn(SLICE, F.lit(0)))
+    played = _replay_tanks(materialize(skew_join(steps, freeable, NUMBER, "semi"), "contested"))
     fitted_at = F.when(_is(FIT), F.col("sequence"))
     overall = _outcome(
         F.min(fitted_at),
@@ -125,23 +126,41 @@ def _replay(steps: DataFrame) -> DataFrame:
     return effective.drop("slot").withColumnRenamed("affected", "slot")
 
 
+def _replay_tanks(steps: DataFrame) -> DataFrame:
+    """Replay ordinary tanks once and whole, and in slices only those too large for a task."""
+    hot = hot_groups(steps, ["tank_id"])
+    if hot.isEmpty():
+        return _replay(steps.withColumn(SLICE, F.lit(0)))
+    hot = materialize(hot, "hot-tanks")
+    ordinary, large = (skew_join(steps, hot, ["tank_id"], how) for how in ("anti", "semi"))
+    return _replay(ordinary.withColumn(SLICE, F.lit(0))).unionByName(_replay_in_slices(large))
+
+
 def _replay_in_slices(steps: DataFrame) -> DataFrame:
     """The result of ``_replay``, for tanks with more steps than one task may take.
 
-    The steps are cut into consecutive slices, which are all played at once, each from a guess at
-    what is held when it begins. The outcome gives the next guess, until the two agree. A slice
+    The steps are cut into consecutive slices of equally many, whatever the size of the cluster. All
+    are played at once, each from a guess at what is held when it begins. The outcome gives the next
+    guess, and the slices whose start it changes are played again, until there are none. A slice
     depends only on earlier ones, so each sweep settles at least one more of them, and the only
     stable outcome is the sequential one. In practice a few sweeps settle them all.
     """
+    spark = steps.sparkSession
+    size = int(spark.conf.get(SLICE_STEPS_SETTING, str(group_limit(spark))))
     filed = steps.where(_is(FILED)).select(*NUMBER, "slot")
-    acts = with_slices(steps.where(~_is(FILED)), ["tank_id", "sequence"])
+    acts = with_position(steps.where(~_is(FILED)), ["tank_id"], ["sequence", "kind"], SLICE)
+    acts = materialize(acts.withColumn(SLICE, ((F.col(SLICE) - 1) / size).cast("int")), "acts")
     mentions = acts.select(*NUMBER, SLICE).distinct()
     guess = _held_at_start(mentions, filed, acts)
+    played = materialize(_replay(acts.unionByName(guess, allowMissingColumns=True)), "played")
     while True:
-        played = materialize(_replay(acts.unionByName(guess, allowMissingColumns=True)), "played")
         assumed, guess = guess, _held_at_start(mentions, filed, played)
-        if change_set(assumed, guess).isEmpty():
+        stale = materialize(change_set(assumed, guess).select(*_PIECE).distinct(), "stale")
+        if stale.isEmpty():
             return played
+        again = skew_join(acts.unionByName(guess, allowMissingColumns=True), stale, _PIECE, "semi")
+        settled = skew_join(played, stale, _PIECE, "anti")
+        played = materialize(settled.unionByName(_replay(again)), "played")
 
 
 def _held_at_start(mentions: DataFrame, filed: DataFrame, played: DataFrame) -> DataFrame:

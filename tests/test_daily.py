@@ -136,6 +136,21 @@ def test_chart_volumes(spark, configure, tmp_path, group_limit):
     assert {row[:3]: row.volume for row in found} == volumes
 
 
+def test_charts_of_very_different_sizes_serve_side_by_side(spark):
+    """A tank's id is its number of points, and each point holds the square of its height."""
+    tanks = spark.sql("SELECT explode(array(1, 2, 64, 4095, 4096, 100000)) AS tank_id")
+    points = tanks.selectExpr("tank_id", "explode(sequence(0, tank_id - 1)) AS n")
+    strapping = points.selectExpr(
+        "tank_id", "DATE '2020-01-01' AS effective_date", "1D * n inches", "1D * n * n barrels"
+    )
+    readings = points.where("n % 5 = 0 OR n >= tank_id - 2").selectExpr(
+        "*", "DATE '2024-01-01' AS record_date", "1D * n AS on_point", "n + 0.5D AS half_way"
+    )
+    found = Charts(strapping).tank_volume(readings, exact="on_point", halved="half_way")
+    right = "exact <=> 1D * n * n AND halved <=> if(n < tank_id - 1, 1D * n * n + n + 0.5D, NULL)"
+    assert dict(found.groupBy(F.expr(right)).count().collect()) == {True: readings.count()}
+
+
 def test_restating_twice_changes_nothing(spark, tangled):
     tables = read_tables(spark, tangled)
     charts = Charts(tables["strapping"])

@@ -6,6 +6,8 @@ import pytest
 
 from haulbook import Load, read_tables
 from haulbook.distributed.ordered import GROUP_LIMIT_SETTING
+from haulbook.operators import seal_conflicts
+from haulbook.operators.seal_conflicts import SLICE_STEPS_SETTING
 from tests.building import BOOKED, RUN_TIME, seal, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, run_definition
 
@@ -95,19 +97,47 @@ def test_a_ticket_renumbers_the_seals_keyed_in_ahead_of_it(spark, tmp_path):
     ]
 
 
-@pytest.mark.usefixtures("either_method")
-def test_a_long_chain_of_freed_numbers(spark, tmp_path):
+def assert_a_chain_of_freed_numbers_is_followed(spark, folder, others=()):
     """Each ticket is corrected to the number that the previous correction has just freed."""
     length = 500
     fits = [(100, f"T{n}", None, f"S{n}") for n in range(1, length + 1)]
     corrections = [(100, f"T{n}", None, f"S{n - 1}") for n in range(1, length + 1)]
-    history = history_after(spark, tmp_path, fits + corrections, [])
-    found = sorted((row.ticket_number_on, row.seal_number) for row in history)
+    history = history_after(spark, folder, [*fits, *corrections, *others], [])
+    found = sorted(
+        (row.ticket_number_on, row.seal_number) for row in history if row.object_id == 100
+    )
     assert found == sorted((number, fitted) for _, number, _, fitted in corrections)
 
 
 @pytest.mark.usefixtures("either_method")
-def test_a_tank_on_which_every_ticket_depends_on_the_ones_before(spark, tmp_path):
+def test_a_long_chain_of_freed_numbers(spark, configure, tmp_path):
+    configure(SLICE_STEPS_SETTING, 125)
+    assert_a_chain_of_freed_numbers_is_followed(spark, tmp_path)
+
+
+def test_sweeps_replay_only_what_changed_whatever_the_partitions(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure(GROUP_LIMIT_SETTING, 250)
+    replay, sweeps = seal_conflicts._replay, {4: [], 64: []}
+
+    def recording(steps):
+        sweeps[partitions].append(dict(steps.groupBy("tank_id").count().collect()))
+        return replay(steps)
+
+    monkeypatch.setattr(seal_conflicts, "_replay", recording)
+    ordinary = [(101, "A", None, "S1"), (101, "A", None, "S2")]
+    for partitions in sweeps:
+        configure("spark.sql.shuffle.partitions", partitions)
+        assert_a_chain_of_freed_numbers_is_followed(spark, tmp_path / str(partitions), ordinary)
+    whole_tanks, first, *later = sweeps[4]
+    assert sweeps[4] == sweeps[64] and whole_tanks == {101: 2}
+    assert later and all(set(steps) == {100} and steps[100] < first[100] for steps in later)
+
+
+@pytest.mark.usefixtures("either_method")
+def test_a_tank_on_which_every_ticket_depends_on_the_ones_before(spark, configure, tmp_path):
+    configure(SLICE_STEPS_SETTING, 250)
     draw = random.Random(0)
     numbers = [f"S{n}" for n in range(50)]
     events = [(100, f"T{draw.randrange(35)}", None, draw.choice(numbers)) for _ in range(2000)]
