@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.distributed.joins import skew_join
+from haulbook.sources.scratch import materialize
+
 # Marker column that says what a merge did to a row, and its values.
 ACTION = "_action"
 INSERTED = "inserted"
@@ -56,6 +60,10 @@ def merge_tables(
     assignment keep their value on update and are null on insert. The source is read several times,
     so store it first if it is costly.
 
+    Both sides are first reduced to the distinct values of the columns that the conditions name, and
+    only those are matched, so a much repeated key forms no pairs. The whole target is then read
+    once and joined to the outcome.
+
     Args:
         on: Any match condition. With an equality in it, Spark plans a hash or sort-merge join.
         update: New values for matched rows.
@@ -65,33 +73,63 @@ def merge_tables(
     Raises:
         AmbiguousMergeError: If two source rows would update one target row.
     """
-    old, new = target.alias("target"), source.alias("source")
-    matched = old.join(new, on, "left_semi").withColumn(ACTION, F.lit(PROTECTED))
-    if update:
-        updates_on = on if update_if is None else on & update_if
-        _refuse_double_updates(old, new, updates_on)
-        matched = _update(matched, source, updates_on, {**update, ACTION: F.lit(UPDATED)})
-    merged = matched.unionByName(old.join(new, on, "left_anti").withColumn(ACTION, F.lit(KEPT)))
+    guard = F.lit(bool(update)) & (F.lit(True) if update_if is None else update_if)
+    target_keys, source_keys = (_named_in(side, on & guard) for side in (target, source))
+    old = target.select(*target_keys).distinct().withColumn("_target_key", _key(target_keys))
+    new = source.groupBy(*source_keys).agg(
+        F.count("*").alias("_copies"), F.any_value(F.struct("*")).alias("_source")
+    )
+    new = new.where("_copies > 0").withColumn("_source_key", _key(source_keys))
+    pairs = old.alias("target").join(new.alias("source"), on)
+    offer = [F.when(guard, F.col(name)).alias(name) for name in ("_copies", "_source")]
+    pairs = materialize(pairs.select("_target_key", "_source_key", *offer), "matches")
+
+    outcomes = pairs.groupBy("_target_key").agg(
+        F.zeroifnull(F.sum("_copies")).alias("_updates"), F.any_value("_source", True).alias(
+            "_source"
+        )
+    )
+    if contested := outcomes.where("_updates > 1").select("_target_key", "_updates").take(1):
+        key, updates = contested[0]
+        raise AmbiguousMergeError(f"{updates} source rows would update a target row with {key[1:]}")
+
+    merged = _updated(target, _key(target_keys), outcomes, update)
     if insert:
+        matched = pairs.select("_source_key").distinct()
+        added = skew_join(
+            source, matched, {"_source_key": _key(source_keys)}, "anti"
+        ).alias("source")
         values = [value.alias(name) for name, value in {**insert, ACTION: F.lit(INSERTED)}.items()]
-        added = new.join(old, on, "left_anti").select(*values)
-        merged = merged.unionByName(added, allowMissingColumns=True)
+        merged = merged.unionByName(added.select(*values), allowMissingColumns=True)
     return merged
 
 
-def _refuse_double_updates(target: DataFrame, source: DataFrame, updates_on: Column) -> None:
-    """Each updated row must have one partner, so pairs and rows must be equally many."""
-    pairs = target.join(source, updates_on).select(F.lit(1).alias("surplus"))
-    rows = target.join(source, updates_on, "left_semi").select(F.lit(-1).alias("surplus"))
-    surplus = pairs.unionByName(rows).agg(F.sum("surplus")).first()[0]
-    if surplus:
-        raise AmbiguousMergeError(f"{surplus} update(s) compete for an already updated target row")
+def _named_in(rows: DataFrame, condition: Column) -> list[str]:
+    """At least the columns of ``rows`` that a condition uses. One too many only costs time."""
+    text = str(condition).lower().replace("``", "`")
+    uses_all = re.search(r"[.(,] ?\*", text)
+    return [
+        quoted(name)
+        for name in rows.columns
+        if uses_all or re.search(rf"(?<!\w){re.escape(name.lower())}(?!\w)", text)
+    ]
+
+
+def _key(columns: list[str]) -> Column:
+    """Some columns, or none, as one value in which null equals null."""
+    return F.struct(F.lit(0).alias("_"), *columns)
 
 
-def _update(
-    target: DataFrame, source: DataFrame, updates_on: Column, values: Mapping[str, Column]
+def _updated(
+    target: DataFrame, key: Column, outcomes: DataFrame, update: Mapping[str, Column] | None
 ) -> DataFrame:
-    present = source.withColumn("_present", F.lit(True)).alias("source")
-    paired = target.alias("target").join(present, updates_on, "left")
-    rows = paired.select("target.*", F.when(F.col("_present"), as_struct(values)).alias("_new"))
+    offers = outcomes.select("_source.*", "_updates", "_target_key").alias("source")
+    # As in ``skew_join``, which would hide the aliases, the arrays let Spark split hot keys.
+    keyed = target.alias("target").withColumn("_key", F.array(key))
+    paired = keyed.join(offers, F.col("_key") == F.array("_target_key"), "left")
+    updates = F.col("_updates") == 1
+    action = F.when(updates, UPDATED).when(~updates, PROTECTED).otherwise(KEPT).alias(ACTION)
+    if not update:
+        return paired.select("target.*", action)
+    rows = paired.select("target.*", action, F.when(updates, as_struct(update)).alias("_new"))
     return overwrite(rows, F.col("_new")).drop("_new")

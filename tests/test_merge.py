@@ -65,3 +65,14 @@ def test_insert_only_with_a_range_condition(merge):
     near = f"{SAME_KEY} AND abs(target.amount - source.amount) <= 2"
     merged = merge([(1, 10, "")], [(1, 8), (1, 12), (1, 13)], near, insert=TAKE_ALL)
     assert merged == [(1, 10, "", "protected"), (1, 13, None, "inserted")]
+
+
+def test_a_much_repeated_key_is_refused_without_forming_its_pairs(spark):
+    repeated = spark.range(1_000_000).selectExpr("1 AS key", "id AS amount")
+    with pytest.raises(AmbiguousMergeError, match="1000000 source rows"):
+        merge_tables(repeated, repeated, F.expr(SAME_KEY), {"amount": F.col("source.amount")})
+
+
+def test_null_keys_match_if_the_condition_says_so(merge):
+    merged = merge([(None, 1, "")], [(None, 2)], "target.key <=> source.key", update=TAKE_AMOUNT)
+    assert merged == [(None, 2, "", "updated")]

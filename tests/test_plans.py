@@ -6,6 +6,7 @@ import pytest
 
 from haulbook import Load, read_tables, run_load
 from haulbook.operators import queries
+from haulbook.operators.daily import refresh_run_totals
 from haulbook.operators.staging import stage_batch
 from tests.building import RUN_TIME
 
@@ -43,6 +44,11 @@ def test_run_volumes_read_four_ledger_columns(spark, sample, explain):
     assert "struct<tank_id:bigint,record_date:date,net_barrels:double,delete_flag:int>" in scan
 
 
+def test_the_general_merge_reads_the_whole_target_once(load, explain):
+    merged = refresh_run_totals(load.tables["tank_daily"], load.tables["run_tickets"])
+    assert len(scans_of(explain(merged), "tank_daily")) == 1
+
+
 @pytest.mark.parametrize(
     "table, build",
     [("run_tickets", Load.ledger), ("tank_daily", Load.daily), ("seals", Load.seals)],
