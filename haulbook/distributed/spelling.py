@@ -1,27 +1,29 @@
 """The nearest known spelling within two edits, without comparing every pair of a group.
 
-Words meet only if they share a *signature*, and each meeting is then verified. There are three
-kinds of signature, and together they miss no pair:
+Words meet only if they share a *signature*, and each meeting is then verified. In a group with
+few known words, all share one. In a crowded group, a signature is a word with one or two wildcards,
+each standing for one character or none. Words that share it are certain to be near, so its least
+words speak for all, however many there are and however long.
 
-- In a group with few known words, all words share one signature.
-- A short word has one per way of putting up to two wildcards in it, each standing for one
-  character or none. Words sharing one are certain to be near, so its least words speak for all.
-- A long word would have too many of those. It is cut in three: two edits leave one piece intact.
+The first edit between two words can always be put right after their common beginning, and the last
+right before their common ending. So wildcards go only where some words of the group part ways.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
 from haulbook.sources.scratch import materialize
 
 MAX_EDITS = 2
-SHORT_WORD = 100
 
 _FEW_WORDS = 64
-_PIECES = MAX_EDITS + 1
+
+# Forks are found from this many characters before a place, so a word costs only its length. Fewer
+# would find more forks than there are, but never miss one.
+_CONTEXT = 64
 
 
 def nearest_spelling(
@@ -39,8 +41,7 @@ def nearest_spelling(
     pairs = skew_join(asked, skew_join(known, crowded, [group], "anti"), [group])
     if not crowded.isEmpty():
         sides = [skew_join(side, crowded, [group], "semi") for side in (asked, known)]
-        pairs = pairs.unionByName(_wildcard_pairs(*sides, group, word))
-        pairs = pairs.unionByName(_piece_pairs(*sides, group, word))
+        pairs = pairs.unionByName(wildcard_pairs(*sides, group, word))
 
     distance = F.levenshtein(word, "nearest", MAX_EDITS).alias("distance")
     near = pairs.select("*", distance).where(F.col("distance") > 0)
@@ -53,39 +54,53 @@ def _meet(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
     return skew_join(rows, other.hint("merge"), keys, how)
 
 
-def _at_forks(texts: DataFrame, group: str) -> DataFrame:
-    """Each ``text`` once per ``stem`` after which an asked and a known word may part ways.
-
-    The first edit between two words can always be put right after their common beginning.
-    """
-    places = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text"))))
-    places = places.withColumn("stem", F.left("text", "at"))
-    following = F.substring("text", F.col("at") + 1, 1)
-    is_fork = (F.min(following) != F.max(following)) & (F.min("asked") != F.max("asked"))
-    forks = places.groupBy(group, "stem").agg(is_fork.alias("fork")).where("fork")
-    return _meet(places, forks, [group, "stem"], "semi")
+def _forks(texts: DataFrame, group: str) -> DataFrame:
+    """The lengths of the ``stems`` and ``endings`` at which a text parts from the other side."""
+    readings = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "read")
+    at = F.col("at")
+    context = F.xxhash64("backwards", at, F.right(F.left("read", at), F.lit(_CONTEXT)))
+    places = (
+        texts.select("*", readings)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .withColumns({"context": context, "next": F.substring("read", at + 1, 1)})
+        .drop("text", "read")
+    )
+    is_fork = (F.min("next") != F.max("next")) & (F.min("asked") != F.max("asked"))
+    forks = places.groupBy(group, "context").agg(is_fork.alias("fork")).where("fork")
+    stems, endings = (F.collect_set(F.when(F.col("backwards") == way, at)) for way in (0, 1))
+    by_text = _meet(places, forks, [group, "context"], "semi").groupBy(group, "digest")
+    return texts.join(
+        by_text.agg(stems.alias("stems"), endings.alias("endings")), [group, "digest"]
+    )
 
 
 def _with_wildcards(forks: DataFrame) -> DataFrame:
-    """One row per ``signature``: the texts around a wildcard at the fork, and maybe a later one."""
+    """One row per ``signature``: the texts around a wildcard after a stem, and maybe another."""
+    stem = F.left("text", "at")
     remainders = F.array(*[F.substr("text", F.col("at") + 1 + skipped) for skipped in (0, 1)])
     # An even cut falls between two characters, an odd one swallows one, and -1 is no cut at all.
+    # If one word only has characters added, the second cut follows the first at once.
+    before_endings = F.transform("endings", lambda ending: 2 * (F.length("rest") - ending))
+    cuts = F.concat(F.lit([-1, 0, 1]), before_endings, F.transform(before_endings, lambda c: c - 1))
     cut = F.col("cut")
     before = F.left("rest", F.shiftright(cut, 1))
     after = F.substr("rest", F.shiftright(cut + 1, 1) + 1)
-    signature = F.when(cut < 0, F.array("stem", "rest")).otherwise(F.array("stem", before, after))
+    signature = F.when(cut < 0, F.array(stem, "rest")).otherwise(F.array(stem, before, after))
     return (
-        forks.withColumn("rest", F.explode(F.array_distinct(remainders)))
-        .withColumn("cut", F.explode(F.sequence(F.lit(-1), F.length("rest") * 2)))
+        forks.withColumn("at", F.explode("stems"))
+        .withColumn("rest", F.explode(F.array_distinct(remainders)))
+        .withColumn("cut", F.explode(F.array_distinct(cuts)))
+        .where(cut.between(-1, 2 * F.length("rest")))
         .withColumn("signature", signature)
     )
 
 
-def _wildcard_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -> DataFrame:
+def wildcard_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -> DataFrame:
+    """Each asked word with a few ``nearest`` candidates per signature, the best among them."""
     texts = asked.select(group, F.col(word).alias("text"), F.lit(True).alias("asked"))
     texts = texts.union(known.select(group, "nearest", F.lit(False)))
-    short = texts.where(F.length("text") <= SHORT_WORD + MAX_EDITS)
-    signed = _with_wildcards(_at_forks(short, group).repartition(group, "text"))
+    texts = texts.withColumn("digest", F.xxhash64("text")).repartition(group, "digest")
+    signed = _with_wildcards(materialize(_forks(texts, group), "forks"))
 
     # Two words per signature, because the least may be the asked word itself.
     place = F.dense_rank().over(Window.partitionBy(group, "signature").orderBy("text"))
@@ -93,27 +108,3 @@ def _wildcard_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -
     offered = least.select(group, "signature", F.col("text").alias("nearest"))
     pairs = _meet(signed.where("asked"), offered, [group, "signature"])
     return pairs.select(group, F.col("text").alias(word), "nearest")
-
-
-def _with_pieces(rows: DataFrame, word: str, slack: int) -> DataFrame:
-    """One row per ``piece`` of a long word of each ``size`` within ``slack``, shifted as far."""
-
-    def around(centre: Column) -> Column:
-        return F.explode(F.sequence(centre - slack, centre + slack))
-
-    width = F.floor(F.col("size") / _PIECES).cast("int")
-    return (
-        rows.withColumn("size", around(F.length(word)))
-        .where(F.col("size") > SHORT_WORD)
-        .withColumn("part", F.explode(F.lit(list(range(_PIECES)))))
-        .withColumn("start", around(F.col("part") * width + 1))
-        .where(F.col("start") > 0)
-        .withColumn("piece", F.substring(word, F.col("start"), width))
-        .drop("start")
-    )
-
-
-def _piece_pairs(asked: DataFrame, known: DataFrame, group: str, word: str) -> DataFrame:
-    probes, pieces = _with_pieces(asked, word, MAX_EDITS), _with_pieces(known, "nearest", 0)
-    pairs = _meet(probes, pieces, [group, "size", "part", "piece"])
-    return pairs.select(group, word, "nearest")

@@ -14,7 +14,7 @@ from haulbook.distributed import ordered
 from haulbook.distributed.concurrent import once, run_together
 from haulbook.distributed.graphs import connected_components, trace_roots
 from haulbook.distributed.joins import skew_join
-from haulbook.distributed.spelling import SHORT_WORD, nearest_spelling
+from haulbook.distributed.spelling import nearest_spelling, wildcard_pairs
 from haulbook.operators.pruning import covering_spans
 
 
@@ -144,7 +144,7 @@ def test_nearest_spelling_at_every_length(spark, few_words):
             word = word[:at] + draw.choice(["", *letters]) + word[at + draw.randrange(2) :]
         return word or "a"
 
-    lengths = [1, 2, 3, 4, 7, 7, 12, 25, 150] * 4 + [*range(SHORT_WORD - 2, SHORT_WORD + 6)] * 4
+    lengths = [1, 2, 3, 4, 7, 7, 12, 25, 150] * 4 + [*range(98, 106)] * 4
     stems = ["".join(draw.choices(letters, k=length)) for length in lengths]
     known = sorted({*stems, *map(mistyped, stems)})
     asked = sorted({mistyped(stem) for stem in stems * 3})
@@ -171,6 +171,18 @@ def test_a_crowded_group_with_a_long_common_beginning_forms_no_pairs(spark):
     assert found.where("distance = 1 AND w = concat(nearest, 'x')").count() == 5000
 
 
+@pytest.mark.parametrize("pattern", ["n" * 150 + "%04d", "n" * 80 + "%04d" + "th battery" * 9])
+def test_long_words_that_share_most_of_their_text_have_few_candidates_each(spark, pattern):
+    def numbered(column, first):
+        word = f"format_string('{pattern}', id) AS {column}"
+        return spark.range(first, 2000, 2).selectExpr("1 AS site", word)
+
+    asked, known = numbered("w", 1), numbered("nearest", 0)
+    assert wildcard_pairs(asked, known, "site", "w").distinct().count() < 30 * 1000
+    found = nearest_spelling(asked, known.toDF("site", "w"), "site", "w").select("w", "nearest")
+    assert dict(found.collect()) == {pattern % n: pattern % (n - n % 10) for n in range(1, 2000, 2)}
+
+
 @given(st.sets(st.integers(0, 300)), st.integers(0, 3), st.integers(1, 5))
 def test_spans_cover_every_day_and_its_margin(days, margin, max_spans):
     spans = covering_spans(list(days), margin, max_spans)
