@@ -1 +1,5 @@
 """Small statistical models learnt from the ledger and the daily table."""
+
+
+class NotSettledError(RuntimeError):
+    """An iterative fit did not reach its tolerance, so it has no result to give."""

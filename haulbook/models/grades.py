@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.accounting import is_live, is_oil
+from haulbook.models import NotSettledError
 from haulbook.sources.scratch import materialize
 
 Point = tuple[float, float]
 
 _AXES = ("mean_gravity", "mean_bsw")
-_MAX_ITERATIONS = 100
-
-# Iteration ends once no more than this share of the tanks changes grade.
-_SETTLED_SHARE = 0.001
 
 # Relative differences below this come from the order of summation, not from the oil.
 _NOISE = 1e-10
@@ -29,12 +26,20 @@ def tank_qualities(ledger: DataFrame, min_tickets: int = 5) -> DataFrame:
     return tanks.where(F.col("tickets") >= min_tickets).drop("tickets")
 
 
-def cluster_crude_grades(ledger: DataFrame, grades: int = 4) -> DataFrame:
+def cluster_crude_grades(
+    ledger: DataFrame, grades: int = 4, settled_share: float = 0.001, max_iterations: int = 1000
+) -> DataFrame:
     """Give each tank a ``grade``, numbered from the heaviest crude to the lightest.
 
     Iteration starts from bands of gravity with about equally many tanks, not from random centres.
     That makes grades repeatable and never worse than the bands, and it is why MLlib's k-means,
     which cannot be given a start, is not used. Each iteration is one aggregation by grade.
+
+    Args:
+        settled_share: Iteration ends once no more than this share of the tanks changes grade.
+
+    Raises:
+        NotSettledError: If that takes more than ``max_iterations``.
     """
     tanks = materialize(tank_qualities(ledger), "qualities")
     band_ends = F.percentile_approx("mean_gravity", [(n + 1) / grades for n in range(grades)])
@@ -42,7 +47,7 @@ def cluster_crude_grades(ledger: DataFrame, grades: int = 4) -> DataFrame:
     grade = F.lit(0)
     if ends:
         band = sum((F.col("mean_gravity") > end).cast("int") for end in ends)
-        grade = _settle(tanks, band, grades, spreads)
+        grade = _settle(tanks, band, grades, spreads, settled_share, max_iterations)
     return tanks.select("tank_id", *_AXES, (grade + 1).alias("grade"))
 
 
@@ -64,11 +69,18 @@ def _nearest(centres: list[Point], spreads: list[float | None]) -> Column:
     return F.array_min(F.array(*[candidate(*numbered) for numbered in enumerate(centres)]))
 
 
-def _settle(tanks: DataFrame, group: Column, grades: int, spreads: list[float | None]) -> Column:
+def _settle(
+    tanks: DataFrame,
+    group: Column,
+    grades: int,
+    spreads: list[float | None],
+    settled_share: float,
+    max_iterations: int,
+) -> Column:
     """Lloyd's algorithm from a first grouping. Returns the final one, numbered by gravity."""
     means = [F.avg(axis) for axis in _AXES]
     centres = sorted({tuple(row[1:]) for row in tanks.groupBy(group).agg(*means).collect()})
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         nearest = _nearest(centres, spreads)
         previous, group = group, nearest["index"]
         outlier = F.max(F.struct(nearest["distance"], *_AXES)).alias("outlier")
@@ -81,6 +93,6 @@ def _settle(tanks: DataFrame, group: Column, grades: int, spreads: list[float |
         distance, *farthest = max(row.outlier for row in groups)
         if len(centres) < grades and distance > _NOISE**2:
             centres.append(tuple(farthest))  # An empty grade restarts at the worst served tank.
-        elif sum(row.moves for row in groups) <= _SETTLED_SHARE * sum(row.tanks for row in groups):
-            break
-    return (F.array_position(F.lit([row.group for row in groups]), group) - 1).cast("int")
+        elif sum(row.moves for row in groups) <= settled_share * sum(row.tanks for row in groups):
+            return (F.array_position(F.lit([row.group for row in groups]), group) - 1).cast("int")
+    raise NotSettledError(f"the grades still change after {max_iterations} iterations")

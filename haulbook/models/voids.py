@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulbook import codes
 from haulbook.functions.numbers import clip
+from haulbook.models import NotSettledError
 from haulbook.sources.scratch import materialize
 
 # Per reading: the least and greatest believable value, and the usual one that replaces a null.
@@ -32,10 +33,15 @@ def _features() -> Column:
     return array_to_vector(F.array(*flags, *readings))
 
 
-def predict_voided_tickets(ledger: DataFrame, start: date) -> DataFrame:
+def predict_voided_tickets(
+    ledger: DataFrame, start: date, tolerance: float = 1e-4, max_iterations: int = 1000
+) -> DataFrame:
     """Fit a logistic regression on the rows before ``start``, and score the rows from then on.
 
     If history shows only one outcome, or none, there is nothing to learn and all scores are equal.
+
+    Raises:
+        NotSettledError: If the fit has not converged to ``tolerance`` before ``max_iterations``.
     """
     shown = ["tank_id", "ticket_number", "record_date", "voided"]
     rows = ledger.dropna(subset="delete_flag").withColumns(
@@ -49,6 +55,8 @@ def predict_voided_tickets(ledger: DataFrame, start: date) -> DataFrame:
     void_rate = training.agg(F.avg("label")).first()[0] or 0.0
     if void_rate in (0.0, 1.0):
         return later.select(*shown, F.lit(void_rate).alias("void_score"))
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=1e-3, maxIter=max_iterations, tol=tolerance).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        raise NotSettledError(f"the regression still improves after {max_iterations} iterations")
     score = vector_to_array(F.col("probability"))[1]
     return model.transform(later).select(*shown, score.alias("void_score"))

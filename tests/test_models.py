@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook import read_tables
-from haulbook.models import forecast, net_barrels, queries, voids
+from haulbook.models import NotSettledError, forecast, grades, net_barrels, queries, voids
 from tests.building import booking, read_rows, stock, write_folder
 from tests.comparing import assert_same_rows, rows_of
 
@@ -157,3 +157,11 @@ def test_there_are_as_many_grades_as_distinct_tanks_allow(spark, tmp_path, gravi
     ]
     found = queries.cluster_crude_grades(spark, write_folder(tmp_path, run_tickets=ledger))
     assert_sound_grades(result(found), grades)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, larger_sample):
+    ledger = read_tables(spark, larger_sample)["run_tickets"]
+    with pytest.raises(NotSettledError):
+        grades.cluster_crude_grades(ledger, max_iterations=1)
+    with pytest.raises(NotSettledError):
+        voids.predict_voided_tickets(ledger, VOID_START, max_iterations=1)
