@@ -59,7 +59,7 @@ def processed_ticket_check(tables: Tables, config: LoadConfig = STANDARD) -> Dat
 def ledger_duplicate_groups(ledger: DataFrame, config: LoadConfig = STANDARD) -> DataFrame:
     """Tickets booked repeatedly on a tank, each booking within the matching band of the last."""
     identified = ledger.where(is_live() & is_filled("ticket_number")).dropna(subset=TANK_DAY)
-    days = identified.groupBy(*TANK_DAY, fold("ticket_number").alias("ticket")).agg(
+    days = identified.groupBy(*TANK_DAY, fold("ticket_number", config).alias("ticket")).agg(
         F.count("*").alias("row_count"),
         F.sum("net_barrels").alias("total_net"),
         F.max("net_barrels").alias("largest_net"),

@@ -18,12 +18,16 @@ from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED
 from haulbook.functions.accounting import barrels_differ, is_live, is_writable
 from haulbook.functions.dates import month_of
 from haulbook.functions.gauges import gauge_from_quarters
+from haulbook.functions.ordering import processing_sequence
 from haulbook.functions.text import fold, is_filled
 from haulbook.operators.charts import Charts
 from haulbook.operators.daily import TANK_DAY
+from haulbook.operators.ledger import LEDGER_COLUMNS
 from haulbook.operators.pruning import near_batch_dates
+from haulbook.operators.seals import RETIRED
 from haulbook.plans.load import Load
 from haulbook.reports.ledger_checks import ledger_duplicate_groups
+from haulbook.sources.scratch import materialize
 from haulbook.sources.tables import Tables
 
 _MONTH_DAYS = 31
@@ -119,15 +123,25 @@ def mapped_volume_impact(load: Load) -> DataFrame:
 
 
 def seal_order_impact(load: Load) -> DataFrame:
-    """Seals that a load fits and leaves on, because the removing ticket acted too early."""
+    """Seals that a load fits and leaves on, but would retire if its tickets acted in time order."""
+    corrections = replace(load.config.corrections, order_by_ticket_time=True)
+    by_time = replace(load.config, corrections=corrections)
+    reordered = load.staged.withColumn("sequence", processing_sequence(by_time))
+    actual, timely = run_together(
+        reordered.sparkSession, load.seals, Load(
+            load.tables, load.run_time, by_time, reordered
+        ).seals
+    )
+    seal = {"number": fold("seal_number", load.config), "tank_id": F.col("object_id")}
+    retired_in_time = timely.where(RETIRED).withColumns(seal).select(*seal).distinct()
     removals = (
         load.staged.where(is_filled("seal_on"))
-        .groupBy(fold("seal_off").alias("number"), "tank_id")
+        .groupBy(fold("seal_off", load.config).alias("number"), "tank_id")
         .agg(F.max_by("record_id", "sequence").alias("removed_by"))
     )
     still_on = ~F.col("on_flag").eqNullSafe(codes.SEAL_RETIRED)
-    fitted = load.seals().where((F.col(ACTION) != KEPT) & still_on)
-    missed = skew_join(fitted, removals, {"number": fold("seal_number"), "tank_id": "object_id"})
+    fitted = actual.where((F.col(ACTION) != KEPT) & still_on)
+    missed = skew_join(skew_join(fitted, retired_in_time, seal, "semi"), removals, seal, "left")
     return missed.selectExpr(
         "object_id AS tank_id", "seal_number", "date_on", "ticket_number_on", "removed_by"
     )
@@ -136,11 +150,23 @@ def seal_order_impact(load: Load) -> DataFrame:
 def double_booking_impact(load: Load) -> DataFrame:
     """Tickets that a load inserts repeatedly, because they were resent before it could book one.
 
-    ``surplus_barrels`` is what the ledger gains beyond the largest of the versions.
+    ``surplus_barrels`` is what the ledger gains beyond the largest of the versions. A ticket
+    without a number or a date is known only by its content, so only its exact resends count.
     """
-    inserted = load.ledger().where(F.col(ACTION) == INSERTED)
-    surplus = F.col("total_net") - F.col("largest_net")
-    return ledger_duplicate_groups(inserted, load.config).withColumn("surplus_barrels", surplus)
+    inserted = materialize(load.ledger().where(F.col(ACTION) == INSERTED), "inserted")
+    unmatchable = inserted.where(~is_filled("ticket_number") | F.isnull("record_date"))
+    resent = unmatchable.groupBy(*LEDGER_COLUMNS).count().where(F.col("count") > 1)
+    by_content = resent.select(
+        "tank_id",
+        fold("ticket_number").alias("ticket"),
+        F.col("record_date").alias("first_date"),
+        F.col("record_date").alias("last_date"),
+        F.col("count").alias("row_count"),
+        (F.col("count") * F.col("net_barrels")).alias("total_net"),
+        F.col("net_barrels").alias("largest_net"),
+    )
+    groups = ledger_duplicate_groups(inserted, load.config).unionByName(by_content)
+    return groups.withColumn("surplus_barrels", F.col("total_net") - F.col("largest_net"))
 
 
 def corrections_impact(tables: Tables, run_time: datetime, config: LoadConfig) -> DataFrame:

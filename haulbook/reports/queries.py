@@ -221,7 +221,7 @@ def mapped_volume_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seal_order_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Seals that a load would leave on although one of its own tickets removed them."""
+    """Seals that a load would leave on only because it orders its tickets by record id."""
     return load_impact.seal_order_impact(Load(read_tables(spark, folder), AS_OF))
 
 

@@ -64,8 +64,13 @@ def top_tanks_by_state(daily: DataFrame, tanks: DataFrame, top: int = 10) -> Dat
     """
     produced = daily.dropna(subset="production_oil")
     months = produced.groupBy("tank_id", month_of("record_date").alias("month"))
-    # Dropping the noise of summation first lets an exact half go the same way in any row order.
-    totals = months.agg(F.round(F.round(F.sum("production_oil"), 7), 2).alias("production_oil"))
+    # A decimal sum is exact, so a half goes the same way in any row order. Readings too absurd for
+    # the decimal are added as doubles.
+    barrels = F.col("production_oil")
+    in_range = F.abs(barrels) < 1e15
+    exact = F.round(F.sum(F.when(in_range, barrels).otherwise(0).cast("decimal(38, 18)")), 2)
+    absurd = F.sum(F.when(in_range, 0).otherwise(barrels))
+    totals = months.agg((exact.cast("double") + absurd).alias("production_oil"))
     ranking = Window.partitionBy("state_id", "month").orderBy(F.desc("production_oil"), "tank_id")
     return (
         totals.join(tanks.where(is_oil()).select("tank_id", "tank_name", "state_id"), "tank_id")
