@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
 from haulbook.functions.accounting import is_live
-from haulbook.operators.charts import chart_points
+from haulbook.operators.charts import SiteRule, chart_points
+
+
+def _drop() -> Column:
+    return F.col("open_total_inches") - F.col("close_total_inches")
+
+
+def _measured_hauls(ledger: DataFrame) -> DataFrame:
+    return ledger.where(is_live() & (F.col("gross_barrels") > 0) & (_drop() > 0))
+
+
+def tank_factors(ledger: DataFrame, min_tickets: int = 5) -> DataFrame:
+    """Each tank's ``barrels_per_inch``: the least-squares slope of gross barrels on the drop."""
+    slope = F.try_divide(F.sum(_drop() * F.col("gross_barrels")), F.sum(_drop() * _drop()))
+    by_tank = _measured_hauls(ledger).groupBy("tank_id")
+    fits = by_tank.agg(F.count("*").alias("tickets"), slope.alias("barrels_per_inch"))
+    return fits.where(F.col("tickets") >= min_tickets)
+
+
+def volumes_by_factor(ledger: DataFrame) -> SiteRule:
+    """A volume rule for a site without charts: the height times the tank's fitted factor."""
+
+    def barrels(tank: Column, day: Column, feet: Column, inch: Column, quarters: Column) -> Column:
+        return (12.0 * feet + inch + quarters / 4) * F.col("barrels_per_inch")
+
+    return SiteRule(barrels, tank_factors(ledger).drop("tickets"))
 
 
 def fit_tank_factor(ledger: DataFrame, strapping: DataFrame, min_tickets: int = 5) -> DataFrame:
-    """Fit gross barrels to the drop in level, by least squares through the origin.
+    """The ``tank_factors`` with their errors, to stand in for a missing chart or check one.
 
-    The factor can stand in for a missing chart or check an existing one. Residuals take a second
-    pass: deriving them from the first pass's sums loses all precision when the fit is good.
+    Residuals take a second pass: deriving them from the first pass's sums loses all precision when
+    the fit is good.
     """
-    drop = F.col("open_total_inches") - F.col("close_total_inches")
-    gross = F.col("gross_barrels")
-    hauls = ledger.where(is_live() & (gross > 0) & (drop > 0))
-    slope = F.try_divide(F.sum(drop * gross), F.sum(drop * drop))
-    fits = hauls.groupBy("tank_id").agg(
-        F.count("*").alias("tickets"), slope.alias("barrels_per_inch")
-    )
-    residual = gross - F.col("barrels_per_inch") * drop
+    residual = F.col("gross_barrels") - F.col("barrels_per_inch") * _drop()
     scored = (
-        skew_join(hauls, fits.where(F.col("tickets") >= min_tickets), ["tank_id"])
+        skew_join(_measured_hauls(ledger), tank_factors(ledger, min_tickets), ["tank_id"])
         .groupBy("tank_id", "tickets", "barrels_per_inch")
         .agg(F.sqrt(F.avg(residual * residual)).alias("rms_error"))
     )

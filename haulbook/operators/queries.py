@@ -1,4 +1,7 @@
-"""Named queries that show one step of the load at a time, on a folder of tables."""
+"""Named queries that show one step of the load at a time, on a folder of tables.
+
+Those that write a table put it into the ``output`` folder, or without one into scratch space.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,12 @@ _log = logging.getLogger(__name__)
 _STOCK = ("beginning_oil", "ending_oil", "total_runs_oil", "production_oil")
 
 
+def _written(rows: DataFrame, name: str, output: str | None) -> DataFrame:
+    path = f"{output}/{name}.parquet" if output else scratch_path(rows.sparkSession, name)
+    _log.info("Writing %s to %s", name, path)
+    return write_table(rows, path)
+
+
 def parse_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticket's dates, volumes and gauges as typed values, and whether all could be read."""
     return inbox.type_tickets(read_tables(spark, folder)["inbox"]).select(
@@ -42,10 +51,12 @@ def parse_tickets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quarantine_bad_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_numbers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write unreadable pending tickets to a quarantine table, and list each bad field."""
     rejected = inbox.malformed_tickets(inbox.scan_pending(read_tables(spark, folder)["inbox"]))
-    return inbox.malformed_values(materialize(rejected, "quarantine"))
+    return inbox.malformed_values(_written(rejected, "quarantine", output))
 
 
 def ticket_record_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,23 +175,23 @@ def match_date_band(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _merged_ledger(load: Load) -> DataFrame:
-    report = scratch_path(load.staged.sparkSession, "update-problems")
-    write_table(load.update_problems(), report)
-    _log.info("Competing updates and zero denominators are listed in %s", report)
+def _merged_ledger(load: Load, output: str | None) -> DataFrame:
+    _written(load.update_problems(), "update_problems", output)
     return load.ledger().select(*ledger.LEDGER_COLUMNS, F.col(ACTION).alias("action"))
 
 
 def upsert_changed_tickets(
-    spark: SparkSession, folder: str, run_time: datetime = AS_OF
+    spark: SparkSession, folder: str, run_time: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:
     """The ledger after the direct route's merge, which rewrites a row only for a new net."""
-    return _merged_ledger(Load(read_tables(spark, folder), run_time, DIRECT_ONLY))
+    return _merged_ledger(Load(read_tables(spark, folder), run_time, DIRECT_ONLY), output)
 
 
-def upsert_all_tickets(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+def upsert_all_tickets(
+    spark: SparkSession, folder: str, run_time: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """The ledger after the crosswalk route's merge, which rewrites every row it matches."""
-    return _merged_ledger(Load(read_tables(spark, folder), run_time, MAPPED_ONLY))
+    return _merged_ledger(Load(read_tables(spark, folder), run_time, MAPPED_ONLY), output)
 
 
 def daily_run_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,18 +280,18 @@ def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select(*SCHEMAS["inbox"])
 
 
-def merge_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+def merge_daily_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the daily table with run totals refreshed from the ledger and missing days added."""
     tables = read_tables(spark, folder)
     merged = daily.refresh_run_totals(tables["tank_daily"], tables["run_tickets"])
-    return materialize(merged, "tank-daily").select(
+    return _written(merged, "tank_daily", output).select(
         *daily.TANK_DAY, "data_source_code", *_STOCK, F.col(ACTION).alias("action")
     )
 
 
-def restate_daily_stock(spark: SparkSession, folder: str) -> DataFrame:
+def restate_daily_stock(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the daily table with all stock recomputed from the charts and carried day to day."""
     tables = read_tables(spark, folder)
     restated = daily.restate_daily_stock(tables["tank_daily"], Charts(tables["strapping"]))
-    written = materialize(restated, "tank-daily")
+    written = _written(restated, "tank_daily", output)
     return written.select(*daily.TANK_DAY, is_writable().alias("restated"), *_STOCK)

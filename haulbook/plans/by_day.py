@@ -13,6 +13,7 @@ from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION, KEPT
 from haulbook.plans.load import Load
 from haulbook.sources.scratch import materialize
+from haulbook.sources.snapshots import SnapshotWriter, open_snapshot, publish_once
 from haulbook.sources.tables import Tables
 
 
@@ -34,19 +35,25 @@ class LedgerByDay:
         """The rows stored right now. Filters on ``record_date`` skip whole folders."""
         return self._spark.read.schema(self._schema).parquet(self._folder)
 
-    def publish(self, booked: DataFrame) -> None:
+    def publish(self, booked: DataFrame, work_folder: str) -> None:
         """Store the ``Load.ledger`` of a load on these rows, replacing only the days it changes.
 
-        The load's other tables depend on the old days, so write those first.
+        The new days are committed in ``work_folder`` before any is swapped in. After a stop, a call
+        with the same folder finishes from those and ignores ``booked``, which would now rest on a
+        half-new ledger; after the end it does nothing. The load's other tables depend on the old
+        days, so write those first.
         """
-        changed = booked.where(F.col(ACTION) != KEPT).select("record_date").distinct()
-        days = [day for (day,) in changed.collect()]
-        on_changed_day = F.col("record_date").isin([day for day in days if day])
-        if None in days:
-            on_changed_day |= F.isnull("record_date")
-        writer = _day_writer(booked.where(on_changed_day).drop(ACTION))
-        # Spark writes the new days aside and swaps them in only once all of them are complete.
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
+        new_days = open_snapshot(self._spark, work_folder)
+        if new_days is None:
+            attempt = SnapshotWriter(self._spark, work_folder)
+            attempt.write("days", _on_changed_days(booked).drop(ACTION))
+            new_days = attempt.commit()
+
+        def swap() -> None:
+            writer = _day_writer(new_days["days"]).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self._folder)
+
+        publish_once(self._spark, work_folder, swap)
 
     def day_totals(self) -> DataFrame:
         """Per stored day: its rows, its net barrels, and the name of one of its files."""
@@ -57,13 +64,29 @@ class LedgerByDay:
         )
 
 
+def _on_changed_days(booked: DataFrame) -> DataFrame:
+    """Days are fetched as numbers: a placeholder date can be booked outside Python's years."""
+    number = F.unix_date("record_date")
+    days = [
+        day for (day,) in booked.where(F.col(ACTION) != KEPT).select(number).distinct().collect()
+    ]
+    dates = [F.date_from_unix_date(F.lit(day)) for day in days if day is not None]
+    return booked.where(
+        F.col("record_date").isin(dates) | (F.isnull("record_date") & (None in days))
+    )
+
+
 def _day_writer(ledger: DataFrame) -> DataFrameWriter:
     """Rebalancing gives a quiet day one file and spreads a busy day over many tasks."""
     return ledger.hint("rebalance", "record_date").write.partitionBy("record_date")
 
 
 def publish_and_report(
-    stored: LedgerByDay, tables: Tables, run_time: datetime, config: LoadConfig = STANDARD
+    stored: LedgerByDay,
+    tables: Tables,
+    work_folder: str,
+    run_time: datetime,
+    config: LoadConfig = STANDARD,
 ) -> DataFrame:
     """Publish a load, then give each day's totals and whether it was ``rewritten``.
 
@@ -71,7 +94,8 @@ def publish_and_report(
     """
     old_files = stored.day_totals().select("record_date", F.col("file_name").alias("old_name"))
     before = materialize(old_files, "days")
-    stored.publish(Load(tables.replace(run_tickets=stored.read()), run_time, config).ledger())
+    load = Load(tables.replace(run_tickets=stored.read()), run_time, config)
+    stored.publish(load.ledger(), work_folder)
     days = skew_join(stored.day_totals(), before, ["record_date"], "left", nulls_match=True)
     rewritten = ~F.col("file_name").eqNullSafe(F.col("old_name"))
     return days.select("record_date", "row_count", "net_barrels", rewritten.alias("rewritten"))

@@ -19,12 +19,21 @@ class ChangeSetError(RuntimeError):
 
 
 def export_changes(before: Tables, after: Snapshot, folder: str) -> Snapshot:
-    """Write the change set of each changed table. They are committed only if all of them verify."""
+    """Write the change set of each changed table. They are committed only if all of them verify.
+
+    Folders that both versions of a table share cancel out, so only the replaced ones are read.
+    """
     writer = SnapshotWriter(after.spark, folder)
 
+    def replaced_parts(name: str) -> tuple[DataFrame, DataFrame]:
+        if name not in before.locations:
+            return before[name], after[name]
+        old, new = before.locations[name], after.locations[name]
+        return old.without(new).read(after.spark), new.without(old).read(after.spark)
+
     def export(name: str) -> None:
-        changes = writer.write(name, change_set(before[name], after[name]))
-        if not leads_to(before[name], changes, after[name]):
+        old, new = replaced_parts(name)
+        if not leads_to(old, writer.write(name, change_set(old, new)), new):
             raise ChangeSetError(f"the change set of {name} does not reproduce the new table")
 
     run_together(after.spark, *[partial(export, name) for name in CHANGED_TABLES])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
+from haulbook.config import LoadConfig
 from haulbook.functions.accounting import is_live, is_tank_seal
 from haulbook.sources.snapshots import Snapshot
 from haulbook.sources.tables import Tables
@@ -52,3 +53,22 @@ def control_totals(tables: Tables | Snapshot, staged: DataFrame) -> DataFrame:
     )
     per_tank = tables["tanks"].select("tank_id").join(totals, "tank_id", "left")
     return per_tank.fillna(0, ["tickets_loaded", "ledger_rows", "seal_rows", "seals_retired"])
+
+
+def lookup_misses(tables: Tables | Snapshot, config: LoadConfig) -> DataFrame:
+    """Per tank: the ledger rows without a hauler, and the seals of the default type.
+
+    Those are what a submitter or a seal location gets if it is spelled in a way that is not known.
+    """
+    no_hauler = tables["run_tickets"].where(F.col("hauler_id") == 0)
+    no_type = tables["seals"].where(
+        is_tank_seal() & (F.col("seal_type") == config.default_seal_type)
+    )
+    misses = no_hauler.selectExpr("tank_id", "true AS booked").union(
+        no_type.selectExpr("object_id", "false")
+    )
+    counts = misses.groupBy("tank_id").agg(
+        F.count_if("booked").alias("rows_without_hauler"),
+        F.count_if(~F.col("booked")).alias("default_type_seals"),
+    )
+    return tables["tanks"].select("tank_id").join(counts, "tank_id", "left").fillna(0)

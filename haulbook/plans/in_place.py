@@ -10,22 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
-from haulbook.plans.jobs import begin_load, write_tables
-from haulbook.sources import files
+from haulbook.distributed.joins import skew_join
+from haulbook.operators.charts import Volumes, volumes_name
+from haulbook.plans.jobs import begin_load, run_details, write_tables
 from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
-from haulbook.sources.snapshots import Snapshot, SnapshotWriter, finished_run
+from haulbook.sources.scratch import materialize
+from haulbook.sources.snapshots import (
+    Snapshot,
+    SnapshotWriter,
+    finished_run,
+    open_snapshot,
+    publish_once,
+)
 from haulbook.sources.tables import Tables, read_named_tables
 
-_PUBLISHED = "_PUBLISHED"
-
 
 def create_named_tables(
-    spark: SparkSession, tables: Tables, names: Mapping[str, str], folder: str
+    spark: SparkSession, tables: Tables, names: Mapping[str, str], folder: str | None = None
 ) -> None:
-    """Store the eight tables in a folder and enter them in the catalog under new names."""
+    """Enter copies of the eight tables in the catalog, stored in a folder or in its warehouse."""
 
     def create(name: str) -> None:
-        tables[name].write.saveAsTable(names[name], format="parquet", path=f"{folder}/{name}")
+        place = {"path": f"{folder}/{name}"} if folder else {}
+        tables[name].write.saveAsTable(names[name], format="parquet", **place)
 
     run_together(spark, *[partial(create, name) for name in SCHEMAS])
 
@@ -36,6 +43,7 @@ def load_in_place(
     work_folder: str,
     run_time: datetime,
     config: LoadConfig = STANDARD,
+    charts: Volumes | None = None,
 ) -> Snapshot:
     """Load the pending tickets and replace the contents of the four changed tables.
 
@@ -43,20 +51,19 @@ def load_in_place(
     as files in ``work_folder``; no staging table enters the catalog. A run that stops while
     replacing tables finishes from those files when it is started again, rather than booking the
     same tickets on a half-new ledger. Nothing else may write the tables during the replacement.
+
+    Args:
+        charts: The site's own way from gauge to barrels. The strapping table is then not needed.
     """
-    details = {
-        "input": repr(sorted(names.items())),
-        "run_time": run_time.isoformat(),
-        "config": repr(config),
-    }
+    details = run_details(repr(sorted(names.items())), run_time, config)
+    details["volumes"] = volumes_name(charts)
     result = finished_run(spark, work_folder, details)
     if result is None:
         writer = SnapshotWriter(spark, work_folder)
-        write_tables(begin_load(read_named_tables(spark, names), writer, run_time, config), writer)
+        load = begin_load(read_named_tables(spark, names), writer, run_time, config, charts)
+        write_tables(load, writer, in_parts=False)
         result = writer.commit(details)
-    if not files.exists(spark, f"{work_folder}/{_PUBLISHED}"):
-        _publish(result, names, work_folder)
-        files.create_text(spark, f"{work_folder}/{_PUBLISHED}", "")
+    publish_once(spark, work_folder, partial(_publish, result, names, work_folder))
     return result
 
 
@@ -65,21 +72,36 @@ def _publish(result: Snapshot, names: Mapping[str, str], work_folder: str) -> No
         rows.write.insertInto(names[name], overwrite=True)
 
     run_together(result.spark, *[partial(replace, name, result[name]) for name in BOOKED_TABLES])
-    replace("inbox", _with_arrivals(result["inbox"], names["inbox"], f"{work_folder}/arrivals"))
+    replace("inbox", _caught_up(result["inbox"], names["inbox"], work_folder))
 
 
-def _with_arrivals(acknowledged: DataFrame, table: str, folder: str) -> DataFrame:
-    """Add the tickets that reached the inbox table after the run had read it, still pending.
+def _caught_up(acknowledged: DataFrame, table: str, work_folder: str) -> DataFrame:
+    """The new inbox with the tickets that arrived, and without those purged, since it was read.
 
-    They are set aside in a folder first, so they survive a stop in the middle of the replacement.
+    Both are set aside first, so they survive a stop in the middle of the replacement. Such a stop
+    can itself empty the table, so only what was missing before the first attempt counts as purged.
     """
     spark = acknowledged.sparkSession
     spark.catalog.refreshTable(table)
     current = spark.table(table)
-    if current.count() != acknowledged.count():
-        is_known = current["record_id"] == acknowledged["record_id"]
-        current.join(acknowledged, is_known, "anti").write.mode("append").parquet(folder)
-    if not files.exists(spark, folder):
-        return acknowledged
-    arrivals = spark.read.schema(acknowledged.schema).parquet(folder)
-    return acknowledged.unionByName(arrivals.dropDuplicates(["record_id"]))
+
+    def lacking_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return skew_join(rows, other.select("record_id"), ["record_id"], "anti")
+
+    def purged() -> DataFrame:
+        noted = open_snapshot(spark, f"{work_folder}/purged")
+        if noted is None:
+            writer = SnapshotWriter(spark, f"{work_folder}/purged")
+            writer.write("ids", lacking_in(acknowledged.select("record_id"), current))
+            noted = writer.commit()
+        return noted["ids"]
+
+    def arrived() -> DataFrame:
+        # The ids go first, so that the few new ones can pick their rows without a shuffle of all.
+        new_ids = materialize(lacking_in(current.select("record_id"), acknowledged), "arrivals")
+        folder = f"{work_folder}/arrivals"
+        skew_join(current, new_ids, ["record_id"], "semi").write.mode("append").parquet(folder)
+        return spark.read.schema(acknowledged.schema).parquet(folder).dropDuplicates(["record_id"])
+
+    gone, new = run_together(spark, purged, arrived)
+    return lacking_in(acknowledged, gone).unionByName(new)

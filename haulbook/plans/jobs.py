@@ -1,8 +1,12 @@
 """Running a load against stored tables: once, on a schedule, as a backfill or as a dry run.
 
-A run never changes its input. Its output folder gets the four changed tables and three records of
-the run (``staged``, ``quarantine`` and ``update_problems``), and points to the other four tables
-where they are, so it can be the input of the next run.
+A run never changes its input. Its output folder gets what it changed of the four changed tables and
+three records of the run (``staged``, ``quarantine`` and ``update_problems``), and points to all
+else where it is, so it can be the input of the next run.
+
+The first run on plain tables lays the ledger, daily table and seals out by week, and sets the
+pending tickets apart from the others. Later runs rewrite only those tickets and the weeks they
+touch.
 """
 
 from __future__ import annotations
@@ -13,19 +17,25 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from haulbook import codes
 from haulbook.config import MAPPED, STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.merge import ACTION
+from haulbook.operators.charts import Volumes, volumes_name
 from haulbook.operators.daily import SET_BY
 from haulbook.operators.inbox import reopen_month
 from haulbook.operators.seals import RETIRED
 from haulbook.plans.load import Load, list_problems, store_batch
 from haulbook.sources import files
-from haulbook.sources.schemas import SCHEMAS
+from haulbook.sources.schemas import BOOKED_TABLES, BOOKING_DATES, SCHEMAS, check_schema
 from haulbook.sources.scratch import materialize, scratch_scope
-from haulbook.sources.snapshots import Snapshot, SnapshotWriter, finished_run, open_snapshot
-from haulbook.sources.tables import Tables, locate_tables, read_tables
+from haulbook.sources.snapshots import PART, Snapshot, SnapshotWriter, finished_run, open_snapshot
+from haulbook.sources.tables import Tables, read_tables
+from haulbook.sources.weeks import by_week
+
+_PENDING, _SETTLED = "pending", "settled"
 
 
 class LoadRejectedError(RuntimeError):
@@ -58,34 +68,56 @@ def preflight(tables: Tables, run_time: datetime, config: LoadConfig = STANDARD)
 
 
 def begin_load(
-    tables: Tables, writer: SnapshotWriter, run_time: datetime, config: LoadConfig
+    tables: Tables,
+    writer: SnapshotWriter,
+    run_time: datetime,
+    config: LoadConfig,
+    charts: Volumes | None = None,
 ) -> Load:
     """Check every table that the load will read, and only then write its staged batch."""
-    needed = [name for name in SCHEMAS if name != "crosswalk" or MAPPED in config.routes]
+    unused = {"crosswalk": MAPPED not in config.routes, "strapping": charts is not None}
+    needed = [name for name in SCHEMAS if not unused.get(name)]
     run_together(writer.spark, *[partial(tables.__getitem__, name) for name in needed])
     staged = store_batch(tables, config, partial(writer.write, "staged"))
-    return Load(tables, run_time, config, staged)
+    return Load(tables, run_time, config, staged, charts)
+
 
+def on_concerned_weeks(load: Load, writer: SnapshotWriter) -> Load:
+    """The same load on just the weeks that it concerns, which the writer no longer lists."""
+    steps = [partial(writer.take_out, n, partial(load.weeks_concerned, n)) for n in BOOKED_TABLES]
+    return load.on(**dict(zip(BOOKED_TABLES, run_together(writer.spark, *steps))))
 
-def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> DataFrame:
-    """Write all that a load produces, the inbox last, and return that. The caller commits.
 
-    This uses the load up: its intermediate results are freed.
+def _in_parts(name: str, rows: DataFrame) -> DataFrame:
+    if name in BOOKING_DATES:
+        return by_week(rows, BOOKING_DATES[name])
+    part = F.when(F.col("record_status") == codes.PENDING, _PENDING).otherwise(_SETTLED)
+    return rows.withColumn(PART, part)
+
+
+def write_tables(load: Load, writer: SnapshotWriter, in_parts: bool = True) -> DataFrame:
+    """Add all that a load produces to the writer's tables, the inbox last, and return that.
+
+    The caller commits. This uses the load up: its intermediate results are freed. A strict load
+    is judged on its own problems, not on those that the writer has inherited.
 
     Args:
-        append: The load has only a part of each table, and the writer already has the rest.
+        in_parts: Whether to lay the tables out so that later runs can replace parts of them.
     """
 
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return writer.append(name, _in_parts(name, rows) if in_parts else rows)
+
     def write_reports() -> DataFrame:
         return list_problems(
-            writer.write("quarantine", load.quarantine()),
-            writer.write("update_problems", load.update_problems()),
+            writer.append("quarantine", load.quarantine()),
+            writer.append("update_problems", load.update_problems()),
         )
 
     steps = [
-        lambda: writer.write("run_tickets", load.ledger().drop(ACTION), append),
-        lambda: writer.write("tank_daily", load.daily().drop(SET_BY), append),
-        lambda: writer.write("seals", load.seals().drop(ACTION, RETIRED), append),
+        lambda: write("run_tickets", load.ledger().drop(ACTION)),
+        lambda: write("tank_daily", load.daily().drop(SET_BY)),
+        lambda: write("seals", load.seals().drop(ACTION, RETIRED)),
     ]
     with scratch_scope(writer.spark):
         if load.config.strict:
@@ -93,7 +125,26 @@ def write_tables(load: Load, writer: SnapshotWriter, append: bool = False) -> Da
         else:
             steps.append(write_reports)
         run_together(writer.spark, *steps)
-    return writer.write("inbox", load.inbox(), append)
+    return write("inbox", load.inbox())
+
+
+def run_details(source: str, run_time: datetime, config: LoadConfig) -> dict[str, str]:
+    """What a snapshot records of its run, to tell a restart from a different run."""
+    return {"input": source, "run_time": run_time.isoformat(), "config": repr(config)}
+
+
+def folder_run(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    config: LoadConfig,
+) -> dict[str, str]:
+    """The ``run_details`` of a job from one folder into another, which must differ."""
+    source = files.qualified(spark, input_folder)
+    if files.qualified(spark, output_folder) == source:
+        raise ValueError(f"a job cannot write into its own input folder: {input_folder}")
+    return run_details(source, run_time, config)
 
 
 def run_load(
@@ -104,6 +155,7 @@ def run_load(
     config: LoadConfig = STANDARD,
     reload_month: date | None = None,
     on_written: Callable[[str], None] | None = None,
+    charts: Volumes | None = None,
 ) -> Snapshot:
     """Load the pending tickets of one folder and commit the new tables in another.
 
@@ -113,22 +165,21 @@ def run_load(
     Args:
         reload_month: Also load the processed tickets that were hauled in this date's month again.
         on_written: Told the name of each table as soon as it is written.
+        charts: The site's own way from gauge to barrels. The strapping table is then not needed.
     """
-    details = {
-        "input": files.qualified(spark, input_folder),
-        "run_time": run_time.isoformat(),
-        "config": repr(config),
-        "reload_month": f"{reload_month:%Y-%m}" if reload_month else "",
-    }
-    if files.qualified(spark, output_folder) == details["input"]:
-        raise ValueError(f"a load cannot write into its own input folder: {input_folder}")
+    details = folder_run(spark, input_folder, output_folder, run_time, config)
+    details["reload_month"] = f"{reload_month:%Y-%m}" if reload_month else ""
+    details["volumes"] = volumes_name(charts)
     if finished := finished_run(spark, output_folder, details):
         return finished
     tables = read_tables(spark, input_folder)
+    writer = SnapshotWriter(spark, output_folder, tables.locations, on_written)
     if reload_month:
-        tables = tables.replace(inbox=reopen_month(tables["inbox"], reload_month))
-    writer = SnapshotWriter(spark, output_folder, locate_tables(spark, input_folder), on_written)
-    write_tables(begin_load(tables, writer, run_time, config), writer)
+        tickets = reopen_month(check_schema("inbox", writer.take_out("inbox")), reload_month)
+    else:
+        tickets = writer.take_out("inbox", lambda: [_PENDING])
+    load = begin_load(tables.replace(inbox=tickets), writer, run_time, config, charts)
+    write_tables(on_concerned_weeks(load, writer), writer)
     return writer.commit(details)
 
 
@@ -138,6 +189,7 @@ def run_schedule(
     output_folder: str,
     run_times: Sequence[datetime],
     config: LoadConfig = STANDARD,
+    charts: Volumes | None = None,
 ) -> list[Snapshot]:
     """Run one load per run time, each on the tables that the one before left.
 
@@ -149,7 +201,7 @@ def run_schedule(
         cutoff = None if run_time == max(run_times) else run_time
         folder = f"{output_folder}/run-{run_time:%Y%m%dT%H%M%S}"
         settings = replace(config, received_before=cutoff)
-        runs.append(run_load(spark, input_folder, folder, run_time, settings))
+        runs.append(run_load(spark, input_folder, folder, run_time, settings, charts=charts))
         input_folder = folder
     return runs
 

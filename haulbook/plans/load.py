@@ -12,13 +12,14 @@ from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import once
 from haulbook.distributed.merge import ACTION, KEPT
 from haulbook.operators import daily, inbox
-from haulbook.operators.charts import Charts
+from haulbook.operators.charts import Charts, Volumes
 from haulbook.operators.ledger import LedgerMerge
 from haulbook.operators.pruning import near_batch_dates
 from haulbook.operators.seals import apply_seal_events, seal_events, seals_concerned
 from haulbook.operators.staging import lookup_seal_type, stage_batch
 from haulbook.sources.scratch import materialize
 from haulbook.sources.tables import Tables
+from haulbook.sources.weeks import weeks_near
 
 MALFORMED_NUMBER = "malformed_number"
 
@@ -51,7 +52,7 @@ class Load:
         run_time: datetime,
         config: LoadConfig = STANDARD,
         staged: DataFrame | None = None,
-        charts: Charts | None = None,
+        charts: Volumes | None = None,
     ) -> None:
         self.tables = tables
         self.run_time = run_time
@@ -60,12 +61,13 @@ class Load:
             staged = store_batch(tables, config, lambda batch: materialize(batch, "staged"))
         self.staged = staged
         self._charts = charts
+        # A volume date is at most one day from its record date.
+        self._reach_days = max(config.match_band_days, 1)
 
     @once
     def near_batch(self) -> Column:
         """A filter that passes every ledger and daily row that the load could read or change."""
-        # A volume date is at most one day from its record date.
-        return near_batch_dates(self.staged, max(self.config.match_band_days, 1))
+        return near_batch_dates(self.staged, self._reach_days)
 
     @once
     def _merge(self) -> LedgerMerge:
@@ -101,13 +103,25 @@ class Load:
         return apply_seal_events(self.tables["seals"], events, self.run_time, self.config)
 
     def _seal_events(self) -> DataFrame:
-        return seal_events(lookup_seal_type(self.staged, self.tables["seal_types"], self.config))
+        typed = lookup_seal_type(self.staged, self.tables["seal_types"], self.config)
+        return seal_events(typed, self.config)
 
-    def rows_concerned(self, name: str, table: DataFrame) -> DataFrame:
-        """The rows of the ledger, daily table or seals that the load may depend on or change."""
-        if name == "seals":
-            return seals_concerned(table, self._seal_events())
-        return table.where(self.near_batch())
+    def weeks_concerned(self, name: str) -> set[str]:
+        """The weeks of the ledger, daily table or seals that the load may depend on or change."""
+        if name != "seals":
+            return self._weeks_near_batch()
+        concerned = seals_concerned(self.tables["seals"], self._seal_events(), self.config)
+        return weeks_near(concerned, "date_on")
+
+    @once
+    def _weeks_near_batch(self) -> set[str]:
+        dated = self.staged.dropna(subset="record_date")
+        return weeks_near(dated, "record_date", self._reach_days, self._reach_days)
+
+    def on(self, **tables: DataFrame) -> Load:
+        """The same batch, loaded into other versions or parts of some tables."""
+        replaced = self.tables.replace(**tables)
+        return Load(replaced, self.run_time, self.config, self.staged, self._charts)
 
     def inbox(self) -> DataFrame:
         """The new inbox."""

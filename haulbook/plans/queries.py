@@ -1,29 +1,35 @@
 """Named queries that run whole loads on a folder of tables.
 
 Each writes to a scratch folder, leaves its input alone, and returns rows read back from what it
-wrote. To keep the written tables, call the job behind the query with an output folder.
+wrote. To keep the written tables, give the query or the job behind it an output folder.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulbook.config import AS_OF, CORRECTED, DIRECT_ONLY, MAPPED_ONLY
+from haulbook.config import AS_OF, CORRECTED, DIRECT_ONLY, MAPPED_ONLY, LoadConfig
 from haulbook.distributed.concurrent import run_together
+from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION
-from haulbook.operators.daily import SET_BY
+from haulbook.functions.accounting import is_writable
+from haulbook.models.tank_factor import volumes_by_factor
+from haulbook.operators.charts import Volumes
+from haulbook.operators.daily import SET_BY, TANK_DAY
 from haulbook.plans.by_day import LedgerByDay, publish_and_report
 from haulbook.plans.changes import change_summary, export_changes
-from haulbook.plans.controls import control_totals, ticket_routes
+from haulbook.plans.controls import control_totals, lookup_misses, ticket_routes
 from haulbook.plans.in_place import create_named_tables, load_in_place
 from haulbook.plans.jobs import current_tables, preflight, run_load, run_schedule
 from haulbook.plans.load import Load
+from haulbook.plans.repairs import void_duplicates
 from haulbook.sources.schemas import SCHEMAS
 from haulbook.sources.scratch import scratch_path
 from haulbook.sources.snapshots import SnapshotWriter
@@ -96,6 +102,52 @@ def load_with_corrections(
     return _load_and_total(spark, folder, run_time, config=CORRECTED)
 
 
+def load_with_site_volume(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = AS_OF,
+    output: str | None = None,
+    rule: Volumes | None = None,
+) -> DataFrame:
+    """Run the whole load with a site's own volume rule and no charts; give the daily stock.
+
+    The default rule is each tank's barrels per inch, as fitted to the ledger before the load.
+    """
+    tables = read_tables(spark, folder)
+    rule = rule or volumes_by_factor(tables["run_tickets"])
+    result = run_load(spark, folder, output or scratch_path(spark, "load"), run_time, charts=rule)
+    barrels = ("beginning_oil", "ending_oil", "total_runs_oil", "production_oil")
+    closing = Load(tables, run_time, staged=result["staged"]).closing_tickets()
+    setters = closing.selectExpr(*TANK_DAY, f"route AS {SET_BY}")
+    daily = skew_join(result["tank_daily"], setters, TANK_DAY, "left", where=is_writable())
+    return daily.select(*TANK_DAY, *barrels, daily[SET_BY].alias("set_by"))
+
+
+def load_with_collation(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = AS_OF,
+    output: str | None = None,
+    case_sensitive: bool = True,
+) -> DataFrame:
+    """Run the whole load telling upper from lower case; give control totals and lookup misses."""
+    config = LoadConfig(case_sensitive=case_sensitive)
+    result = run_load(spark, folder, output or scratch_path(spark, "load"), run_time, config)
+    return control_totals(result, result["staged"]).join(lookup_misses(result, config), "tank_id")
+
+
+def void_duplicate_bookings(
+    spark: SparkSession, folder: str, run_time: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Void the surplus rows of tickets booked repeatedly; give the corrected runs of their days."""
+    result = void_duplicates(spark, folder, output or scratch_path(spark, "repair"), run_time)
+    updated = F.lit(True).alias("daily_updated")
+    daily = result["tank_daily"].where(is_writable()).select(*TANK_DAY, updated, "production_oil")
+    return result["voided_days"].join(daily, list(TANK_DAY), "left").fillna(
+        {"daily_updated": False}
+    )
+
+
 def reload_month(
     spark: SparkSession, folder: str, run_time: datetime = AS_OF, month: date = BACKFILL_MONTH
 ) -> DataFrame:
@@ -134,15 +186,29 @@ def load_after_stop(spark: SparkSession, folder: str, run_time: datetime = AS_OF
     return control_totals(current_tables(spark, folder, output), result["staged"])
 
 
-def load_named_tables(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+def load_named_tables(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = AS_OF,
+    names: Mapping[str, str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Copy the tables into the catalog and load them in place; give control totals per tank.
 
-    The copies get new names and their files are scratch. For real tables, call ``load_in_place``.
+    For tables that are in the catalog already, call ``load_in_place``.
+
+    Args:
+        names: The catalog name of each copy; by default new ones.
+        output: Where the copies and the run's records go. Without it the copies last as long as the
+            catalog does: in its warehouse, or in scratch space if it ends with the application.
     """
     prefix = f"haulbook_{uuid.uuid4().hex[:12]}"
-    names = {name: f"{prefix}_{name}" for name in SCHEMAS}
-    create_named_tables(spark, read_tables(spark, folder), names, scratch_path(spark, "catalog"))
-    result = load_in_place(spark, names, scratch_path(spark, "load"), run_time)
+    names = names or {name: f"{prefix}_{name}" for name in SCHEMAS}
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        output = output or scratch_path(spark, "catalog")
+    create_named_tables(spark, read_tables(spark, folder), names, output)
+    work_folder = f"{output}/run" if output else scratch_path(spark, "load")
+    result = load_in_place(spark, names, work_folder, run_time)
     return control_totals(read_named_tables(spark, names), result["staged"])
 
 
@@ -157,7 +223,7 @@ def publish_ledger_by_day(
     """Store the ledger by day and load into it; give day totals and which days were rewritten."""
     tables = read_tables(spark, folder)
     stored = LedgerByDay.create(tables["run_tickets"], scratch_path(spark, "ledger-by-day"))
-    return publish_and_report(stored, tables, run_time)
+    return publish_and_report(stored, tables, scratch_path(spark, "publish"), run_time)
 
 
 def export_load_changes(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:

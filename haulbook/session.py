@@ -13,6 +13,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and the ledger is wide enough to produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Monitors keep a state row per result row, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A few years of weekly folders are listed sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Let successive loads and micro-batches reuse their generated classes.
     "spark.sql.codegen.cache.maxEntries": "4096",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -152,6 +152,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 BOOKED_TABLES = ("run_tickets", "tank_daily", "seals")
 CHANGED_TABLES = (*BOOKED_TABLES, "inbox")
 
+# The date by which each booked table is stored.
+BOOKING_DATES = dict(zip(BOOKED_TABLES, ("record_date", "record_date", "date_on")))
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or has it with another type."""

@@ -3,42 +3,73 @@
 Each attempt writes into a subfolder of its own, and a small manifest, created last, says where
 the tables are. A folder without a manifest holds nothing, whatever a stopped attempt left in it.
 No data file is overwritten, moved or deleted, so this is safe on object stores too.
+
+A table may consist of several labelled folders, such as one per week. A later snapshot replaces or
+adds some of them and points to the others, so its cost follows what it changes.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.sources import files
-from haulbook.sources.scratch import write_table
 
 MANIFEST = "manifest.json"
 _BATCH_PREFIX = "batch-"
 
+# Rows that have this column are written to one folder per value, which becomes the folder's label.
+PART = "_part"
+
+# So many folders of one label and tier are merged into one of the next tier. A table that is added
+# to n times then has about log n folders per label, and each row is rewritten as many times.
+FOLDERS_PER_TIER = 16
+
 _log = logging.getLogger(__name__)
 
 
+class Folder(NamedTuple):
+    """A part of a table, and how often its rows have been merged."""
+
+    path: str
+    label: str | None = None
+    tier: int = 0
+
+
 @dataclass(frozen=True)
 class Location:
-    """The folders or files that hold a table, and its schema if a ``SnapshotWriter`` wrote it."""
+    """The folders that hold a table, and its schema if a ``SnapshotWriter`` wrote it."""
 
-    paths: list[str]
+    folders: list[Folder]
     schema: dict | None = None
 
+    @classmethod
+    def parse(cls, entry: Mapping) -> Location:
+        """From an entry of a manifest. Those of version 0.1 list bare ``paths``."""
+        folders = entry.get("folders") or [[path] for path in entry.get("paths", [])]
+        return cls([Folder(*folder) for folder in folders], entry["schema"])
+
+    def only(self, wanted: Callable[[Folder], bool]) -> Location:
+        """The part of the table in some of its folders."""
+        return Location([folder for folder in self.folders if wanted(folder)], self.schema)
+
+    def without(self, other: Location) -> Location:
+        """The part of the table that is not in the other's folders."""
+        theirs = set(other.folders)
+        return self.only(lambda folder: folder not in theirs)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all the paths."""
+        """The rows of all the folders."""
         reader = spark.read.schema(StructType.fromJson(self.schema)) if self.schema else spark.read
-        return reader.parquet(*self.paths)
+        return reader.parquet(*[folder.path for folder in self.folders])
 
 
 @dataclass(frozen=True)
@@ -59,7 +90,7 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     if not files.exists(spark, path):
         return None
     manifest = json.loads(files.read_text(spark, path))
-    locations = {name: Location(**entry) for name, entry in manifest["tables"].items()}
+    locations = {name: Location.parse(entry) for name, entry in manifest["tables"].items()}
     return Snapshot(spark, locations, manifest["details"])
 
 
@@ -71,6 +102,14 @@ def finished_run(spark: SparkSession, folder: str, details: Mapping[str, str]) -
     return snapshot
 
 
+def publish_once(spark: SparkSession, folder: str, publish: Callable[[], None]) -> None:
+    """Copy a folder's snapshot to where it is used, unless an earlier call has finished that."""
+    marker = f"{folder}/_PUBLISHED"
+    if not files.exists(spark, marker):
+        publish()
+        files.create_text(spark, marker, "")
+
+
 def batch_folder(folder: str, batch_id: int) -> str:
     """Where a streaming job commits the snapshot of one batch."""
     return f"{folder}/{_BATCH_PREFIX}{batch_id:010d}"
@@ -104,34 +143,65 @@ class SnapshotWriter:
         self._locations = dict(inherited or {})
         self._on_written = on_written
 
-    def write(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Replace a table, or add to the inherited one, and return the rows just written."""
-        path = f"{self._attempt}/{name}.parquet"
-        written = write_table(rows, path)
-        earlier = self._locations[name].paths if append and name in self._locations else []
-        self._locations[name] = Location([*earlier, path], written.schema.jsonValue())
-        _log.info("Wrote %s to %s", name, path)
-        if self._on_written:
-            self._on_written(name)
-        return written
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and return its rows as written."""
+        self._locations.pop(name, None)
+        return self.append(name, rows)
 
-    def take_out(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Drop from an inherited table the files with ``affected`` rows, and return their rows.
+    def append(
+        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add to a table, and return the rows just written.
 
-        Appending the changed rows then completes the table, without copying its other files. A
-        table from elsewhere is taken out whole: the snapshot must not come to depend on its files.
+        Args:
+            merge: What to make of the rows of folders that are merged, if not keep them all.
+        """
+        new = self._store(f"{name}.parquet", rows)
+        earlier = self._locations[name].folders if name in self._locations else []
+        table = Location([*earlier, *new.folders], new.schema)
+        self._locations[name] = self._compact(name, table, merge)
+        _log.info("Wrote %s to %s", name, self._attempt)
+        if self._on_written:
+            self._on_written(name)
+        return new.read(self.spark)
+
+    def _store(self, name: str, rows: DataFrame) -> Location:
+        path, schema = f"{self._attempt}/{name}", rows.drop(PART).schema.jsonValue()
+        if PART not in rows.columns:
+            rows.write.parquet(path)
+            return Location([Folder(path)], schema)
+        rows.write.partitionBy(PART).parquet(path)
+        parts = [part for part in files.list_names(self.spark, path) if part.startswith(PART)]
+        return Location(
+            [Folder(f"{path}/{part}", part.partition("=")[2]) for part in parts], schema
+        )
+
+    def _compact(self, name: str, table: Location, merge: Callable | None) -> Location:
+        while table.folders:
+            ((kind, count),) = Counter((f.label, f.tier) for f in table.folders).most_common(1)
+            if count < FOLDERS_PER_TIER:
+                break
+            label, tier = kind
+            small = table.only(lambda folder: (folder.label, folder.tier) == kind)
+            rows = merge(small.read(self.spark)) if merge else small.read(self.spark)
+            (merged,) = self._store(f"{name}-{uuid.uuid4().hex}", rows.hint("rebalance")).folders
+            folders = [*table.without(small).folders, Folder(merged.path, label, tier + 1)]
+            table = Location(folders, table.schema)
+        return table
+
+    def take_out(self, name: str, labels: Callable[[], Collection[str]] | None = None) -> DataFrame:
+        """Drop from an inherited table the folders with some labels, or all, and return their rows.
+
+        Appending the changed rows then completes the table. One without labels, such as a table
+        from elsewhere, is taken out whole without asking for ``labels``, so nothing depends on its
+        files.
         """
-        location = self._locations.pop(name)
-        table = location.read(self.spark)
-        if location.schema is None:
-            return table
-        found = affected(table.withColumn("_file", F.col("_metadata.file_name"))).select("_file")
-        names = {file for (file,) in found.distinct().collect()}
-        taken, kept = [], []
-        for path in sorted(map(unquote, table.inputFiles())):
-            (taken if posixpath.basename(path) in names else kept).append(path)
-        self._locations[name] = Location(kept, location.schema)
-        return Location(taken, location.schema).read(self.spark)
+        taken = table = self._locations[name]
+        if labels and all(folder.label for folder in table.folders):
+            wanted = labels()
+            taken = table.only(lambda folder: folder.label in wanted)
+        self._locations[name] = table.without(taken)
+        return taken.read(self.spark)
 
     def inherit(self, locations: Mapping[str, Location]) -> None:
         """Point to those of the given tables that the attempt does not have yet."""

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources import files
 from haulbook.sources.schemas import SCHEMAS, check_schema
-from haulbook.sources.snapshots import Location, latest_batch, open_snapshot
+from haulbook.sources.snapshots import Folder, Location, latest_batch, open_snapshot
 
 
 class Tables:
-    """Tables by name. Each is opened and checked on first use, so a job needs only its own."""
+    """Tables by name. Each is opened and checked on first use, so a job needs only its own.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    Attributes:
+        locations: Where the tables are, if they come straight from a folder.
+    """
+
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], locations: Mapping[
+            str, Location
+        ] | None = None
+    ) -> None:
         self._open_table = open_table
+        self.locations = locations or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -39,13 +48,13 @@ def locate_tables(spark: SparkSession, folder: str) -> dict[str, Location]:
     if snapshot:
         return {name: at for name, at in snapshot.locations.items() if name in SCHEMAS}
     root = files.qualified(spark, folder)
-    return {name: Location([f"{root}/{name}.parquet"]) for name in SCHEMAS}
+    return {name: Location([Folder(f"{root}/{name}.parquet")]) for name in SCHEMAS}
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a plain Parquet folder, or the output of a finished or streaming load."""
     locations = locate_tables(spark, folder)
-    return Tables(lambda name: locations[name].read(spark))
+    return Tables(lambda name: locations[name].read(spark), locations)
 
 
 def read_named_tables(spark: SparkSession, names: Mapping[str, str]) -> Tables:

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.config import STANDARD, LoadConfig
-from haulbook.distributed.concurrent import run_together
+from haulbook.operators.charts import Volumes
 from haulbook.plans.controls import ticket_routes
-from haulbook.plans.jobs import begin_load, write_tables
-from haulbook.plans.load import Load
-from haulbook.sources.schemas import BOOKED_TABLES
+from haulbook.plans.jobs import begin_load, on_concerned_weeks, write_tables
 from haulbook.sources.scratch import materialize
 from haulbook.sources.snapshots import SnapshotWriter
 from haulbook.sources.tables import Tables, locate_tables
@@ -27,18 +24,21 @@ def continuous_load(
     output_folder: str,
     clock: Callable[[], datetime] = datetime.now,
     config: LoadConfig = STANDARD,
+    charts: Volumes | None = None,
 ) -> LiveView:
     """Load each batch against the tables that the batch before left, the first against the input.
 
     ``read_tables`` on the output folder gives the ledger, daily table and seals after the latest
     batch, and an inbox of all the tickets streamed so far. The view lists those tickets with their
     route and batch. Tickets that a batch leaves pending wait there for a later ``run_load``.
+    The latest snapshot's ``quarantine`` and ``update_problems`` likewise cover all batches so far.
 
-    Only the first batch copies the tables. Later ones rewrite just the files that they concern and
+    Only the first batch copies the tables. Later ones rewrite just the weeks that they concern and
     share the others with earlier snapshots, so years of history are not written again and again.
 
     Args:
         clock: Gives the run time of each batch.
+        charts: The site's own way from gauge to barrels. The strapping table is then not needed.
     """
     log = BatchLog(tickets.sparkSession, output_folder)
     start = locate_tables(tickets.sparkSession, input_folder)
@@ -47,21 +47,10 @@ def continuous_load(
     def load_batch(batch: DataFrame, batch_id: int, attempt: SnapshotWriter) -> None:
         attempt.inherit(start)
         tables = Tables(attempt.pending().__getitem__).replace(inbox=materialize(batch, "batch"))
-        load = _on_concerned_files(begin_load(tables, attempt, clock(), config), attempt)
-        inbox = write_tables(load, attempt, append=True)
+        load = begin_load(tables, attempt, clock(), config, charts)
+        inbox = write_tables(on_concerned_weeks(load, attempt), attempt)
         number = F.lit(batch_id).cast("bigint")
         routes = ticket_routes(inbox, load.staged).withColumn("batch_number", number)
-        attempt.write("routes", routes, append=True)
+        attempt.append("routes", routes)
 
     return LiveView(log.writer(tickets, load_batch), lambda: log.latest()["routes"])
-
-
-def _on_concerned_files(load: Load, attempt: SnapshotWriter) -> Load:
-    """The same load on just the files that it concerns, which the attempt no longer lists."""
-
-    def take_out(name: str) -> DataFrame:
-        return attempt.take_out(name, partial(load.rows_concerned, name))
-
-    parts = run_together(attempt.spark, *[partial(take_out, name) for name in BOOKED_TABLES])
-    tables = load.tables.replace(**dict(zip(BOOKED_TABLES, parts)))
-    return Load(tables, load.run_time, load.config, load.staged)

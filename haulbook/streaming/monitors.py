@@ -26,7 +26,8 @@ from haulbook.operators.matching import SITE, has_loadable_type, with_match_keys
 from haulbook.operators.staging import stage_batch
 from haulbook.sources.snapshots import SnapshotWriter
 from haulbook.sources.tables import Tables
-from haulbook.streaming.sinks import BatchLog, KeyedTable, LiveView
+from haulbook.sources.weeks import by_week, week_of, weeks_near
+from haulbook.streaming.sinks import BatchLog, CurrentTable, KeyedTable, LiveView
 
 # Columns that describe a submission rather than the haul.
 _ENVELOPE = ("record_id", "record_status", "received_ts")
@@ -42,8 +43,8 @@ def _interval(length: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(int(length.total_seconds())))
 
 
-def _kept_current(changes: DataFrame, folder: str, keys: tuple[str, ...], **options) -> LiveView:
-    table = KeyedTable(BatchLog(changes.sparkSession, folder), keys, **options)
+def _kept_current(changes: DataFrame, folder: str, keys: tuple[str, ...]) -> LiveView:
+    table = KeyedTable(BatchLog(changes.sparkSession, folder), keys)
     return LiveView(table.log.writer(changes, table.upsert), table.read)
 
 
@@ -57,7 +58,8 @@ def daily_volume(
         F.count_if(F.col("route") == MAPPED).alias("mapped_tickets"),
         F.sum("net_barrels").alias("net_barrels"),
     )
-    return _kept_current(totals, folder, TANK_DAY, max_parts=1)
+    table = CurrentTable(BatchLog(tickets.sparkSession, folder), TANK_DAY, day="record_date")
+    return LiveView(table.log.writer(totals, table.upsert), table.read)
 
 
 def tank_levels(
@@ -89,7 +91,7 @@ def tank_levels(
         F.max(latest).alias("latest"), F.count("*").alias("readings")
     )
     charts = Charts(tables["strapping"])
-    table = KeyedTable(BatchLog(tickets.sparkSession, folder), ["tank_id"], max_parts=1)
+    table = CurrentTable(BatchLog(tickets.sparkSession, folder), ["tank_id"])
     shown = ["record_id", "ticket_ts", "seal_on", "close_height", "close_barrels", "readings"]
 
     def store(changes: DataFrame, batch_id: int, attempt: SnapshotWriter) -> None:
@@ -181,14 +183,20 @@ def seal_handovers(tickets: DataFrame, folder: str) -> LiveView:
     """For each ticket that fitted a seal, the next ticket to remove it, whichever arrived first.
 
     A stream-stream join would pair every fit of a reused number with every removal. Instead each
-    batch adds its sightings to a log, and an as-of join pairs up anew just the seals it mentions.
+    batch adds its sightings to a log by week, and an as-of join pairs up anew just the fits of the
+    seals it mentions, in just the weeks that a seal's longest service can reach from it.
     """
     table = KeyedTable(BatchLog(tickets.sparkSession, folder), ["record_id"])
+    day, reach = F.to_date("open_ts"), _LONGEST_SEAL_SERVICE.days
 
     def pair_up(sightings: DataFrame, batch_id: int, attempt: SnapshotWriter) -> None:
-        mentioned = attempt.write("sightings", sightings, append=True).select(*_SEAL).distinct()
-        history = skew_join(attempt.pending()["sightings"], mentioned, _SEAL, "semi")
-        table.upsert(_handovers(history), batch_id, attempt)
+        new = attempt.append("sightings", by_week(sightings, day))
+        # The reach is whole weeks, so the later weeks hold every remover of the earlier ones' fits.
+        earlier, later = weeks_near(new, day, before=reach), weeks_near(new, day, reach, reach)
+        near = attempt.pending().locations["sightings"].only(lambda part: part.label in later)
+        history = near.read(attempt.spark).where(~F.col("fitted") | week_of(day).isin(*earlier))
+        mentioned = skew_join(history, new.select(*_SEAL).distinct(), _SEAL, "semi")
+        table.upsert(_handovers(mentioned), batch_id, attempt)
 
     return LiveView(table.log.writer(_seal_sightings(tickets), pair_up), table.read)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haulbook.sources.scratch import scratch_scope
+from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.snapshots import (
     Snapshot,
     SnapshotWriter,
@@ -18,6 +19,7 @@ from haulbook.sources.snapshots import (
     latest_batch,
     open_snapshot,
 )
+from haulbook.sources.weeks import by_week, weeks_near
 
 BatchStep = Callable[[DataFrame, int, SnapshotWriter], None]
 
@@ -67,32 +69,29 @@ class BatchLog:
         return checkpointed.outputMode("update").foreachBatch(commit)
 
 
+def _versioned(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
+
+
 class KeyedTable:
     """A table that a stream keeps current by sending the new version of each changed row.
 
-    A batch normally just adds its changes, so its cost does not grow with the table, and readers
-    pick each key's latest version. Every ``max_parts`` batches the parts are merged into one. With
-    ``max_parts=1`` the written files are always the current table.
+    A batch just adds its changes, so its cost does not grow with the table, and readers pick each
+    key's latest version. Superseded versions go whenever the snapshot merges their folders.
     """
 
-    def __init__(self, log: BatchLog, keys: Sequence[str], max_parts: int = 32) -> None:
+    def __init__(self, log: BatchLog, keys: Sequence[str]) -> None:
         self.log = log
         self._keys = keys
-        self._max_parts = max_parts
 
     def upsert(self, changes: DataFrame, batch_id: int, attempt: SnapshotWriter) -> None:
         """The batch step that stores changed rows, at most one per key."""
-        versions = changes.withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
-        stored = attempt.pending()
-        if _ROWS in stored.locations and len(stored.locations[_ROWS].paths) >= self._max_parts:
-            attempt.write(_ROWS, self._newest(stored[_ROWS].unionByName(versions)))
-        else:
-            attempt.write(_ROWS, versions, append=True)
+        attempt.append(_ROWS, _versioned(changes, batch_id), merge=self._newest)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         stored = self.log.latest()
-        merged = len(stored.locations[_ROWS].paths) == 1
+        merged = len(stored.locations[_ROWS].folders) == 1
         return (stored[_ROWS] if merged else self._newest(stored[_ROWS])).drop(_VERSION)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -100,6 +99,30 @@ class KeyedTable:
         return versions.groupBy(*self._keys).agg(newest).select("newest.*")
 
 
+class CurrentTable(KeyedTable):
+    """A keyed table whose files hold no superseded rows, so that any Parquet reader can use them.
+
+    Args:
+        day: A date among the keys. A batch then rewrites only the weeks that it changes, instead
+            of the whole table.
+    """
+
+    def __init__(self, log: BatchLog, keys: Sequence[str], day: str | None = None) -> None:
+        super().__init__(log, keys)
+        self._day = day
+
+    def upsert(self, changes: DataFrame, batch_id: int, attempt: SnapshotWriter) -> None:
+        rows = _versioned(changes, batch_id)
+        if _ROWS in attempt.pending().locations:
+            rows = materialize(rows, "changes") if self._day else rows
+            weeks = partial(weeks_near, rows, self._day) if self._day else None
+            rows = self._newest(attempt.take_out(_ROWS, weeks).unionByName(rows))
+        attempt.append(_ROWS, by_week(rows, self._day) if self._day else rows)
+
+    def read(self) -> DataFrame:
+        return self.log.latest()[_ROWS].drop(_VERSION)
+
+
 class LiveView(NamedTuple):
     """A streaming job that is ready to start, and the way to read what it has written so far."""
 

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from haulbook.definitions import sql_definition
-from haulbook.sources.schemas import SCHEMAS
+from haulbook.sources.schemas import CHANGED_TABLES, SCHEMAS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -62,6 +62,13 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     )
 
 
+def assert_same_tables(actual: Mapping, expected: Mapping) -> None:
+    """The four tables that a load changes have the same columns, types and rows."""
+    for name in CHANGED_TABLES:
+        assert actual[name].dtypes == expected[name].dtypes
+        assert_same_rows(rows_of(actual[name]), rows_of(expected[name]))
+
+
 def run_definition(name: str, folder: str) -> tuple[list[tuple[str, str]], list[dict]]:
     """The columns, with Spark's type names, and the rows of a query's SQL definition."""
     with duckdb.connect() as connection:

@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,7 +24,8 @@ from haulbook import (
     run_schedule,
 )
 from haulbook.distributed.bags import COPIES, leads_to
-from haulbook.plans import in_place
+from haulbook.operators import queries as steps
+from haulbook.plans import by_day, in_place, queries
 from haulbook.plans.by_day import LedgerByDay
 from haulbook.plans.changes import export_changes
 from haulbook.plans.jobs import current_tables
@@ -40,7 +41,7 @@ from tests.building import (
     ticket,
     write_folder,
 )
-from tests.comparing import assert_same_rows, rows_of, run_definition
+from tests.comparing import assert_same_rows, assert_same_tables, rows_of, run_definition
 
 
 class Stop(Exception):
@@ -52,12 +53,6 @@ def files_in(folder):
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
-def assert_same_tables(actual, expected):
-    for name in CHANGED_TABLES:
-        assert actual[name].dtypes == expected[name].dtypes
-        assert_same_rows(rows_of(actual[name]), rows_of(expected[name]))
-
-
 @pytest.fixture(scope="module")
 def output(tmp_path_factory):
     return str(tmp_path_factory.mktemp("loaded"))
@@ -250,6 +245,81 @@ def test_stops_while_the_inbox_is_replaced_lose_nothing_and_book_nothing_twice(
     assert_same_tables(read_named_tables(spark, names), expected)
 
 
+def test_an_arrival_is_kept_although_a_purge_leaves_the_count_the_same(
+    spark, loaded, names, tangled, tmp_path, monkeypatch
+):
+    purged = next(row for row in read_rows(tangled, "inbox") if row["record_status"] == 1)
+    remaining = F.col("record_id") != purged["record_id"]
+    arrival = read_tables(spark, write_folder(tmp_path / "new", inbox=[ticket(1, 7)]))["inbox"]
+    publish = in_place._publish
+
+    def publish_after_others_wrote(*arguments):
+        meanwhile = read_tables(spark, tangled)["inbox"].where(remaining).union(arrival)
+        meanwhile.write.insertInto(names["inbox"], overwrite=True)
+        publish(*arguments)
+
+    monkeypatch.setattr(in_place, "_publish", publish_after_others_wrote)
+    load_in_place(spark, names, str(tmp_path / "work"), RUN_TIME)
+    expected = loaded["inbox"].where(remaining).union(arrival)
+    assert_same_rows(rows_of(spark.table(names["inbox"])), rows_of(expected))
+
+
+def test_named_copies_go_where_the_caller_says(spark, tmp_path):
+    names = {name: f"t{uuid.uuid4().hex}" for name in SCHEMAS}
+    folder = write_folder(tmp_path / "in", inbox=[ticket(1)], tanks=[tank()])
+    queries.load_named_tables(spark, folder, names=names, output=str(tmp_path / "kept"))
+    assert spark.table(names["run_tickets"]).count() == 1
+    assert pq.read_table(tmp_path / "kept" / "run_tickets").num_rows == 1
+
+
+@pytest.mark.parametrize(
+    "query, table, columns",
+    [
+        (steps.quarantine_bad_numbers, "quarantine", SCHEMAS["inbox"]),
+        (steps.upsert_changed_tickets, "update_problems", ["record_id", "problem"]),
+        (steps.upsert_all_tickets, "update_problems", ["record_id", "problem"]),
+        (steps.merge_daily_totals, "tank_daily", SCHEMAS["tank_daily"]),
+        (steps.restate_daily_stock, "tank_daily", SCHEMAS["tank_daily"]),
+    ],
+)
+def test_a_step_keeps_its_table_in_the_output_folder(
+    spark, tangled, tmp_path, query, table, columns
+):
+    query(spark, tangled, output=str(tmp_path))
+    rows = read_rows(str(tmp_path), table)
+    assert rows and set(columns) <= set(rows[0])
+
+
+def test_placeholder_dates_are_published(spark, tmp_path):
+    times = [datetime(1, 1, 1), datetime(9999, 12, 31), None]
+    inbox = [ticket(number, ticket_ts=time) for number, time in enumerate(times)]
+    folder = write_folder(tmp_path, inbox=inbox, tanks=[tank()], run_tickets=[booking()])
+    days = queries.publish_ledger_by_day(spark, folder).select(F.year("record_date"), "rewritten")
+    assert dict(days.collect()) == {0: True, 10_000: True, None: True, 2024: False}
+
+
+def test_a_publish_that_stops_among_the_swaps_is_finished_later(
+    spark, loaded, tangled, tmp_path, monkeypatch
+):
+    tables, folder = read_tables(spark, tangled), str(tmp_path / "ledger")
+    stored, day_writer = LedgerByDay.create(tables["run_tickets"], folder), by_day._day_writer
+
+    def publish():
+        load = Load(tables.replace(run_tickets=stored.read()), RUN_TIME)
+        stored.publish(load.ledger(), str(tmp_path / "work"))
+
+    def lose_rows_and_stop(days):
+        part = day_writer(days.where("tank_id % 2 = 0")).option("partitionOverwriteMode", "dynamic")
+        part.mode("overwrite").parquet(folder)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(by_day, "_day_writer", lose_rows_and_stop)
+        publish()
+    publish()
+    assert_same_rows(rows_of(stored.read()), rows_of(loaded["run_tickets"]))
+
+
 def test_publishing_by_day_leaves_other_days_files_alone(spark, loaded, tangled, tmp_path):
     tables, folder = read_tables(spark, tangled), tmp_path / "ledger"
     far_off = tables["run_tickets"].withColumn("record_date", F.add_months("record_date", -60))
@@ -257,7 +327,8 @@ def test_publishing_by_day_leaves_other_days_files_alone(spark, loaded, tangled,
     stored = LedgerByDay.create(tables["run_tickets"].union(history), str(folder))
     old_files = {name: at for name, at in files_in(folder).items() if "=2019-" in name}
 
-    stored.publish(Load(tables.replace(run_tickets=stored.read()), RUN_TIME).ledger())
+    load = Load(tables.replace(run_tickets=stored.read()), RUN_TIME)
+    stored.publish(load.ledger(), str(tmp_path / "work"))
     assert old_files and old_files.items() <= files_in(folder).items()
     assert_same_rows(rows_of(stored.read()), rows_of(loaded["run_tickets"].union(history)))
 

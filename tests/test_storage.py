@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from haulbook.distributed.concurrent import run_together
+from haulbook.sources import snapshots
 from haulbook.sources.scratch import (
     CHECKPOINT_SETTING,
     checkpoint_root,
     materialize,
     scratch_scope,
 )
-from haulbook.sources.snapshots import SnapshotWriter, open_snapshot
+from haulbook.sources.snapshots import PART, Location, SnapshotWriter, open_snapshot
 
 
 def test_only_one_of_two_attempts_commits(spark, tmp_path):
@@ -27,22 +28,39 @@ def test_only_one_of_two_attempts_commits(spark, tmp_path):
 
 
 @pytest.mark.parametrize("wanted, taken", [(3, [2, 3]), (9, [])])
-def test_taking_out_files_leaves_the_earlier_snapshot_whole(spark, tmp_path, wanted, taken):
+def test_taking_out_folders_leaves_the_earlier_snapshot_whole(spark, tmp_path, wanted, taken):
     def ids(table):
         return sorted(row.id for row in table.collect())
 
     writer = SnapshotWriter(spark, str(tmp_path / "first"))
-    writer.write("numbers", spark.range(0, 6, 1, numPartitions=3))
+    writer.write("numbers", spark.range(6).selectExpr("id", f"id div 2 AS {PART}"))
     first = writer.commit()
 
     writer = SnapshotWriter(spark, str(tmp_path / "second"), first.locations)
-    part = writer.take_out("numbers", lambda table: table.where(table.id == wanted))
+    part = writer.take_out("numbers", lambda: [str(wanted // 2)])
     assert ids(part) == taken
-    writer.write("numbers", part.selectExpr("-id AS id"), append=True)
+    writer.append("numbers", part.selectExpr("-id AS id"))
     assert ids(writer.commit()["numbers"]) == sorted(-n if n in taken else n for n in range(6))
     assert ids(first["numbers"]) == list(range(6))
 
 
+def test_appended_folders_are_merged_by_label_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_TIER", 2)
+    stored = None
+    for number, label in enumerate("abaaaa"):
+        writer = SnapshotWriter(spark, f"{tmp_path}/{number}", stored and stored.locations)
+        writer.append("numbers", spark.sql(f"SELECT {number} AS id, '{label}' AS {PART}"))
+        stored = writer.commit()
+    kinds = sorted(folder[1:] for folder in stored.locations["numbers"].folders)
+    assert kinds == [("a", 0), ("a", 2), ("b", 0)]
+    assert sorted(stored["numbers"].collect()) == [(number,) for number in range(6)]
+
+
+def test_a_manifest_with_bare_paths_is_still_read(spark, tmp_path):
+    spark.range(3).write.parquet(path := str(tmp_path / "numbers"))
+    assert Location.parse({"paths": [path], "schema": None}).read(spark).count() == 3
+
+
 def test_a_scope_frees_what_its_threads_made_and_nothing_else(spark):
     def stored(label):
         return list(Path(spark.conf.get(CHECKPOINT_SETTING)).rglob(f"{label}-*"))

@@ -8,6 +8,8 @@ from urllib.parse import unquote
 import pytest
 
 from haulbook import read_tables
+from haulbook.plans.load import list_problems
+from haulbook.sources import snapshots
 from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
 from haulbook.sources.snapshots import SnapshotWriter
 from haulbook.streaming import monitors
@@ -88,8 +90,10 @@ def test_the_continuous_load_equals_one_load_per_batch(spark, monkeypatch, tangl
         "tank_daily": "load_tickets_daily",
         "seals": "load_tickets_seals",
     }
+    problems = set()
     for number, tickets in enumerate(deliveries):
         folder = write_folder(tmp_path / f"step-{number}", **expected | {"inbox": tickets})
+        problems |= {tuple(row.values()) for row in run_definition("load_preflight", folder)[1]}
         for table, definition in definitions.items():
             _, rows = run_definition(definition, folder)
             expected[table] = [{column: row[column] for column in SCHEMAS[table]} for row in rows]
@@ -99,6 +103,10 @@ def test_the_continuous_load_equals_one_load_per_batch(spark, monkeypatch, tangl
     for table in SCHEMAS:
         assert_same_rows(rows_of(final[table]), expected[table])
 
+    latest = BatchLog(spark, output).latest()
+    reported = list_problems(latest["quarantine"], latest["update_problems"]).collect()
+    assert len(reported) == len(problems) and set(reported) == problems
+
 
 def test_a_later_batch_does_not_copy_the_history(spark, tmp_path):
     long_ago = date(2019, 1, 1)
@@ -167,12 +175,13 @@ def test_a_new_checkpoint_does_not_pass_new_tickets_off_as_replays(spark, tmp_pa
         job.catch_up()
 
 
-def test_a_keyed_table_merges_its_parts_now_and_then(spark, tmp_path):
+def test_a_keyed_table_merges_its_parts_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_TIER", 4)
     for number in range(5):
         tickets = [ticket(number, submitter=name) for name in ("all", f"only {number}")]
         write_rows(tmp_path / "in" / f"{number}.parquet", "inbox", tickets)
     counts = read_ticket_stream(spark, str(tmp_path / "in"), 1).groupBy("submitter").count()
-    table = KeyedTable(BatchLog(spark, str(tmp_path / "out")), ["submitter"], max_parts=3)
+    table = KeyedTable(BatchLog(spark, str(tmp_path / "out")), ["submitter"])
     current = LiveView(table.log.writer(counts, table.upsert), table.read).catch_up()
     assert dict(current.collect()) == {"all": 5} | {f"only {n}": 1 for n in range(5)}
-    assert [len(stored.paths) for stored in table.log.latest().locations.values()] == [2]
+    assert [len(stored.folders) for stored in table.log.latest().locations.values()] == [2]
