@@ -1,4 +1,4 @@
-"""The command line: ``python -m haulbook load | stream | preflight | query | list``."""
+"""The command line: ``python -m haulbook load | in-place | stream | preflight | query | list``."""
 
 from __future__ import annotations
 
@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 from haulbook.catalog import named_queries
 from haulbook.config import DIRECT, MAPPED, Corrections, LoadConfig
 from haulbook.plans.changes import export_changes
+from haulbook.plans.in_place import load_in_place
 from haulbook.plans.jobs import LoadRejectedError, preflight, run_load
 from haulbook.session import build_session
-from haulbook.sources.schemas import SchemaError
-from haulbook.sources.snapshots import finished_run
+from haulbook.sources.schemas import SCHEMAS, SchemaError
+from haulbook.sources.snapshots import Snapshot, finished_run
 from haulbook.sources.tables import read_tables
 from haulbook.streaming.feed import read_ticket_stream
 from haulbook.streaming.load import continuous_load
@@ -27,16 +28,35 @@ def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def _table_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in SCHEMAS or not name:
+        raise argparse.ArgumentTypeError(f"expected TABLE=NAME for one of {', '.join(SCHEMAS)}")
+    return table, name
+
+
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="Spark master, if not given by spark-submit")
+
+    source = argparse.ArgumentParser(add_help=False, parents=[cluster])
     source.add_argument("--input", required=True, help="folder of tables, or an earlier output")
-    source.add_argument("--master", help="Spark master, if not given by spark-submit")
+
+    run = argparse.ArgumentParser(add_help=False)
+    run.add_argument(
+        "--run-time",
+        required=True,
+        type=datetime.fromisoformat,
+        help="time for the audit columns; give the same one when restarting",
+    )
+    run.add_argument("--strict", action="store_true", help="stop if the dry run finds a problem")
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--route", choices=[DIRECT, MAPPED], help="run only this pass")
     rules.add_argument(
         "--received-before", type=datetime.fromisoformat, help="leave later arrivals pending"
     )
+    rules.add_argument("--case-sensitive", action="store_true", help="tell upper from lower case")
     rules.add_argument(
         "--correct",
         action="append",
@@ -48,18 +68,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulbook", description="Load and audit run tickets.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    load = commands.add_parser("load", parents=[source, rules], help="load the pending tickets")
+    load = commands.add_parser("load", parents=[source, rules, run], help="load pending tickets")
     load.add_argument("--output", required=True, help="folder for the new tables")
-    load.add_argument(
-        "--run-time",
-        required=True,
-        type=datetime.fromisoformat,
-        help="time for the audit columns; give the same one when restarting",
-    )
-    load.add_argument("--strict", action="store_true", help="stop if the dry run finds a problem")
     load.add_argument("--reload-month", type=_month, help="YYYY-MM to load again")
     load.add_argument("--export-changes", metavar="FOLDER", help="also write change sets there")
 
+    in_place = commands.add_parser(
+        "in-place", parents=[cluster, rules, run], help="load catalog tables under their own names"
+    )
+    in_place.add_argument("--work", required=True, help="new folder for the run's own files")
+    in_place.add_argument("--prefix", default="", help='put before each table name, e.g. "books."')
+    in_place.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_name,
+        metavar="TABLE=NAME",
+        help="a table whose catalog name is another; may be repeated",
+    )
+
     stream = commands.add_parser("stream", parents=[source, rules], help="load arriving tickets")
     stream.add_argument("--landing", required=True, help="folder that ticket files arrive in")
     stream.add_argument("--output", required=True, help="folder for the checkpoint and the tables")
@@ -70,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[source], help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new Parquet folder; without it, show the first rows")
+    query.add_argument("--keep", metavar="FOLDER", help="keep the tables that the query writes")
     query.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
 
     commands.add_parser("list", help="describe the named queries")
@@ -81,6 +109,7 @@ def _config(options: argparse.Namespace, strict: bool = False) -> LoadConfig:
         routes=(options.route,) if options.route else (DIRECT, MAPPED),
         received_before=options.received_before,
         strict=strict,
+        case_sensitive=options.case_sensitive,
         corrections=Corrections(**dict.fromkeys(options.correct, True)),
     )
 
@@ -92,6 +121,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     if options.export_changes and not finished_run(spark, options.export_changes, result.details):
         export_changes(read_tables(spark, options.input), result, options.export_changes)
+    _report(result)
+
+
+def _in_place(spark: SparkSession, options: argparse.Namespace) -> None:
+    names = {table: options.prefix + table for table in SCHEMAS} | dict(options.table)
+    config = _config(options, options.strict)
+    _report(load_in_place(spark, names, options.work, options.run_time, config))
+
+
+def _report(result: Snapshot) -> None:
     for record in ("staged", "quarantine", "update_problems"):
         print(f"{record}: {result[record].count()} rows")
 
@@ -110,9 +149,11 @@ def _preflight(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
-    takes_time = "run_time" in inspect.signature(query).parameters
-    timing = {"run_time": options.run_time or datetime.now()} if takes_time else {}
-    result = query(spark, options.input, **timing)
+    accepted = inspect.signature(query).parameters
+    if options.keep and "output" not in accepted:
+        _parser().error(f"{options.name} has no tables to keep")
+    given = {"run_time": options.run_time or datetime.now(), "output": options.keep}
+    result = query(spark, options.input, **{key: given[key] for key in given if key in accepted})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -126,7 +167,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return 0
-    commands = {"load": _load, "stream": _stream, "preflight": _preflight, "query": _query}
+    commands = {
+        "load": _load,
+        "in-place": _in_place,
+        "stream": _stream,
+        "preflight": _preflight,
+        "query": _query,
+    }
     try:
         commands[options.command](build_session(options.master), options)
     except (LoadRejectedError, SchemaError, FileExistsError) as refusal:

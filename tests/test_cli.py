@@ -5,8 +5,10 @@ import pytest
 from haulbook import read_tables
 from haulbook.catalog import named_queries
 from haulbook.cli import main
+from haulbook.plans.in_place import create_named_tables
+from haulbook.sources.schemas import SCHEMAS
 from haulbook.sources.snapshots import open_snapshot
-from tests.building import gauge, tank, ticket, write_folder, write_rows
+from tests.building import booking, gauge, read_rows, tank, ticket, write_folder, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +42,23 @@ def test_load_with_change_sets_can_be_repeated(spark, folder, tmp_path):
     assert open_snapshot(spark, changes)["run_tickets"].count() == 1
 
 
+def test_in_place(spark, tmp_path):
+    tables = {"inbox": [ticket(1)], "tanks": [tank()], "run_tickets": [booking(ticket_number="t1")]}
+    names = {name: f"cli_{name}" for name in SCHEMAS} | {"run_tickets": "cli_ledger"}
+    create_named_tables(spark, read_tables(spark, write_folder(tmp_path / "in", **tables)), names)
+    options = ["--prefix", "cli_", "--table", "run_tickets=cli_ledger", "--case-sensitive"]
+    assert main(
+        ["in-place", "--work", f"{tmp_path}/work", "--run-time", "2024-06-02", *options]
+    ) == 0
+    assert sorted(row.ticket_number for row in spark.table("cli_ledger").collect()) == ["T1", "t1"]
+
+
+def test_query_keeps_the_table_that_it_writes(folder, tmp_path):
+    kept = str(tmp_path / "kept")
+    assert main(["query", "quarantine_bad_numbers", "--input", folder, "--keep", kept]) == 0
+    assert read_rows(kept, "quarantine") == read_rows(folder, "inbox")[1:]
+
+
 def test_stream(spark, folder, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     write_rows(landing / "first.parquet", "inbox", [ticket(3, net_barrels="55")])
