@@ -19,7 +19,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     They inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

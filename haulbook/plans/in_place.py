@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +13,9 @@ from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.joins import skew_join
 from haulbook.operators.charts import Volumes, volumes_name
 from haulbook.plans.jobs import begin_load, run_details, write_tables
-from haulbook.sources.schemas import BOOKED_TABLES, SCHEMAS
+from haulbook.plans.load import Load
+from haulbook.session import setting
+from haulbook.sources.schemas import BOOKED_TABLES, BOOKING_DATES, SCHEMAS
 from haulbook.sources.scratch import materialize
 from haulbook.sources.snapshots import (
     Snapshot,
@@ -23,16 +25,29 @@ from haulbook.sources.snapshots import (
     publish_once,
 )
 from haulbook.sources.tables import Tables, read_named_tables
+from haulbook.sources.weeks import week_of, weeks_near
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def create_named_tables(
-    spark: SparkSession, tables: Tables, names: Mapping[str, str], folder: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    names: Mapping[str, str],
+    folder: str | None = None,
+    by_day: bool = False,
 ) -> None:
-    """Enter copies of the eight tables in the catalog, stored in a folder or in its warehouse."""
+    """Enter copies of the eight tables in the catalog, stored in a folder or in its warehouse.
+
+    Args:
+        by_day: Partition the ledger, daily table and seals by date, which lets loads skip their
+            history. The catalog then lists that date as the last column.
+    """
 
     def create(name: str) -> None:
         place = {"path": f"{folder}/{name}"} if folder else {}
-        tables[name].write.saveAsTable(names[name], format="parquet", **place)
+        day = BOOKING_DATES.get(name) if by_day else None
+        tables[name].write.saveAsTable(names[name], format="parquet", partitionBy=day, **place)
 
     run_together(spark, *[partial(create, name) for name in SCHEMAS])
 
@@ -52,6 +67,9 @@ def load_in_place(
     replacing tables finishes from those files when it is started again, rather than booking the
     same tickets on a half-new ledger. Nothing else may write the tables during the replacement.
 
+    Of a ledger, daily table or seal history that is partitioned by its date, only the weeks that
+    the batch concerns are rewritten. Spark can replace any other table only as a whole.
+
     Args:
         charts: The site's own way from gauge to barrels. The strapping table is then not needed.
     """
@@ -61,18 +79,40 @@ def load_in_place(
     if result is None:
         writer = SnapshotWriter(spark, work_folder)
         load = begin_load(read_named_tables(spark, names), writer, run_time, config, charts)
-        write_tables(load, writer, in_parts=False)
+        parts = {name: _concerned_days(load, name) for name in _stored_by_day(spark, names)}
+        write_tables(load.on(**parts), writer, in_parts=False)
         result = writer.commit(details)
     publish_once(spark, work_folder, partial(_publish, result, names, work_folder))
     return result
 
 
+def _stored_by_day(spark: SparkSession, names: Mapping[str, str]) -> list[str]:
+    def partitioning(name: str) -> list[str]:
+        columns = spark.catalog.listColumns(names[name])
+        return [column.name.lower() for column in columns if column.isPartition]
+
+    return [name for name, day in BOOKING_DATES.items() if partitioning(name) == [day]]
+
+
+def _concerned_days(load: Load, name: str) -> DataFrame:
+    """A day is replaced whole, so those that only gain rows are needed as well."""
+    weeks = load.weeks_concerned(name) | weeks_near(load.staged, "record_date")
+    return load.tables[name].where(week_of(BOOKING_DATES[name]).isin(*weeks))
+
+
 def _publish(result: Snapshot, names: Mapping[str, str], work_folder: str) -> None:
     def replace(name: str, rows: DataFrame) -> None:
         rows.write.insertInto(names[name], overwrite=True)
 
-    run_together(result.spark, *[partial(replace, name, result[name]) for name in BOOKED_TABLES])
-    replace("inbox", _caught_up(result["inbox"], names["inbox"], work_folder))
+    def replace_all(tables: Collection[str]) -> None:
+        run_together(result.spark, *[partial(replace, name, result[name]) for name in tables])
+
+    by_day = _stored_by_day(result.spark, names)
+    with setting(result.spark, _OVERWRITE_MODE, "dynamic"):
+        replace_all(by_day)
+    with setting(result.spark, _OVERWRITE_MODE, "static"):
+        replace_all(set(BOOKED_TABLES) - set(by_day))
+        replace("inbox", _caught_up(result["inbox"], names["inbox"], work_folder))
 
 
 def _caught_up(acknowledged: DataFrame, table: str, work_folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -264,6 +264,26 @@ def test_an_arrival_is_kept_although_a_purge_leaves_the_count_the_same(
     assert_same_rows(rows_of(spark.table(names["inbox"])), rows_of(expected))
 
 
+def test_loading_in_place_by_day_leaves_other_days_files_alone(spark, loaded, tangled, tmp_path):
+    tables, names = read_tables(spark, tangled), {name: f"t{uuid.uuid4().hex}" for name in SCHEMAS}
+    long_ago = date(2019, 1, 1)
+    old_rows = {
+        "run_tickets": [booking(record_date=long_ago)],
+        "tank_daily": [stock(record_date=long_ago)],
+        "seals": [seal(100, "OLD", date_on=long_ago)],
+    }
+    history = read_tables(spark, write_folder(tmp_path / "history", **old_rows))
+    longer = tables.replace(**{name: tables[name].union(history[name]) for name in old_rows})
+    in_place.create_named_tables(spark, longer, names, str(tmp_path / "db"), by_day=True)
+    old_files = {name: at for name, at in files_in(tmp_path).items() if "=2019-" in name}
+
+    result = load_in_place(spark, names, str(tmp_path / "work"), RUN_TIME)
+    assert result["run_tickets"].where(F.col("record_date") == long_ago).isEmpty()
+    assert old_files and old_files.items() <= files_in(tmp_path).items()
+    stored = {name: spark.table(names[name]).select(*SCHEMAS[name]) for name in CHANGED_TABLES}
+    assert_same_tables(stored, {name: loaded[name].union(history[name]) for name in CHANGED_TABLES})
+
+
 def test_named_copies_go_where_the_caller_says(spark, tmp_path):
     names = {name: f"t{uuid.uuid4().hex}" for name in SCHEMAS}
     folder = write_folder(tmp_path / "in", inbox=[ticket(1)], tanks=[tank()])
