@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +18,26 @@ def trace_roots(nodes: DataFrame, group: str, node: str, parent: str) -> DataFra
 
     A parent is null or another node of the same group. Nodes that lead into a loop get nulls.
     Every node jumps to where its known ancestor has got to, which multiplies the distance covered
-    in each pass. Depths have no gaps, so once a pass finishes no node, only loops are left.
+    in each pass. Depths have no gaps, so once a pass finishes no node, only loops are left. A pass
+    stores only the nodes that it moved.
     """
     start = {
         "root": F.coalesce(parent, node),
         "depth": F.isnotnull(parent).cast("bigint"),
         "_done": F.isnull(parent),
     }
-    walk = materialize(nodes.withColumns(start), "roots")
+    walk, finished = materialize(nodes.withColumns(start), "roots"), []
     unfinished, before = walk.where(~F.col("_done")).count(), None
     while unfinished not in (0, before):
-        progress = walk.select(group, node, F.struct(*start).alias("_ahead"))
+        everyone = reduce(DataFrame.unionByName, finished, walk)
+        progress = everyone.select(group, node, F.struct(*start).alias("_ahead"))
+        finished.append(walk.where("_done"))
         moving = walk.where(~F.col("_done"))
         for _ in range(_JUMPS_PER_PASS):
             moving = _jump(skew_join(moving, progress, {group: group, node: "root"}))
-        walk = materialize(walk.where("_done").unionByName(moving), "roots")
+        walk = materialize(moving, "roots")
         unfinished, before = walk.where(~F.col("_done")).count(), unfinished
+    walk = reduce(DataFrame.unionByName, finished, walk)
     found = {name: F.when(F.col("_done"), F.col(name)) for name in ("root", "depth")}
     return walk.withColumns(found).drop("_done")
 
