@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import text_slices
+from haulbook.session import setting
 from haulbook.sources.scratch import scratch_path, scratch_scope, write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -74,21 +74,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def keep_only_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``steps`` returns in the shared checkpoint folder, and free all that led to it.
 
     Shuffle files go as soon as their step has written its table, and those tables at the end.
     """
     path = scratch_path(spark, label)
-    with scratch_scope(spark), _freeing_shuffles(spark):
+    with scratch_scope(spark), setting(spark, _SHUFFLE_CLEANUP, "true"):
         return write_table(steps(), path)
