@@ -28,8 +28,8 @@ Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
 _SHARD_TEXT_BYTES = 16 << 20
-_HOME, _BELOW, _SHARED = 0, 1, 2
-# A row is either a parcel of signatures for a shard, or a tally that belongs to one document.
+# A row is either a parcel of segments for a shard, or says of one document how many of its segments
+# it could share, in its own band and in the one below, and still have no partner.
 _SCREEN = pa.schema(
     {
         "shard": pa.int32(),
@@ -42,6 +42,8 @@ _SCREEN = pa.schema(
         "below": pa.int64(),
     }
 )
+# The band in which a segment counts against its owner. One that is settled has been counted.
+_HOME, _BELOW, _SETTLED = 0, 1, 2
 _ENTRIES = pa.schema(
     {
         "signature": pa.int64(),
@@ -60,49 +62,58 @@ def _screen_rows(**columns) -> pa.RecordBatch:
     return pa.record_batch(filled, schema=_SCREEN)
 
 
-def _parcels(entries: list[tuple], shards: int) -> pa.RecordBatch:
-    """Sort signatures into shards. One that repeats here already goes once, and for nobody."""
-    signatures, owners, roles = map(np.concatenate, zip(*entries))
+def _filled_segments(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """By text, its size and its slack per role; by non-empty segment, signature, text and role."""
+    by_text, by_segment = [], []
+    for rows in arrays.text_slices(texts, SLICE_BYTES):
+        owners, hashes = similarity.hashed_sets(texts[rows])
+        sizes, slack = np.bincount(owners, minlength=rows.stop - rows.start), []
+        for role, band in enumerate(similarity.divide(owners, hashes, sizes)):
+            filled = np.flatnonzero(band.sizes)
+            whose = arrays.owners_of(band.offsets)[filled]
+            slack.append(np.bincount(whose, minlength=len(sizes)) - band.needed_by_any)
+            roles = np.full(len(filled), role, np.int8)
+            by_segment.append((band.signatures[filled], whose + rows.start, roles))
+        by_text.append((sizes, np.column_stack(slack)))
+    return tuple(map(np.concatenate, [*zip(*by_text), *zip(*by_segment)]))
+
+
+def _sent(part: pa.RecordBatch, similarity: Similarity, shards: int) -> Iterator[pa.RecordBatch]:
+    """Segments that repeat within the part are settled here, and travel only once."""
+    sizes, slack, signatures, rows, roles = _filled_segments(part["text"], similarity)
     order = signatures.argsort()
     runs = arrays.run_offsets(signatures[order])
-    firsts = order[runs[:-1]]
-    signatures, roles = signatures[firsts], np.where(np.diff(runs) > 1, _SHARED, roles[firsts])
+    repeats = np.diff(runs)
+    shared = order[np.repeat(repeats > 1, repeats)]
+    np.subtract.at(slack, (rows[shared], roles[shared]), 1)
+    ids, named = part["doc_id"].fill_null(0).to_numpy(), np.asarray(part["doc_id"].is_valid())
+    yield _screen_rows(
+        shard=(ids % shards).astype(np.int32),
+        doc_id=ids,
+        n_shingles=sizes,
+        home=slack[:, _HOME],
+        below=slack[:, _BELOW],
+    ).filter(named)
+
+    signatures, rows, roles = (column[order[runs[:-1]]] for column in (signatures, rows, roles))
     shard = ((signatures >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
     offsets = arrays.run_offsets(shard)
-    return _screen_rows(
+    yield _screen_rows(
         shard=shard[offsets[:-1]],
         signatures=arrays.lists(signatures.astype(np.int32), offsets),
-        owners=arrays.lists(owners[firsts], offsets),
-        roles=arrays.lists(roles, offsets),
+        owners=arrays.lists(ids[rows], offsets),
+        roles=arrays.lists(np.where((repeats == 1) & named[rows], roles, _SETTLED), offsets),
     )
 
 
-def _send_segments(batches: Batches, similarity: Similarity, shards: int) -> Iterator[pa.RecordBatch]:
-    parts = (b[rows] for b in batches for rows in arrays.text_slices(b["text"], _SHARD_TEXT_BYTES))
-    for part in parts:
-        entries = []
-        for rows in arrays.text_slices(part["text"], SLICE_BYTES):
-            ids = part["doc_id"][rows]
-            numbers, nameless = ids.fill_null(0).to_numpy(), np.asarray(ids.is_null())
-            owners, hashes = similarity.hashed_sets(part["text"][rows])
-            sizes = np.bincount(owners, minlength=len(ids))
-            home, below = similarity.divide(owners, hashes, sizes)
-            for role, band in ((_HOME, home), (_BELOW, below)):
-                filled = np.flatnonzero(band.sizes)
-                whose = arrays.owners_of(band.offsets)[filled]
-                roles = np.where(nameless, _SHARED, role).astype(np.int8)
-                entries.append((band.signatures[filled], numbers[whose], roles[whose]))
-            yield _screen_rows(
-                shard=(numbers % shards).astype(np.int32),
-                doc_id=ids,
-                n_shingles=sizes,
-                home=-home.needed_by_any,
-                below=-below.needed_by_any,
-            ).filter(ids.is_valid())
-        yield _parcels(entries, shards)
-
-
-def _count_free_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _send(batches: Batches, similarity: Similarity, shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in arrays.text_slices(batch["text"], _SHARD_TEXT_BYTES):
+            yield from _sent(batch[rows], similarity, shards)
+
+
+def _keep_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Pass the documents' rows on, and reduce a shard's parcels to the segments that repeat."""
     parcels = []
     for batch in batches:
         yield batch.filter(batch["doc_id"].is_valid())
@@ -110,11 +121,9 @@ def _count_free_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
     if parcels:
         signatures, owners, roles = map(np.concatenate, zip(*parcels))
         order = signatures.argsort()
-        runs = arrays.run_offsets(signatures[order])
-        free = order[runs[:-1][np.diff(runs) == 1]]
-        for role, name in ((_HOME, "home"), (_BELOW, "below")):
-            ids, counts = np.unique(owners[free[roles[free] == role]], return_counts=True)
-            yield _screen_rows(doc_id=ids, **{name: counts})
+        repeats = np.diff(arrays.run_offsets(signatures[order]))
+        shared = order[np.repeat(repeats > 1, repeats) & (roles[order] != _SETTLED)]
+        yield _screen_rows(owners=[owners[shared]], roles=[roles[shared]])
 
 
 def isolated_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,14 +136,21 @@ def isolated_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = math.ceil(total / _SHARD_TEXT_BYTES)
     schema = from_arrow_schema(_SCREEN)
-    tallies = (
-        texts.mapInArrow(partial(_send_segments, similarity=similarity, shards=shards), schema)
+    screened = (
+        texts.mapInArrow(partial(_send, similarity=similarity, shards=shards), schema)
         .repartitionById(shards, "shard")
-        .mapInArrow(_count_free_segments, schema)
+        .mapInArrow(_keep_shared, schema)
+    )
+    shared = F.inline_outer(F.arrays_zip("owners", "roles")).alias("owner", "role")
+    enough = [F.max(n) >= F.count_if(F.col("role") == r) for r, n in enumerate(("home", "below"))]
+    isolated = (F.count("n_shingles") == 1) & enough[_HOME] & enough[_BELOW]
+    return (
+        screened.select("doc_id", "n_shingles", "home", "below", shared)
+        .groupBy(F.coalesce("doc_id", "owner").alias("doc_id"))
+        .agg(F.max("n_shingles").alias("n_shingles"), isolated.alias("isolated"))
+        .where("isolated")
+        .drop("isolated")
     )
-    free = (F.count("n_shingles") == 1) & (F.sum("home") >= 0) & (F.sum("below") >= 0)
-    totals = tallies.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), free.alias("free"))
-    return totals.where("free").drop("free")
 
 
 def _entries(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -142,7 +158,9 @@ def _entries(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatc
         for rows in arrays.text_slices(batch["text"], SLICE_BYTES):
             nodes = batch["node"][rows].to_numpy()
             owners, hashes = similarity.hashed_sets(batch["text"][rows])
-            for band in similarity.divide(owners, hashes, np.bincount(owners, minlength=len(nodes))):
+            for band in similarity.divide(
+                owners, hashes, np.bincount(owners, minlength=len(nodes))
+            ):
                 cells = np.append(np.arange(len(band.signatures)), band.cells)
                 whose = arrays.owners_of(band.offsets)[cells]
                 columns = [
@@ -189,7 +207,9 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("node", "home", "segment").orderBy("unit")
     costs = [F.sum(F.when(F.col("unit") == unit, F.col("cost"))).over(so_far) for unit in (1, 2)]
     dearest = Window.partitionBy("node", "home").orderBy(F.desc("price"), F.desc("unit"), "segment")
-    ranked = lookups.withColumn("price", F.greatest(*costs)).withColumn("rank", F.dense_rank().over(dearest))
+    ranked = lookups.withColumn("price", F.greatest(*costs)).withColumn(
+        "rank", F.dense_rank().over(dearest)
+    )
     return ranked.where("rank > spare AND cost > 0").select("list", "node")
 
 
@@ -209,4 +229,6 @@ def probed_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     name = F.when(F.col("whole"), F.col("signature")).otherwise(F.bitwise_not("signature"))
     indexed = entries.where("home").select(name.alias("list"), "node")
     found = skew_join(indexed, probes.select("list").distinct(), ["list"], "left_semi")
-    return probes.withColumn("probe", F.lit(True)).unionByName(found.withColumn("probe", F.lit(False)))
+    return probes.withColumn("probe", F.lit(True)).unionByName(
+        found.withColumn("probe", F.lit(False))
+    )
