@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -78,6 +78,18 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return slices(offsets_of(pc.binary_length(texts).to_numpy() + 1), size)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by a key anew, so that no group lies in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last = run_offsets(rows[key].to_numpy())[-2]
+        if last:
+            yield rows[:last]
+        held = [rows[last:]]
+    yield from held
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, and their offsets."""
     texts = texts.cast(pa.large_binary())

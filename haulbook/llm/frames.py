@@ -74,6 +74,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def deal_shards(rows: DataFrame, shard: str, shards: int, *order: str | Column) -> DataFrame:
+    """Deal numbered shards evenly to the session's partitions, each whole and in ``order``."""
+    partitions = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(partitions, shard).sortWithinPartitions(shard, *order)
+
+
 def keep_only_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``steps`` returns in the shared checkpoint folder, and free all that led to it.
 

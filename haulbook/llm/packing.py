@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from haulbook.llm import arrays
-from haulbook.llm.frames import unused_name, whole_text
+from haulbook.llm.frames import deal_shards, unused_name, whole_text
 from haulbook.llm.token_ids import TokenEncoder
 from haulbook.sources.scratch import materialize
 
@@ -127,12 +127,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 100_0
     row, shard = unused_name(pieces, "row"), unused_name(pieces, "shard")
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     shards = max(1, math.ceil(stored.count() / shard_rows))
-    ordered = (
-        stored.withColumn(shard, F.pmod(F.xxhash64(row), F.lit(shards)).cast("int"))
-        .repartitionById(shards, shard)
-        .sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece", row)
-        .drop(row)
-    )
+    dealt = stored.withColumn(shard, F.pmod(F.xxhash64(row), F.lit(shards)).cast("int"))
+    ordered = deal_shards(dealt, shard, shards, F.desc("length"), "doc_id", "piece", row).drop(row)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = sequences = None

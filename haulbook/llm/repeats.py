@@ -67,18 +67,11 @@ def _deal_again(batches: Batches, window: int, anchor: int) -> Iterator[pa.Recor
 
 def _whole_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by anchor into small ones that divide no bucket."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
+    for rows in arrays.whole_groups(batches, "anchor"):
         buckets = arrays.run_offsets(rows["anchor"].to_numpy())
         sizes = arrays.offsets_of(rows["windows"].to_numpy())[buckets]
-        parts = [
-            rows[buckets[part.start] : buckets[part.stop]]
-            for part in arrays.slices(sizes, _SORTED_AT_ONCE)
-        ]
-        yield from parts[:-1]
-        held = parts[-1:]
-    yield from held
+        for part in arrays.slices(sizes, _SORTED_AT_ONCE):
+            yield rows[buckets[part.start] : buckets[part.stop]]
 
 
 def _lone_windows(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:

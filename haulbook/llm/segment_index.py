@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulbook.distributed.joins import skew_join
 from haulbook.llm import arrays
+from haulbook.llm.frames import deal_shards
 from haulbook.llm.segments import Similarity
 from haulbook.sources.scratch import materialize
 
@@ -113,17 +115,18 @@ def _send(batches: Batches, similarity: Similarity, shards: int) -> Iterator[pa.
 
 
 def _keep_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Pass the documents' rows on, and reduce a shard's parcels to the segments that repeat."""
-    parcels = []
-    for batch in batches:
-        yield batch.filter(batch["doc_id"].is_valid())
-        parcels.append([arrays.flat_values(batch[c])[0] for c in ("signatures", "owners", "roles")])
-    if parcels:
-        signatures, owners, roles = map(np.concatenate, zip(*parcels))
-        order = signatures.argsort()
-        repeats = np.diff(arrays.run_offsets(signatures[order]))
-        shared = order[np.repeat(repeats > 1, repeats) & (roles[order] != _SETTLED)]
-        yield _screen_rows(owners=[owners[shared]], roles=[roles[shared]])
+    """Pass the documents' rows on, and reduce each shard's parcels to the segments that repeat."""
+    for rows in arrays.whole_groups(batches, "shard"):
+        yield rows.filter(rows["doc_id"].is_valid())
+        for start, stop in pairwise(arrays.run_offsets(rows["shard"].to_numpy())):
+            signatures, owners, roles = (
+                arrays.flat_values(rows[name][start:stop])[0]
+                for name in ("signatures", "owners", "roles")
+            )
+            order = signatures.argsort()
+            repeats = np.diff(arrays.run_offsets(signatures[order]))
+            shared = order[np.repeat(repeats > 1, repeats) & (roles[order] != _SETTLED)]
+            yield _screen_rows(owners=[owners[shared]], roles=[roles[shared]])
 
 
 def isolated_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,11 +139,8 @@ def isolated_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = math.ceil(total / _SHARD_TEXT_BYTES)
     schema = from_arrow_schema(_SCREEN)
-    screened = (
-        texts.mapInArrow(partial(_send, similarity=similarity, shards=shards), schema)
-        .repartitionById(shards, "shard")
-        .mapInArrow(_keep_shared, schema)
-    )
+    sent = texts.mapInArrow(partial(_send, similarity=similarity, shards=shards), schema)
+    screened = deal_shards(sent, "shard", shards).mapInArrow(_keep_shared, schema)
     shared = F.inline_outer(F.arrays_zip("owners", "roles")).alias("owner", "role")
     enough = [F.max(n) >= F.count_if(F.col("role") == r) for r, n in enumerate(("home", "below"))]
     isolated = (F.count("n_shingles") == 1) & enough[_HOME] & enough[_BELOW]
