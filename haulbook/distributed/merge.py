@@ -107,7 +107,7 @@ def merge_tables(
 def _named_in(rows: DataFrame, condition: Column) -> list[str]:
     """At least the columns of ``rows`` that a condition uses. One too many only costs time."""
     text = str(condition).lower().replace("``", "`")
-    uses_all = re.search(r"[.(,] ?\*", text)
+    uses_all = re.search(r"[.(,] ?\*(?!\()", text)
     return [
         quoted(name)
         for name in rows.columns
