@@ -16,9 +16,8 @@ def sum_rows(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Add each row to row ``index`` of a matrix of zeros: the gradient of a table lookup."""
     width = rows.shape[1]
     cells = index.astype(np.int64)[:, None] * width + np.arange(width)
-    return np.bincount(
-        cells.ravel(), rows.ravel(), size * width
-    ).reshape(size, -1).astype(rows.dtype)
+    sums = np.bincount(cells.ravel(), rows.ravel(), size * width)
+    return sums.reshape(size, width).astype(rows.dtype)
 
 
 class Adam:

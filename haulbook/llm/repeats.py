@@ -206,11 +206,25 @@ def remaining_bytes(spans: str | Column = "repeats") -> Column:
     def gaps(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["stop"]))
         stops = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.length(data)))
-        return F.zip_with(
-            starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
-        )
+        return F.zip_with(starts, stops, lambda at, stop: F.substring(data, at + 1, stop - at))
+
+    parts = bind(whole_text().cast("binary"), gaps)
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
+def _whole_characters(data: Column) -> Column:
+    """The ``repeats`` of some UTF-8 bytes, widened until they divide no character."""
 
-    return F.array_join(bind(whole_text().cast("binary"), gaps), "").cast("binary")
+    def boundary(at: Column, step: int) -> Column:
+        *nearer, furthest = (at + step * distance for distance in range(4))
+        starts = [F.when(~F.substring(data, p + 1, 1).between(b"\x80", b"\xbf"), p) for p in nearer]
+        return F.coalesce(*starts, furthest)
+
+    def widened(span: Column) -> Column:
+        start, stop = boundary(span["start"], -1), boundary(span["stop"], 1)
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    return F.transform("repeats", widened)
 
 
 def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
@@ -218,28 +232,9 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
 
     A document that loses all its text goes. One that was null or empty before stays as it is.
     """
-
-    def widened(data: Column) -> Column:
-        def to_boundary(at: Column, step: int) -> Column:
-            inside = [
-                F.substring(data, at + step * k + 1, 1).between(b"\x80", b"\xbf") for k in range(3)
-            ]
-            return at + step * (
-                F.array_position(F.array(*inside, F.lit(False)), False) - 1
-            ).cast("int")
-
-        return F.transform(
-            "repeats",
-            lambda span: F.struct(
-                to_boundary(
-                    span["start"], -1
-                ).alias("start"), to_boundary(span["stop"], 1).alias("stop")
-            ),
-        )
-
     theirs = unused_name(docs, "theirs")
     marked = find_repeats(docs.withColumnRenamed("repeats", theirs), window)
     untouched = F.size("repeats") == 0
-    rest = bind(bind(F.col("text").cast("binary"), widened), lambda spans: remaining_bytes(spans))
+    rest = bind(bind(F.col("text").cast("binary"), _whole_characters), remaining_bytes)
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(rest.cast("string")))
     return cut.where(untouched | (F.col("text") != "")).drop("repeats").toDF(*docs.columns)

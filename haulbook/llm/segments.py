@@ -63,9 +63,8 @@ class Similarity:
         lengths, owners = np.diff(words.offsets), arrays.owners_of(words.offsets)
         # Blanks after each text complete the one shingle of a short text.
         padded = np.zeros(len(owners) + self.width * len(texts), np.uint64)
-        padded[np.arange(len(owners)) + self.width * owners] = arrays.hash_strings(words.distinct)[
-            words.codes
-        ]
+        word_hashes = arrays.hash_strings(words.distinct)[words.codes]
+        padded[np.arange(len(owners)) + self.width * owners] = word_hashes
         grams = padded
         for distance in range(1, self.width):
             grams = arrays.chain(grams[:-1], padded[distance:])

@@ -92,9 +92,8 @@ def test_every_filter_window_lies_in_a_chunk(length):
 
 
 def test_the_network_gradients_match_finite_differences():
-    model, draw = ByteCnn(
-        CnnSettings(chunk_bytes=12, filters=4, hidden=3)
-    ), np.random.default_rng(0)
+    model = ByteCnn(CnnSettings(chunk_bytes=12, filters=4, hidden=3))
+    draw = np.random.default_rng(0)
     model.weights = {name: draw.normal(0, 0.3, w.shape) for name, w in model.weights.items()}
     symbols, labels = draw.integers(257, size=(6, 12)), np.array([0.0, 1.0, 1.0])
     loss, gradients = model.gradients(symbols, labels)

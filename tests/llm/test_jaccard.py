@@ -45,9 +45,8 @@ def variants(seed: int, families: int, members: int) -> list:
     """Families of texts of many sizes, edited so that their similarities lie around 0.8."""
     draw, texts = random.Random(seed), []
     for family in range(families):
-        base = prose(
-            seed * 1000 + family, draw.choice([5, 9, 14, 20, 31, 45, 70, 105, 160])
-        ).split()
+        n_words = draw.choice([5, 9, 14, 20, 31, 45, 70, 105, 160])
+        base = prose(seed * 1000 + family, n_words).split()
         for _ in range(members):
             words = base[: len(base) - draw.randrange(len(base) // 4 + 1)]
             for _ in range(draw.randrange(len(base) // 40 + 2)):

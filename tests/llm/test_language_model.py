@@ -54,9 +54,8 @@ def test_held_out_texts_are_likelier_than_by_unigrams(spark, larger_sample):
 def test_word_order_is_learned(spark):
     docs = frame(spark, [(i, "a b c d " * (20 + i)) for i in range(90)])
     texts = frame(spark, [(0, "a b c d " * 9), (1, "d c b a " * 9)])
-    right, wrong = score_documents(
-        texts, fit_language_model(docs, SMALL)
-    ).orderBy("doc_id").collect()
+    scores = score_documents(texts, fit_language_model(docs, SMALL))
+    right, wrong = scores.orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
     assert right.score > right.base_score + 5 > wrong.score + 5
 

@@ -84,9 +84,8 @@ def test_pieces_carry_their_ids_into_the_sequences(spark):
     pieces = cut_pieces(
         frame(spark, [(1, text)]), tokenizer_file(FILE), capacity=len(ids), end_id=9
     )
-    assert [
-        row.ids for row in pack_pieces(pieces, len(ids)).orderBy("piece").collect()
-    ] == [ids, [9]]
+    packed = pack_pieces(pieces, len(ids)).orderBy("piece").collect()
+    assert [row.ids for row in packed] == [ids, [9]]
 
 
 @pytest.mark.parametrize("name", [FILE, "byte_bpe_50k.json"])

@@ -37,9 +37,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, planted):
     assert {doc_id for doc_id in after if after[doc_id] != texts[doc_id]} == {1005, 1006}
     assert after[1005] == f"{prose(1005, 70)}10051005 {prose(1055, 70)}"
     assert docs.where("n_chars <> length(text)").isEmpty()
-    assert {
-        row.doc_id for row in corpus_pipeline.pack(spark, docs, planted).collect()
-    } == set(after)
+    packed = corpus_pipeline.pack(spark, docs, planted).collect()
+    assert {row.doc_id for row in packed} == set(after)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

@@ -20,9 +20,8 @@ def base_measures(text) -> tuple:
     repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
-        repeated
-    ), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
 def test_measures_are_exact(spark, corpus):

@@ -41,9 +41,8 @@ def test_the_query_equals_a_count_of_all_windows(spark, corpus):
         data = (text or "").encode()
         cuts = [0, *(edge for span in spans for edge in span), len(data)]
         kept = b"".join(data[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
-        expected[
-            doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()
-        ] += 1
+        digest = sha256(kept).hexdigest()
+        expected[doc_id, len(data), len(data) - len(kept), len(spans), digest] += 1
     assert bag(repeated_passages(spark, corpus)) == expected
 
 
