@@ -96,11 +96,10 @@ def merge_tables(
     merged = _updated(target, _key(target_keys), outcomes, update)
     if insert:
         matched = pairs.select("_source_key").distinct()
-        added = skew_join(
-            source, matched, {"_source_key": _key(source_keys)}, "anti"
-        ).alias("source")
+        unmatched = skew_join(source, matched, {"_source_key": _key(source_keys)}, "anti")
         values = [value.alias(name) for name, value in {**insert, ACTION: F.lit(INSERTED)}.items()]
-        merged = merged.unionByName(added.select(*values), allowMissingColumns=True)
+        added = unmatched.alias("source").select(*values)
+        merged = merged.unionByName(added, allowMissingColumns=True)
     return merged
 
 

@@ -128,9 +128,8 @@ class Charts:
             return F.get("_x", index), F.get("_y", index)
 
         def advanced(count: Column, height: str, step: int) -> Column:
-            return count + F.when(
-                F.get("_x", count + (step - 1)) <= F.col(height), step
-            ).otherwise(0)
+            reached = F.get("_x", count + (step - 1)) <= F.col(height)
+            return F.when(reached, count + step).otherwise(count)
 
         rows = rows.withColumns(dict.fromkeys(heights, F.lit(0)))
         for power in reversed(range(self._halvings)):

@@ -73,6 +73,5 @@ def correct_runs(
     runs = F.col("_runs")
     figures = {"total_runs_oil": runs, "production_oil": oil_production(F.col("ending_oil"), runs)}
     changes = F.when(F.isnotnull(runs), as_struct(figures | audit_stamp(run_time, config)))
-    return overwrite(
-        skew_join(daily, volumes, TANK_DAY, "left", is_writable()), changes
-    ).drop("_runs")
+    joined = skew_join(daily, volumes, TANK_DAY, "left", where=is_writable())
+    return overwrite(joined, changes).drop("_runs")

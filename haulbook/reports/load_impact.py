@@ -127,11 +127,8 @@ def seal_order_impact(load: Load) -> DataFrame:
     corrections = replace(load.config.corrections, order_by_ticket_time=True)
     by_time = replace(load.config, corrections=corrections)
     reordered = load.staged.withColumn("sequence", processing_sequence(by_time))
-    actual, timely = run_together(
-        reordered.sparkSession, load.seals, Load(
-            load.tables, load.run_time, by_time, reordered
-        ).seals
-    )
+    in_time_order = Load(load.tables, load.run_time, by_time, reordered)
+    actual, timely = run_together(reordered.sparkSession, load.seals, in_time_order.seals)
     seal = {"number": fold("seal_number", load.config), "tank_id": F.col("object_id")}
     retired_in_time = timely.where(RETIRED).withColumns(seal).select(*seal).distinct()
     removals = (

@@ -19,9 +19,9 @@ class Tables:
     """
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], locations: Mapping[
-            str, Location
-        ] | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        locations: Mapping[str, Location] | None = None,
     ) -> None:
         self._open_table = open_table
         self.locations = locations or {}

@@ -47,9 +47,8 @@ def test_in_place(spark, tmp_path):
     names = {name: f"cli_{name}" for name in SCHEMAS} | {"run_tickets": "cli_ledger"}
     create_named_tables(spark, read_tables(spark, write_folder(tmp_path / "in", **tables)), names)
     options = ["--prefix", "cli_", "--table", "run_tickets=cli_ledger", "--case-sensitive"]
-    assert main(
-        ["in-place", "--work", f"{tmp_path}/work", "--run-time", "2024-06-02", *options]
-    ) == 0
+    run = ["--work", f"{tmp_path}/work", "--run-time", "2024-06-02"]
+    assert main(["in-place", *run, *options]) == 0
     assert sorted(row.ticket_number for row in spark.table("cli_ledger").collect()) == ["T1", "t1"]
 
 

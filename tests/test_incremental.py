@@ -95,9 +95,8 @@ def test_a_one_day_batch_rewrites_and_exports_only_nearby_dates(
 def test_a_streamed_batch_rewrites_only_nearby_dates(spark, laid_out, tmp_path):
     folder, first = laid_out
     write_rows(tmp_path / "in" / "first.parquet", "inbox", [CORRECTION])
-    continuous_load(
-        read_ticket_stream(spark, f"{tmp_path}/in"), folder, f"{tmp_path}/out"
-    ).catch_up()
+    feed = read_ticket_stream(spark, f"{tmp_path}/in")
+    continuous_load(feed, folder, f"{tmp_path}/out").catch_up()
     assert_only_nearby_days_are_new(BatchLog(spark, f"{tmp_path}/out").latest(), first)
 
 
