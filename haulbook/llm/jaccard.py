@@ -24,6 +24,8 @@ from haulbook.sources.scratch import materialize
 
 # What a text weighs in a block besides its shingles, so that blocks of tiny texts are bounded too.
 _TEXT_WEIGHT = 100
+# About 100 MB as a hash table.
+_BROADCAST_IDS = 1_000_000
 
 
 def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFrame:
@@ -117,11 +119,20 @@ def _components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         members = members.withColumn("component", F.coalesce("component", "node"))
 
 
+def _not_isolated(texts: DataFrame, isolated: DataFrame) -> DataFrame:
+    """The other texts. If their ids are few enough to broadcast, no text is shuffled for this."""
+    ids = texts.select("doc_id").distinct().join(isolated, "doc_id", "left_anti")
+    ids = materialize(ids, "suspects")
+    if ids.count() <= _BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return skew_join(texts, ids, ["doc_id"], "left_semi", nulls_match=True)
+
+
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """A row per document, with the ``row_key`` of those that are not the first of their group."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     isolated = materialize(isolated_documents(texts, similarity), "isolated")
-    rest = skew_join(texts, isolated.select("doc_id"), ["doc_id"], "left_anti")
+    rest = _not_isolated(texts, isolated)
     place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", row_key().alias("key"))
     rest = materialize(rest.select("text", place.alias("place")), "texts")
 
