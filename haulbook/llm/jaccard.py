@@ -29,15 +29,25 @@ _BROADCAST_IDS = 1_000_000
 
 
 def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFrame:
-    """Each listed text in the ``block`` of the least text that it meets, split by size."""
-    least = lists.groupBy("list").agg(F.min("node").alias("leader"))
-    by_node = skew_join(lists, least, ["list"]).groupBy("node")
-    members = by_node.agg(
-        F.min("leader").alias("leader"),
+    """Each listed text in the ``block`` of the least text within two lists of it, split by size.
+
+    After one step, a group of near copies still has several leaders, and each of its texts would
+    travel to the blocks of them all.
+    """
+
+    def follow(led: DataFrame, *more: Column) -> DataFrame:
+        least = F.min("leader").alias("leader")
+        offered = skew_join(lists, led.groupBy("list").agg(least), ["list"])
+        return offered.groupBy("node").agg(least, *more)
+
+    nearest = follow(lists.withColumn("leader", F.col("node")))
+    members = follow(
+        lists.join(nearest, "node"),
         F.collect_list(F.when(F.col("probe"), F.col("list"))).alias("probes"),
         F.collect_list(F.when(~F.col("probe"), F.col("list"))).alias("postings"),
-    ).join(nodes.select("node", "n_shingles", "text"), "node")
-    members = materialize(members, "members")
+    )
+    texts = nodes.select("node", "n_shingles", "text")
+    members = materialize(members.join(texts, "node"), "members")
     parts = F.ceil(F.sum(F.col("n_shingles") + _TEXT_WEIGHT) / block_shingles)
     split = members.groupBy("leader").agg(parts.alias("parts")).where("parts > 1")
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("block")
@@ -45,15 +55,14 @@ def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFram
     return joined.select("node", block, "probes", "postings", "text")
 
 
-def _lists() -> Column:
-    return F.array_union("probes", "postings")
-
-
 def _open_spans(members: DataFrame) -> DataFrame:
     """The blocks, by ``rank``, of each list that spans several blocks and several components."""
-    shares = members.select("block", "component", F.explode(_lists()).alias("list"))
+    own_lists = F.posexplode(F.concat("probes", "postings")).alias("at", "list")
+    shares = members.select("block", "component", F.size("probes").alias("n_probes"), own_lists)
     shares = shares.groupBy("list", "block").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.bool_or(F.col("at") < F.col("n_probes")).alias("probes"),
     )
     of_list = Window.partitionBy("list")
     ranked = shares.withColumns(
@@ -67,31 +76,30 @@ def _open_spans(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, spans: DataFrame, nearest: int, furthest: int) -> DataFrame:
-    """Texts with each ``other`` block, so many ranks away, that they share an open list with."""
-    ranks = F.sequence(F.col("rank") + nearest, F.least(F.col("rank") + furthest, "blocks"))
-    reaching = spans.where(F.col("rank") + nearest <= F.col("blocks")).withColumn(
-        "rank", F.explode(ranks)
-    )
-    reached = spans.select("list", "rank", F.struct("block", "low", "high").alias("far"))
-    pairs = reaching.join(reached, ["list", "rank"]).where(
-        "least(low, far.low) < greatest(high, far.high)"
-    )
-    both_ways = F.array(F.array("block", "far.block"), F.array("far.block", "block"))
+    """Texts with each ``other`` block, so many ranks away, that they probe or that probes them."""
+    steps = F.sequence(F.lit(nearest), F.least(F.lit(furthest), F.col("blocks") - 1))
+    both_ways = F.flatten(F.transform(steps, lambda step: F.array(-step, step)))
+    probing = spans.where(F.col("probes") & (F.col("blocks") > nearest))
+    probed = spans.select("list", "rank", F.struct("block", "low", "high").alias("far"))
+    sides = F.expr("stack(2, block, far.block, list, NULL, far.block, block, NULL, list)")
     shared = (
-        pairs.select("list", F.explode(both_ways).alias("ends"))
-        .groupBy(F.col("ends")[0].alias("block"), F.col("ends")[1].alias("other"))
-        .agg(F.collect_list("list").alias("shared"))
+        probing.withColumn("step", F.explode(both_ways))
+        .withColumn("rank", F.col("rank") + F.col("step"))
+        .join(probed, ["list", "rank"])
+        .where("least(low, far.low) < greatest(high, far.high)")
+        .select(sides.alias("block", "other", "asked", "offered"))
+        .groupBy("block", "other")
+        .agg(F.collect_list("asked").alias("asked"), F.collect_list("offered").alias("offered"))
     )
-    meets = F.arrays_overlap(_lists(), "shared")
-    return skew_join(members, shared, ["block"], where=meets).drop("shared")
+    meets = F.arrays_overlap("probes", "asked") | F.arrays_overlap("postings", "offered")
+    return skew_join(members, shared, ["block"], where=meets).drop("asked", "offered")
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     before = tile["component"].to_numpy()
     texts = tile["text"].cast(pa.binary()).to_pylist()
-    after = similarity.connect(
-        texts, tile["probes"].to_pylist(), tile["postings"].to_pylist(), before
-    )
+    probes, postings = tile["probes"].to_pylist(), tile["postings"].to_pylist()
+    after = similarity.connect(texts, probes, postings, before)
     return pa.table({"node": before[before != after], "component": after[before != after]})
 
 
@@ -142,9 +150,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     described = {"digest": digest, "n_shingles": size, "node": F.monotonically_increasing_id()}
     nodes = materialize(copies.withColumns(described), "nodes")
     lists = keep_only_result(docs.sparkSession, "lists", partial(probed_lists, nodes, similarity))
-    linked = nodes.join(
-        _components(_blocks(nodes, lists, block_shingles), similarity), "node", "left"
-    )
+    components = _components(_blocks(nodes, lists, block_shingles), similarity)
+    linked = nodes.join(components, "node", "left")
     linked = linked.withColumn("component", F.coalesce("component", "node"))
 
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
