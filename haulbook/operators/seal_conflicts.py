@@ -148,8 +148,9 @@ def _replay_in_slices(steps: DataFrame) -> DataFrame:
     spark = steps.sparkSession
     size = int(spark.conf.get(SLICE_STEPS_SETTING, str(group_limit(spark))))
     filed = steps.where(_is(FILED)).select(*NUMBER, "slot")
-    acts = with_position(steps.where(~_is(FILED)), ["tank_id"], ["sequence", "kind"], SLICE)
-    acts = materialize(acts.withColumn(SLICE, ((F.col(SLICE) - 1) / size).cast("int")), "acts")
+    acts = with_position(steps.where(~_is(FILED)), ["tank_id"], ["sequence", "kind"])
+    sliced = acts.withColumn(SLICE, ((F.col("position") - 1) / size).cast("int"))
+    acts = materialize(sliced.drop("position"), "acts")
     mentions = acts.select(*NUMBER, SLICE).distinct()
     guess = _held_at_start(mentions, filed, acts)
     played = materialize(_replay(acts.unionByName(guess, allowMissingColumns=True)), "played")

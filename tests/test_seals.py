@@ -97,27 +97,23 @@ def test_a_ticket_renumbers_the_seals_keyed_in_ahead_of_it(spark, tmp_path):
     ]
 
 
-def assert_a_chain_of_freed_numbers_is_followed(spark, folder, others=()):
-    """Each ticket is corrected to the number that the previous correction has just freed."""
-    length = 500
-    fits = [(100, f"T{n}", None, f"S{n}") for n in range(1, length + 1)]
-    corrections = [(100, f"T{n}", None, f"S{n - 1}") for n in range(1, length + 1)]
-    history = history_after(spark, folder, [*fits, *corrections, *others], [])
-    found = sorted(
-        (row.ticket_number_on, row.seal_number) for row in history if row.object_id == 100
-    )
-    assert found == sorted((number, fitted) for _, number, _, fitted in corrections)
+# Each ticket is corrected to the number that the previous correction has just freed.
+FITS = [(100, f"T{n}", None, f"S{n}") for n in range(1, 501)]
+CORRECTIONS = [(100, f"T{n}", None, f"S{n - 1}") for n in range(1, 501)]
 
 
 @pytest.mark.usefixtures("either_method")
 def test_a_long_chain_of_freed_numbers(spark, configure, tmp_path):
     configure(SLICE_STEPS_SETTING, 125)
-    assert_a_chain_of_freed_numbers_is_followed(spark, tmp_path)
+    history = history_after(spark, tmp_path, FITS + CORRECTIONS, [])
+    found = sorted((row.ticket_number_on, row.seal_number) for row in history)
+    assert found == sorted((number, fitted) for _, number, _, fitted in CORRECTIONS)
 
 
 def test_sweeps_replay_only_what_changed_whatever_the_partitions(
     spark, configure, monkeypatch, tmp_path
 ):
+    """With S0 on file the first correction is blocked, and that blocks every later one."""
     configure(GROUP_LIMIT_SETTING, 250)
     replay, sweeps = seal_conflicts._replay, {4: [], 64: []}
 
@@ -126,10 +122,12 @@ def test_sweeps_replay_only_what_changed_whatever_the_partitions(
         return replay(steps)
 
     monkeypatch.setattr(seal_conflicts, "_replay", recording)
-    ordinary = [(101, "A", None, "S1"), (101, "A", None, "S2")]
+    events = [*FITS, *CORRECTIONS, (101, "A", None, "S1"), (101, "A", None, "S2")]
+    expected = {f"T{n}": f"S{n}" for n in range(501)} | {"A": "S2"}
     for partitions in sweeps:
         configure("spark.sql.shuffle.partitions", partitions)
-        assert_a_chain_of_freed_numbers_is_followed(spark, tmp_path / str(partitions), ordinary)
+        history = history_after(spark, tmp_path / str(partitions), events, [seal(100, "S0")])
+        assert {row.ticket_number_on: row.seal_number for row in history} == expected
     whole_tanks, first, *later = sweeps[4]
     assert sweeps[4] == sweeps[64] and whole_tanks == {101: 2}
     assert later and all(set(steps) == {100} and steps[100] < first[100] for steps in later)
