@@ -119,15 +119,26 @@ def _count(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.codes)})
 
 
+def _commonest(counts: DataFrame, wanted: int) -> tuple[pa.Array, np.ndarray]:
+    """The end and the commonest words, with their counts.
+
+    A histogram of the counts' magnitudes first rules out nearly all words. Otherwise every
+    partition would send its own commonest to the one task that merges them.
+    """
+    magnitude, is_end = F.floor(8 * F.log2("n")), F.col("word") == _END
+    least = included = 0
+    for least, words in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        included += words
+        if included >= wanted:
+            break
+    ranked = counts.where(is_end | (magnitude >= least)).orderBy(~is_end, F.desc("n"), "word")
+    common = ranked.limit(wanted).toArrow() if included else pa.table({"word": [_END], "n": [0]})
+    return common["word"].cast(pa.string()).combine_chunks(), common["n"].to_numpy()
+
+
 def _vocabulary(counts: DataFrame, settings: GruSettings) -> Vocabulary:
     size = settings.classes**2
-    first = (F.desc(F.col("word") == _END), F.desc("n"), "word")
-    wanted = max(settings.common_words, size - settings.endings)
-    common = counts.orderBy(*first).limit(wanted).toArrow()
-    if not len(common):
-        common = pa.table({"word": [_END], "n": [0]})
-    words, numbers = common["word"].cast(pa.string()).combine_chunks(), common["n"].to_numpy()
-
+    words, numbers = _commonest(counts, max(settings.common_words, size - settings.endings))
     last_bytes = F.substring(F.col("word").cast("binary"), -_ENDING_BYTES, _ENDING_BYTES)
     ending = F.coalesce(F.conv(F.hex(last_bytes), 16, 10).cast("long"), F.lit(0)) % settings.endings
     totals = np.zeros((settings.endings, 2), np.int64)
