@@ -14,6 +14,7 @@ from haulbook.session import setting
 from haulbook.sources.scratch import scratch_path, scratch_scope, write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +75,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: Column) -> DataFrame:
+    """A stored table, marked for broadcast if its rows' sizes add up to at most 64 MB.
+
+    Joining the corpus to it then moves no text. A larger one is joined by a shuffle.
+    """
+    total = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if total <= _BROADCAST_BYTES else stored
+
+
 def deal_shards(rows: DataFrame, shard: str, shards: int, *order: str | Column) -> DataFrame:
     """Deal numbered shards evenly to the session's partitions, each whole and in ``order``."""
     partitions = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

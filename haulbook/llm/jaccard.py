@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 from haulbook.distributed.graphs import connected_components
 from haulbook.distributed.joins import skew_join
-from haulbook.llm.frames import keep_only_result, map_texts, row_key, unused_name, whole_text
+from haulbook.llm.frames import (
+    broadcast_if_small,
+    keep_only_result,
+    map_texts,
+    row_key,
+    unused_name,
+    whole_text,
+)
 from haulbook.llm.segment_index import SLICE_BYTES, isolated_documents, probed_lists
 from haulbook.llm.segments import Similarity
 from haulbook.sources.scratch import materialize
 
 # What a text weighs in a block besides its shingles, so that blocks of tiny texts are bounded too.
 _TEXT_WEIGHT = 100
-# About 100 MB as a hash table.
-_BROADCAST_IDS = 1_000_000
 
 
 def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFrame:
@@ -130,9 +135,7 @@ def _components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 def _not_isolated(texts: DataFrame, isolated: DataFrame) -> DataFrame:
     """The other texts. If their ids are few enough to broadcast, no text is shuffled for this."""
     ids = texts.select("doc_id").distinct().join(isolated, "doc_id", "left_anti")
-    ids = materialize(ids, "suspects")
-    if ids.count() <= _BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_small(materialize(ids, "suspects"), row_bytes=F.lit(64))
     return skew_join(texts, ids, ["doc_id"], "left_semi", nulls_match=True)
 
 

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
 from haulbook.llm import arrays
-from haulbook.llm.frames import bind, keep_only_result, row_key, unused_name, whole_text
+from haulbook.llm.frames import (
+    bind,
+    broadcast_if_small,
+    keep_only_result,
+    row_key,
+    unused_name,
+    whole_text,
+)
 from haulbook.llm.suffix_sort import MAX_WINDOW, anchor_windows, repeated_suffixes
 from haulbook.sources.scratch import materialize
 
@@ -196,6 +203,7 @@ def find_repeats(docs: DataFrame, window: int = 200, bucket_windows: int = 1 <<
     )
     key = unused_name(docs, "key")
     spans = spans.where(F.size("repeats") > 0).withColumnRenamed("key", key)
+    spans = broadcast_if_small(spans, row_bytes=96 + 32 * F.size("repeats").cast("long"))
     marked = skew_join(docs.drop("repeats").withColumn(key, row_key()), spans, [key], "left")
     return marked.withColumn("repeats", F.coalesce("repeats", F.array())).drop(key)
 
