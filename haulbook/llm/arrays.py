@@ -15,6 +15,12 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker have freed, which the allocators would keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into 64-bit hashes."""
     hashes = values.astype(np.uint64, copy=False) + GOLDEN

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from haulbook.llm import arrays
 from haulbook.llm.frames import map_texts
 from haulbook.llm.learning import Adam, Weights, sigmoid, sum_rows
-from haulbook.llm.samples import labelled_sample
+from haulbook.llm.samples import fit_on_sample, labelled_sample
 
 _PADDING = 256
 _CHUNKS_AT_ONCE = 256
@@ -176,5 +176,11 @@ def fit_byte_cnn(
 ) -> ByteCnn:
     """Train on a ``labelled_sample`` of the documents. Without any, every text will score 0.5."""
     model = ByteCnn(settings)
-    model.train(*labelled_sample(docs, labels, label, settings.sample_rows, settings.sample_bytes))
+
+    def fit(texts: pa.Array, values: np.ndarray) -> Weights:
+        model.train(texts, values)
+        return model.weights
+
+    sample = labelled_sample(docs, labels, label, settings.sample_rows, settings.sample_bytes)
+    model.weights = fit_on_sample(sample, fit)
     return model

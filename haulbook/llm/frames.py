@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.arrays import text_slices
+from haulbook.llm.arrays import release_memory, text_slices
 from haulbook.session import setting
 from haulbook.sources.scratch import scratch_path, scratch_scope, write_table
 
@@ -55,6 +55,7 @@ def map_texts(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield function(texts[rows])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from haulbook.llm import arrays
 from haulbook.llm.frames import map_texts
 from haulbook.llm.learning import sigmoid
-from haulbook.llm.samples import labelled_sample
+from haulbook.llm.samples import fit_on_sample, labelled_sample
 
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 _SLICE_BYTES = 1 << 20
@@ -83,7 +83,7 @@ class SparseModel:
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray, bias: float, shapes) -> None:
         self._index = arrays.KeyIndex(hashes.astype(np.int64))
-        self.weights, self.bias, self.shapes = weights, bias, shapes
+        self.hashes, self.weights, self.bias, self.shapes = hashes, weights, bias, shapes
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each string."""
@@ -106,6 +106,23 @@ class SparseModel:
         )
 
 
+def _coordinates(sets: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The hashes that get a coordinate, and each set's coordinates, ending with that of the bias.
+
+    A feature of a single text could only memorize it, so it gets none.
+    """
+    hashes = np.concatenate([np.zeros(0, np.uint32), *sets])
+    hashes.sort()
+    firsts = arrays.run_starts(hashes)
+    hashes = hashes[:-1][firsts[:-1] > firsts[1:]]
+    for row, features in enumerate(sets):
+        places = hashes.searchsorted(features)
+        inside = places < len(hashes)
+        known = places[inside][hashes[places[inside]] == features[inside]]
+        sets[row] = np.append(known, len(hashes)).astype(np.int32)
+    return hashes, sets
+
+
 def _feature_values(sets: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     """Each feature's log-count ratio between the labels (Wang and Manning, 2012).
 
@@ -122,17 +139,10 @@ def _feature_values(sets: list[np.ndarray], labels: np.ndarray, size: int) -> np
 
 def train(texts: pa.Array, labels: np.ndarray, settings: FtrlSettings) -> SparseModel:
     """Run FTRL-proximal over the examples, one at a time and in a new order each epoch."""
-    sets = feature_sets(texts, settings.shapes)
-    hashes = np.sort(np.concatenate([np.zeros(0, np.uint32), *sets]))
-    # A feature of a single text could only memorize it, so it gets no coordinate.
-    hashes = np.unique(hashes[~arrays.run_starts(hashes)])
-    index, bias = arrays.KeyIndex(hashes.astype(np.int64)), len(hashes)
-    for row, features in enumerate(sets):
-        places = index.find(features.astype(np.int64))
-        sets[row] = np.append(places[places < bias], np.int32(bias))
-
-    sums, squares, l1 = np.zeros(bias + 1), np.zeros(bias + 1), np.full(bias + 1, settings.l1)
+    hashes, sets = _coordinates(feature_sets(texts, settings.shapes))
+    bias = len(hashes)
     values = _feature_values(sets, labels, bias + 1)
+    sums, squares, l1 = np.zeros(bias + 1), np.zeros(bias + 1), np.full(bias + 1, settings.l1)
     l1[bias], values[bias] = 0, 1
 
     def weights_at(at: np.ndarray | slice) -> np.ndarray:
@@ -160,6 +170,11 @@ def fit_ftrl(
     settings: FtrlSettings = FtrlSettings(),
 ) -> SparseModel:
     """Train on a ``labelled_sample`` of the documents. Without any, every text will score 0.5."""
+
+    def fit(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        model = train(texts, values, settings)
+        return model.hashes, model.weights, model.bias
+
     valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     sample = labelled_sample(valid, labels, label, settings.sample_rows, settings.sample_bytes)
-    return train(*sample, settings)
+    return SparseModel(*fit_on_sample(sample, fit), settings.shapes)

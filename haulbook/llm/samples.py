@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
+from haulbook.llm.arrays import release_memory
 from haulbook.llm.frames import whole_text
 
+Fitted = TypeVar("Fitted")
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
+) -> DataFrame:
     """Distinct whole texts with their labels: at most ``max_rows``, of ``max_bytes`` together.
 
     Each label gets half of both bounds, so that a rare one is well represented. Texts are drawn by
@@ -39,9 +46,26 @@ def labelled_sample(
                 chosen.append((row["draw"], row["doc_id"], value))
     drawn.unpersist()
 
-    draws, ids, values = np.array(sorted(chosen), np.int64).reshape(-1, 3).T
-    keys = docs.sparkSession.createDataFrame(pa.table({"draw": draws, "doc_id": ids}))
-    found = texts.join(F.broadcast(keys), ["draw", "doc_id"], "left_semi")
-    found = found.select("draw", "text").distinct().toArrow().sort_by("draw")
-    places = found["draw"].to_numpy().searchsorted(draws)
-    return found["text"].take(places).combine_chunks(), values.astype(np.float32)
+    columns = np.array(chosen, np.int64).reshape(-1, 3).T
+    keys = docs.sparkSession.createDataFrame(pa.table([*columns], ["draw", "doc_id", "label"]))
+    return texts.join(F.broadcast(keys), ["draw", "doc_id"]).drop("doc_id").distinct()
+
+
+def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Fitted]) -> Fitted:
+    """Call ``fit`` with the texts and labels of a ``labelled_sample``, in a fixed order.
+
+    It runs in a task, so that only its result is fetched. That may hold plain values and arrays.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows = pa.concat_batches(parts)
+            parts.clear()
+            release_memory()
+            fitted = fit(rows["text"], rows["label"].to_numpy().astype(np.float32))
+            yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
+
+    ordered = sample.repartition(1).sortWithinPartitions("draw", "label")
+    for (fitted,) in ordered.mapInArrow(run, "fitted binary").collect():
+        return pickle.loads(fitted)
+    return fit(pa.array([], pa.string()), np.zeros(0, np.float32))

@@ -12,7 +12,7 @@ from haulbook.llm import ftrl
 from haulbook.llm.byte_cnn import ByteCnn, Chunks, CnnSettings, fit_byte_cnn
 from haulbook.llm.frames import read_table
 from haulbook.llm.queries import quality_classifier, toxicity_classifier
-from haulbook.llm.samples import labelled_sample
+from haulbook.llm.samples import fit_on_sample, labelled_sample
 from tests.llm.corpora import bag, frame, odd_documents, prose, read_documents, write_corpus
 
 # Invented insults.
@@ -76,10 +76,16 @@ def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     labels = spark.createDataFrame(
         [(i, int(i % 10 == 0)) for i in range(300)], "doc_id long, label int"
     )
-    texts, values = labelled_sample(docs, labels, "label", 20, 1 << 20)
+
+    def drawn(rows, max_bytes):
+        return fit_on_sample(
+            labelled_sample(rows, labels, "label", 20, max_bytes), lambda *both: both
+        )
+
+    texts, values = drawn(docs, 1 << 20)
     assert len(set(texts)) == 20 and values.sum() == 10
-    assert labelled_sample(docs.repartition(7), labels, "label", 20, 1 << 20)[0] == texts
-    small, _ = labelled_sample(docs, labels, "label", 20, 1000)
+    assert drawn(docs.repartition(7), 1 << 20)[0] == texts
+    small, _ = drawn(docs, 1000)
     assert 0 < sum(len(text.encode()) for text in small.to_pylist()) <= 1000
 
 
