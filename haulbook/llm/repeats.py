@@ -184,7 +184,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_windows: int) -> DataF
     return edges.select("key", spans.alias("repeats"))
 
 
-def find_repeats(docs: DataFrame, window: int = 200, bucket_windows: int = 1 << 19) -> DataFrame:
+def find_repeats(docs: DataFrame, window: int = 200, bucket_windows: int = 1 << 16) -> DataFrame:
     """Add ``repeats``: the maximal spans of UTF-8 bytes that lie under a repeated window.
 
     Spans have a ``start`` and an exclusive ``stop``, from 0. Every occurrence counts, the first
