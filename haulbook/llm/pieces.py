@@ -34,7 +34,7 @@ _SPACE_MARK = "▁"
 # A round merges once per word, so beyond this many characters a priority queue is faster.
 _LONG_WORD = 256
 # Many texts at once share more words; few words at once stay in the processor's cache.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _BLOCK_BYTES = 1 << 16
 _SLICE_IDS = 1 << 19
 
@@ -282,3 +282,13 @@ def decode(ids: str | Column, model: PieceModel) -> Column:
                 yield model.decode(rows[part])
 
     return F.arrow_udf(apply, "string")(ids)
+
+
+def round_trip(text: str | Column, model: PieceModel, add_end: bool = False) -> Column:
+    """The ``ids`` that ``encode`` gives a text and their ``decoded`` form, from one worker."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts, add_end=add_end)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+    return map_texts(both, "ids array<int>, decoded string", F.make_valid_utf8(text), _SLICE_BYTES)

@@ -80,12 +80,13 @@ def sentencepiece_round_trip(
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = pieces.PieceModel(tokenizer_file("piece_bpe_32k.model", tokenizers))
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", pieces.encode("text", model, add_end=True).alias("ids"))
-    return encoded.select(
+    trips = docs.select("doc_id", pieces.round_trip("text", model, add_end=True).alias("trip"))
+    decimal_ids = F.array_join(F.col("trip.ids").cast("array<string>"), " ")
+    return trips.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
