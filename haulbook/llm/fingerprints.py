@@ -21,10 +21,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.llm import arrays
-from haulbook.llm.frames import map_texts
+from haulbook.llm.frames import bind, map_texts
 
-_ROOT_DIGITS, _BINS, _BIN_DIGITS = 16, 128, 4
-_EMPTY_BIN = "f" * _BIN_DIGITS
+_ROOT_BYTES, _BINS, _BIN_BYTES = 8, 128, 2
+_EMPTY_BIN = b"\xff" * _BIN_BYTES
 # Four tosses bring 64-bit names down to six labels.
 _TOSSES = 4
 _BLOCK_BYTES = 1 << 16
@@ -138,14 +138,16 @@ def likeness(first: str | Column, second: str | Column) -> Column:
 
     It is 1 for equal texts, empty ones included, and null if a fingerprint is null.
     """
+    places = F.lit(list(range(_ROOT_BYTES + 1, _ROOT_BYTES + _BINS * _BIN_BYTES, _BIN_BYTES)))
 
-    def same(at: Column) -> Column:
-        ours, theirs = (F.substring(F.encode(f, "utf-8"), at, _BIN_DIGITS) for f in (first, second))
-        return F.when(ours != theirs, False).when(ours != F.lit(_EMPTY_BIN.encode()), True)
+    def agreements(pair: Column) -> Column:
+        """Whether the two agree, for each bin that either has filled."""
 
-    last = _ROOT_DIGITS + _BINS * _BIN_DIGITS
-    places = F.sequence(F.lit(_ROOT_DIGITS + 1), F.lit(last), F.lit(_BIN_DIGITS))
-    used_bins = F.array(F.array_compact(F.transform(places, same)))
-    return F.transform(
-        used_bins, lambda bins: F.try_divide(F.size(F.array_remove(bins, False)), F.size(bins))
-    )[0]
+        def same(at: Column) -> Column:
+            ours, theirs = (F.substring(pair[side], at, _BIN_BYTES) for side in (0, 1))
+            return F.when(ours != theirs, False).when(ours != F.lit(_EMPTY_BIN), True)
+
+        return F.array_compact(F.transform(places, same))
+
+    bins = bind(F.array(F.unhex(first), F.unhex(second)), agreements)
+    return bind(bins, lambda used: F.try_divide(F.size(F.array_remove(used, False)), F.size(used)))
