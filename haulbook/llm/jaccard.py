@@ -1,18 +1,22 @@
-"""An exact Jaccard self-join on word shingles, reduced to groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, reduced to groups and to numbers of links.
 
 ``segment_index`` finds lists that bring every two similar texts together. Their pairs are never
 written out. Instead, texts that share lists are gathered into blocks of bounded size, and a task
 verifies a tile, one block or two, on the shingles themselves and returns only which groups merged.
 Where a list spans many blocks, neighbouring blocks are compared first, and those further apart only
 while the list still holds different groups. No link is lost and no task holds over two blocks.
+
+Counting links allows no such shortcut. It verifies all tiles at once, and each returns a tally per
+text.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulbook.distributed.graphs import connected_components
@@ -26,11 +30,12 @@ from haulbook.llm.frames import (
     whole_text,
 )
 from haulbook.llm.segment_index import SLICE_BYTES, isolated_documents, probed_lists
-from haulbook.llm.segments import Similarity
+from haulbook.llm.segments import Similarity, Tile, merge_components
 from haulbook.sources.scratch import materialize
 
 # What a text weighs in a block besides its shingles, so that blocks of tiny texts are bounded too.
 _TEXT_WEIGHT = 100
+_ANY_DISTANCE = 2**31 - 1
 
 
 def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFrame:
@@ -51,13 +56,13 @@ def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFram
         F.collect_list(F.when(F.col("probe"), F.col("list"))).alias("probes"),
         F.collect_list(F.when(~F.col("probe"), F.col("list"))).alias("postings"),
     )
-    texts = nodes.select("node", "n_shingles", "text")
+    texts = nodes.select("node", "n_shingles", "copies", "text")
     members = materialize(members.join(texts, "node"), "members")
     parts = F.ceil(F.sum(F.col("n_shingles") + _TEXT_WEIGHT) / block_shingles)
     split = members.groupBy("leader").agg(parts.alias("parts")).where("parts > 1")
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("block")
     joined = skew_join(members, materialize(split, "split"), ["leader"], "left")
-    return joined.select("node", block, "probes", "postings", "text")
+    return joined.select("node", block, "copies", "probes", "postings", "text")
 
 
 def _open_spans(members: DataFrame) -> DataFrame:
@@ -100,11 +105,19 @@ def _tiles(members: DataFrame, spans: DataFrame, nearest: int, furthest: int) ->
     return skew_join(members, shared, ["block"], where=meets).drop("asked", "offered")
 
 
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    before = tile["component"].to_numpy()
-    texts = tile["text"].cast(pa.binary()).to_pylist()
-    probes, postings = tile["probes"].to_pylist(), tile["postings"].to_pylist()
-    after = similarity.connect(texts, probes, postings, before)
+def _by_tile(tiles: DataFrame) -> GroupedData:
+    corners = {"block": F.least("block", "other"), "other": F.greatest("block", "other")}
+    return tiles.withColumns(corners).repartition(*corners).groupBy(*corners)
+
+
+def _as_tile(rows: pa.Table) -> Tile:
+    texts = rows["text"].cast(pa.binary()).to_pylist()
+    return Tile(texts, rows["probes"].to_pylist(), rows["postings"].to_pylist())
+
+
+def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    before = rows["component"].to_numpy()
+    after = similarity.connect(_as_tile(rows), before)
     return pa.table({"node": before[before != after], "component": after[before != after]})
 
 
@@ -118,12 +131,8 @@ def _components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         tiles = _tiles(members, spans, nearest, reach)
         if components is None:
             tiles = tiles.unionByName(members.withColumn("other", F.col("block")))
-        corners = {"block": F.least("block", "other"), "other": F.greatest("block", "other")}
-        links = (
-            tiles.withColumns(corners)
-            .repartition("block", "other")
-            .groupBy("block", "other")
-            .applyInArrow(lambda tile: _verify(tile, similarity), "node long, component long")
+        links = _by_tile(tiles.drop("copies")).applyInArrow(
+            lambda rows: _verify(rows, similarity), "node long, component long"
         )
         components = connected_components(links if components is None else links.union(components))
         if spans.where(F.col("blocks") > reach + 1).isEmpty():
@@ -132,6 +141,32 @@ def _components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         members = members.withColumn("component", F.coalesce("component", "node"))
 
 
+def _tally(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "side"))
+    components, partners = nodes.copy(), np.zeros(len(nodes), np.int64)
+    for row, similar in similarity.links(_as_tile(rows), sides):
+        partners[row] += copies[similar].sum()
+        partners[similar] += copies[row]
+        merge_components(components, row, similar)
+    tally = pa.table({"node": nodes, "component": components, "partners": partners})
+    return tally.filter(partners > 0)
+
+
+def _counted_components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked ``node`` with its ``component``, and its ``partners``: rows with another text."""
+    members = blocks.withColumn("component", F.col("node"))
+    spans = materialize(_open_spans(members), "spans")
+    # Two texts of one block may meet in many tiles, but count only in that of their block alone.
+    across = _tiles(members, spans, 1, _ANY_DISTANCE).withColumn("side", F.col("block"))
+    within = members.withColumns({"other": F.col("block"), "side": F.col("node")})
+    tallies = _by_tile(across.unionByName(within)).applyInArrow(
+        lambda rows: _tally(rows, similarity), "node long, component long, partners long"
+    )
+    tallies = materialize(tallies, "tallies")
+    totals = tallies.groupBy("node").agg(F.sum("partners").alias("partners"))
+    return totals.join(connected_components(tallies.drop("partners")), "node", "left")
+
+
 def _not_isolated(texts: DataFrame, isolated: DataFrame) -> DataFrame:
     """The other texts. If their ids are few enough to broadcast, no text is shuffled for this."""
     ids = texts.select("doc_id").distinct().join(isolated, "doc_id", "left_anti")
@@ -139,7 +174,9 @@ def _not_isolated(texts: DataFrame, isolated: DataFrame) -> DataFrame:
     return skew_join(texts, ids, ["doc_id"], "left_semi", nulls_match=True)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, similarity: Similarity, block_shingles: int, count_links: bool = False
+) -> DataFrame:
     """A row per document, with the ``row_key`` of those that are not the first of their group."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     isolated = materialize(isolated_documents(texts, similarity), "isolated")
@@ -147,24 +184,28 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", row_key().alias("key"))
     rest = materialize(rest.select("text", place.alias("place")), "texts")
 
-    copies = rest.groupBy("text").agg(F.min("place").alias("first"))
+    copies = rest.groupBy("text").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     digest = F.unhex(F.sha2("text", 256))
     size = map_texts(similarity.sizes, "long", "text", SLICE_BYTES)
     described = {"digest": digest, "n_shingles": size, "node": F.monotonically_increasing_id()}
     nodes = materialize(copies.withColumns(described), "nodes")
     lists = keep_only_result(docs.sparkSession, "lists", partial(probed_lists, nodes, similarity))
-    components = _components(_blocks(nodes, lists, block_shingles), similarity)
+    connect = _counted_components if count_links else _components
+    components = connect(_blocks(nodes, lists, block_shingles), similarity)
     linked = nodes.join(components, "node", "left")
     linked = linked.withColumn("component", F.coalesce("component", "node"))
 
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
-    by_text = skew_join(linked, heads, ["component"]).select("digest", "n_shingles", "head")
-    head = F.when(F.col("n_shingles") > 0, F.col("head")).otherwise(F.col("place"))
+    by_text = skew_join(linked, heads, ["component"]).drop("text")
+    has_words = F.col("n_shingles") > 0
+    head = F.when(has_words, F.col("head")).otherwise(F.col("place"))
+    n_links = F.when(has_words, F.col("copies") - 1 + F.zeroifnull("partners"))
     grouped = skew_join(rest.select("place", digest.alias("digest")), by_text, ["digest"]).select(
         "place.doc_id",
         "n_shingles",
         head["doc_id"].alias("component_id"),
         F.when(head != F.col("place"), F.col("place.key")).alias("surplus"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
     alone = isolated.withColumn("component_id", F.col("doc_id"))
     return grouped.unionByName(alone, allowMissingColumns=True)
@@ -187,6 +228,21 @@ def near_duplicate_groups(
     return keep_only_result(docs.sparkSession, "groups", groups).drop("surplus")
 
 
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 750_000
+) -> DataFrame:
+    """The ``near_duplicate_groups``, with ``n_links``: how many other rows each row is similar to.
+
+    Copies and repeated rows count, and a null text or one without words has 0. Equal texts are
+    compared as one. Different texts of a group are all compared with each other, in parallel tiles,
+    so ask for the groups alone where the numbers are not needed.
+    """
+    similarity = Similarity(width, threshold)
+    groups = partial(_groups, docs, similarity, block_shingles, count_links=True)
+    counted = keep_only_result(docs.sparkSession, "groups", groups).drop("surplus")
+    return counted.fillna({"n_links": 0})
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 750_000
 ) -> DataFrame:
@@ -197,8 +253,6 @@ def drop_near_duplicates(
     """
     groups = partial(_groups, docs, Similarity(width, threshold), block_shingles)
     key = unused_name(docs, "key")
-    surplus = keep_only_result(docs.sparkSession, "groups", groups).select(
-        F.col("surplus").alias(key)
-    )
+    surplus = keep_only_result(docs.sparkSession, "groups", groups).select("surplus").toDF(key)
     distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
     return distinct.join(surplus.dropna().distinct(), key, "left_anti").drop(key)

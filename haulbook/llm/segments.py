@@ -42,6 +42,48 @@ class Segments(NamedTuple):
     deletions: np.ndarray
 
 
+class Tile(NamedTuple):
+    """The texts that one task compares, each with the lists that it probes and those it is in."""
+
+    texts: Sequence[bytes]
+    probes: Sequence[Sequence[int]]
+    postings: Sequence[Sequence[int]]
+
+
+class EditedSets:
+    """Sets of numbers, each stored as its edits to the set of the numbers that most of them hold.
+
+    Two sets differ exactly where their edits do, so comparing near copies costs only their edits.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        holders = np.bincount(np.concatenate(sets))
+        usual = np.flatnonzero(2 * holders > len(sets)).astype(np.int32)
+        edits = [np.setxor1d(members, usual, assume_unique=True) for members in sets]
+        self.sizes = np.array([len(members) for members in sets])
+        self._lengths = np.array([len(members) for members in edits])
+        self._edits, self._offsets = np.concatenate(edits), arrays.offsets_of(self._lengths)
+        self._marked = np.zeros(len(holders), bool)
+
+    def common(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The size of one set's intersection with each of some others."""
+        own = self._edits[self._offsets[row] : self._offsets[row + 1]]
+        lengths = self._lengths[others]
+        self._marked[own] = True
+        hits = self._marked[self._edits[arrays.spread(self._offsets[others], lengths)]]
+        self._marked[own] = False
+        shared_edits = np.diff(arrays.offsets_of(hits)[arrays.offsets_of(lengths)])
+        distances = len(own) + lengths - 2 * shared_edits
+        return (self.sizes[row] + self.sizes[others] - distances) // 2
+
+
+def merge_components(components: np.ndarray, row: int, partners: np.ndarray) -> None:
+    """Give the components of a row and of its partners the least of their names, in place."""
+    joined = np.unique(np.append(components[partners], components[row]))
+    if len(joined) > 1:
+        components[np.isin(components, joined)] = joined[0]
+
+
 class Similarity:
     """Jaccard similarity of at least ``threshold`` between sets of shingles of ``width`` words."""
 
@@ -109,50 +151,52 @@ class Similarity:
                 home, needed, needed_by_any, offsets, signatures, filled, cells, deletions
             )
 
-    def _exact_sets(self, texts: Sequence[bytes]) -> tuple[list[np.ndarray], int]:
-        """The sets as numbers that stand for the shingles themselves, and how many there are."""
+    def _exact_sets(self, texts: Sequence[bytes]) -> EditedSets:
+        """The sets, as numbers that stand for the shingles themselves."""
         numbers: dict[tuple, int] = defaultdict(count().__next__)
         sets = []
         for text in texts:
             words = text.lower().split()
             shingles = set(zip(*(words[i:] for i in range(self.width)))) or {tuple(words)}
             sets.append(np.fromiter(map(numbers.__getitem__, shingles), np.int32, len(shingles)))
-        return sets, len(numbers)
-
-    def connect(
-        self,
-        texts: Sequence[bytes],
-        probes: Sequence[Sequence[int]],
-        postings: Sequence[Sequence[int]],
-        components: np.ndarray,
-    ) -> np.ndarray:
-        """Merge the components of similar texts of which one probes a list that holds the other.
+        return EditedSets(sets)
 
-        Candidates are verified in growing batches, and those that have meanwhile come into the same
-        component are skipped, so a group of near copies takes a few comparisons per member.
-        """
-        sets, universe = self._exact_sets(texts)
-        sizes, shingles = np.array([len(members) for members in sets]), np.concatenate(sets)
-        offsets, components = arrays.offsets_of(sizes), components.copy()
+    def _candidates(self, tile: Tile, sizes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each text, those in the lists that it probes that are no larger, nor too small."""
         by_list = defaultdict(list)
-        for row, names in enumerate(postings):
+        for row, names in enumerate(tile.postings):
             for name in names:
                 by_list[name].append(row)
         index = {name: np.array(rows) for name, rows in by_list.items()}
-        held = np.zeros(universe, bool)
-        for row, names in enumerate(probes):
-            found = np.zeros(len(sets), bool)
+        for row, names in enumerate(tile.probes):
+            found = np.zeros(len(sizes), bool)
             found[np.concatenate([[row], *(index[name] for name in names if name in index)])] = True
             found &= (sizes <= sizes[row]) & (self._under * sizes >= self._over * sizes[row])
-            waiting, batch = np.flatnonzero(found), 8
-            held[sets[row]] = True
+            yield np.flatnonzero(found)
+
+    def _partners(self, sets: EditedSets, row: int, tried: np.ndarray) -> np.ndarray:
+        common = sets.common(row, tried)
+        union = sets.sizes[row] + sets.sizes[tried] - common
+        return tried[self._under * common >= self._over * union]
+
+    def connect(self, tile: Tile, components: np.ndarray) -> np.ndarray:
+        """Merge the components of similar texts of which one probes a list that holds the other.
+
+        Candidates are verified in growing batches, and those that have meanwhile come into the same
+        component are skipped, so a group of near copies takes a few comparisons per member.
+        """
+        sets, components = self._exact_sets(tile.texts), components.copy()
+        for row, waiting in enumerate(self._candidates(tile, sets.sizes)):
+            batch = 8
             while len(waiting := waiting[components[waiting] != components[row]]):
                 tried, waiting, batch = waiting[:batch], waiting[batch:], batch * 8
-                hits = held[shingles[arrays.spread(offsets[tried], sizes[tried])]]
-                common = np.add.reduceat(hits, arrays.offsets_of(sizes[tried])[:-1], dtype=np.int64)
-                similar = self._under * common >= self._over * (sizes[row] + sizes[tried] - common)
-                if similar.any():
-                    joined = np.append(components[tried[similar]], components[row])
-                    components[np.isin(components, joined)] = joined.min()
-            held[sets[row]] = False
+                merge_components(components, row, self._partners(sets, row, tried))
         return components
+
+    def links(self, tile: Tile, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Every link between texts of different ``sides`` once, as a row and its partners."""
+        sets = self._exact_sets(tile.texts)
+        for row, found in enumerate(self._candidates(tile, sets.sizes)):
+            # Sets of one size find each other, and only the later of the two reports it.
+            reports = (sets.sizes[found] < sets.sizes[row]) | (found < row)
+            yield row, self._partners(sets, row, found[reports & (sides[found] != sides[row])])

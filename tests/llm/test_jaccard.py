@@ -10,10 +10,18 @@ import pyarrow as pa
 import pytest
 
 from haulbook.llm import segment_index
-from haulbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from haulbook.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from haulbook.llm.queries import jaccard_groups
-from haulbook.llm.segments import Similarity
-from tests.llm.corpora import bag, frame, lower_ascii, prose, read_documents, words_of
+from haulbook.llm.segments import EditedSets, Similarity
+from tests.llm.corpora import (
+    bag,
+    frame,
+    lower_ascii,
+    odd_documents,
+    prose,
+    read_documents,
+    words_of,
+)
 
 
 def shingles(text, width=5) -> set:
@@ -56,6 +64,15 @@ def variants(seed: int, families: int, members: int) -> list:
     return list(enumerate(texts))
 
 
+def one_family(members: int) -> list:
+    """Copies of one text with two words replaced in each, of which only some pairs link."""
+    draw, base, texts = random.Random(5), prose(5, 100).split(), []
+    for _ in range(members):
+        edits = set(draw.sample(range(100), 2))
+        texts.append(" ".join("x" if at in edits else word for at, word in enumerate(base)))
+    return list(enumerate(texts))
+
+
 def test_the_query_equals_all_pairs(spark, corpus):
     assert bag(jaccard_groups(spark, corpus)) == brute_force(read_documents(corpus))
 
@@ -68,17 +85,34 @@ def test_texts_around_the_threshold_are_grouped_exactly(spark, width, threshold)
 
 
 def test_a_large_group_is_split_into_blocks_without_losing_a_link(spark):
-    draw, base, rows = random.Random(5), prose(5, 100).split(), []
-    for doc_id in range(150):
-        edits = set(draw.sample(range(100), 2))
-        rows.append(
-            (doc_id, " ".join("x" if at in edits else word for at, word in enumerate(base)))
-        )
+    rows = one_family(150)
     expected = brute_force(rows)
     assert 1 < len({group for _, _, group in expected}) < 140
     assert bag(near_duplicate_groups(frame(spark, rows), block_shingles=1500)) == expected
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [one_family(120) + one_family(30) + variants(3, families=60, members=5), odd_documents(), []],
+    ids=["split_groups_with_copies", "odd", "empty"],
+)
+def test_every_link_is_counted_once(spark, rows):
+    degrees = Counter(row for pair in links(rows) for row in pair)
+    expected = [(doc_id, len(shingles(text)), degrees[i]) for i, (doc_id, text) in enumerate(rows)]
+    joined = jaccard_join(frame(spark, rows), block_shingles=1500)
+    assert bag(joined, "doc_id", "n_shingles", "n_links") == Counter(expected)
+    assert bag(joined.drop("n_links")) == brute_force(rows)
+
+
+def test_sets_stored_as_edits_intersect_like_the_sets_themselves():
+    draw, usual = random.Random(0), set(range(20))
+    sets = [usual, usual, {40}] + [usual ^ set(draw.sample(range(30), 4)) for _ in range(20)]
+    stored = EditedSets([np.array(list(members), np.int32) for members in sets])
+    for row, members in enumerate(sets):
+        found = stored.common(row, np.arange(len(sets)))
+        assert found.tolist() == [len(members & other) for other in sets]
+
+
 def test_the_probed_lists_bring_every_similar_pair_together(spark):
     rows = variants(9, families=120, members=6)
     nodes = frame(spark, rows, clashing=False).withColumnRenamed("doc_id", "node")
