@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulbook.distributed.joins import skew_join
-from haulbook.llm.frames import whole_text
+from haulbook.llm.frames import broadcast_if_small, whole_text
 from haulbook.llm.warc_format import header_block, read_chunks, write_record
 from haulbook.sources import files
+from haulbook.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 16
 
@@ -57,8 +58,9 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """Give each page its ``payload``, and the ``original`` page and URL if it is to revisit one.
 
-    Only digests are grouped, and only repeated ones are joined back, so a payload that a third of
-    the pages share is combined before one shuffle and split in the other.
+    Only digests are grouped, and only repeated ones are joined back. If those are few enough to
+    broadcast, no payload is shuffled. Otherwise a payload that a third of the pages share is
+    combined before one shuffle and split in the other.
     """
     payload = whole_text("html").cast("binary")
     records = pages.select(
@@ -78,6 +80,8 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
+    row_bytes = 160 + F.zeroifnull(F.octet_length("original.url"))
+    originals = broadcast_if_small(materialize(originals, "originals"), row_bytes)
     joined = skew_join(records, originals, ["content"], "left")
     return joined.withColumn("original", F.nullif("original", capture))
 

@@ -9,7 +9,7 @@ from hashlib import sha1
 
 import pytest
 
-from haulbook.llm import warc
+from haulbook.llm import frames, warc
 from haulbook.llm.queries import warc_round_trip
 from haulbook.llm.warc_format import WarcError, read_chunks, write_record
 from tests.llm.corpora import bag, prose
@@ -41,6 +41,18 @@ def test_the_query_returns_every_page(spark, corpus):
     assert records.where("record_type = 'response' AND NOT intact <=> true").isEmpty()
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_payloads_are_shuffled_only_if_many_repeat(spark, configure, monkeypatch, capsys, few):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "_BROADCAST_BYTES", 1000 if few else 100)
+    rows = [(i, None, f"<p>{min(i, 3)}</p>", "theirs") for i in range(6)]
+    records = warc.plan_records(spark.createDataFrame(rows, PAGES))
+    records.explain()
+    assert ("hashpartitioning" not in capsys.readouterr().out) == few
+    expected = Counter((i, 3 if i > 3 else None) for i in range(6))
+    assert bag(records, "page_id", "original.page_id") == expected
+
+
 def test_chunks_rebuild_each_payload_and_carry_its_digest_so_far(spark, tmp_path):
     texts = [prose(1, 900), "\r\n\r\nWARC/1.1\r\n" * 50, "x" * 1000, ""]
     rows = [
