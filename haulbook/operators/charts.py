@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.distributed.joins import skew_join
+from haulbook.distributed.merge import as_struct
 from haulbook.distributed.ordered import as_of_join, group_limit, with_previous
 from haulbook.sources.scratch import materialize
 
@@ -140,7 +141,11 @@ class Charts:
             name: _interpolate(F.col(height), point(F.col(name) - 1), point(F.col(name)))
             for name, height in heights.items()
         }
-        return rows.withColumns(volumes)
+        # No filter is pushed through a generator. One on a volume would otherwise be rewritten in
+        # terms of the chart, and triple in size with every halving.
+        rows = rows.withColumn("_volumes", F.explode_outer(F.array(as_struct(volumes))))
+        found = {name: F.col("_volumes")[name] for name in heights}
+        return rows.withColumns(found).drop("_volumes")
 
     def _by_segments(self, rows: DataFrame, heights: dict[str, str]) -> DataFrame:
         chart = ["tank_id", "chart_date"]

@@ -167,3 +167,19 @@ def test_refreshing_run_totals_twice_changes_nothing(spark, tangled):
 
     first = refreshed(tables["tank_daily"])
     assert_same_rows(rows_of(refreshed(first)), rows_of(first))
+
+
+def test_a_filter_on_volumes_does_not_blow_up_the_plan(spark, capsys):
+    def plan_length(points):
+        strapping = spark.range(points).selectExpr(
+            "1L tank_id", "DATE '2020-01-01' effective_date", "1D * id inches", "2D * id barrels"
+        )
+        readings = spark.range(2).selectExpr(
+            "1L tank_id", "DATE '2024-01-01' record_date", "id + 0.5D AS at"
+        )
+        found = Charts(strapping).tank_volume(readings, volume="at").where("volume > 2")
+        found.explain()
+        assert [row.volume for row in found.collect()] == [3.0]
+        return len(capsys.readouterr().out)
+
+    assert plan_length(63) < 3 * plan_length(3)
