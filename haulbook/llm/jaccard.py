@@ -3,8 +3,10 @@
 ``segment_index`` finds lists that bring every two similar texts together. Their pairs are never
 written out. Instead, texts that share lists are gathered into blocks of bounded size, and a task
 verifies a tile, one block or two, on the shingles themselves and returns only which groups merged.
-Where a list spans many blocks, neighbouring blocks are compared first, and those further apart only
-while the list still holds different groups. No link is lost and no task holds over two blocks.
+Texts that fill several blocks are first compared around a ring of them, and the large groups that
+this finds get blocks of their own. Where a list then spans many blocks, neighbouring blocks are
+compared first, and those further apart only while the list still holds different groups. No link is
+lost and no task holds over two blocks.
 
 Counting links allows no such shortcut. It verifies all tiles at once, and each returns a tally per
 text.
@@ -36,10 +38,12 @@ from haulbook.sources.scratch import materialize
 # What a text weighs in a block besides its shingles, so that blocks of tiny texts are bounded too.
 _TEXT_WEIGHT = 100
 _ANY_DISTANCE = 2**31 - 1
+# The share of a block from which a group is worth blocks of its own.
+_LARGE_GROUP = 1 / 8
 
 
-def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFrame:
-    """Each listed text in the ``block`` of the least text within two lists of it, split by size.
+def _members(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each listed text with its ``leader``: the least text within two lists of it.
 
     After one step, a group of near copies still has several leaders, and each of its texts would
     travel to the blocks of them all.
@@ -56,13 +60,45 @@ def _blocks(nodes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFram
         F.collect_list(F.when(F.col("probe"), F.col("list"))).alias("probes"),
         F.collect_list(F.when(~F.col("probe"), F.col("list"))).alias("postings"),
     )
-    texts = nodes.select("node", "n_shingles", "copies", "text")
-    members = materialize(members.join(texts, "node"), "members")
-    parts = F.ceil(F.sum(F.col("n_shingles") + _TEXT_WEIGHT) / block_shingles)
+    weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
+    texts = nodes.select("node", weight, "copies", "text")
+    return materialize(members.join(texts, "node"), "members")
+
+
+def _block(step: int = 0) -> Column:
+    """A text's block, or the one so many steps further around the ring of its leader's blocks."""
+    return F.xxhash64("leader", F.pmod(F.pmod(F.xxhash64("node"), "parts") + step, "parts"))
+
+
+def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each text in its leader's ``block``, or in one of so many ``parts`` if that is too large."""
+    parts = F.ceil(F.sum("weight") / block_shingles)
     split = members.groupBy("leader").agg(parts.alias("parts")).where("parts > 1")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    joined = skew_join(members, materialize(split, "split"), ["leader"], "left")
-    return joined.select("node", block, "copies", "probes", "postings", "text")
+    split = broadcast_if_small(materialize(split, "split"), row_bytes=F.lit(64))
+    return skew_join(members, split, ["leader"], "left").withColumn("block", _block())
+
+
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    joined = members.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _regrouped(blocks: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal split blocks anew: each large group apart, and the ``loose`` other texts together.
+
+    Blocks of one group are never compared, but one loose text in each would undo that.
+    """
+    split = _with_components(blocks.where("parts > 1").select("node", "weight"), components)
+    weights = split.groupBy("component").agg(F.sum("weight").alias("total"))
+    large = weights.where(F.col("total") > _LARGE_GROUP * block_shingles).select("component")
+    moved = skew_join(split, large, ["component"]).select("node", "component")
+    moved = broadcast_if_small(materialize(moved, "moved"), row_bytes=F.lit(64))
+    place = {
+        "leader": F.coalesce(F.bitwise_not("component"), "leader"),
+        "loose": F.isnotnull("parts") & F.isnull("component"),
+    }
+    members = blocks.join(moved, "node", "left").withColumns(place)
+    return _blocks(members.drop("component", "parts", "block"), block_shingles)
 
 
 def _open_spans(members: DataFrame) -> DataFrame:
@@ -121,24 +157,30 @@ def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"node": before[before != after], "component": after[before != after]})
 
 
-def _components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to a smaller one."""
-    members = blocks.withColumn("component", F.col("node"))
-    components, reach = None, 0
+
+    def links(tiles: DataFrame) -> DataFrame:
+        texts = tiles.select("block", "other", "component", "probes", "postings", "text")
+        return _by_tile(texts).applyInArrow(
+            lambda rows: _verify(rows, similarity), "node long, component long"
+        )
+
+    blocks = _blocks(members, block_shingles)
+    beside = F.explode(F.array_distinct(F.array(_block(-1), _block(1))))
+    ring = blocks.withColumn("component", F.col("node")).withColumn("other", beside)
+    components = connected_components(links(ring))
+    blocks, reach = _regrouped(blocks, components, block_shingles), 0
     while True:
+        members = _with_components(blocks, broadcast_if_small(components, row_bytes=F.lit(64)))
         spans = materialize(_open_spans(members), "spans")
         nearest, reach = reach + 1, 4 * reach + 8
         tiles = _tiles(members, spans, nearest, reach)
-        if components is None:
-            tiles = tiles.unionByName(members.withColumn("other", F.col("block")))
-        links = _by_tile(tiles.drop("copies")).applyInArrow(
-            lambda rows: _verify(rows, similarity), "node long, component long"
-        )
-        components = connected_components(links if components is None else links.union(components))
+        if nearest == 1:
+            tiles = tiles.unionByName(members.where("loose").withColumn("other", F.col("block")))
+        components = connected_components(links(tiles).union(components))
         if spans.where(F.col("blocks") > reach + 1).isEmpty():
             return components
-        members = blocks.join(components, "node", "left")
-        members = members.withColumn("component", F.coalesce("component", "node"))
 
 
 def _tally(rows: pa.Table, similarity: Similarity) -> pa.Table:
@@ -152,9 +194,11 @@ def _tally(rows: pa.Table, similarity: Similarity) -> pa.Table:
     return tally.filter(partners > 0)
 
 
-def _counted_components(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def _counted_components(
+    members: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
     """Each linked ``node`` with its ``component``, and its ``partners``: rows with another text."""
-    members = blocks.withColumn("component", F.col("node"))
+    members = _blocks(members, block_shingles).withColumn("component", F.col("node"))
     spans = materialize(_open_spans(members), "spans")
     # Two texts of one block may meet in many tiles, but count only in that of their block alone.
     across = _tiles(members, spans, 1, _ANY_DISTANCE).withColumn("side", F.col("block"))
@@ -191,7 +235,7 @@ def _groups(
     nodes = materialize(copies.withColumns(described), "nodes")
     lists = keep_only_result(docs.sparkSession, "lists", partial(probed_lists, nodes, similarity))
     connect = _counted_components if count_links else _components
-    components = connect(_blocks(nodes, lists, block_shingles), similarity)
+    components = connect(_members(nodes, lists), similarity, block_shingles)
     linked = nodes.join(components, "node", "left")
     linked = linked.withColumn("component", F.coalesce("component", "node"))
 

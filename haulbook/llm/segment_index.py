@@ -5,6 +5,9 @@ spend one unit on a segment, to look up the sets that have the same shingles the
 up those that differ there by one shingle as well. If it spends more units than the shingles in
 which a partner can differ, the pigeonhole principle says that some lookup finds every partner. A
 lookup costs the length of its list, and each set spends its units where they cost least.
+
+Lookups by an empty segment come last, whatever their length. They find a fixed share of the band's
+unrelated sets, which all have to be compared, whereas a long list of near copies soon merges.
 """
 
 from __future__ import annotations
@@ -54,8 +57,11 @@ _ENTRIES = pa.schema(
         "spare": pa.int32(),
         "home": pa.bool_(),
         "whole": pa.bool_(),
+        "empty": pa.bool_(),
     }
 )
+# What a lookup costs per set that it finds without a shingle in common.
+_UNRELATED_COST = 1 << 24
 
 
 def _screen_rows(**columns) -> pa.RecordBatch:
@@ -170,6 +176,7 @@ def _entries(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatc
                     (2 * np.diff(band.offsets) - band.needed).astype(np.int32)[whose],
                     np.full(len(cells), band.home),
                     np.arange(len(cells)) < len(band.signatures),
+                    np.append(band.sizes, band.sizes[band.cells] - 1) == 0,
                 ]
                 yield pa.record_batch(columns, schema=_ENTRIES)
 
@@ -194,9 +201,10 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
         F.when(whole, F.bitwise_not(signature)).otherwise(signature),
         F.when(whole, F.col("larger")).otherwise(F.col("equal")),
     )
+    per_set = F.when(F.col("empty"), _UNRELATED_COST).otherwise(1)
     units = [
-        F.struct(unit.alias("unit"), name.alias("list"), cost.alias("cost"))
-        for unit, name, cost in (first, second)
+        F.struct(unit.alias("unit"), name.alias("list"), (length * per_set).alias("cost"))
+        for unit, name, length in (first, second)
     ]
     lookups = (
         skew_join(entries, lengths.where("entries > 1"), ["signature"])

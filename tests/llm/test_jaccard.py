@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from haulbook.llm import segment_index
+from haulbook.llm import jaccard, segment_index
 from haulbook.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from haulbook.llm.queries import jaccard_groups
 from haulbook.llm.segments import EditedSets, Similarity
@@ -144,3 +144,31 @@ def test_exactly_the_threshold_links_and_the_least_id_of_a_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(3, eight), (1, six), (8, ""), (9, None)])
+
+
+def close_family(members: int) -> list[str]:
+    """Copies of one text with one word replaced in each, which all link."""
+    base = prose(7, 200).split()
+    return [" ".join([*base[: n % 200], f"x{n}", *base[n % 200 + 1 :]]) for n in range(members)]
+
+
+def test_a_large_group_looks_up_no_unrelated_text(spark):
+    unrelated = [" ".join(f"t{n}w{at}" for at in range(200)) for n in range(200)]
+    rows = list(enumerate(close_family(300) + unrelated))
+    nodes = frame(spark, rows, clashing=False).withColumnRenamed("doc_id", "node")
+    listed = segment_index.probed_lists(nodes, Similarity()).select("node").distinct()
+    assert {node for (node,) in listed.collect()} == set(range(300))
+
+
+def test_a_text_of_a_group_of_many_blocks_is_verified_in_two_tiles(spark, monkeypatch):
+    sent, by_tile = [], jaccard._by_tile
+
+    def counting(tiles):
+        sent.append(tiles.count())
+        return by_tile(tiles)
+
+    monkeypatch.setattr(jaccard, "_by_tile", counting)
+    rows = list(enumerate(close_family(300)))
+    found = near_duplicate_groups(frame(spark, rows), block_shingles=6000)
+    assert bag(found) == brute_force(rows)
+    assert sum(sent) == 2 * len(rows)
