@@ -6,15 +6,20 @@ remove. Counting instead of listing copies keeps a much repeated row from swampi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.distributed.merge import quoted
+from haulbook.distributed.sieve import Sieve
 
 COPIES = "_copies"
 
+# Differences are found with other hashes than those that check the result.
+_SEARCH_SEEDS, _CHECK_SEEDS = (1, 2), (3, 4)
+
 
 def _counted(table: DataFrame, copies: int) -> DataFrame:
     return table.withColumn(COPIES, F.lit(copies))
@@ -27,11 +32,40 @@ def _net_copies(*parts: DataFrame) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
 
 
+def _row_hashes(table: DataFrame, seeds: Sequence[int]) -> list[Column]:
+    """A hash of the whole row per seed. Spark's hash skips nulls, so their places are added."""
+    values = [quoted(name) for name in table.columns]
+    hashed = ", ".join([*values, *(f"isnull({value})" for value in values)])
+    return [F.expr(f"xxhash64({seed}, {hashed})") for seed in seeds]
+
+
+def unsettled_rows(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both versions without most rows that they have equally often. Only hashes are shuffled.
+
+    Equal rows stay or go together, so the ``change_set`` of what stays is that of the whole, unless
+    a removed and an added row agree in 95 bits of hash. ``leads_to`` would reveal that.
+    """
+    key, second = _row_hashes(before, _SEARCH_SEEDS)
+    weight = F.shiftright(second, 32).bitwiseOR(1)
+    both = _counted(after, 1).unionByName(_counted(before, -1))
+    balances = both.groupBy(key.alias("key")).agg(F.sum(weight * F.col(COPIES)).alias("balance"))
+    unsettled, _ = Sieve(balances.where("balance != 0").select("key")).split(both, key)
+    old, new = (unsettled.where(F.col(COPIES) == copies).drop(COPIES) for copies in (-1, 1))
+    return old, new
+
+
 def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
     """The difference between two versions of a table. An update is a removal and an addition."""
     return _net_copies(_counted(after, 1), _counted(before, -1))
 
 
 def leads_to(before: DataFrame, changes: DataFrame, after: DataFrame) -> bool:
-    """Whether applying a change set to one version gives exactly the other."""
-    return _net_copies(_counted(before, 1), changes, _counted(after, -1)).isEmpty()
+    """Whether applying a change set to one version gives the other.
+
+    Every value of every row enters two 64-bit hashes, whose exact sums over the copies have to
+    cancel out. Sums need no order, so no row is shuffled.
+    """
+    rows = _counted(before, 1).unionByName(changes).unionByName(_counted(after, -1))
+    hashes = _row_hashes(before, _CHECK_SEEDS)
+    balances = [F.sum(value.cast("decimal(19, 0)") * F.col(COPIES)) for value in hashes]
+    return not any(rows.agg(*balances).first())

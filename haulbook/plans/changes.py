@@ -7,9 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.distributed.bags import COPIES, change_set, leads_to
+from haulbook.distributed.bags import COPIES, change_set, leads_to, unsettled_rows
 from haulbook.distributed.concurrent import run_together
 from haulbook.sources.schemas import CHANGED_TABLES
+from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.snapshots import Snapshot, SnapshotWriter
 from haulbook.sources.tables import Tables
 
@@ -33,10 +34,12 @@ def export_changes(before: Tables, after: Snapshot, folder: str) -> Snapshot:
 
     def export(name: str) -> None:
         old, new = replaced_parts(name)
-        if not leads_to(old, writer.write(name, change_set(old, new)), new):
+        written = writer.write(name, change_set(*unsettled_rows(old, new)))
+        if not leads_to(old, written, new):
             raise ChangeSetError(f"the change set of {name} does not reproduce the new table")
 
-    run_together(after.spark, *[partial(export, name) for name in CHANGED_TABLES])
+    with scratch_scope(after.spark):
+        run_together(after.spark, *[partial(export, name) for name in CHANGED_TABLES])
     return writer.commit(after.details)
 
 
