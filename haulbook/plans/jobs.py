@@ -99,7 +99,8 @@ def write_tables(load: Load, writer: SnapshotWriter, in_parts: bool = True) -> D
     """Add all that a load produces to the writer's tables, the inbox last, and return that.
 
     The caller commits. This uses the load up: its intermediate results are freed. A strict load
-    is judged on its own problems, not on those that the writer has inherited.
+    is judged on its own problems, not on those that the writer has inherited. The ledger goes
+    first, so a run that stops there does not go on to write tables that nobody will read.
 
     Args:
         in_parts: Whether to lay the tables out so that later runs can replace parts of them.
@@ -114,8 +115,8 @@ def write_tables(load: Load, writer: SnapshotWriter, in_parts: bool = True) -> D
             writer.append("update_problems", load.update_problems()),
         )
 
-    steps = [
-        lambda: write("run_tickets", load.ledger().drop(ACTION)),
+    first = [lambda: write("run_tickets", load.ledger().drop(ACTION))]
+    later = [
         lambda: write("tank_daily", load.daily().drop(SET_BY)),
         lambda: write("seals", load.seals().drop(ACTION, RETIRED)),
     ]
@@ -123,9 +124,10 @@ def write_tables(load: Load, writer: SnapshotWriter, in_parts: bool = True) -> D
         if load.config.strict:
             Preflight(write_reports()).raise_if_failed()
         else:
-            steps.append(write_reports)
-        run_together(writer.spark, *steps)
-    return write("inbox", load.inbox())
+            first.append(write_reports)
+        run_together(writer.spark, *first)
+        run_together(writer.spark, *later)
+        return write("inbox", load.inbox())
 
 
 def run_details(source: str, run_time: datetime, config: LoadConfig) -> dict[str, str]:

@@ -2,8 +2,10 @@
 
 import pytest
 
+from haulbook import run_load
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
+from tests.building import RUN_TIME, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -29,3 +31,17 @@ def test_only_rows_that_differ_are_compared_whole(spark):
     assert_same_rows(rows_of(changes), rows_of(bags.change_set(before, after)))
     assert bags.leads_to(before, changes, after)
     assert not bags.leads_to(before, changes.where("a = 5"), after)
+
+
+def test_a_load_that_stops_at_the_ledger_writes_no_further_table(spark, tmp_path):
+    written = []
+
+    def stop_at_ledger(table):
+        written.append(table)
+        if table == "run_tickets":
+            raise InterruptedError
+
+    folder = write_folder(tmp_path / "in", inbox=[ticket(1)], tanks=[tank()])
+    with pytest.raises(InterruptedError):
+        run_load(spark, folder, str(tmp_path / "out"), RUN_TIME, on_written=stop_at_ledger)
+    assert not {"tank_daily", "seals", "inbox"} & set(written)
