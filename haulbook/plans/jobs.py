@@ -33,7 +33,7 @@ from haulbook.sources.schemas import BOOKED_TABLES, BOOKING_DATES, SCHEMAS, chec
 from haulbook.sources.scratch import materialize, scratch_scope
 from haulbook.sources.snapshots import PART, Snapshot, SnapshotWriter, finished_run, open_snapshot
 from haulbook.sources.tables import Tables, read_tables
-from haulbook.sources.weeks import by_week
+from haulbook.sources.weeks import by_week, is_scattered, week_of
 
 _PENDING, _SETTLED = "pending", "settled"
 
@@ -88,9 +88,10 @@ def on_concerned_weeks(load: Load, writer: SnapshotWriter) -> Load:
     return load.on(**dict(zip(BOOKED_TABLES, run_together(writer.spark, *steps))))
 
 
-def _in_parts(name: str, rows: DataFrame) -> DataFrame:
-    if name in BOOKING_DATES:
-        return by_week(rows, BOOKING_DATES[name])
+def _in_parts(load: Load, name: str, rows: DataFrame) -> DataFrame:
+    if day := BOOKING_DATES.get(name):
+        days = load.tables[name].select(day).union(load.staged.select("record_date"))
+        return by_week(rows, day) if is_scattered(days) else rows.withColumn(PART, week_of(day))
     part = F.when(F.col("record_status") == codes.PENDING, _PENDING).otherwise(_SETTLED)
     return rows.withColumn(PART, part)
 
@@ -107,7 +108,7 @@ def write_tables(load: Load, writer: SnapshotWriter, in_parts: bool = True) -> D
     """
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        return writer.append(name, _in_parts(name, rows) if in_parts else rows)
+        return writer.append(name, _in_parts(load, name, rows) if in_parts else rows)
 
     def write_reports() -> DataFrame:
         return list_problems(

@@ -14,6 +14,9 @@ from haulbook.sources.snapshots import PART
 _DAYS = 7
 _UNDATED = "undated"
 
+# Rows are not shuffled by week if, as they lie, they give files of so many rows on average.
+_FILE_ROWS = 2_000
+
 
 def week_of(day: Column | str) -> Column:
     """The label of a date's week. Null dates have one too."""
@@ -25,6 +28,13 @@ def by_week(rows: DataFrame, day: Column | str) -> DataFrame:
     return rows.withColumn(PART, week_of(day)).hint("rebalance", PART)
 
 
+def is_scattered(days: DataFrame) -> bool:
+    """Whether rows with this one column of dates need ``by_week``, lest they make tiny files."""
+    placed = days.select(F.spark_partition_id().alias("task"), week_of(days[0]).alias("week"))
+    files = placed.groupBy("task", "week").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) < _FILE_ROWS
+
+
 def weeks_near(rows: DataFrame, day: Column | str, before: int = 0, after: int = 0) -> set[str]:
     """The labels of the weeks within so many days of the rows' dates; the calendar bounds them."""
     days = {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}

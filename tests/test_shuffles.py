@@ -1,11 +1,14 @@
 """What a load leaves out of its shuffles, and that leaving it out changes no result."""
 
+from datetime import timedelta
+
 import pytest
 
-from haulbook import run_load
+from haulbook import Load, read_tables, run_load
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
-from tests.building import RUN_TIME, tank, ticket, write_folder
+from haulbook.plans import jobs
+from tests.building import BOOKED, RUN_TIME, booking, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -45,3 +48,11 @@ def test_a_load_that_stops_at_the_ledger_writes_no_further_table(spark, tmp_path
     with pytest.raises(InterruptedError):
         run_load(spark, folder, str(tmp_path / "out"), RUN_TIME, on_written=stop_at_ledger)
     assert not {"tank_daily", "seals", "inbox"} & set(written)
+
+
+@pytest.mark.parametrize("days, shuffled", [(7, False), (700, True)])
+def test_only_scattered_weeks_are_shuffled_for_writing(spark, tmp_path, capsys, days, shuffled):
+    rows = [booking(record_date=BOOKED - timedelta(n % days)) for n in range(10_000)]
+    load = Load(read_tables(spark, write_folder(tmp_path, run_tickets=rows)), RUN_TIME)
+    jobs._in_parts(load, "run_tickets", load.tables["run_tickets"]).explain()
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
