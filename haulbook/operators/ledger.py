@@ -2,7 +2,8 @@
 
 The ledger has no key, and either side may repeat one ticket any number of times, so the merge
 never pairs rows up. It reduces the ledger to its distinct *ticket days*, reduces the staged rows
-that reach a ticket day to a few *offers*, and lets each ledger row pick among those.
+that reach a ticket day to a few *offers*, and lets each ledger row pick among those. Most
+tickets are new and most ledger rows are not named by the batch; neither kind enters a join.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from haulbook.config import DIRECT, MAPPED, STANDARD, LoadConfig
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED, overwrite
+from haulbook.distributed.sieve import Sieve
 from haulbook.functions.accounting import audit_stamp, booking_codes, fill_gross, is_live
 from haulbook.functions.gauges import SIDES, Gauge, first_booking_gauge, gauge_from_fraction
 from haulbook.operators.bands import TICKET_DAY, DateBand, live_bookings, ticket_day
@@ -98,6 +100,14 @@ def _last_offers(reaching: DataFrame, run_time: datetime, config: LoadConfig) ->
     return latest.groupBy(*TICKET_DAY).agg(F.sort_array(F.collect_list(offer)).alias("_offers"))
 
 
+def _shared_tickets(ledger: DataFrame, staged: DataFrame, ticket: Column) -> DataFrame:
+    """The values of ``ticket`` found in at least two of the live ledger and the two routes."""
+    booked = ledger.where(is_live()).select(ticket.alias("ticket"), F.lit(0).alias("origin"))
+    offered = staged.select(ticket, F.when(F.col("route") == DIRECT, 1).otherwise(2))
+    shared = (F.min("origin") < F.max("origin")).alias("shared")
+    return booked.union(offered).groupBy("ticket").agg(shared).where("shared").select("ticket")
+
+
 class LedgerMerge:
     """The merge of a batch's direct rows into a ledger, followed by that of its crosswalk rows.
 
@@ -114,26 +124,37 @@ class LedgerMerge:
         run_time: datetime,
         config: LoadConfig = STANDARD,
     ) -> None:
-        self._staged = staged
+        def inserted(unmatched: DataFrame) -> DataFrame:
+            booked = to_run_tickets(unmatched, run_time, config)
+            return booked.selectExpr(*LEDGER_COLUMNS, f"route AS {_INSERTED_BY}")
+
         self._config = config
         self._ticket_day = ticket_day(config)
         self._band = DateBand(config)
+        ticket = F.xxhash64(self._ticket_day["ticket_key"], F.col("tank_id").cast("bigint"))
+        shared = Sieve(_shared_tickets(ledger, staged, ticket))
+        self._staged, new = shared.split(staged, ticket)
+        ledger, unnamed = shared.split(ledger, ticket)
         reaching = self._reaching(ledger, config.routes)
         offers = materialize(_last_offers(reaching, run_time, config), "offers")
 
         reached = offers.select(*TICKET_DAY, F.explode("_offers.route").alias("route"))
-        unmatched = self._band.join(staged, reached, "anti", also_on=["route"])
-        inserted = to_run_tickets(unmatched, run_time, config).selectExpr(
-            *LEDGER_COLUMNS, f"route AS {_INSERTED_BY}"
-        )
-        rows = ledger.unionByName(inserted, allowMissingColumns=True)
+        unmatched = self._band.join(self._staged, reached, "anti", also_on=["route"])
+        self._shared = ledger.unionByName(inserted(unmatched), allowMissingColumns=True)
+        self._unshared = unnamed.unionByName(inserted(new), allowMissingColumns=True)
+        self._offers = offers
+
+    def _offered(self, *columns: str) -> DataFrame:
+        """The rows that may match, with the ``_offers`` they accept, cut down to these columns."""
+        values = f"struct({', '.join(f'offer.values.{name} AS {name}' for name in columns)})"
+        cut = f"struct(offer.route AS route, offer.tickets AS tickets, {values} AS values)"
+        offers = self._offers.withColumn("_offers", F.expr(f"transform(_offers, offer -> {cut})"))
         net = F.col("net_barrels")
         accepted = F.filter(
             "_offers", lambda offer: _updates(offer["route"], offer["values"]["net_barrels"], net)
         )
-        offered = skew_join(rows, offers, self._ticket_day, "left", where=is_live())
-        winner = F.get(accepted, 0)["values"]
-        self._rows = offered.withColumns({"_offers": accepted, "_winner": winner})
+        offered = skew_join(self._shared, offers, self._ticket_day, "left", where=is_live())
+        return offered.withColumns({"_offers": accepted, "_winner": F.get(accepted, 0)["values"]})
 
     def _reaching(self, ledger: DataFrame, routes: Sequence[str]) -> DataFrame:
         """Each staged row once per ticket day that it matches, however many rows that day has.
@@ -152,9 +173,12 @@ class LedgerMerge:
     def ledger(self) -> DataFrame:
         """The whole new ledger, with the ``ACTION`` column."""
         winner = F.col("_winner")
-        action = F.when(F.isnotnull(_INSERTED_BY), INSERTED).when(F.isnotnull(winner), UPDATED)
-        marked = self._rows.withColumn(ACTION, action.otherwise(KEPT))
-        return overwrite(marked, winner).drop("_offers", "_winner", _INSERTED_BY)
+        if_inserted = F.when(F.isnotnull(_INSERTED_BY), INSERTED)
+        action = if_inserted.when(F.isnotnull(winner), UPDATED).otherwise(KEPT)
+        rows = self._offered(*_UPDATED_COLUMNS)
+        merged = overwrite(rows.withColumn(ACTION, action), winner).drop("_offers", "_winner")
+        unshared = self._unshared.withColumn(ACTION, if_inserted.otherwise(KEPT))
+        return merged.unionByName(unshared).drop(_INSERTED_BY)
 
     def nets_after(self, routes: Sequence[str]) -> DataFrame:
         """The ledger's tank, date, delete flag and net as they stand after each ``route``."""
@@ -162,8 +186,9 @@ class LedgerMerge:
         def has_acted(route: Column) -> Column:
             return (route == DIRECT) | (F.col("route") == MAPPED)
 
-        rows = self._rows.selectExpr(
-            "tank_id", "record_date", "delete_flag", "net_barrels", "_offers", _INSERTED_BY
+        columns = ("tank_id", "record_date", "delete_flag", "net_barrels", _INSERTED_BY)
+        rows = self._offered("net_barrels").selectExpr(*columns, "_offers").unionByName(
+            self._unshared.selectExpr(*columns), allowMissingColumns=True
         )
         so_far = F.filter("_offers", lambda offer: has_acted(offer["route"]))
         offered_net = F.when(F.size(so_far) > 0, so_far[0]["values"]["net_barrels"])
@@ -188,7 +213,8 @@ class LedgerMerge:
         )
         # A net differs from some net of a set exactly if it differs from its least or greatest.
         targets = (
-            self._rows.withColumns({**self._ticket_day, "route": F.explode("_offers.route")})
+            self._offered("net_barrels")
+            .withColumns({**self._ticket_day, "route": F.explode("_offers.route")})
             .groupBy(*TICKET_DAY, "route", (tickets > 1).alias("contested"))
             .agg(F.min(net).alias("least"), F.max(net).alias("most"))
         )

@@ -8,7 +8,7 @@ from haulbook import Load, read_tables, run_load
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
 from haulbook.plans import jobs
-from tests.building import BOOKED, RUN_TIME, booking, tank, ticket, write_folder
+from tests.building import BOOKED, RUN_TIME, booking, seal, stock, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -56,3 +56,42 @@ def test_only_scattered_weeks_are_shuffled_for_writing(spark, tmp_path, capsys,
     load = Load(read_tables(spark, write_folder(tmp_path, run_tickets=rows)), RUN_TIME)
     jobs._in_parts(load, "run_tickets", load.tables["run_tickets"]).explain()
     assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+
+@pytest.fixture(scope="module")
+def load(spark, tmp_path_factory):
+    """Fifty rows per table; one correction, forty new tickets and one for an unknown tank."""
+    new = [ticket(n, ticket_number=f"N{n}", seal_on=f"N{n}") for n in range(2, 42)]
+    folder = write_folder(
+        tmp_path_factory.mktemp("mostly-new"),
+        tanks=[tank()],
+        inbox=[ticket(1, seal_off="S1", seal_on="N1"), *new, ticket(42, tank_id=999)],
+        run_tickets=[booking(ticket_number=f"T{n}") for n in range(50)],
+        tank_daily=[stock(tank_id) for tank_id in range(100, 150)],
+        seals=[seal(100, f"S{n}") for n in range(50)],
+    )
+    return Load(read_tables(spark, folder), RUN_TIME)
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """Watch a module's joins; give the list that receives the number of rows entering each."""
+
+    def watch(module):
+        sizes = []
+
+        def counting(rows, *args, **options):
+            sizes.append(rows.count())
+            return skew_join(rows, *args, **options)
+
+        monkeypatch.setattr(f"haulbook.{module}.skew_join", counting)
+        return sizes
+
+    return watch
+
+
+def test_only_ledger_rows_that_the_batch_names_are_joined(load, joined_rows):
+    sizes = joined_rows("operators.ledger")
+    nets = load.on().ledger().groupBy("net_barrels").count()
+    assert dict(nets.collect()) == {90: 49, 100: 41}
+    assert sizes == [1]
