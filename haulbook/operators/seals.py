@@ -12,6 +12,7 @@ from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import ACTION, INSERTED, KEPT, UPDATED, as_struct, overwrite
+from haulbook.distributed.sieve import Sieve
 from haulbook.functions.accounting import audit_stamp, is_tank_seal
 from haulbook.functions.text import fold, is_filled
 from haulbook.operators.pruning import near_batch_dates
@@ -100,21 +101,21 @@ def _steps(events: DataFrame, filed: DataFrame) -> DataFrame:
     )
 
 
-def _filed_outcomes(filed: DataFrame, slots: DataFrame, events: DataFrame) -> DataFrame:
+def _filed_outcomes(filed: DataFrame, slots: DataFrame, removals: DataFrame) -> DataFrame:
     """Per filed slot and number: the ``_fit`` that renumbers it, and whether it is ``RETIRED``.
 
     The number that a seal was filed under can be removed only until a fit replaces it.
     """
-    first_removals = _removals(events).groupBy(*NUMBER).agg(F.min("sequence").alias("removal"))
+    first_removals = removals.groupBy(*NUMBER).agg(F.min("sequence").alias("removal"))
     outcomes = skew_join(skew_join(filed, slots, SLOT, "left"), first_removals, NUMBER, "left")
     removed_as_filed = F.col("removal") < F.coalesce("_fit.since", F.lit(AFTER_ALL))
     retired = removed_as_filed | F.col("_fit.retired")
     return outcomes.select(*NUMBER, "slot", "_fit", retired.alias(RETIRED))
 
 
-def _new_seals(filed: DataFrame, slots: DataFrame, config: LoadConfig) -> DataFrame:
+def _new_seals(empty_slots: DataFrame, config: LoadConfig) -> DataFrame:
     """A seal, still without its number, for each slot that a fit takes over and that has none."""
-    return slots.join(filed.select(*SLOT).distinct(), list(SLOT), "anti").select(
+    return empty_slots.select(
         F.col("tank_id").alias("object_id"),
         F.lit(codes.TANK_OBJECT).alias("object_type"),
         F.lit(config.new_on_flag).alias("on_flag"),
@@ -141,16 +142,21 @@ def apply_seal_events(
     filing = _filing(config)
     concerned = seals_concerned(seals, events, config).withColumns(filing)
     filed = materialize(concerned.select(*filing, "date_on").distinct(), "filed-seals")
-    slots, on_concerned_day = run_together(
+    slots, on_concerned_day, on_file = run_together(
         seals.sparkSession,
         lambda: materialize(settle_slots(_steps(events, filed)), "slots"),
         lambda: near_batch_dates(filed, 0, "date_on") | F.isnull("date_on"),
+        lambda: Sieve(filed.select(*NUMBER).union(filed.select(*SLOT))),
     )
-    outcomes = _filed_outcomes(filed.select(*filing).distinct(), slots, events)
-    near, history = seals.where(on_concerned_day), seals.where(~on_concerned_day)
+    taken_over, _ = on_file.split(slots, *SLOT)
+    removals, _ = on_file.split(_removals(events), *NUMBER)
+    outcomes = _filed_outcomes(filed.select(*filing).distinct(), taken_over, removals)
+    near, unnamed = on_file.split(seals.where(on_concerned_day), *map(filing.get, NUMBER))
+    history = seals.where(~on_concerned_day).unionByName(unnamed)
+    empty_slots = on_file.join(slots, filed.select(*SLOT).distinct(), SLOT, "anti")
     old = skew_join(near, outcomes, filing, "left", is_tank_seal(), nulls_match=True)
     rows = old.withColumn(ACTION, F.when(F.isnotnull("_fit"), UPDATED)).unionByName(
-        _new_seals(filed, slots, config), allowMissingColumns=True
+        _new_seals(empty_slots, config), allowMissingColumns=True
     )
     numbered = overwrite(rows, F.col("_fit.last").dropFields("date_on", "ticket_number_on"))
 

@@ -95,3 +95,9 @@ def test_only_ledger_rows_that_the_batch_names_are_joined(load, joined_rows):
     nets = load.on().ledger().groupBy("net_barrels").count()
     assert dict(nets.collect()) == {90: 49, 100: 41}
     assert sizes == [1]
+
+
+def test_only_seals_that_the_batch_names_are_joined(load, joined_rows):
+    sizes = joined_rows("operators.seals")
+    assert load.seals().count() == 91
+    assert sizes[-1] == 1
