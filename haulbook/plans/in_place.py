@@ -7,10 +7,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import run_together
-from haulbook.distributed.joins import skew_join
+from haulbook.distributed.sieve import Sieve
 from haulbook.operators.charts import Volumes, volumes_name
 from haulbook.plans.jobs import begin_load, run_details, write_tables
 from haulbook.plans.load import Load
@@ -124,24 +125,27 @@ def _caught_up(acknowledged: DataFrame, table: str, work_folder: str) -> DataFra
     spark = acknowledged.sparkSession
     spark.catalog.refreshTable(table)
     current = spark.table(table)
-
-    def lacking_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-        return skew_join(rows, other.select("record_id"), ["record_id"], "anti")
+    ids = acknowledged.selectExpr("record_id", "false AS new").union(
+        current.selectExpr("record_id", "true")
+    )
+    sides = ids.groupBy("record_id").agg(F.min("new").alias("new"), F.max("new").alias("present"))
+    one_sided = materialize(sides.where("new OR NOT present"), "one-sided")
 
     def purged() -> DataFrame:
         noted = open_snapshot(spark, f"{work_folder}/purged")
         if noted is None:
             writer = SnapshotWriter(spark, f"{work_folder}/purged")
-            writer.write("ids", lacking_in(acknowledged.select("record_id"), current))
+            writer.write("ids", one_sided.where("NOT new").select("record_id"))
             noted = writer.commit()
         return noted["ids"]
 
     def arrived() -> DataFrame:
         # The ids go first, so that the few new ones can pick their rows without a shuffle of all.
-        new_ids = materialize(lacking_in(current.select("record_id"), acknowledged), "arrivals")
+        new_ids = one_sided.where("new").select("record_id")
         folder = f"{work_folder}/arrivals"
-        skew_join(current, new_ids, ["record_id"], "semi").write.mode("append").parquet(folder)
+        rows = Sieve(new_ids).join(current, new_ids, ["record_id"], "semi")
+        rows.write.mode("append").parquet(folder)
         return spark.read.schema(acknowledged.schema).parquet(folder).dropDuplicates(["record_id"])
 
     gone, new = run_together(spark, purged, arrived)
-    return lacking_in(acknowledged, gone).unionByName(new)
+    return Sieve(gone).join(acknowledged, gone, ["record_id"], "anti").unionByName(new)

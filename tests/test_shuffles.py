@@ -7,7 +7,7 @@ import pytest
 from haulbook import Load, read_tables, run_load
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
-from haulbook.plans import jobs
+from haulbook.plans import in_place, jobs
 from tests.building import BOOKED, RUN_TIME, booking, seal, stock, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, rows_of
 
@@ -101,3 +101,12 @@ def test_only_seals_that_the_batch_names_are_joined(load, joined_rows):
     sizes = joined_rows("operators.seals")
     assert load.seals().count() == 91
     assert sizes[-1] == 1
+
+
+def test_only_arrived_and_purged_tickets_are_joined_to_catch_up(spark, tmp_path, joined_rows):
+    sizes = joined_rows("distributed.sieve")
+    read, current = (spark.range(n, n + 50).selectExpr("string(id) AS record_id") for n in (0, 2))
+    current.createOrReplaceTempView("moving_inbox")
+    caught_up = in_place._caught_up(read, "moving_inbox", str(tmp_path))
+    assert_same_rows(rows_of(caught_up), rows_of(current))
+    assert sizes == [2, 2]
