@@ -87,7 +87,8 @@ def update_tank_daily(
     day; ``restate_daily_stock`` does that.
     """
     gauged = charts.tank_volume(closing, close_barrels="close_height")
-    tickets = gauged.select(*TANK_DAY, F.struct("*").alias("_ticket"))
+    gauge = ("close_feet", "close_inch", "close_quarter", "close_height", "close_barrels")
+    tickets = gauged.select(*TANK_DAY, F.struct("route", "run_volume", *gauge).alias("_ticket"))
     joined = skew_join(daily, tickets, TANK_DAY, "left", where=is_writable())
     ticket = F.col("_ticket")
     values = {

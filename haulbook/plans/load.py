@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.config import STANDARD, LoadConfig
 from haulbook.distributed.concurrent import once
 from haulbook.distributed.merge import ACTION, KEPT
+from haulbook.distributed.sieve import Sieve
 from haulbook.operators import daily, inbox
 from haulbook.operators.charts import Charts, Volumes
 from haulbook.operators.ledger import LedgerMerge
@@ -92,10 +93,12 @@ class Load:
         """The new daily table with the ``SET_BY`` column."""
         charts = self._charts or Charts(self.tables["strapping"])
         table, near = self.tables["tank_daily"], self.near_batch()
+        hauled_days = Sieve(self.staged.select(*daily.TANK_DAY))
+        hauled, idle = hauled_days.split(table.where(near), *daily.TANK_DAY)
         updated = daily.update_tank_daily(
-            table.where(near), self.closing_tickets(), charts, self.run_time, self.config
+            hauled, self.closing_tickets(), charts, self.run_time, self.config
         )
-        return table.where(~near).unionByName(updated, allowMissingColumns=True)
+        return table.where(~near).unionByName(idle).unionByName(updated, allowMissingColumns=True)
 
     def seals(self) -> DataFrame:
         """The new seal history with the ``ACTION`` and ``RETIRED`` columns."""

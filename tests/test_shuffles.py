@@ -110,3 +110,9 @@ def test_only_arrived_and_purged_tickets_are_joined_to_catch_up(spark, tmp_path,
     caught_up = in_place._caught_up(read, "moving_inbox", str(tmp_path))
     assert_same_rows(rows_of(caught_up), rows_of(current))
     assert sizes == [2, 2]
+
+
+def test_only_days_with_a_haul_are_joined(load, joined_rows):
+    sizes = joined_rows("operators.daily")
+    assert load.daily().count() == 50
+    assert sizes[-1] == 1
