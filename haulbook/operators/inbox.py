@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook import codes
+from haulbook.distributed.sieve import Sieve
 from haulbook.functions.dates import month_of, wall_clock
 from haulbook.functions.numbers import (
     are_integers,
@@ -19,6 +20,7 @@ from haulbook.functions.numbers import (
     to_number,
 )
 from haulbook.sources.schemas import DECIMAL_FIELDS, GAUGE_FIELDS
+from haulbook.sources.scratch import materialize
 
 
 def scan_pending(inbox: DataFrame, received_before: datetime | None = None) -> DataFrame:
@@ -95,12 +97,17 @@ def split_inbox(inbox: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def mark_processed(inbox: DataFrame, staged: DataFrame) -> DataFrame:
-    """Acknowledge every staged ticket, even one that changed nothing. Only pending rows join."""
+    """Acknowledge every staged ticket, even one that changed nothing.
+
+    The ids alone tell which tickets stay pending. Those are the fewer, and only their rows join.
+    """
     is_pending = F.col("record_status").eqNullSafe(codes.PENDING)
-    taken = staged.select(F.col("record_id").alias("_taken")).distinct()
-    pending = inbox.where(is_pending).join(taken, F.col("record_id") == F.col("_taken"), "left")
-    status = F.when(F.isnull("_taken"), codes.PENDING).otherwise(codes.PROCESSED)
-    marked = pending.withColumn("record_status", status).drop("_taken")
+    _, left = split_inbox(inbox, staged)
+    left = materialize(left.select("record_id").distinct(), "left-pending")
+    flags = left.withColumn("_left", F.lit(True))
+    pending = Sieve(left).join(scan_pending(inbox), flags, ["record_id"], "left", nulls_match=True)
+    status = F.when(F.col("_left"), codes.PENDING).otherwise(codes.PROCESSED)
+    marked = pending.withColumn("record_status", status).drop("_left")
     return inbox.where(~is_pending).unionByName(marked)
 
 

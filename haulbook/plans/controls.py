@@ -16,7 +16,8 @@ from haulbook.sources.tables import Tables
 
 def ticket_routes(inbox: DataFrame, staged: DataFrame) -> DataFrame:
     """Each inbox row's status, the route that took it, if any, and on how many tanks."""
-    taken = staged.groupBy("record_id", "route").agg(F.count("*").alias("tank_count"))
+    by_ticket = staged.select("record_id", "route").repartition("record_id")
+    taken = by_ticket.groupBy("record_id", "route").agg(F.count("*").alias("tank_count"))
     tickets = inbox.select("record_id", "record_status")
     return tickets.join(taken, "record_id", "left").fillna({"tank_count": 0})
 

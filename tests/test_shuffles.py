@@ -116,3 +116,9 @@ def test_only_days_with_a_haul_are_joined(load, joined_rows):
     sizes = joined_rows("operators.daily")
     assert load.daily().count() == 50
     assert sizes[-1] == 1
+
+
+def test_only_tickets_that_stay_pending_are_joined_whole(load, joined_rows):
+    sizes = joined_rows("distributed.sieve")
+    assert dict(load.inbox().groupBy("record_status").count().collect()) == {0: 1, 1: 41}
+    assert sizes == [1]
