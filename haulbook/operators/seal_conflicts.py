@@ -24,6 +24,7 @@ from haulbook.distributed.bags import change_set
 from haulbook.distributed.joins import skew_join
 from haulbook.distributed.merge import as_struct
 from haulbook.distributed.ordered import SLICE, group_limit, hot_groups, with_position
+from haulbook.distributed.sieve import Sieve
 from haulbook.sources.scratch import materialize
 
 # Kinds of step, in the order they act when their sequence is equal.
@@ -55,7 +56,8 @@ def settle_slots(steps: DataFrame) -> DataFrame:
     fit's ``seal``, and ``retired``: whether any of them was removed while the slot held it.
     """
     freeable = materialize(_freeable_numbers(steps), "freeable")
-    played = _replay_tanks(materialize(skew_join(steps, freeable, NUMBER, "semi"), "contested"))
+    sieve = Sieve(freeable)
+    played = _replay_tanks(materialize(sieve.join(steps, freeable, NUMBER, "semi"), "contested"))
     fitted_at = F.when(_is(FIT), F.col("sequence"))
     overall = _outcome(
         F.min(fitted_at),
@@ -64,7 +66,7 @@ def settle_slots(steps: DataFrame) -> DataFrame:
         F.bool_or(_is(REMOVAL)),
     )
     # A number that is never freed has its slot to itself, so there is nothing to combine.
-    lasting = _first_fits(skew_join(steps, freeable, NUMBER, "anti"))
+    lasting = _first_fits(sieve.join(steps, freeable, NUMBER, "anti"))
     alone = _outcome(*map(F.col, ("sequence", "seal", "seal", "retired")))
     return lasting.select(*SLOT, alone).unionByName(played.groupBy(*SLOT).agg(overall))
 

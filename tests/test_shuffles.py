@@ -122,3 +122,9 @@ def test_only_tickets_that_stay_pending_are_joined_whole(load, joined_rows):
     sizes = joined_rows("distributed.sieve")
     assert dict(load.inbox().groupBy("record_status").count().collect()) == {0: 1, 1: 41}
     assert sizes == [1]
+
+
+def test_uncontested_seal_numbers_are_set_apart_without_a_join(load, joined_rows):
+    sizes = joined_rows("distributed.sieve")
+    load.seals()
+    assert sizes == [0, 0, 0]
