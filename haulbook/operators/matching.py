@@ -5,6 +5,8 @@ A ticket whose number fits several tanks is booked on each of them, so a match m
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from haulbook.functions.accounting import is_oil
 from haulbook.functions.text import fold, is_filled, normalize_key
 from haulbook.operators.inbox import readable_tickets, scan_pending
 from haulbook.sources.schemas import SCHEMAS
+from haulbook.sources.scratch import materialize
 
 # How a ticket names its tank, in the form that keys are compared in.
 SITE = ("lease", "tank_key")
@@ -115,3 +118,18 @@ def match_either(
         "route": F.when(unnumbered, MAPPED).otherwise(DIRECT),
     }
     return skew_join(tried.withColumns(match).drop("direct_id"), oil_tanks(tanks), ["tank_id"])
+
+
+def once_per_site(tickets: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``match(tickets)``, with one join of the tickets however many the match takes.
+
+    Tickets of one ``SITE`` that suit the direct route alike reach the same tanks, so one of them is
+    matched for all. A stream cannot be grouped beforehand and is matched as it is.
+    """
+    if tickets.isStreaming:
+        return match(tickets)
+    alike, judged_by = ["tank_key", "lease", "_suits_direct"], ["tank_number", "net_barrels"]
+    keyed = tickets.withColumn("_suits_direct", suits_direct_route())
+    examples = materialize(keyed.select(*alike, *judged_by).dropDuplicates(alike), "sites")
+    targets = materialize(match(examples).drop(*judged_by), "targets")
+    return skew_join(keyed, targets, alike, nulls_match=True).drop("_suits_direct")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,9 @@ def stage_batch(tables: Tables, config: LoadConfig = STANDARD) -> DataFrame:
     elif config.routes == (MAPPED,):
         matched = matching.match_crosswalk(tickets, tables["crosswalk"], tables["tanks"], config)
     else:
-        matched = matching.match_either(tickets, tables["crosswalk"], tables["tanks"], config)
+        match = matching.match_either
+        lookups = {name: tables[name] for name in ("crosswalk", "tanks")}
+        matched = matching.once_per_site(tickets, partial(match, **lookups, config=config))
 
     ruling_state = F.when(F.col("route") == MAPPED, F.col("state_id"))
     booked_on = record_date_by_state("ticket_ts", ruling_state, config)

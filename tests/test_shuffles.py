@@ -4,9 +4,10 @@ from datetime import timedelta
 
 import pytest
 
-from haulbook import Load, read_tables, run_load
+from haulbook import Load, LoadConfig, read_tables, run_load
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
+from haulbook.operators.staging import stage_batch
 from haulbook.plans import in_place, jobs
 from tests.building import BOOKED, RUN_TIME, booking, seal, stock, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, rows_of
@@ -128,3 +129,9 @@ def test_uncontested_seal_numbers_are_set_apart_without_a_join(load, joined_rows
     sizes = joined_rows("distributed.sieve")
     load.seals()
     assert sizes == [0, 0, 0]
+
+
+def test_tickets_of_one_site_are_matched_once(load, joined_rows):
+    sizes = joined_rows("operators.matching")
+    assert stage_batch(load.tables, LoadConfig(case_sensitive=True)).count() == 41
+    assert sizes == [2, 2, 2, 42]
