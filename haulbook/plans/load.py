@@ -30,10 +30,9 @@ def store_batch(
 ) -> DataFrame:
     """Stage and write the batch that all steps read, so tickets that arrive meanwhile wait.
 
-    Pending tickets are dense in the newest inbox files and sparse in all the others. Rebalancing
-    turns that into files of even size.
+    Its files may be uneven. That is not worth a shuffle, since readers split and pack them by size.
     """
-    return write(stage_batch(tables, config).hint("rebalance"))
+    return write(stage_batch(tables, config))
 
 
 class Load:

@@ -5,10 +5,12 @@ from datetime import timedelta
 import pytest
 
 from haulbook import Load, LoadConfig, read_tables, run_load
+from haulbook.config import DIRECT_ONLY
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
 from haulbook.operators.staging import stage_batch
 from haulbook.plans import in_place, jobs
+from haulbook.plans.load import store_batch
 from tests.building import BOOKED, RUN_TIME, booking, seal, stock, tank, ticket, write_folder
 from tests.comparing import assert_same_rows, rows_of
 
@@ -135,3 +137,8 @@ def test_tickets_of_one_site_are_matched_once(load, joined_rows):
     sizes = joined_rows("operators.matching")
     assert stage_batch(load.tables, LoadConfig(case_sensitive=True)).count() == 41
     assert sizes == [2, 2, 2, 42]
+
+
+def test_the_batch_is_stored_as_its_match_leaves_it(load, capsys):
+    store_batch(load.tables, DIRECT_ONLY, lambda batch: batch).explain()
+    assert "REBALANCE" not in capsys.readouterr().out
