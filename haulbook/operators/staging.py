@@ -54,10 +54,8 @@ def stage_batch(tables: Tables, config: LoadConfig = STANDARD) -> DataFrame:
     tickets = matching.filter_eligible(tables["inbox"], config)
     if config.routes == (DIRECT,):
         matched = matching.match_direct(tickets, tables["tanks"], config)
-    elif config.routes == (MAPPED,):
-        matched = matching.match_crosswalk(tickets, tables["crosswalk"], tables["tanks"], config)
     else:
-        match = matching.match_either
+        match = matching.match_crosswalk if config.routes == (MAPPED,) else matching.match_either
         lookups = {name: tables[name] for name in ("crosswalk", "tanks")}
         matched = matching.once_per_site(tickets, partial(match, **lookups, config=config))
 

@@ -5,13 +5,24 @@ from datetime import timedelta
 import pytest
 
 from haulbook import Load, LoadConfig, read_tables, run_load
-from haulbook.config import DIRECT_ONLY
+from haulbook.config import DIRECT_ONLY, MAPPED_ONLY
 from haulbook.distributed import bags, sieve
 from haulbook.distributed.joins import skew_join
 from haulbook.operators.staging import stage_batch
 from haulbook.plans import in_place, jobs
 from haulbook.plans.load import store_batch
-from tests.building import BOOKED, RUN_TIME, booking, seal, stock, tank, ticket, write_folder
+from tests.building import (
+    BOOKED,
+    RUN_TIME,
+    booking,
+    link,
+    mapped_ticket,
+    seal,
+    stock,
+    tank,
+    ticket,
+    write_folder,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -142,3 +153,11 @@ def test_tickets_of_one_site_are_matched_once(load, joined_rows):
 def test_the_batch_is_stored_as_its_match_leaves_it(load, capsys):
     store_batch(load.tables, DIRECT_ONLY, lambda batch: batch).explain()
     assert "REBALANCE" not in capsys.readouterr().out
+
+
+def test_tickets_of_one_site_go_through_the_crosswalk_once(spark, tmp_path, joined_rows):
+    inbox = [mapped_ticket(n) for n in range(20)]
+    folder = write_folder(tmp_path, inbox=inbox, tanks=[tank()], crosswalk=[link()])
+    sizes = joined_rows("operators.matching")
+    assert stage_batch(read_tables(spark, folder), MAPPED_ONLY).count() == 20
+    assert sizes == [1, 1, 20]
